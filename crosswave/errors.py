@@ -1,5 +1,11 @@
 """Errors that a job raises about its data."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+# A failed Spark action surfaces as either of these.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 class MissingColumnError(ValueError):
     """A column that was asked for by name is not in the table."""

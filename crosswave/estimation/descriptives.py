@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crosswave import design
 from crosswave.functions.numbers import weighted_mean
 from crosswave.operators.quantiles import exact_quantiles
-from crosswave.operators.reshape import stack_rows, stack_scores
+from crosswave.operators.reshape import stack_frames, stack_rows, stack_scores
 from crosswave.operators.sampling import in_sample
 
 PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -17,31 +17,31 @@ PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 def weighted_means(wide: DataFrame, by: Sequence[str], scales: Sequence[str] = design.SCALES) -> DataFrame:
     """Per group and `scale`: the weighted mean of the first plausible value, and of all of them pooled.
 
-    `students` counts the group's rows and `scores` the values that have a positive weight. A student's
-    plausible values are added up within the row, so no row is repeated.
+    `students` counts the group's rows and `scores` the values that have a positive weight. Each scale reads
+    only its own columns, and a student's plausible values are added up within the row.
     """
-    per_student, figures, rows = [], [], {}
-    for scale in scales:
-        scores = [
-            name if i <= design.MIN_DRAWS else f"IF(cycle >= {design.MAX_DRAWS_SINCE}, {name}, NULL)"
-            for i, name in enumerate(design.plausible_values(scale), 1)
-        ]
-        final = design.final_weight(design.SCALE_DOMAINS[scale])
-        per_student += [
-            f"IF({final} > 0, {final}, NULL) AS weight_{scale}",
-            f"{scores[0]} AS first_{scale}",
-            " + ".join(f"coalesce({score}, 0D)" for score in scores) + f" AS total_{scale}",
-            " + ".join(f"int({score} IS NOT NULL)" for score in scores) + f" AS count_{scale}",
-        ]
-        weight, count = F.col(f"weight_{scale}"), F.col(f"count_{scale}")
-        figures += [
-            F.sum(F.when(weight > 0, count).otherwise(0)).alias(f"scores_{scale}"),
-            weighted_mean(F.col(f"first_{scale}"), weight).alias(f"first_mean_{scale}"),
-            F.try_divide(F.sum(weight * F.col(f"total_{scale}")), F.sum(weight * count)).alias(f"pooled_mean_{scale}"),
-        ]
-        rows[scale] = {name: f"{name}_{scale}" for name in ("scores", "first_mean", "pooled_mean")}
-    groups = wide.selectExpr(*by, *per_student).groupBy(*by).agg(F.count("*").alias("students"), *figures)
-    return stack_rows(groups, [*by, "students"], "scale", rows)
+    return stack_frames(_scale_means(wide, by, scale) for scale in scales)
+
+
+def _scale_means(wide: DataFrame, by: Sequence[str], scale: str) -> DataFrame:
+    scores = [
+        name if i <= design.MIN_DRAWS else f"IF(cycle >= {design.MAX_DRAWS_SINCE}, {name}, NULL)"
+        for i, name in enumerate(design.plausible_values(scale), 1)
+    ]
+    students = wide.selectExpr(
+        *by,
+        f"{design.final_weight(design.SCALE_DOMAINS[scale])} AS _weight",
+        f"{scores[0]} AS _first",
+        " + ".join(f"coalesce({score}, 0D)" for score in scores) + " AS _total",
+        " + ".join(f"int({score} IS NOT NULL)" for score in scores) + " AS _count",
+    )
+    return students.groupBy(*by).agg(
+        F.count("*").alias("students"),
+        F.lit(scale).alias("scale"),
+        F.expr("sum(IF(_weight > 0, _count, 0)) AS scores"),
+        weighted_mean(F.col("_first"), F.col("_weight")).alias("first_mean"),
+        F.expr("try_divide(sum(_weight * _total), sum(_weight * _count)) AS pooled_mean"),
+    )
 
 
 def score_quantiles(wide: DataFrame, by: Sequence[str], probabilities: Mapping[str, float] = PERCENTILES) -> DataFrame:

@@ -16,7 +16,7 @@ from crosswave.estimation.likelihoods import Derivatives, Model, Multinomial, Pr
 from crosswave.functions.numbers import settled
 from crosswave.functions.recodes import level_rank
 from crosswave.functions.sql import quoted
-from crosswave.operators.blocks import BlockedGroups, per_block, sum_arrays
+from crosswave.operators.blocks import BLOCK_KEY, Blocks, kept_for_passes, per_block, sum_arrays
 from crosswave.operators.joins import attach_summary, join_null_safe
 from crosswave.operators.ranking import head_per_group
 from crosswave.runtime import pin
@@ -72,17 +72,19 @@ def fit_logit(
     observed = df.withColumn("_order", order).dropna(subset=["_order"])
     features = [F.expr(sql).alias(f"x{index}") for index, sql in enumerate(standardized(predictors))]
     outcome = (F.array_position("classes", F.col(target)) - 1).alias("y")
-    blocked = BlockedGroups(observed, by, key, _profile(observed, by, target, predictors), [outcome, *features])
+    blocks = Blocks(_profile(observed, by, target, predictors), by)
+    dealt = blocks.deal(observed, key, ["classes", "centres", "scales"])
+    rows = blocks.gather(dealt.select(*BLOCK_KEY, "blocks", outcome, *features))
 
     newton = _Newton(ProportionalOdds if levels else Multinomial, len(predictors) + 1, ridge, tolerance)
-    modelled = blocked.groups.selectExpr("group_id", "blocks", "size(classes) AS class_count", "0 AS block")
+    modelled = blocks.groups.selectExpr("group_id", "blocks", "size(classes) AS class_count", "0 AS block")
     first_blocks = modelled.where(F.col("class_count").between(2, MAX_CLASSES))
-    searches = blocked.run(newton.fit_block, first_blocks, from_arrow_schema(SEARCH_SCHEMA), where="block = 0")
-    if blocked.has_split_groups:
-        searches = _finish_split_groups(blocked, newton, pin(searches))
+    searches = blocks.run(newton.fit_block, rows.where("block = 0"), first_blocks, from_arrow_schema(SEARCH_SCHEMA))
+    if blocks.has_split_groups:
+        searches = _finish_split_groups(blocks, rows.where("blocks > 1"), newton, pin(searches))
 
     fits = searches.where("converged").selectExpr("group_id", "zip_with(best, step, (a, b) -> a + b) AS coefficients")
-    return blocked.groups.join(fits, "group_id", "left").select(*by, "classes", "centres", "scales", "coefficients")
+    return blocks.groups.join(fits, "group_id", "left").select(*by, "classes", "centres", "scales", "coefficients")
 
 
 def fit_simple_logit(df: DataFrame, by: Sequence[str], key: Sequence[str], target: str, predictor: str) -> DataFrame:
@@ -129,15 +131,15 @@ def _profile(observed: DataFrame, by: Sequence[str], target: str, predictors: Se
     )
 
 
-def _finish_split_groups(blocked: BlockedGroups, newton: "_Newton", searches: DataFrame) -> DataFrame:
+def _finish_split_groups(blocks: Blocks, rows: DataFrame, newton: "_Newton", searches: DataFrame) -> DataFrame:
     """Take one Newton step per pass for all unconverged groups together, until none is left."""
     is_open = F.expr("blocks > 1 AND NOT converged")
-    with blocked.split_groups() as run_pass:
+    with kept_for_passes(rows) as cached:
         for _ in range(likelihoods.MAX_NEWTON_STEPS):
             pending = searches.where(is_open)
             if pending.isEmpty():
                 break
-            partials = run_pass(newton.differentiate_block, per_block(pending), from_arrow_schema(PARTIAL_SCHEMA))
+            partials = blocks.run(newton.differentiate_block, cached, per_block(pending), from_arrow_schema(PARTIAL_SCHEMA))
             summed = pending.join(sum_arrays(partials, "group_id", "derivatives", "derivatives"), "group_id")
             searches = pin(searches.where(~is_open).unionByName(summed.mapInArrow(newton.advance, searches.schema)))
     return searches
@@ -168,7 +170,8 @@ class _Newton:
     def differentiate_block(self, rows: pa.Table, states: pa.Table) -> pa.Table:
         results = []
         for state in states.to_pylist():
-            found = self.family(state["class_count"]).derivatives(self._search(state).trial, *self._arrays(rows))
+            model = self.family(state["class_count"])
+            found = likelihoods.block_derivatives(model, self._search(state).trial, *self._arrays(rows))
             results.append({"group_id": state["group_id"], "derivatives": np.concatenate(found, axis=None)})
         return pa.Table.from_pylist(results, PARTIAL_SCHEMA)
 

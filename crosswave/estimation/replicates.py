@@ -18,6 +18,7 @@ from crosswave.estimation.linear import solve_normal_equations
 from crosswave.functions.sql import quoted, quoted_list
 from crosswave.operators.joins import join_null_safe
 from crosswave.operators.reshape import stack_rows
+from crosswave.operators.weighted import weighted_sums
 from crosswave.runtime import broadcast_if_small
 
 DRAWS = range(1, design.MAX_DRAWS + 1)
@@ -43,12 +44,12 @@ class LinearModel:
         """Names of the coefficients."""
         return ["intercept", *(name.format(i="") for name in self.predictors)]
 
-    def factors(self, i: int) -> list[str]:
-        """SQL for the constant, the predictors and last the outcome, for one plausible value."""
-        return ["1", *(quoted(name.format(i=i)) for name in (*self.predictors, self.outcome))]
+    def factors(self, i: int) -> list[str | None]:
+        """None for the constant, then the columns of the predictors and of the outcome, for one plausible value."""
+        return [None, *(name.format(i=i) for name in (*self.predictors, self.outcome))]
 
     @cached_property
-    def sums(self) -> dict[tuple[str, str], str]:
+    def sums(self) -> dict[tuple[str | None, str | None], str]:
         """A column name for each product that some fit needs. Fits share the products they have in common."""
         pairs = (pair for i in DRAWS for pair in list(combinations_with_replacement(self.factors(i), 2))[:-1])
         return {pair: f"sum_{index}" for index, pair in enumerate(dict.fromkeys(pairs))}
@@ -86,12 +87,8 @@ def replicate_sums(students: DataFrame, by: Sequence[str], model: LinearModel =
 
     A null weight counts as 0. The sums of separate groups or batches can be added, and it works on streams.
     """
-    weighted = students.select("*", F.posexplode("weights").alias("replicate", "_weight"))
-    sums = (
-        F.expr(f"sum({' * '.join(['_weight', *(factor for factor in pair if factor != '1')])}) AS {name}")
-        for pair, name in model.sums.items()
-    )
-    return weighted.groupBy(*by, "replicate").agg(F.count("*").alias("students"), *sums)
+    products = {name: [factor for factor in pair if factor] for pair, name in model.sums.items()}
+    return weighted_sums(students, by, "weights", products).withColumnsRenamed({"weight": "replicate", "rows": "students"})
 
 
 def fit_sums(sums: DataFrame, model: LinearModel = MEAN) -> DataFrame:

@@ -69,8 +69,8 @@ def learn_crosswalk(students: DataFrame, area: Sequence[str] = UNIT, years: str
 
 
 def with_international_years(students: DataFrame, isced_years: DataFrame) -> DataFrame:
-    """Add or replace `parental_education`, from `highest_isced`."""
-    crosswalk = median_crosswalk(isced_years).drop("reports")
+    """Add or replace `parental_education`, from `highest_isced`. The crosswalk always has six rows."""
+    crosswalk = F.broadcast(median_crosswalk(isced_years).drop("reports"))
     return students.drop("parental_education").join(crosswalk, "highest_isced", "left")
 
 

@@ -16,9 +16,7 @@ from crosswave.operators.reshape import stack_frames, stack_rows
 from crosswave.runtime import pin
 
 
-def compare_imputation(
-    wide: DataFrame, long: DataFrame, imputed: DataFrame, scales: Sequence[str] = ("math", "science")
-) -> DataFrame:
+def compare_imputation(wide: DataFrame, long: DataFrame, imputed: DataFrame, scales: Sequence[str]) -> DataFrame:
     """Per partition and `scale`: rows per student, weighted means and percentiles, before and after imputing.
 
     The wide figures use the first plausible value. Filling gaps should move none of the figures far.

@@ -16,6 +16,16 @@ def join_null_safe(df: DataFrame, other: DataFrame, keys: Sequence[str], how: st
     return df.join(other.withColumnsRenamed(renames), F.expr(condition), how).drop(*renames.values())
 
 
+def join_by_key(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """An ordinary equi-join, for keys with many distinct values and the same types on both sides.
+
+    Spark sorts fastest on the first eight bytes of the first key, which nested keys nearly all share.
+    Leading with a hash of the whole key gives those bytes something to tell apart.
+    """
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (df, other))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
 def attach_summary(df: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
     """Give each row the figures of its group from a table with one row per group.
 
@@ -37,7 +47,7 @@ def lookup_codes(df: DataFrame, lookup: DataFrame, key: str, priority: str) -> D
 def attach_columns(df: DataFrame, result: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of `result`, which has one row per key, replacing any of the same name."""
     replaced = [name for name in result.columns if name not in keys]
-    return df.drop(*replaced).join(result, list(keys), "left")
+    return join_by_key(df.drop(*replaced), result, keys)
 
 
 def join_one_to_one(df: DataFrame, other: DataFrame, keys: Sequence[str], count_as: str = "matches") -> DataFrame:
@@ -66,4 +76,4 @@ def join_versions(versions: Sequence[DataFrame], keys: Sequence[str], priority:
 
 def find_orphans(side: DataFrame, df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of `side` whose key occurs nowhere in `df`. A key with a null part occurs nowhere."""
-    return side.join(broadcast_if_small(df.select(*keys).distinct()), list(keys), "left_anti")
+    return join_by_key(side, broadcast_if_small(df.select(*keys).distinct()), keys, "left_anti")

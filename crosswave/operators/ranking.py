@@ -61,8 +61,8 @@ def head_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column | st
     Spark cuts each task's share of a group to `count` rows before the shuffle, for counts up to
     `spark.sql.optimizer.windowGroupLimitThreshold`. Filter `with_row_number` for more than that.
     """
-    numbered = df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return numbered.where(F.col(name) <= count)
+    group = Window.partitionBy(F.xxhash64(*by), *by).orderBy(*order)
+    return df.withColumn(name, F.row_number().over(group)).where(F.col(name) <= count)
 
 
 def nth_per_group(

@@ -51,9 +51,13 @@ def pivot_plausible_values(
 
 
 def stack_scores(wide: DataFrame, keep: Sequence[str], scales: Sequence[str], label: str = "scale") -> DataFrame:
-    """One row per student, scale and plausible value `i`, with the value, null or not, in `score`."""
-    long = pivot_plausible_values(wide, scales, keep)
-    return stack_rows(long, [*keep, "i"], label, {scale: {"score": quoted(scale)} for scale in scales})
+    """One row per student, scale and plausible value, with the value, null or not, in `score`."""
+    return stack_frames(
+        wide.select(*keep, F.lit(scale).alias(label), F.posexplode(F.array(design.plausible_values(scale))))
+        .where(F.col("pos") < design.draw_count())
+        .select(*keep, label, F.col("col").alias("score"))
+        for scale in scales
+    )
 
 
 def complete_grid(

@@ -12,7 +12,6 @@ from crosswave.estimation.logit import fit_simple_logit
 from crosswave.harmonize import education
 from crosswave.imputation import derived, diagnostics, matching, plan
 from crosswave.imputation.categorical import impute_categorical
-from crosswave.operators.columns import family, select_columns
 from crosswave.operators.reshape import pivot_plausible_values
 from crosswave.plans.imputed import impute_students
 from crosswave.plans.side_tables import publish_crosswalk
@@ -81,21 +80,22 @@ def imputation_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_separate_chains(spark: SparkSession, folder: str) -> DataFrame:
     """The long rows with scores and covariates filled by an independent chain per plausible value."""
-    imputed = impute_students(_without_replicates(spark, folder), DOMAINS, separate_chains=True)
+    imputed = impute_students(read_table(spark, folder, "assessments"), DOMAINS, separate_chains=True)
     return imputed.select("student_uid", "i", *PARTITION_KEYS, *DOMAINS, *COVARIATES)
 
 
 def verify_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Row ratios, means and percentiles of math and science in the wide, long and imputed data, side by side."""
-    wide = _without_replicates(spark, folder)
-    imputed = derived.collapse_weights(impute_students(wide))
-    return diagnostics.compare_imputation(wide, pivot_plausible_values(wide), imputed)
+    wide = read_table(spark, folder, "assessments")
+    imputed = derived.collapse_weights(impute_students(wide, keep=[design.final_weight("literacy")]))
+    scales = ["math", "science"]
+    return diagnostics.compare_imputation(wide, pivot_plausible_values(wide, scales, PARTITION_KEYS), imputed, scales)
 
 
 def imputed_regression(spark: SparkSession, folder: str) -> DataFrame:
     """The line of math on status over the imputed data, with errors that cover sampling and imputation."""
-    imputed = impute_students(_without_replicates(spark, folder))
-    return analyses.imputed_regression(imputed, read_table(spark, folder, "assessments"), "math", ["escs"])
+    wide = read_table(spark, folder, "assessments")
+    return analyses.imputed_regression(impute_students(wide), wide, "math", ["escs"])
 
 
 def _covariates(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,15 +103,11 @@ def _covariates(spark: SparkSession, folder: str) -> DataFrame:
     return wide.select("student_uid", "cycle", *design.UNIT, *COVARIATES, education.LOCAL_YEARS)
 
 
-def _without_replicates(spark: SparkSession, folder: str) -> DataFrame:
-    wanted = ["student_uid", *PARTITION_KEYS, *COVARIATES, family("pv"), family("w_", "_final")]
-    return select_columns(read_table(spark, folder, "assessments"), wanted)
-
-
 def _impute_column(
     spark: SparkSession, folder: str, method: Callable[..., DataFrame], target: str, predictors: Sequence[str], **options
 ) -> DataFrame:
     students = read_table(spark, folder, "assessments").select(
-        "student_uid", *PARTITION_KEYS, F.isnull(target).alias("was_filled"), target, *predictors
+        "student_uid", *PARTITION_KEYS, F.isnull(target).alias("was_missing"), target, *predictors
     )
-    return method(students, PARTITION_KEYS, ["student_uid"], target, predictors, **options).drop(*predictors)
+    filled = method(students, PARTITION_KEYS, ["student_uid"], target, predictors, **options)
+    return filled.selectExpr("student_uid", *PARTITION_KEYS, f"was_missing AND {target} IS NOT NULL AS was_filled", target)

@@ -1,12 +1,14 @@
 """Parquet datasets, partitioned by cycle, country and region or exported in one piece."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crosswave.design import PARTITION_KEYS
+from crosswave.errors import SPARK_ERRORS
 from crosswave.operators.columns import Selector, select_columns
 from crosswave.sources import files
 
@@ -14,6 +16,8 @@ from crosswave.sources import files
 ARCHIVE_LEVEL = 10
 WORKING_LEVEL = 1
 
+KEY_SUFFIXES = ("_id", "_oid", "_uid")
+
 PARTITION_SCHEMA = T.StructType(
     [
         T.StructField("cycle", T.IntegerType()),
@@ -27,15 +31,17 @@ def parquet_options(schema: T.StructType, level: int) -> dict[str, str]:
     """Writer options for zstd Parquet at the given level.
 
     zstd clears its match tables for every page, which at high levels costs more than compressing a small
-    page. So pages are allowed to fill up, and only text columns get a dictionary page.
+    page. So pages are allowed to fill up, only labels get a dictionary page, and the second page format is
+    used, which delta-encodes keys and does not compress the pages of all-null columns.
     """
-    labels = (field.name for field in schema if isinstance(field.dataType, T.StringType))
+    texts = (field.name for field in schema if isinstance(field.dataType, T.StringType))
     return {
         "compression": "zstd",
         "parquet.compression.codec.zstd.level": str(level),
+        "parquet.writer.version": "v2",
         "parquet.page.row.count.limit": "131072",
         "parquet.enable.dictionary": "false",
-        **{f"parquet.enable.dictionary#{name}": "true" for name in labels},
+        **{f"parquet.enable.dictionary#{name}": "true" for name in texts if not name.endswith(KEY_SUFFIXES)},
     }
 
 
@@ -93,9 +99,24 @@ def read_dataset(
 
 
 def stored_schema(spark: SparkSession, path: str, *, skip_damaged: bool = False) -> T.StructType:
-    """The schema of a stored dataset: from one file, or with `skip_damaged` from all that can be read."""
-    found = spark.read.options(ignoreCorruptFiles=skip_damaged, mergeSchema=skip_damaged).parquet(path).schema
-    return T.StructType([PARTITION_SCHEMA[field.name] if field.name in PARTITION_KEYS else field for field in found])
+    """The schema of a stored dataset, from its first file or, with `skip_damaged`, its first readable one."""
+    candidates = [path]
+    if skip_damaged and is_partitioned(spark, path):
+        candidates += sorted(map(unquote, list_files(spark, path).inputFiles()))
+    for candidate in candidates:
+        try:
+            found = spark.read.parquet(candidate).schema
+            break
+        except SPARK_ERRORS:
+            if candidate == candidates[-1]:
+                raise
+    fields = {field.name: field for field in (*found, *PARTITION_SCHEMA)}
+    return T.StructType(list(fields.values()))
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per data file below a folder. No file is opened unless its `content` is selected."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
 
 
 def scan_partitioned(

@@ -11,7 +11,7 @@ from crosswave import design
 from crosswave.design import PARTITION_KEYS
 from crosswave.errors import DataCheckError
 from crosswave.functions.sql import literal
-from crosswave.sources.datasets import PARTITION_SCHEMA, is_partitioned, read_dataset
+from crosswave.sources.datasets import PARTITION_SCHEMA, is_partitioned, list_files, read_dataset
 
 # Partitions follow the map, not the number of students. More than this means that a key is wrong.
 MAX_PARTITIONS = 100_000
@@ -49,8 +49,7 @@ def take_stock(spark: SparkSession, path: str, schema: T.StructType) -> dict[Par
     readable = read_dataset(spark, path, schema, skip_damaged=True)
     per_file = readable.groupBy(*PARTITION_KEYS, "_metadata.file_path").agg(F.count("*").alias("rows"))
     if is_partitioned(spark, path):
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-        listed = listing.select(*_keys_in_path(F.col("_metadata.file_path")), F.lit(0).alias("rows"))
+        listed = list_files(spark, path).select(*_keys_in_path(F.col("_metadata.file_path")), F.lit(0).alias("rows"))
         per_file = per_file.unionByName(listed, allowMissingColumns=True)
     totals = per_file.groupBy(*PARTITION_KEYS).agg(F.sum("rows"), F.expr("count_if(rows > 0) >= count_if(rows = 0)"))
     found = totals.take(MAX_PARTITIONS + 1)
