@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from crosswave import design
 from crosswave.estimation import replicates
-from crosswave.estimation.replicates import LinearModel, replicate_regression, scored_students
-from crosswave.operators.reshape import stack_frames
+from crosswave.estimation.replicates import DRAWS, LinearModel, replicate_regression, scored_students
+from crosswave.operators.joins import join_by_key
+from crosswave.operators.reshape import stack_frames, stack_rows
+from crosswave.operators.weighted import weighted_sums
 from crosswave.reports.catalog import is_linked
 from crosswave.reports.subsets import current_members
 from crosswave.runtime import broadcast_if_small
@@ -29,6 +31,30 @@ def mean_intervals(
     return pooled_intervals(replicate_regression(students, [*by, "domain"]), [*by, "domain", "students"], "intercept")
 
 
+def proficiency_shares(
+    wide: DataFrame, scale: str, cut_scores: Sequence[float], by: Sequence[str] = COUNTRY_CYCLE
+) -> DataFrame:
+    """Per group and `level`, the share of students who reach that level's cut score, counted from 1.
+
+    A student is placed anew by each plausible value. Placing them by their average would thin out both tails.
+    """
+    levels = range(1, len(cut_scores) + 1)
+    reached = {f"reached_{n}_{i}": f"score{i} >= {cut}D" for n, cut in zip(levels, cut_scores) for i in DRAWS}
+    students = scored_students(wide, scale, by).selectExpr(
+        *by, "weights", *(f"tinyint({condition}) AS {name}" for name, condition in reached.items())
+    )
+    sums = weighted_sums(students, by, "weights", {"everyone": [], **{name: [name] for name in reached}})
+    shares = {i: {f"level_{n}": f"try_divide(reached_{n}_{i}, everyone)" for n in levels} for i in DRAWS}
+    draws = stack_rows(sums.withColumnsRenamed(replicates.SUM_RENAMES), [*by, "replicate", "students"], "i", shares)
+    per_level = stack_rows(
+        draws.where(F.col("i") <= design.draw_count()),
+        [*by, "replicate", "students", "i"],
+        "level",
+        {n: {"share": f"level_{n}"} for n in levels},
+    )
+    return pooled_intervals(per_level, [*by, "level", "students"], "share")
+
+
 def regression_fits(
     wide: DataFrame, scale: str, predictors: Mapping[str, str], by: Sequence[str] = COUNTRY_CYCLE
 ) -> DataFrame:
@@ -53,12 +79,13 @@ def imputed_regression(
     Values come from the long `imputed` rows and weights from `wide`. Each student's rows are folded into
     one before they meet the weights, which are therefore neither repeated nor expanded per plausible value.
     """
+    values = [scale, *predictors]
     folded = imputed.groupBy("student_uid").agg(
-        F.expr(f"count({', '.join([scale, *predictors])}) AS _complete_draws"),
-        *(F.expr(f"max(IF(i = {i}, double({name}), NULL)) AS {name}{i}") for name in (scale, *predictors) for i in replicates.DRAWS),
+        F.expr(f"count({', '.join(values)}) AS _complete_draws"),
+        *(F.expr(f"max(IF(i = {i}, double({name}), NULL)) AS {name}{i}") for name in values for i in DRAWS),
     )
     weights = replicates.with_weight_array(wide, design.SCALE_DOMAINS[scale], ["student_uid", *by])
-    students = weights.join(broadcast_if_small(folded), "student_uid")
+    students = join_by_key(weights, broadcast_if_small(folded), ["student_uid"], "inner")
     complete = students.where(F.col("_complete_draws") == design.draw_count())
     model = LinearModel(tuple(name + "{i}" for name in predictors), scale + "{i}")
     return _pool_terms(replicate_regression(complete, by, model), by, model.terms)

@@ -65,7 +65,8 @@ def pair_releases(versions: dict[str, DataFrame]) -> DataFrame:
 def fit_linear(y: str, x: str) -> dict[str, str]:
     """SQL aggregates for the least squares line of `y` on `x` over complete pairs; null where undefined."""
     x_varies, y_varies = (
-        f"min(IF({other} IS NULL, NULL, {own})) < max(IF({other} IS NULL, NULL, {own}))" for own, other in ((x, y), (y, x))
+        f"min(IF({other} IS NULL, NULL, {own})) < max(IF({other} IS NULL, NULL, {own}))"
+        for own, other in ((x, y), (y, x))
     )
     pair = f"({y}, {x})"
     r_squared = f"try_divide(pow(regr_sxy{pair}, 2), regr_sxx{pair} * regr_syy{pair})"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crosswave import design
 from crosswave.functions.numbers import weighted_mean
 from crosswave.operators.quantiles import exact_quantiles
-from crosswave.operators.reshape import stack_frames, stack_rows, stack_scores
+from crosswave.operators.reshape import pivot_plausible_values, stack_frames, stack_rows, stack_scores
 from crosswave.operators.sampling import in_sample
 
 PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -90,3 +90,27 @@ def subsample_means(
             weighted_mean(value, sample_weight).alias("sample_mean"),
         )
     )
+
+
+def school_variance(wide: DataFrame, scale: str, by: Sequence[str]) -> DataFrame:
+    """Per group: the weighted variance of a scale between and within schools, and the `between_share` of it.
+
+    A high share marks a system that sorts students into schools by ability. The variance is split for each
+    plausible value on its own and then averaged, since a student's average score varies too little.
+    """
+    weight = design.final_weight(design.SCALE_DOMAINS[scale])
+    long = pivot_plausible_values(wide.where(F.col(weight) > 0), [scale], [*by, "school_uid", weight])
+    scores = long.dropna(subset=[scale]).withColumnsRenamed({weight: "w", scale: "x"})
+    schools = scores.groupBy(*by, "i", "school_uid").agg(
+        F.expr("sum(w) AS w"), F.expr("sum(w * x) AS wx"), F.expr("sum(w * x * x) AS wxx")
+    )
+    draws = schools.groupBy(*by, "i").agg(
+        F.count("*").alias("schools"),
+        F.expr("greatest(sum(wx * wx / w) / sum(w) - pow(sum(wx) / sum(w), 2), 0D) AS between_schools"),
+        F.expr("greatest(sum(wxx - wx * wx / w) / sum(w), 0D) AS within_schools"),
+    )
+    parts = draws.groupBy(*by).agg(
+        F.max("schools").alias("schools"), *(F.avg(name).alias(name) for name in ("between_schools", "within_schools"))
+    )
+    share = "IF(schools > 1, try_divide(between_schools, between_schools + within_schools), NULL)"
+    return parts.withColumn("between_share", F.expr(share))

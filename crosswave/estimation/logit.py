@@ -1,12 +1,10 @@
 """Logistic, multinomial and proportional-odds regression, fitted for every group at once."""
 
-import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -37,8 +35,6 @@ SEARCH_SCHEMA = pa.schema(
 )
 PARTIAL_SCHEMA = pa.schema({"group_id": pa.int64(), "derivatives": pa.list_(pa.float64())})
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def standardized(predictors: Sequence[str]) -> list[str]:
     """SQL for the predictors as `fit_logit` sees them, given its `centres` and `scales`. Null becomes the mean."""
@@ -119,13 +115,14 @@ def _profile(observed: DataFrame, by: Sequence[str], target: str, predictors: Se
             for figure in ("count", "sum", "min", "max")
         ),
     )
+    means = (F.expr(f"try_divide(sum(_sum_{n}), sum(_count_{n}))") for n in indices)
     return (
         head_per_group(per_class, by, ["_order"], MAX_CLASSES + 1, "_class")
         .groupBy(*by)
         .agg(
             F.sum("rows").alias("rows"),
             F.expr(f"sort_array(collect_list(struct(_class, {quoted(target)} AS label))).label AS classes"),
-            F.array(*(settled(F.expr(f"try_divide(sum(_sum_{n}), sum(_count_{n}))")) for n in indices)).alias("centres"),
+            F.array(*map(settled, means)).alias("centres"),
             F.array(*(F.expr(f"(max(_max_{n}) - min(_min_{n})) / 4") for n in indices)).alias("scales"),
         )
     )
@@ -139,7 +136,8 @@ def _finish_split_groups(blocks: Blocks, rows: DataFrame, newton: "_Newton", sea
             pending = searches.where(is_open)
             if pending.isEmpty():
                 break
-            partials = blocks.run(newton.differentiate_block, cached, per_block(pending), from_arrow_schema(PARTIAL_SCHEMA))
+            states = per_block(pending)
+            partials = blocks.run(newton.differentiate_block, cached, states, from_arrow_schema(PARTIAL_SCHEMA))
             summed = pending.join(sum_arrays(partials, "group_id", "derivatives", "derivatives"), "group_id")
             searches = pin(searches.where(~is_open).unionByName(summed.mapInArrow(newton.advance, searches.schema)))
     return searches

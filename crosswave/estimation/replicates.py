@@ -23,6 +23,7 @@ from crosswave.runtime import broadcast_if_small
 
 DRAWS = range(1, design.MAX_DRAWS + 1)
 FIGURES = ("estimate", "sampling_variance", "imputation_variance", "std_error", "ci_low", "ci_high")
+SUM_RENAMES = {"weight": "replicate", "rows": "students"}
 
 # Anything smaller is left over from floating-point arithmetic.
 NEGLIGIBLE_VARIANCE = 1e-9
@@ -88,7 +89,7 @@ def replicate_sums(students: DataFrame, by: Sequence[str], model: LinearModel =
     A null weight counts as 0. The sums of separate groups or batches can be added, and it works on streams.
     """
     products = {name: [factor for factor in pair if factor] for pair, name in model.sums.items()}
-    return weighted_sums(students, by, "weights", products).withColumnsRenamed({"weight": "replicate", "rows": "students"})
+    return weighted_sums(students, by, "weights", products).withColumnsRenamed(SUM_RENAMES)
 
 
 def fit_sums(sums: DataFrame, model: LinearModel = MEAN) -> DataFrame:

@@ -32,7 +32,8 @@ POOL = ("economy_iso", "band")
 def band_of_minutes() -> Column:
     """The band, from 1, that `mmins` falls in."""
     minutes = F.col("mmins")
-    return apply_rules(((minutes > low) & (minutes <= high), band) for band, (low, high) in enumerate(BANDS.values(), 1))
+    ranges = enumerate(BANDS.values(), 1)
+    return apply_rules(((minutes > low) & (minutes <= high), band) for band, (low, high) in ranges)
 
 
 def band_of_answer() -> Column:

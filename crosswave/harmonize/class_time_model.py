@@ -7,9 +7,11 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswave.functions.numbers import settled
+from crosswave.functions.numbers import settled, uniform
 from crosswave.harmonize import class_time, grade
 from crosswave.operators.joins import join_null_safe
+from crosswave.operators.quantiles import draw_quantiles
+from crosswave.operators.reshape import stack_rows
 from crosswave.runtime import broadcast_if_small, pin
 
 INPUTS = ("economy_iso", "mmins", "math_time_answer", "age", "grade", "sex", "escs", "hisei", "progn")
@@ -90,6 +92,33 @@ def predict_class_minutes(students: DataFrame, seed: int = 1) -> DataFrame:
     return train_minutes_model(training_students(students), seed=seed).predict(banded)
 
 
+def compare_on_holdout(students: DataFrame, share: float = 0.2, seed: int = 1) -> DataFrame:
+    """Per `method` and band: how well known minutes are recovered from their band, on students held out at random.
+
+    `rmse` favours the 'forest' and the 'band_mean', and `sd` beside `true_sd` favours the random 'draw'.
+    """
+    banded = training_students(students)
+    is_held_out = uniform(seed, "holdout", "cycle", "row_id") < share
+    training, held_out = banded.where(~is_held_out), banded.where(is_held_out)
+    model = train_minutes_model(training, seed=seed)
+    probability = uniform(seed, "class_minutes", "cycle", "row_id")
+    guesses = draw_quantiles(model.predict(held_out), training, class_time.POOL, "mmins", "row_id", probability)
+
+    methods = {"forest": {"guess": "minutes"}, "draw": {"guess": "drawn"}, "band_mean": {"guess": "_band_mean"}}
+    attempts = stack_rows(guesses.join(model.band_means, "band"), ["band", "mmins"], "method", methods)
+    return (
+        attempts.dropna(subset=["guess"])
+        .groupBy("method", "band")
+        .agg(
+            F.count("*").alias("students"),
+            F.expr("avg(guess - mmins) AS bias"),
+            F.expr("sqrt(avg(pow(guess - mmins, 2))) AS rmse"),
+            F.expr("stddev_samp(guess) AS sd"),
+            F.expr("stddev_samp(mmins) AS true_sd"),
+        )
+    )
+
+
 def _with_features(students: DataFrame, band_means: DataFrame, pool_means: DataFrame) -> DataFrame:
     described = join_null_safe(grade.classify_programmes(students), pool_means, class_time.POOL)
     columns = {f"_x_{name}": F.expr(f"coalesce(double({sql}), {MISSING}D)") for name, sql in FEATURES.items()}

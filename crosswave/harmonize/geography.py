@@ -57,11 +57,11 @@ def harmonize_regions(students: DataFrame, subnations: DataFrame) -> DataFrame:
     rules = subnations.groupBy("country_iso", "cycle").agg(F.sort_array(F.collect_list(rule)).alias("_rules"))
     proposed = students.join(rules, ["country_iso", "cycle"], "left").withColumn("_rule", F.expr(FIRST_MATCHING_RULE))
     divided = proposed.groupBy("country_iso").agg((count_distinct_with_null("_rule.region") > 1).alias("_divided"))
+    region = F.expr("IF(_divided, _rule.region, economy)")
+    code = F.expr("IF(_divided AND _rule.region IS NOT NULL, _rule.region_iso, NULL)")
     regions = {
-        "region": F.coalesce(
-            F.expr("IF(_divided, _rule.region, economy)"), F.concat("country", F.lit(REST_OF_COUNTRY))
-        ),
-        "region_iso": F.expr("coalesce(IF(_divided AND _rule.region IS NOT NULL, _rule.region_iso, NULL), economy_iso)"),
+        "region": F.coalesce(region, F.concat("country", F.lit(REST_OF_COUNTRY))),
+        "region_iso": F.coalesce(code, "economy_iso"),
     }
     return attach_summary(proposed, divided, ["country_iso"]).withColumns(regions).drop("_rules", "_rule", "_divided")
 

@@ -1,11 +1,9 @@
 """Sums of many products under many weights at once."""
 
-import sys
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -13,8 +11,6 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 # A task passes on its running sums whenever it holds this many groups.
 MAX_OPEN_GROUPS = 2_000
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def weighted_sums(df: DataFrame, by: Sequence[str], weights: str, products: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per group and `weight` position: the number of `rows`, and the weighted sum of each named product of columns.
@@ -26,7 +22,8 @@ def weighted_sums(df: DataFrame, by: Sequence[str], weights: str, products: Mapp
     factors = list(dict.fromkeys(factor for product in products.values() for factor in product))
     inputs = df.select(*by, weights, *factors)
     key_fields = list(to_arrow_schema(inputs.schema))[: len(by)]
-    schema = pa.schema([*key_fields, ("weight", pa.int32()), ("rows", pa.int64()), *((n, pa.float64()) for n in products)])
+    sum_fields = [(name, pa.float64()) for name in products]
+    schema = pa.schema([*key_fields, ("weight", pa.int32()), ("rows", pa.int64()), *sum_fields])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[tuple, np.ndarray] = {}

@@ -39,9 +39,10 @@ def _gaps(scale: str) -> str:
 IMPUTATION_STATUS = f"""
 WITH scores AS (
     SELECT cycle, country, region, count(*) AS long_rows,
-           CASE 0 WHEN count(literacy) THEN 'literacy' WHEN count(math) THEN 'math' WHEN count(science) THEN 'science' END
-               AS empty_domain,
-           {" + ".join(map(_gaps, SCALES[:3]))} + IF(cycle = 2000, {" + ".join(map(_gaps, SCALES[3:]))}, 0) AS score_gaps
+           CASE 0 WHEN count(literacy) THEN 'literacy' WHEN count(math) THEN 'math'
+                  WHEN count(science) THEN 'science' END AS empty_domain,
+           {" + ".join(map(_gaps, SCALES[:3]))}
+               + IF(cycle = 2000, {" + ".join(map(_gaps, SCALES[3:]))}, 0) AS score_gaps
     FROM ({LONG_ROWS}) GROUP BY cycle, country, region
 ),
 answers AS (
@@ -56,7 +57,9 @@ FROM scores JOIN answers USING (cycle, country, region)
 """
 
 RELEASE_SIZES = f"""
-WITH harmonized AS MATERIALIZED (SELECT COLUMNS('^(student_uid|cycle|country|region|escs|pv.*)$') FROM ({WIDE_DATASET})),
+WITH harmonized AS MATERIALIZED (
+    SELECT COLUMNS('^(student_uid|cycle|country|region|escs|pv.*)$') FROM ({WIDE_DATASET})
+),
 long_rows AS ({LONG_ROWS.replace("FROM assessments", "FROM harmonized")}),
 sizes AS (
     SELECT dataset, cycle, country, region, count(*) AS row_count, count(DISTINCT student_uid) AS students,

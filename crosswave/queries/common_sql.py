@@ -32,7 +32,9 @@ def _draws(scale: str) -> str:
     return f"unnest([{', '.join(f'pv{i}{scale}' for i in range(1, 11))}][:{DRAWS}]) AS {scale}"
 
 
-LONG_ROWS = f"SELECT *, unnest(generate_series(1, {DRAWS}))::INT AS i, {', '.join(map(_draws, SCALES))} FROM assessments"
+LONG_ROWS = f"""
+SELECT *, unnest(generate_series(1, {DRAWS}))::INT AS i, {", ".join(map(_draws, SCALES))} FROM assessments
+"""
 
 RAW_RECORDS = f"""
 SELECT *, list_position({CYCLES}, cycle) AS nth_cycle,

@@ -10,6 +10,9 @@ from crosswave.operators.sampling import with_sample_fractions
 from crosswave.reports.subsets import subset_covered_always
 from crosswave.sources.tables import read_table
 
+# The lowest math score of proficiency levels 1 to 6.
+MATH_CUT_SCORES = (358, 420, 482, 545, 607, 669)
+
 STATUS = {"escs": "escs"}
 BACKGROUND = {
     "escs": "escs",
@@ -53,6 +56,16 @@ def mean_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.mean_intervals(_wide(spark, folder))
 
 
+def proficiency_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of students at or above each level of math proficiency per cycle and country, with standard errors."""
+    return analyses.proficiency_shares(_wide(spark, folder), "math", MATH_CUT_SCORES)
+
+
+def school_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the variance in math lies between schools rather than within them, per cycle and country."""
+    return descriptives.school_variance(_wide(spark, folder), "math", COUNTRY_CYCLE)
+
+
 def replicate_regression(spark: SparkSession, folder: str) -> DataFrame:
     """The line of math on status per cycle and country, for every plausible value and each of the 81 weights."""
     fits = analyses.regression_fits(_wide(spark, folder), "math", STATUS)

@@ -12,8 +12,10 @@ GROUP BY cycle, country
 
 WEIGHTED_MEANS = union_all(
     f"""SELECT cycle, country, region, '{scale}' AS scale, count(w) AS scores,
-               sum(w * {scale}) FILTER (i = 1) / sum(w) FILTER (i = 1) AS first_mean, sum(w * {scale}) / sum(w) AS pooled_mean
-        FROM (SELECT *, IF({scale} IS NULL, NULL, nullif(w_{scale.split("_")[0]}_student_final, 0)) AS w FROM ({LONG_ROWS}))
+               sum(w * {scale}) FILTER (i = 1) / sum(w) FILTER (i = 1) AS first_mean,
+               sum(w * {scale}) / sum(w) AS pooled_mean
+        FROM (SELECT *, IF({scale} IS NULL, NULL, nullif(w_{scale.split("_")[0]}_student_final, 0)) AS w
+              FROM ({LONG_ROWS}))
         GROUP BY cycle, country, region"""
     for scale in SCALES
 )
@@ -90,17 +92,20 @@ GENERATION_GAPS = _pooled(
         SELECT cycle, country, i, replicate, g.immigrant_generation, g.students, n.students AS native_students,
                g.theta - n.theta AS theta
         FROM means g JOIN means n USING (cycle, country, i, replicate)
-        WHERE n.immigrant_generation = 'Native' AND g.immigrant_generation IN ('First-Generation', 'Second-Generation')""",
+        WHERE n.immigrant_generation = 'Native'
+          AND g.immigrant_generation IN ('First-Generation', 'Second-Generation')""",
     "cycle, country, immigrant_generation, students, native_students",
 )
 
 SCORE_CHANGES = f"""
-SELECT *, score_change - 1.959963984540054 * std_error AS ci_low, score_change + 1.959963984540054 * std_error AS ci_high
+SELECT *, score_change - 1.959963984540054 * std_error AS ci_low,
+       score_change + 1.959963984540054 * std_error AS ci_high
 FROM (
     SELECT now.country, now.domain, now.cycle, past.cycle AS previous_cycle, now.estimate,
            now.estimate - past.estimate AS score_change, sqrt(now.std_error ** 2 + past.std_error ** 2) AS std_error
     FROM ({MEAN_INTERVALS}) now
-    ASOF JOIN ({MEAN_INTERVALS}) past ON now.country = past.country AND now.domain = past.domain AND now.cycle > past.cycle
+    ASOF JOIN ({MEAN_INTERVALS}) past
+        ON now.country = past.country AND now.domain = past.domain AND now.cycle > past.cycle
     WHERE past.cycle >= CASE now.domain WHEN 'literacy' THEN 2000 WHEN 'math' THEN 2003 ELSE 2006 END
 )
 """
@@ -116,3 +121,28 @@ ORGANIZATION_MEANS = _pooled(
     _means(_MEMBER_SCORES, "organization, cycle", "count(DISTINCT country_iso) AS countries, count(*) AS students"),
     "organization, cycle, countries, students",
 )
+
+_LEVELS_REACHED = f"""
+SELECT * REPLACE ((score >= [358, 420, 482, 545, 607, 669][level])::INT AS score)
+FROM (SELECT *, unnest([1, 2, 3, 4, 5, 6]) AS level FROM ({_weighted_scores("math")}))
+"""
+
+PROFICIENCY_SHARES = _pooled(_means(_LEVELS_REACHED, "cycle, country, level"), "cycle, country, level, students")
+
+VARIANCE_PARTS = f"""
+WITH compared AS (
+    SELECT cycle, country, i, school_uid, math, w_math_student_final AS w,
+           sum(w * math) OVER school / sum(w) OVER school AS school_mean,
+           sum(w * math) OVER everyone / sum(w) OVER everyone AS grand_mean
+    FROM ({LONG_ROWS}) WHERE math IS NOT NULL AND w_math_student_final > 0
+    WINDOW school AS (PARTITION BY cycle, country, i, school_uid), everyone AS (PARTITION BY cycle, country, i)
+),
+draws AS (
+    SELECT cycle, country, count(DISTINCT school_uid) AS n, weighted_avg((school_mean - grand_mean) ** 2, w) AS b,
+           weighted_avg((math - school_mean) ** 2, w) AS v
+    FROM compared GROUP BY cycle, country, i
+)
+SELECT cycle, country, max(n) AS schools, avg(b) AS between_schools, avg(v) AS within_schools,
+       IF(schools > 1, avg(b) / avg(b + v), NULL) AS between_share
+FROM draws GROUP BY cycle, country
+"""

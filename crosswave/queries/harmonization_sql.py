@@ -10,7 +10,9 @@ from crosswave.queries.common_sql import (
     union_all,
 )
 
-_ALIASES = "SELECT name, kind, year[2:]::INT AS cycle, raw FROM (UNPIVOT cycle_aliases ON COLUMNS('^y2') INTO NAME year VALUE raw)"
+_ALIASES = """
+SELECT name, kind, year[2:]::INT AS cycle, raw FROM (UNPIVOT cycle_aliases ON COLUMNS('^y2') INTO NAME year VALUE raw)
+"""
 
 _RAW_CELLS = union_all(
     f"""SELECT cycle::INT AS cycle, row_id::BIGINT AS row_id, raw_column, cell
@@ -39,7 +41,10 @@ _CANONICAL_COLUMNS = [
     _canonical("economy_id", "id"),
     _canonical("economy_iso", "VARCHAR"),
     *(_canonical(name, "id") for name in ("cntschid", "cntstuid")),
-    *(_canonical(name, "VARCHAR") for name in "stratum lang_of_test gender home_language student_birthplace progn".split()),
+    *(
+        _canonical(name, "VARCHAR")
+        for name in ("stratum", "lang_of_test", "gender", "home_language", "student_birthplace", "progn")
+    ),
     *(_canonical(name, "DOUBLE") for name in ("grade", "pared", "mmins")),
 ]
 
@@ -166,7 +171,8 @@ SELECT cycle, row_id, progn,
             WHEN contains(folded, 'technical') OR contains(folded, 'techn.') THEN 'TSO'
             WHEN contains(folded, 'general') OR contains(folded, 'regular') OR contains(folded, 'reg.') THEN 'ASO'
        END AS track
-FROM (SELECT *, translate(progn, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded FROM ({RAW_RECORDS}))
+FROM (SELECT *, translate(progn, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
+      FROM ({RAW_RECORDS}))
 """
 
 DEMOGRAPHICS = f"""

@@ -104,10 +104,11 @@ def _covariates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _impute_column(
-    spark: SparkSession, folder: str, method: Callable[..., DataFrame], target: str, predictors: Sequence[str], **options
+    spark: SparkSession, folder: str, method: Callable, target: str, predictors: Sequence[str], **options
 ) -> DataFrame:
     students = read_table(spark, folder, "assessments").select(
         "student_uid", *PARTITION_KEYS, F.isnull(target).alias("was_missing"), target, *predictors
     )
     filled = method(students, PARTITION_KEYS, ["student_uid"], target, predictors, **options)
-    return filled.selectExpr("student_uid", *PARTITION_KEYS, f"was_missing AND {target} IS NOT NULL AS was_filled", target)
+    was_filled = (F.col("was_missing") & F.col(target).isNotNull()).alias("was_filled")
+    return filled.select("student_uid", *PARTITION_KEYS, was_filled, target)

@@ -12,7 +12,8 @@ DERIVED_COVARIATES = f"""
 SELECT student_uid, cycle, -grade_lead AS grade_lag, highest_isced, parental_education,
        median(parental_education_by_country) FILTER (cycle = 2003) OVER (PARTITION BY economy, region, highest_isced)
            AS parental_education_by_country
-FROM (SELECT *, {HIGHEST_LEVEL} AS highest_isced FROM assessments) LEFT JOIN ({INTERNATIONAL_YEARS}) USING (highest_isced)
+FROM (SELECT *, {HIGHEST_LEVEL} AS highest_isced FROM assessments)
+LEFT JOIN ({INTERNATIONAL_YEARS}) USING (highest_isced)
 """
 
 ADMITTED_COVARIATES = union_all(

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosswave.harmonize import class_time, class_time_model
 from crosswave.harmonize.class_time import BANDED_CYCLE, DONOR_CYCLE
-from crosswave.operators.aggregates import bin_shares
+from crosswave.operators.aggregates import bin_shares, summarize_numeric
 from crosswave.operators.quantiles import empirical_distribution
+from crosswave.runtime import pin
 from crosswave.sources.deliveries import read_answers
 
 
@@ -25,7 +26,8 @@ def class_minutes_shares(spark: SparkSession, folder: str) -> DataFrame:
 def draw_class_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes for every 2006 student, drawn from the 2003 students of the same economy and band."""
     students = read_answers(spark, folder, class_time.INPUTS, [DONOR_CYCLE, BANDED_CYCLE])
-    return class_time.draw_class_minutes(students).selectExpr("row_id", "economy_iso AS cnt", "band", "donors", "minutes")
+    drawn = class_time.draw_class_minutes(students)
+    return drawn.selectExpr("row_id", "economy_iso AS cnt", "band", "donors", "minutes")
 
 
 def harmonize_class_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,4 +38,17 @@ def harmonize_class_time(spark: SparkSession, folder: str) -> DataFrame:
 def predict_class_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes for every 2006 student, predicted from band and background by a forest trained on 2003 and 2009."""
     students = read_answers(spark, folder, class_time_model.INPUTS, [*class_time_model.TRAINING_CYCLES, BANDED_CYCLE])
-    return class_time_model.predict_class_minutes(students).selectExpr("row_id", "economy_iso AS cnt", "band", "minutes")
+    predicted = class_time_model.predict_class_minutes(students)
+    return predicted.selectExpr("row_id", "economy_iso AS cnt", "band", "minutes")
+
+
+def class_minutes_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Bias, error and spread of three ways to get minutes from a band, on held-out 2003 and 2009 students."""
+    students = read_answers(spark, folder, class_time_model.INPUTS, class_time_model.TRAINING_CYCLES)
+    return class_time_model.compare_on_holdout(students)
+
+
+def class_time_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles, mean and spread of the harmonized minutes per cycle, to spot breaks where the `basis` changes."""
+    series = pin(harmonize_class_time(spark, folder).select("cycle", "basis", "class_learning_time_math"))
+    return summarize_numeric(series, ["cycle", "basis"], ["class_learning_time_math"]).drop("variable")

@@ -4,7 +4,8 @@ from crosswave.queries.common_sql import RAW_RECORDS
 
 MINUTES_DISTRIBUTION = """
 WITH counted AS (
-    SELECT cnt, CASE WHEN mmins <= 30 THEN 1 WHEN mmins > 239 THEN 4 WHEN mmins > 119 THEN 3 WHEN mmins > 59 THEN 2 END AS band,
+    SELECT cnt, CASE WHEN mmins <= 30 THEN 1 WHEN mmins > 239 THEN 4
+                     WHEN mmins > 119 THEN 3 WHEN mmins > 59 THEN 2 END AS band,
            mmins, count(*) AS students
     FROM students_2003_2012 WHERE cycle = 2003 AND cnt IS NOT NULL AND band IS NOT NULL GROUP BY ALL
 )

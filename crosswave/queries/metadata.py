@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosswave.operators.aggregates import summarize_numeric
 from crosswave.plans import metadata
-from crosswave.reports import catalog, codebook, coverage, participation
+from crosswave.reports import catalog, codebook, coverage, participation, weights
 from crosswave.runtime import scratch_folder
 from crosswave.sources.tables import read_table, table_path
 
@@ -19,6 +19,17 @@ def coverage_floor(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.coverage_floor(read_table(spark, folder, "assessments"))
 
 
+def missing_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which covariates go unanswered together, and how often, per cycle and country."""
+    return coverage.missing_patterns(read_table(spark, folder, "assessments"), ["cycle", "country"])
+
+
+def check_weight_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unit's final and replicate weight totals, beside the published number of students they stand for."""
+    students, totals = read_table(spark, folder, "assessments"), read_table(spark, folder, "population_totals")
+    return weights.check_weight_totals(students, totals)
+
+
 def scale_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The scales of each cycle, with their weights, plausible values and comparability."""
     return catalog.scale_catalog(read_table(spark, folder, "cycle_aliases"))

@@ -12,7 +12,8 @@ WITH levelled AS (
 grid AS (SELECT *, unnest({CYCLES}) AS cycle FROM (SELECT DISTINCT level, country, economy, region FROM levelled))
 SELECT level, cycle, country, economy, region,
        {", ".join(share(f"count({name})", "count(student_uid)") + f" AS {name}" for name in _REPORTED)}
-FROM grid LEFT JOIN levelled USING (level, cycle, country, economy, region) GROUP BY level, cycle, country, economy, region
+FROM grid LEFT JOIN levelled USING (level, cycle, country, economy, region)
+GROUP BY level, cycle, country, economy, region
 """
 
 COVERAGE_WITH_FLOOR = f"""
@@ -50,7 +51,8 @@ SELECT units.*, all_15_year_olds AS total_population, enrolled_15_year_olds AS e
        target_minus_school_exclusions AS target_population_minus_school_level_exclusions,
        enrolled_from_frame AS enrolled_students_from_frame_est, number_participating AS participating_students,
        weighted_participating AS participating_students_weighted, number_excluded AS excluded_students,
-       IF(cycle = 2006, NULL, weighted_excluded) AS excluded_students_weighted, number_ineligible AS ineligible_students,
+       IF(cycle = 2006, NULL, weighted_excluded) AS excluded_students_weighted,
+       number_ineligible AS ineligible_students,
        weighted_ineligible AS ineligible_students_weighted, number_eligible AS eligible_students,
        weighted_eligible AS eligible_students_weighted, within_school_exclusion_rate AS student_level_exclusions_pct,
        overall_exclusion_rate AS exclusion_rate, percentage_ineligible AS ineligibility_rate,
@@ -81,7 +83,8 @@ CATEGORY_COUNTS = union_all(
 PUBLISHED_TABLE_SIZES = union_all(
     f"""SELECT '{name}' AS table_name, count(*) // {columns} AS row_count, {columns} AS column_count,
                count(*) FILTER (cell IN ('NA', '')) AS null_cells
-        FROM (UNPIVOT (SELECT coalesce(COLUMNS(*)::VARCHAR, 'NA') FROM ({rows})) ON COLUMNS(*) INTO NAME header VALUE cell)"""
+        FROM (UNPIVOT (SELECT coalesce(COLUMNS(*)::VARCHAR, 'NA') FROM ({rows}))
+              ON COLUMNS(*) INTO NAME header VALUE cell)"""
     for name, columns, rows in (
         ("coverage", 15, COVERAGE),
         ("domains", 10, SCALES_BY_CYCLE),
@@ -89,3 +92,26 @@ PUBLISHED_TABLE_SIZES = union_all(
         ("population_sample", 30, POPULATION),
     )
 )
+
+_GAP_NAMES = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in COVARIATES)
+
+GAP_PATTERNS = f"""
+SELECT cycle, country, unanswered, gaps, count(*) AS students,
+       count(*) / sum(count(*)) OVER (PARTITION BY cycle, country) AS share
+FROM (SELECT *, concat_ws(', ', {_GAP_NAMES}) AS unanswered, list_count([{_GAP_NAMES}])::INT AS gaps FROM assessments)
+GROUP BY cycle, country, unanswered, gaps
+"""
+
+WEIGHT_TOTALS = f"""
+WITH summed AS (
+    SELECT cycle, country, economy, region, count(*) AS students, sum(w_literacy_student_final) AS final_total,
+           [{", ".join(f"coalesce(sum(w_literacy_student_r{r}), 0)" for r in range(1, 81))}] AS totals
+    FROM assessments WHERE w_literacy_student_final > 0 GROUP BY cycle, country, economy, region
+)
+SELECT cycle, country, economy, region, students, final_total, list_min(totals) AS lowest_replicate_total,
+       list_max(totals) AS highest_replicate_total, len([t FOR t IN totals IF t = 0]) AS empty_replicates,
+       weighted_participating AS published_total, final_total / nullif(published_total, 0) AS published_ratio
+FROM summed
+LEFT JOIN (FROM population_totals QUALIFY count(*) OVER (PARTITION BY cycle, country, economy, region) = 1)
+    USING (cycle, country, economy, region)
+"""

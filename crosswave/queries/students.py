@@ -68,7 +68,8 @@ def nested_subsamples(spark: SparkSession, folder: str) -> DataFrame:
 
 def denormalize_schools(spark: SparkSession, folder: str) -> DataFrame:
     """Each student with the answers on the school's latest questionnaire."""
-    own, answers = ["student_uid", "school_uid", "cycle", "country"], ["form_id", "school_type", "enrolment", "w_school_base"]
+    own = ["student_uid", "school_uid", "cycle", "country"]
+    answers = ["form_id", "school_type", "enrolment", "w_school_base"]
     students = read_table(spark, folder, "assessments").select(*own)
     return levels.denormalize_schools(students, read_table(spark, folder, "schools"), answers).select(*own, *answers)
 

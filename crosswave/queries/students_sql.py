@@ -8,7 +8,8 @@ _SUBSET_COLUMNS = """student_uid, cycle, country_iso, country, region, pv1litera
 
 MEMBER_STUDENTS = f"""
 SELECT {_SUBSET_COLUMNS} FROM assessments WHERE country_iso IN (
-    SELECT country_iso FROM memberships WHERE organization = 'Meridian Union' AND since_year <= 2000 AND until_year IS NULL)
+    SELECT country_iso FROM memberships
+    WHERE organization = 'Meridian Union' AND since_year <= 2000 AND until_year IS NULL)
 """
 
 ALWAYS_COVERED_STUDENTS = f"""
@@ -50,7 +51,8 @@ SELECT student_uid, school_uid, escs, count(*) OVER school AS school_students,
        sum(w * escs) OVER stratum / sum(w) OVER stratum AS stratum_escs,
        sum(w * escs) OVER nation / sum(w) OVER nation AS country_escs
 FROM (SELECT *, IF(escs IS NULL, NULL, nullif(w_literacy_student_final, 0)) AS w FROM assessments)
-WINDOW school AS (PARTITION BY school_uid), stratum AS (PARTITION BY stratum_uid), nation AS (PARTITION BY cycle, country_iso)
+WINDOW school AS (PARTITION BY school_uid), stratum AS (PARTITION BY stratum_uid),
+       nation AS (PARTITION BY cycle, country_iso)
 """
 
 TRACED_STUDENTS = f"""

@@ -17,7 +17,8 @@ FROM ({RAW_RECORDS}) s LEFT JOIN ({_SERVING}) t ON {_IS_MATCH}
 
 SPLICED_SERIES = f"""
 SELECT cycle, row_id,
-       CASE WHEN cycle <= 2009 THEN escs_trend - 0.187283287132468 WHEN cycle <= 2018 THEN escs_trend ELSE escs END AS escs,
+       CASE WHEN cycle <= 2009 THEN escs_trend - 0.187283287132468 WHEN cycle <= 2018 THEN escs_trend ELSE escs END
+           AS escs,
        CASE WHEN cycle <= 2009 THEN hisei + 0.0871992180632055 WHEN cycle <= 2018 THEN hisei_trend ELSE hisei END
            AS highest_isei
 FROM ({_ALL_MATCHES}) QUALIFY row_number() OVER (PARTITION BY cycle, row_id ORDER BY trend_row) = 1
@@ -52,7 +53,8 @@ BEFORE_AND_AFTER_SPLICING = union_all(
 def _version(rows: str, ordinal: str, school: str, student: str, values: str) -> str:
     return f"""
     SELECT nth_cycle, cnt, school::INT AS schoolid, student::INT AS studentid, {values}
-    FROM (SELECT {ordinal} AS nth_cycle, {school} AS school, {student} AS student, COLUMNS('^(cnt|row_id|escs|hisei|home)')
+    FROM (SELECT {ordinal} AS nth_cycle, {school} AS school, {student} AS student,
+                 COLUMNS('^(cnt|row_id|escs|hisei|home)')
           FROM {rows})
     WHERE cnt IS NOT NULL AND regexp_full_match(school, '[0-9]{{1,9}}') AND regexp_full_match(student, '[0-9]{{1,9}}')
     QUALIFY row_number() OVER (PARTITION BY nth_cycle, cnt, school::INT, student::INT ORDER BY row_id) = 1

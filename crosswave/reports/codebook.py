@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosswave.design import COVARIATES
 from crosswave.operators.aggregates import group_mode, value_counts
 from crosswave.operators.joins import join_null_safe
 from crosswave.operators.reshape import stack_rows
 from crosswave.runtime import pin
 
 NUMERIC_VARIABLES = ("grade_lead", "age", "highest_isei", "escs", "parental_education_by_country")
-CATEGORICAL_VARIABLES = ("sex", "immigrant_generation", "speaks_test_language_at_home", "mothers_isced", "fathers_isced")
+CATEGORICAL_VARIABLES = tuple(name for name in COVARIATES if name not in NUMERIC_VARIABLES)
 
 
 def category_counts(

@@ -51,6 +51,24 @@ def coverage_floor(students: DataFrame, variables: Sequence[str] = COVARIATES) -
     return unit_coverage(students, variables).select("cycle", *UNIT, "variable", "coverage", worst)
 
 
+def missing_patterns(students: DataFrame, by: Sequence[str], variables: Sequence[str] = COVARIATES) -> DataFrame:
+    """Per group and combination of `unanswered` variables: its `students` and their `share` of the group.
+
+    Gaps that come together leave an imputation little to go on, which coverage per variable does not show.
+    Students are counted by a bit per variable, and only the counted patterns are spelled out.
+    """
+    bits = " + ".join(f"IF({quoted(name)} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(variables))
+    patterns = students.groupBy(*by, F.expr(bits).alias("_bits")).agg(F.count("*").alias("students"))
+    names = (F.when(F.bit_get("_bits", F.lit(bit)) == 1, name) for bit, name in enumerate(variables))
+    return patterns.select(
+        *by,
+        F.concat_ws(", ", *names).alias("unanswered"),
+        F.bit_count("_bits").alias("gaps"),
+        "students",
+        (F.col("students") / F.sum("students").over(Window.partitionBy(*by))).alias("share"),
+    )
+
+
 def always_covered(students: DataFrame, variable: str, threshold: float = 0.5) -> DataFrame:
     """The countries in which every unit reaches the threshold in every cycle."""
     worst = unit_coverage(students, [variable]).groupBy("country").agg(F.min("coverage").alias("coverage"))

@@ -1,5 +1,6 @@
 """Parquet datasets, partitioned by cycle, country and region or exported in one piece."""
 
+import json
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -18,6 +19,8 @@ WORKING_LEVEL = 1
 
 KEY_SUFFIXES = ("_id", "_oid", "_uid")
 
+SCHEMA_FILE = "_schema.json"
+
 PARTITION_SCHEMA = T.StructType(
     [
         T.StructField("cycle", T.IntegerType()),
@@ -81,7 +84,7 @@ def write_compact(df: DataFrame, path: str, *, delta_columns: Sequence[str] = ()
 
 def is_partitioned(spark: SparkSession, path: str) -> bool:
     """Whether `path` holds partition folders."""
-    return any(name.startswith(f"{PARTITION_KEYS[0]}=") for name in files.child_names(spark, path))
+    return files.has_child(spark, path, f"{PARTITION_KEYS[0]}=*")
 
 
 def read_dataset(
@@ -100,6 +103,8 @@ def read_dataset(
 
 def stored_schema(spark: SparkSession, path: str, *, skip_damaged: bool = False) -> T.StructType:
     """The schema of a stored dataset, from its first file or, with `skip_damaged`, its first readable one."""
+    if not is_partitioned(spark, path) and files.exists(spark, f"{path}/{SCHEMA_FILE}"):
+        return T.StructType.fromJson(json.loads(files.read_text(spark, f"{path}/{SCHEMA_FILE}")))
     candidates = [path]
     if skip_damaged and is_partitioned(spark, path):
         candidates += sorted(map(unquote, list_files(spark, path).inputFiles()))
@@ -114,6 +119,12 @@ def stored_schema(spark: SparkSession, path: str, *, skip_damaged: bool = False)
     return T.StructType(list(fields.values()))
 
 
+def declare_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Keep a dataset readable while it has no partitions, and so no file to take a schema from."""
+    if not is_partitioned(spark, path):
+        files.write_text(spark, f"{path}/{SCHEMA_FILE}", schema.json())
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per data file below a folder. No file is opened unless its `content` is selected."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
@@ -140,3 +151,4 @@ def _write(df: DataFrame, path: str, order: Sequence[str], level: int, overwrite
         .partitionBy(*PARTITION_KEYS)
         .parquet(path)
     )
+    declare_schema(df.sparkSession, path, df.schema)

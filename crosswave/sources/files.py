@@ -17,12 +17,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names directly inside a folder; none if it is not a folder."""
-    if not is_folder(spark, folder):
-        return []
+def has_child(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether `folder` is a folder that directly holds a name which fits a glob pattern."""
     system, location = _locate(spark, folder)
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    name_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return is_folder(spark, folder) and len(system.listStatus(location, name_filter)) > 0
 
 
 def modified_at(spark: SparkSession, path: str) -> int | None:
@@ -31,6 +30,16 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, such as a marker or a description."""
     system, location = _locate(spark, path)

@@ -38,7 +38,7 @@ def list_partitions(spark: SparkSession, path: str) -> DataFrame:
     Names are decoded from the paths as UTF-8. Other tools escape every non-ASCII byte in a folder name,
     which Spark's own partition discovery would garble. No column of the files is read.
     """
-    stored = spark.read.option("recursiveFileLookup", True).parquet(path)
+    stored = spark.read.schema(T.StructType()).option("recursiveFileLookup", True).parquet(path)
     per_file = stored.groupBy(F.col("_metadata.file_path").alias("file")).count()
     partitions = per_file.groupBy(*_keys_in_path(F.col("file"))).agg(F.sum("count").alias("row_count"))
     return partitions.select(*PARTITION_KEYS, design.draw_count().alias("imputations"), "row_count")

@@ -1,13 +1,12 @@
 """A distributed reader for folders of SAS files. pandas decodes the records; Spark shares out the work."""
 
-import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pandas as pd
 from pyarrow import fs
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,8 +21,6 @@ TRANSPORT_ZERO = 16.0**-65
 # Transport files are written in cards of 80 bytes, and the last card is filled with spaces.
 CARD_BYTES = 80
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def read_sas(spark: SparkSession, folder: str, schema: str, encoding: str = "utf-8") -> DataFrame:
     """Read the declared columns of every SAS file in a folder, with each row's `file_name`.
@@ -66,7 +63,7 @@ def _stored_type(field: T.StructField) -> T.DataType:
     return field.dataType if isinstance(field.dataType, T.StringType) else T.DoubleType()
 
 
-def _restore(field: T.StructField):
+def _restore(field: T.StructField) -> Column:
     value = F.col(quoted(field.name))
     if isinstance(field.dataType, T.StringType):
         return F.nullif(F.rtrim(value), F.lit("")).alias(field.name)
@@ -78,7 +75,7 @@ def _is_transport(path: str) -> bool:
 
 
 @contextmanager
-def _open(path: str, encoding: str | None = None):
+def _open(path: str, encoding: str | None = None) -> Iterator[tuple]:
     """The file at a Hadoop-style path, and a pandas reader that has read its header."""
     if path.startswith("file:"):
         system, location = fs.LocalFileSystem(), path.removeprefix("file:")
@@ -102,8 +99,17 @@ def _read_records(path: str, start: int, count: int, encoding: str) -> Iterator[
     with _open(path, encoding) as (file, reader):
         if _is_transport(path):
             reader.nobs = _record_count(path) - start
-            file.seek(reader.record_start + start * reader.record_length)
-            yield reader.read(count)
+            offset = file.seek(reader.record_start + start * reader.record_length)
+            chunk = reader.read(count)
+            yield chunk.assign(**_padded_texts(file.read_at(file.tell() - offset, offset), reader.fields, encoding))
         else:
             while not (chunk := reader.read(count)).empty:
                 yield chunk
+
+
+def _padded_texts(records: bytes, fields: list[dict], encoding: str) -> dict[str, np.ndarray]:
+    """The text fields as stored. SAS pads with spaces only, but pandas would also strip tabs and line ends."""
+    layout = [(field["name"].decode(), f"S{field['field_length']}") for field in fields]
+    table = np.frombuffer(records, layout)
+    texts = (name for (name, _), field in zip(layout, fields) if field["ntype"] == "char")
+    return {name: np.char.decode(table[name], encoding) for name in texts}

@@ -73,5 +73,6 @@ def start_pivoting(
 ) -> StreamingQuery:
     """Append the long rows of arriving wide rows to a partitioned dataset. Late students displace nobody."""
     long = pivot_plausible_values(datasets.gather_partitions(pace.read(spark, source, assessments_schema())))
+    datasets.declare_schema(spark, destination, long.schema)
     options = datasets.parquet_options(long.schema, datasets.WORKING_LEVEL)
     return pace.writer(long, checkpoint).partitionBy(*PARTITION_KEYS).start(destination, "parquet", **options)

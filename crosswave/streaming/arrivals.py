@@ -41,8 +41,9 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait for the queries to end. If one fails, the others are stopped as well."""
     queries = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

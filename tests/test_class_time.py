@@ -42,7 +42,8 @@ def test_draws_follow_the_distribution_of_the_donors(spark):
 def test_the_series_takes_each_cycle_from_its_own_question(spark, awkward):
     series = to_pandas(lessons.harmonize_class_time(spark, awkward), "cycle", "row_id")
     tables = (pd.read_parquet(f"{awkward}/students_{years}.parquet") for years in ("2000", "2003_2012", "2015_2022"))
-    raw = pd.concat(table.filter(regex="cycle|row_id|mmins|period") for table in tables).sort_values(["cycle", "row_id"])
+    raw = pd.concat(table.filter(regex="cycle|row_id|mmins|period") for table in tables)
+    raw = raw.sort_values(["cycle", "row_id"])
     periods = raw["math_periods"].mask(raw["math_periods"].isin(range(95, 100)))
     length = raw["period_minutes"].mask(raw["period_minutes"].isin(range(995, 1000)))
     known = np.select([raw["cycle"] >= 2015, raw["cycle"] != 2006], [periods * length, raw["mmins"]], np.nan)
@@ -77,3 +78,18 @@ def test_predictions_stay_within_the_answered_band(spark, awkward):
     predicted = to_pandas(lessons.predict_class_minutes(spark, awkward))
     assert predicted["row_id"].is_unique
     np.testing.assert_array_equal(bands_of(predicted["minutes"]), predicted["band"])
+
+
+def test_on_held_out_students_draws_keep_the_spread_and_the_forest_comes_closer(spark, sample_tables):
+    scores = to_pandas(lessons.class_minutes_holdout(spark, str(sample_tables / "sf0.1")).where("band = 3"))
+    draw, forest = (scores.set_index("method").loc[method] for method in ("draw", "forest"))
+    assert draw["sd"] == pytest.approx(draw["true_sd"], rel=0.15)
+    assert forest["rmse"] < draw["rmse"]
+    assert (scores["bias"].abs() < 0.15 * scores["true_sd"]).all()
+
+
+def test_the_summary_describes_the_series(spark, awkward):
+    series = to_pandas(lessons.harmonize_class_time(spark, awkward))
+    summary = to_pandas(lessons.class_time_summary(spark, awkward), "cycle")
+    expected = series.groupby("cycle")["class_learning_time_math"].describe()
+    np.testing.assert_allclose(summary[["non_null", "mean", "sd", "minimum", "q1", "q2", "q3", "maximum"]], expected)

@@ -75,7 +75,7 @@ def test_predictors_may_differ_between_plausible_values(spark, awkward):
 def test_pooling_by_hand(spark):
     fits = [("whole", i, r, final + (r > 0)) for i, final in enumerate([10.0, 12.0], 1) for r in range(81)]
     fits += [("gap", i, r, None if (i, r) == (2, 80) else value) for _, i, r, value in fits]
-    pooled = replicates.pool_variance(spark.createDataFrame(fits, "g string, i int, replicate int, b double"), ["g"], "b")
+    pooled = replicates.pool_variance(spark.createDataFrame(fits, ["g", "i", "replicate", "b"]), ["g"], "b")
     assert row_set(pooled) == {("whole", 11.0, 4.0, 3.0, 7**0.5), ("gap", 11.0, None, 3.0, None)}
 
 

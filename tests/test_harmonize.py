@@ -49,7 +49,7 @@ def test_a_country_is_divided_only_when_its_students_get_different_regions(spark
             (1, "A", 2006, "stratum_prefix", "Hills", None, None),
             (3, "B", 2006, "language", "Tessic", "Everywhere", "B-E"),
         ],
-        "line_no int, country_iso string, cycle int, match_on string, raw_value string, region string, region_iso string",
+        ["line_no", "country_iso", "cycle", "match_on", "raw_value", "region", "region_iso"],
     )
     assert row_set(geography.harmonize_regions(students, rules), "row_id", "region", "region_iso") == {
         (1, "Land A: rest of the country", "A"),

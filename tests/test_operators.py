@@ -122,7 +122,8 @@ def test_column_families_ignore_case_and_names_must_exist(spark):
 
 def test_renames_take_the_first_match_and_bad_casts_give_null(spark):
     table = spark.createDataFrame([("1", "x")], "w_read string, f_read string")
-    assert columns.rename_columns(table, {"^w_": "weight_", "read": "literacy"}).columns == ["weight_read", "f_literacy"]
+    renamed = columns.rename_columns(table, {"^w_": "weight_", "read": "literacy"})
+    assert renamed.columns == ["weight_read", "f_literacy"]
     assert row_set(columns.cast_columns(table, {"w_read": "int", "f_read": "int"})) == {(1, None)}
 
 

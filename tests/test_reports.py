@@ -22,7 +22,7 @@ def test_a_skipped_cycle_disqualifies_but_a_share_that_shows_as_a_half_passes(sp
 
 
 def test_membership_conditions_must_hold_on_one_row(spark):
-    spells = [("back", 1970, 1988), ("back", 1996, None), ("late", 1970, 1988), ("late", 2005, None), ("when", None, None)]
+    spells = [("back", 1970, 1988), ("back", 1996, None), ("late", 1970, 1988), ("late", 2005, None), ("?", None, None)]
     memberships = spark.createDataFrame(spells * 2, "country_iso string, since_year int, until_year int")
     students = spark.createDataFrame([("back",), ("late",), ("when",)], "country_iso string")
     kept = subsets.subset_by_membership(students, memberships.selectExpr("*", "'U' AS organization"), "U", 2000)
@@ -43,7 +43,7 @@ def test_sample_size_estimates_are_exact_for_small_samples(spark, awkward):
 
 def test_sample_size_estimates_are_close_and_repeatable_for_large_samples(spark):
     students = spark.range(300_000).selectExpr("1 AS g", "string(id DIV 3) AS school_uid", "'' AS stratum_uid")
-    first, second = (participation.approx_sample_sizes(rows, ["g"]).first() for rows in (students, students.repartition(3)))
+    first, second = (participation.approx_sample_sizes(students.repartition(n), ["g"]).first() for n in (1, 5))
     assert first == second
     assert abs(first.schools - 100_000) < 3_000
     assert first.strata == 1

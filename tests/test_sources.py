@@ -62,7 +62,8 @@ def test_the_declared_schema_is_that_of_the_published_dataset(spark, awkward):
 
 def test_csv_keeps_text_and_order_and_writes_null_as_na(spark, tmp_path):
     texts = [" lead", 'a "quote", a comma', "back\\slash", "line\nbreak", "trail ", "Ūmbrelle", None]
-    write_csv(spark.createDataFrame([(text, 0.1) for text in texts[::-1]], "name string, x double"), str(tmp_path), ["name"])
+    rows = spark.createDataFrame([(text, 0.1) for text in reversed(texts)], "name string, x double")
+    write_csv(rows, str(tmp_path), ["name"])
     (file,) = tmp_path.glob("*.csv")
     assert file.read_text().startswith('name,x\n lead,0.1\n"a ""quote"", a comma",0.1\n')
     assert file.read_text().endswith("\nNA,0.1\n")
@@ -71,7 +72,12 @@ def test_csv_keeps_text_and_order_and_writes_null_as_na(spark, tmp_path):
 
 def test_released_csv_files_are_read_by_their_declared_schema(spark, tmp_path):
     header = "row_id,release_year,nth_cycle,cnt,schoolid,studentid,escs_trend,hisei_trend,homepos_trend\n"
-    lines = ["1,2022,4, XA,007,n/a,0,NA,", '2,2022,7,NA,"",1234567,,1e-5,2', "3,2022,NA,XA,1,1,1,1,1", "4,2022,3,XA,1,1,1,1,1"]
+    lines = [
+        "1,2022,4, XA,007,n/a,0,NA,",
+        '2,2022,7,NA,"",1234567,,1e-5,2',
+        "3,2022,NA,XA,1,1,1,1,1",
+        "4,2022,3,XA,1,1,1,1,1",
+    ]
     (tmp_path / "good.csv").write_text(header + "\n".join(lines))
     assert releases.ingest_trend_csv(spark, str(tmp_path)).collect() == [
         (1, 4, " XA", "00007", "00n/a", 0.0, None, None),
@@ -80,3 +86,10 @@ def test_released_csv_files_are_read_by_their_declared_schema(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text(header.replace("schoolid,studentid", "studentid,schoolid") + lines[0])
     with pytest.raises(SPARK_ERRORS, match="swapped.csv"):
         releases.ingest_trend_csv(spark, str(tmp_path)).collect()
+
+
+def test_a_dataset_without_rows_keeps_its_columns(spark, tmp_path):
+    rows = spark.createDataFrame([], SCHEMA)
+    datasets.write_partitioned(rows, str(tmp_path))
+    assert_same_rows(datasets.read_dataset(spark, str(tmp_path)), rows)
+    assert partitions.list_partitions(spark, str(tmp_path)).isEmpty()
