@@ -53,7 +53,7 @@ def fit_logit(
     *,
     levels: Sequence[str] | None = None,
     ridge: float = 0.0,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-13,
 ) -> DataFrame:
     """Fit `target` on `predictors` in each group that has observed it, unweighted, by maximum likelihood.
 
@@ -69,12 +69,13 @@ def fit_logit(
     features = [F.expr(sql).alias(f"x{index}") for index, sql in enumerate(standardized(predictors))]
     outcome = (F.array_position("classes", F.col(target)) - 1).alias("y")
     blocks = Blocks(_profile(observed, by, target, predictors), by)
-    dealt = blocks.deal(observed, key, ["classes", "centres", "scales"])
+    is_modelled = F.size("classes").between(2, MAX_CLASSES)
+    dealt = blocks.deal(observed, key, ["classes", "centres", "scales"]).where(is_modelled)
     rows = blocks.gather(dealt.select(*BLOCK_KEY, "blocks", outcome, *features))
 
     newton = _Newton(ProportionalOdds if levels else Multinomial, len(predictors) + 1, ridge, tolerance)
-    modelled = blocks.groups.selectExpr("group_id", "blocks", "size(classes) AS class_count", "0 AS block")
-    first_blocks = modelled.where(F.col("class_count").between(2, MAX_CLASSES))
+    modelled = blocks.groups.where(is_modelled)
+    first_blocks = modelled.selectExpr("group_id", "blocks", "size(classes) AS class_count", "0 AS block")
     searches = blocks.run(newton.fit_block, rows.where("block = 0"), first_blocks, from_arrow_schema(SEARCH_SCHEMA))
     if blocks.has_split_groups:
         searches = _finish_split_groups(blocks, rows.where("blocks > 1"), newton, pin(searches))

@@ -110,7 +110,8 @@ def fit_sums(sums: DataFrame, model: LinearModel = MEAN) -> DataFrame:
     keep = [name for name in sums.columns if name not in model.sums.values()]
     systems = stack_rows(sums, keep, "i", equations).where(F.col("i") <= design.draw_count())
     solved = solve_normal_equations(systems, [row[:size] for row in cells], [row[size] for row in cells], model.terms)
-    return solved.select(*keep, "i", *(F.when(F.col("is_unique"), F.col(term)).alias(term) for term in model.terms))
+    is_determined = F.col("is_unique") & (F.col("students") >= size)
+    return solved.select(*keep, "i", *(F.when(is_determined, F.col(term)).alias(term) for term in model.terms))
 
 
 def replicate_regression(students: DataFrame, by: Sequence[str], model: LinearModel = MEAN) -> DataFrame:

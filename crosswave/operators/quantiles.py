@@ -22,17 +22,21 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probabilities:
     A quantile is the value at zero-based position p(n - 1), interpolated linearly. Spark's `percentile`
     holds all of a group's values in one task. Here a first pass draws a coarse histogram, which tells
     in which bars the wanted positions lie, and a second pass sorts only the values inside those bars.
+    For coarse values, where each of those bars holds just one, the histogram is enough.
     """
     values = df.select(*by, F.col(value).alias("_value"), _bar(F.col(value)).alias("_bar"))
     positions = {name: (F.col("_total") - 1) * float(p) for name, p in probabilities.items()}
-    bars = broadcast_if_small(_bars_holding(values, by, positions.values()))
-
-    candidates = (
-        join_null_safe(values, bars, [*by, "_bar"], "inner")
-        .groupBy(*by, "_bar", "_below", "_total", "_group_rows", "_value")
-        .agg(F.count("_value").alias("_count"))
-    )
-    ranked = with_running_total(candidates, [*by, "_bar"], ["_value"], F.col("_count"), "_upto", group_sizes=bars)
+    bars = pin(_bars_holding(values, by, positions.values()))
+    if bars.where("rows > 1").isEmpty():
+        ranked = bars.withColumnsRenamed({"_least": "_value", "_count": "_upto"})
+    else:
+        bar = [*by, "_bar"]
+        candidates = (
+            join_null_safe(values, broadcast_if_small(bars, pinned=True), bar, "inner")
+            .groupBy(*bar, "_below", "_total", "_group_rows", "_value")
+            .agg(F.count("_value").alias("_copies"))
+        )
+        ranked = with_running_total(candidates, bar, ["_value"], F.col("_copies"), "_upto", group_sizes=bars)
     last_position = F.col("_below") + F.col("_upto") - 1
 
     def value_at(position: Column) -> Column:
@@ -96,6 +100,7 @@ def _bars_holding(values: DataFrame, by: Sequence[str], positions: Iterable[Colu
     histogram = values.groupBy(*by, "_bar").agg(
         F.count("*").alias("_rows"),
         F.count("_value").alias("_count"),
+        F.min("_value").alias("_least"),
         F.expr("IF(min(_value) < max(_value), count(_value), 1) AS rows"),
     )
     placed = histogram.withColumns(
@@ -106,4 +111,4 @@ def _bars_holding(values: DataFrame, by: Sequence[str], positions: Iterable[Colu
         }
     )
     wanted = reduce(or_, ((position > below - 1) & (position < below + count) for position in positions))
-    return placed.where((wanted & (count > 0)) | (F.col("_total") == 0)).drop("_rows", "_count")
+    return placed.where((wanted & (count > 0)) | (F.col("_total") == 0)).drop("_rows")

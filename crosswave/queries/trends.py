@@ -6,7 +6,7 @@ from crosswave.estimation import calibration
 from crosswave.harmonize import status
 from crosswave.operators.checks import expect_row_count
 from crosswave.plans import side_tables
-from crosswave.runtime import scratch_folder
+from crosswave.runtime import pin, scratch_folder
 from crosswave.sources.deliveries import RECORD_KEY, read_answers
 from crosswave.sources.tables import read_table
 
@@ -14,7 +14,7 @@ from crosswave.sources.tables import read_table
 def splice_trend_scales(spark: SparkSession, folder: str) -> DataFrame:
     """Socio-economic and job status of every raw record, on one scale for all cycles."""
     students, trend_scores = _inputs(spark, folder)
-    spliced = status.splice_trend_scales(students, trend_scores).select(*RECORD_KEY, *status.OUTPUTS)
+    spliced = pin(status.splice_trend_scales(students, trend_scores).select(*RECORD_KEY, *status.OUTPUTS))
     expect_row_count(spliced, students.count(), "The spliced table")
     return spliced
 

@@ -69,18 +69,16 @@ def missing_patterns(students: DataFrame, by: Sequence[str], variables: Sequence
     )
 
 
-def always_covered(students: DataFrame, variable: str, threshold: float = 0.5) -> DataFrame:
-    """The countries in which every unit reaches the threshold in every cycle."""
-    worst = unit_coverage(students, [variable]).groupBy("country").agg(F.min("coverage").alias("coverage"))
-    return worst.where(F.col("coverage") >= threshold).select("country")
+def worst_coverage(students: DataFrame, variable: str) -> DataFrame:
+    """Per country: the `worst_coverage` of a variable over all its units and all cycles."""
+    return unit_coverage(students, [variable]).groupBy("country").agg(F.min("coverage").alias("worst_coverage"))
 
 
-def often_covered(students: DataFrame, variable: str, cycles: int, threshold: float = 0.5) -> DataFrame:
-    """The countries whose units each reach the threshold in at least `cycles` cycles, with `covered_cycles`.
+def covered_cycles(students: DataFrame, variable: str, threshold: float) -> DataFrame:
+    """Per country: the fewest cycles in which one of its units reaches the threshold, as `covered_cycles`.
 
     A unit that never reaches it does not count against its country.
     """
     cells = coverage_by_variable(answer_counts(students, ["cycle", *UNIT], [variable]), [variable])
     units = cells.where(F.col("coverage") >= threshold).groupBy(*UNIT).count()
-    countries = units.groupBy("country").agg(F.min("count").cast("int").alias("covered_cycles"))
-    return countries.where(F.col("covered_cycles") >= cycles)
+    return units.groupBy("country").agg(F.min("count").cast("int").alias("covered_cycles"))

@@ -30,14 +30,18 @@ def subset_by_membership(students: DataFrame, memberships: DataFrame, organizati
 
 
 def subset_covered_always(students: DataFrame, variable: str, threshold: float = 0.5) -> DataFrame:
-    """All students of the countries that are `always_covered`. A partitioned dataset skips the others' files."""
-    countries = broadcast_if_small(coverage.always_covered(students, variable, threshold))
-    return students.join(countries, "country", "left_semi")
+    """All students of the countries in which every unit reaches the threshold in every cycle.
+
+    The threshold stays in the join's plan, which lets Spark skip the files of the other countries.
+    """
+    countries = broadcast_if_small(coverage.worst_coverage(students, variable))
+    return students.join(countries.where(F.col("worst_coverage") >= threshold), "country", "left_semi")
 
 
 def subset_covered_k_of_n(students: DataFrame, variable: str, cycles: int, threshold: float = 0.5) -> DataFrame:
-    """All students of the countries that are `often_covered`, with `covered_cycles`."""
-    return students.join(broadcast_if_small(coverage.often_covered(students, variable, cycles, threshold)), "country")
+    """All students of the countries whose `covered_cycles`, which is added, is at least `cycles`."""
+    countries = broadcast_if_small(coverage.covered_cycles(students, variable, threshold))
+    return students.join(countries.where(F.col("covered_cycles") >= cycles), "country")
 
 
 def filter_geo_level(students: DataFrame, level: str) -> DataFrame:

@@ -34,15 +34,14 @@ def parquet_options(schema: T.StructType, level: int) -> dict[str, str]:
     """Writer options for zstd Parquet at the given level.
 
     zstd clears its match tables for every page, which at high levels costs more than compressing a small
-    page. So pages are allowed to fill up, only labels get a dictionary page, and the second page format is
-    used, which delta-encodes keys and does not compress the pages of all-null columns.
+    page. So only labels get a dictionary page, and the second page format is used, which delta-encodes keys
+    and does not compress the pages of all-null columns.
     """
     texts = (field.name for field in schema if isinstance(field.dataType, T.StringType))
     return {
         "compression": "zstd",
         "parquet.compression.codec.zstd.level": str(level),
         "parquet.writer.version": "v2",
-        "parquet.page.row.count.limit": "131072",
         "parquet.enable.dictionary": "false",
         **{f"parquet.enable.dictionary#{name}": "true" for name in texts if not name.endswith(KEY_SUFFIXES)},
     }
@@ -54,19 +53,18 @@ def gather_partitions(df: DataFrame) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, *, order: Sequence[str] = (), level: int = ARCHIVE_LEVEL) -> None:
-    """Write a whole dataset, in place of whatever is at `path`. Partition keys must not be null."""
-    _write(gather_partitions(df), path, order, level, "static")
+    """Write a whole dataset, in place of an earlier one. Partition keys must not be null."""
+    files.require_replaceable(df.sparkSession, path)
+    _write(gather_partitions(df).sortWithinPartitions(*PARTITION_KEYS, *order), path, level, "static")
 
 
-def replace_partitions(
-    df: DataFrame, path: str, *, order: Sequence[str] = (), level: int = ARCHIVE_LEVEL, gathered: bool = False
-) -> None:
+def replace_partitions(df: DataFrame, path: str, *, level: int = ARCHIVE_LEVEL, gathered: bool = False) -> None:
     """Replace the partitions that `df` has rows for, and leave the files of all others untouched.
 
     New files are staged and only swapped in once every task has finished. Say `gathered` when the rows
     already lie together by partition, to save the shuffle.
     """
-    _write(df if gathered else gather_partitions(df), path, order, level, "dynamic")
+    _write(df if gathered else gather_partitions(df), path, level, "dynamic")
 
 
 def write_compact(df: DataFrame, path: str, *, delta_columns: Sequence[str] = (), level: int = 3) -> None:
@@ -79,6 +77,7 @@ def write_compact(df: DataFrame, path: str, *, delta_columns: Sequence[str] = ()
     if delta_columns:
         options["parquet.writer.version"] = "v2"
         options.update({f"parquet.enable.dictionary#{name}": "false" for name in delta_columns})
+    files.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").options(**options).parquet(path)
 
 
@@ -143,12 +142,7 @@ def scan_partitioned(
     return select_columns(rows if where is None else rows.where(where), columns, exclude)
 
 
-def _write(df: DataFrame, path: str, order: Sequence[str], level: int, overwrite_mode: str) -> None:
-    (
-        df.sortWithinPartitions(*PARTITION_KEYS, *order)
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode=overwrite_mode, **parquet_options(df.schema, level))
-        .partitionBy(*PARTITION_KEYS)
-        .parquet(path)
-    )
+def _write(df: DataFrame, path: str, level: int, overwrite_mode: str) -> None:
+    options = {"partitionOverwriteMode": overwrite_mode, **parquet_options(df.schema, level)}
+    df.write.mode("overwrite").options(**options).partitionBy(*PARTITION_KEYS).parquet(path)
     declare_schema(df.sparkSession, path, df.schema)

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# What a write leaves in its folder: data files, partition folders, markers and checksums.
+OUTPUT_NAMES = "{part-*,cycle=*,_*,.*}"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -24,6 +27,14 @@ def has_child(spark: SparkSession, folder: str, pattern: str) -> bool:
     return is_folder(spark, folder) and len(system.listStatus(location, name_filter)) > 0
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise an error if `path` holds anything but the output of an earlier write, so that a typo costs no data."""
+    system, location = _locate(spark, path)
+    is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter(OUTPUT_NAMES)
+    if system.exists(location) and len(system.listStatus(location, is_output)) < len(system.listStatus(location)):
+        raise FileExistsError(f"{path} holds other files than an earlier output, and will not be replaced")
+
+
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """Milliseconds since 1970 at which a file was last written; None if it does not exist."""
     system, location = _locate(spark, path)

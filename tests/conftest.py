@@ -7,10 +7,17 @@ from crosswave import runtime
 from crosswave.session import build_session
 from tests.awkward import write_awkward_tables
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Thousands of tiny jobs finish before the JVM's optimizing compiler could pay for itself.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -33,16 +40,19 @@ def awkward(sample_tables, tmp_path_factory) -> str:
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""
-    changed = []
+    previous = {}
 
     def change(values: dict) -> None:
         for name, value in values.items():
+            previous.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, str(value))
-            changed.append(name)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in previous.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

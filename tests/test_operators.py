@@ -52,6 +52,12 @@ def test_exact_quantiles_equal_those_of_numpy(spark, skewed, either_size):
         np.testing.assert_allclose([row[name] for name in wanted], np.nanquantile(values, [*wanted.values()]), 1e-14)
 
 
+def test_quantiles_of_coarse_values_by_hand(spark):
+    values = spark.createDataFrame([("a", x) for x in (1.0, 2.0, 4.0, 10.0, None)], "g string, x double")
+    found = quantiles.exact_quantiles(values, ["g"], "x", {"p10": 0.1, "p50": 0.5, "p90": 0.9}).first()
+    assert tuple(found) == pytest.approx(("a", 5, 4, 1.3, 3.0, 8.2))
+
+
 def test_draws_interpolate_between_sorted_donors(spark, either_size):
     donors = spark.createDataFrame([("a", float(n * n), n) for n in range(101)] + [(None, 1.0, 200)], ["g", "x", "id"])
     recipients = spark.createDataFrame([("a", 0.0), ("a", 0.125), ("a", 1.0), ("b", 0.5), (None, 0.5)], ["g", "u"])

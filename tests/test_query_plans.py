@@ -5,12 +5,16 @@ import re
 from pyspark.sql import functions as F
 
 from crosswave import runtime
+from crosswave.harmonize.status import splice_trend_scales
 from crosswave.operators.columns import family
 from crosswave.operators.joins import attach_summary
 from crosswave.plans.imputed import impute_students
 from crosswave.queries import estimates, harmonization, trends
+from crosswave.reports.subsets import subset_covered_always
 from crosswave.sources import datasets
 from crosswave.sources.tables import read_table
+from crosswave.streaming.appends import start_pivoting
+from crosswave.streaming.arrivals import await_all
 from tests.support import data_files, plan_of
 
 
@@ -28,6 +32,13 @@ def test_a_scan_prunes_folders_and_columns_and_pushes_filters(spark, awkward, tm
     assert "ReadSchema: struct<age:double,pv1math:double>" in plan
 
 
+def test_a_coverage_subset_skips_the_folders_of_other_countries(spark, awkward, tmp_path):
+    students = read_table(spark, awkward, "assessments").select("cycle", "country", "economy", "region", "escs")
+    datasets.write_partitioned(students, str(tmp_path))
+    plan = plan_of(subset_covered_always(datasets.read_dataset(spark, str(tmp_path)), "escs"))
+    assert re.search(r"PartitionFilters: .*dynamicpruning", plan)
+
+
 def test_recoding_scans_each_raw_table_once_and_never_shuffles(spark, awkward):
     for query in (harmonization.harmonize_demographics, harmonization.harmonize_weights, harmonization.normalize_ids):
         result = query(spark, awkward)
@@ -70,6 +81,37 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, settings, tmp_path):
     assert len(data_files(tmp_path / "cycle=2018/country=A/region=false")) > 1
 
 
+def test_a_stream_also_spreads_a_hot_partition_over_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    inbox, output, checkpoint = (str(tmp_path / name) for name in ("inbox", "output", "checkpoint"))
+    keys = ["2018 AS cycle", "'A' AS country", "'A' AS region"]
+    spark.range(4000, numPartitions=4).selectExpr("md5(string(id)) AS student_uid", *keys).write.parquet(inbox)
+    await_all([start_pivoting(spark, inbox, output, checkpoint)])
+    assert len(data_files(output)) > 1
+
+
+def test_a_key_that_a_third_of_the_students_share_is_split_in_the_join(spark, pretend_large, settings):
+    pretend_large(task_rows=1000)
+    settings(
+        {
+            "spark.sql.shuffle.partitions": 64,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        }
+    )
+    students = spark.range(90_000, numPartitions=8).selectExpr(
+        *("2012 AS cycle", "'A' AS economy_iso", "'00001' AS school_oid", "rand(1) AS escs", "rand(2) AS hisei"),
+        "IF(id % 3 = 0, '00000', string(id)) AS student_oid",
+    )
+    released = spark.range(90_000).selectExpr(
+        *("id AS row_id", "2022 AS release_year", "5 AS nth_cycle", "'A' AS cnt", "'1' AS schoolid"),
+        *("string(id) AS studentid", "1D AS escs_trend", "2D AS hisei_trend"),
+    )
+    spliced = splice_trend_scales(students, released)
+    assert spliced.toArrow().num_rows == 90_000
+    assert "skew=true" in plan_of(spliced)
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path):
     other = spark.newSession()
     other.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)

@@ -1,6 +1,6 @@
 from crosswave.design import CYCLES
 from crosswave.queries import metadata
-from crosswave.reports import coverage, participation, subsets
+from crosswave.reports import participation, subsets
 from tests.support import assert_same_rows, row_set, run_sql
 
 UNITS = "cycle int, country string, economy string, region string, x int"
@@ -12,13 +12,14 @@ def answered_in(country: str, region: str, cycles: int) -> list[tuple]:
 
 def test_a_unit_that_never_qualifies_does_not_count_against_its_country(spark):
     rows = answered_in("A", "A1", 6) + answered_in("A", "A2", 0) + answered_in("B", "B1", 6) + answered_in("B", "B2", 2)
-    assert row_set(coverage.often_covered(spark.createDataFrame(rows, UNITS), "x", cycles=6)) == {("A", 6)}
+    kept = subsets.subset_covered_k_of_n(spark.createDataFrame(rows, UNITS), "x", cycles=6)
+    assert row_set(kept, "region", "covered_cycles") == {("A1", 6), ("A2", 6)}
 
 
 def test_a_skipped_cycle_disqualifies_but_a_share_that_shows_as_a_half_passes(spark):
     barely = [(cycle, "A", "A", "A", 1 if n < 62 else None) for cycle in CYCLES for n in range(125)]
     students = spark.createDataFrame(barely + answered_in("B", "B", 8)[1:], UNITS)
-    assert row_set(coverage.always_covered(students, "x")) == {("A",)}
+    assert row_set(subsets.subset_covered_always(students, "x"), "country") == {("A",)}
 
 
 def test_membership_conditions_must_hold_on_one_row(spark):

@@ -93,3 +93,11 @@ def test_a_dataset_without_rows_keeps_its_columns(spark, tmp_path):
     datasets.write_partitioned(rows, str(tmp_path))
     assert_same_rows(datasets.read_dataset(spark, str(tmp_path)), rows)
     assert partitions.list_partitions(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("write", [datasets.write_partitioned, datasets.write_compact, write_csv])
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write(spark.createDataFrame([], SCHEMA), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
