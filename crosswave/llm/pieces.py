@@ -33,9 +33,14 @@ ENCODING = (
 )
 
 
+def default_model_file() -> str:
+    """`DEFAULT_MODEL`, in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+
+
 def load_vocabulary(model_file: str | None = None) -> Vocabulary:
-    """Read a model file: by default `DEFAULT_MODEL`, in the folder that the variable TOKENIZER_DIR names."""
-    return Vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    """Read a model file. Executors get the vocabulary by broadcast and need not see the file."""
+    return Vocabulary(model_file or default_model_file())
 
 
 def encode_pieces(df: DataFrame, vocabulary: Vocabulary, *, text: str = "text", n_best: int = 4) -> DataFrame:
