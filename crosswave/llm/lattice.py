@@ -1,28 +1,30 @@
 """A SentencePiece vocabulary, and the lattice of all ways to spell words with its pieces."""
 
-import heapq
-from bisect import bisect_right
-from collections.abc import Iterator
+from bisect import bisect_right, insort
 from functools import cached_property
-from itertools import count, pairwise
+from itertools import count, pairwise, starmap
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from crosswave.llm.texts import byte_view, lists, owners
+from crosswave.llm.merges import MergeOrder
+from crosswave.llm.texts import byte_strings, byte_view, lists, owners
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # How much less likely than the rarest piece a character is that has to be spelled in bytes.
 FALLBACK_PENALTY = 10.0
+# What a path pays for each piece that departs from a merge model's own order. No gain in probability comes near it.
+DEPARTURE_PENALTY = 1000.0
 
 
 class Vocabulary:
     """The pieces of a model file with their log probabilities, and a byte trie that finds them in text.
 
     A unigram model brings its own log probabilities. A merge (BPE) model has only ranks, which Zipf's law turns
-    into probabilities. The model must have byte pieces, and no piece may run on from one word into the next.
+    into probabilities, and its `merges`. The model must have byte pieces.
     """
 
     def __init__(self, model_file: str):
@@ -34,15 +36,20 @@ class Vocabulary:
 
         is_special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         ordinary = [piece for piece in range(len(model)) if not any(test(piece) for test in is_special)]
-        spellings = {piece: model.id_to_piece(piece).replace(SPACE_MARK, " ").encode() for piece in ordinary}
-        if any(b" " in spelling.lstrip(b" ") for spelling in spellings.values()):
-            raise ValueError(f"{model_file} has pieces that span several words")
+        ids = {model.id_to_piece(piece).replace(SPACE_MARK, " "): piece for piece in ordinary}
+        spellings = {piece: text.encode() for text, piece in ids.items()}
+        self._is_inner_pair = np.tile(~_begins_character(np.arange(256)), (256, 1))
+        for pair in {pair for spelling in spellings.values() for pair in pairwise(spelling)}:
+            self._is_inner_pair[pair] = True
         self._build_trie(spellings)
         spellings |= {piece: bytes([byte]) for byte, piece in enumerate(self.byte_ids.tolist())}
         self.spellings = pa.array([spellings.get(piece, b"") for piece in range(len(model))], pa.binary())
 
         scores = np.array([model.get_score(piece) for piece in ordinary])
+        self.merges = None
         if (scores == np.round(scores)).all():
+            ranks = np.unique(-scores, return_inverse=True)[1].tolist()
+            self.merges = MergeOrder(ids, dict(zip(ids, ranks)), len(model))
             zipf = 1 / np.arange(1, len(ordinary) + 1)
             scores = np.log(zipf / zipf.sum())
         self.scores = np.zeros(len(model))
@@ -60,6 +67,17 @@ class Vocabulary:
         self._nodes = pd.Index(list(nodes))
         self._piece_at = np.array([ends.get(node, -1) for node in range(len(nodes))], np.int32)
 
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut texts into *words*, wherever two bytes meet that no piece holds side by side. Also gives their bounds."""
+        if self.adds_space:
+            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+        data, bounds = byte_view(texts)
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._is_inner_pair.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return byte_strings(data, cuts), np.searchsorted(cuts, bounds)
+
     def find(self, data: np.ndarray, word_end: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, end and id of every piece that occurs within a word, shorter ones first."""
         found = []
@@ -101,8 +119,14 @@ class Lattice:
         source = np.where(self.end - self.start == depth, 0, self.start)
         score = vocabulary.scores[self.piece]
         self.forward = np.append(0.0, np.full(len(data), -np.inf))
-        for low, high in pairwise(np.flatnonzero(np.diff(depth, prepend=0, append=0)).tolist()):
-            np.maximum.at(self.forward, self.end[low:high], self.forward[source[low:high]] + score[low:high])
+        own_piece = np.full(len(self.forward), vocabulary.byte_ids[0])
+        for edges in starmap(slice, pairwise(np.flatnonzero(np.diff(depth, prepend=0, append=0)))):
+            before, after, piece = source[edges], self.end[edges], self.piece[edges]
+            if vocabulary.merges:
+                is_own = vocabulary.merges.stay_apart(own_piece[before], piece)
+                own_piece[after[is_own]] = piece[is_own]
+                score[edges] -= DEPARTURE_PENALTY * ~is_own
+            np.maximum.at(self.forward, after, self.forward[before] + score[edges])
         self.regret = self.forward[self.end] - (self.forward[source] + score)
 
     def best_paths(self) -> pa.RecordBatch:
@@ -129,34 +153,36 @@ class Lattice:
             }
         )
 
-    def ranked_paths(self, first_word: int, end_word: int) -> Iterator[tuple[float, list[list[int]]]]:
-        """All paths through a run of words, best first: the loss against the best, and the pieces of each word.
+    def ranked_paths(self, first_word: int, end_word: int, wanted: int) -> list[tuple[float, list[list[int]]]]:
+        """The `wanted` best paths through a run of words: the loss against the best, and the pieces of each word.
 
-        This is A* from the last node backwards. The forward score of a node is exactly the best that the rest
-        of a path can add, so ordering by score plus heuristic is ordering by summed regret, and no step is wasted.
-        Of equally good hypotheses the one that has come furthest goes first.
+        This is A* from the last node backwards. The forward score of a node is exactly the best that the rest of a
+        path can add, so ordering by score plus heuristic is ordering by summed regret. No step is wasted, and the
+        agenda needs no more hypotheses than paths are missing. Of equally good ones the furthest goes first.
         """
-        edges, edge_bounds = self._edges_by_end
+        starts, pieces, regrets, edge_bounds = self._edges_by_end
         word_bounds = self.bounds[first_word : end_word + 1].tolist()
-        arrival = count()
+        arrival, found = count(), []
         agenda = [(0.0, word_bounds[-1], next(arrival), None)]
         while agenda:
-            loss, node, _, path = heapq.heappop(agenda)
+            loss, node, _, path = agenda.pop(0)
             if node > word_bounds[0]:
-                for start, piece, regret in edges[edge_bounds[node - 1] : edge_bounds[node]]:
-                    heapq.heappush(agenda, (loss + regret, start, next(arrival), (start, piece, path)))
+                for edge in range(edge_bounds[node - 1], edge_bounds[node]):
+                    insort(agenda, (loss + regrets[edge], starts[edge], next(arrival), (edge, path)))
+                del agenda[wanted - len(found) :]
                 continue
             words = [[] for _ in range(first_word, end_word)]
             while path:
-                start, piece, path = path
-                words[bisect_right(word_bounds, start) - 1].append(piece)
-            yield loss, words
+                edge, path = path
+                words[bisect_right(word_bounds, starts[edge]) - 1].append(pieces[edge])
+            found.append((loss, words))
+        return found
 
     @cached_property
-    def _edges_by_end(self) -> tuple[list[tuple[int, int, float]], list[int]]:
+    def _edges_by_end(self) -> list[memoryview]:
         order = np.argsort(self.end, kind="stable")
-        edges = zip(self.start[order].tolist(), self.piece[order].tolist(), self.regret[order].tolist())
-        return list(edges), np.cumsum(np.bincount(self.end, minlength=len(self.forward))).tolist()
+        edge_bounds = np.cumsum(np.bincount(self.end, minlength=len(self.forward)))
+        return list(map(memoryview, (self.start[order], self.piece[order], self.regret[order], edge_bounds)))
 
 
 def _begins_character(data: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,6 @@ from crosswave.llm.texts import (
     byte_view,
     limit_batch_bytes,
     lists,
-    preceded_by,
     slices,
     sum_by_text,
     with_text_results,
@@ -51,8 +50,9 @@ def encode_pieces(df: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
     if the text has no more. Equal scores come in an order that depends only on the text. A null or empty text
     has no pieces and score 0. Texts are not normalised, so every segmentation decodes to exactly its text.
 
-    With a unigram model these are the segmentations that SentencePiece itself ranks first. With a merge model
-    they are valid spellings that it decodes, but the best need not be the one that greedy merging arrives at.
+    With a unigram model these are the segmentations that SentencePiece itself ranks first. With a merge model the
+    best is the one that it gives, and the score of each other includes `DEPARTURE_PENALTY` per departure from that.
+    Only U+2581 is treated differently: it is spelled in bytes here, where SentencePiece turns it into a space.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
@@ -91,7 +91,7 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> tuple:
     A path that leaves the best one in some word loses at least that word's margin. The N best therefore differ
     only in the N - 1 words with the smallest margins, and the backward search needs to visit no others.
     """
-    words, bounds = _spaced_words(texts, vocabulary.adds_space)
+    words, bounds = vocabulary.split(texts)
     if not len(words):
         return [[]] * len(texts), np.zeros(len(texts)), [[]] * len(texts)
     encoded = words.dictionary_encode()
@@ -105,24 +105,12 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> tuple:
     runs = pairwise(bounds_of([len(chosen) for chosen in closest]).tolist())
     alternatives = []
     for chosen, run, score, origin in zip(closest, runs, scores.tolist(), word_offsets[bounds].tolist()):
-        (_, first), *others = islice(lattice.ranked_paths(*run), n_best)
+        (_, first), *others = lattice.ranked_paths(*run, n_best)
         starts = (word_offsets[chosen] - origin).tolist()
         alternatives.append([(score - loss, *_splice(ids[origin:], starts, first, path)) for loss, path in others])
     return lists(ids, word_offsets[bounds]), scores, alternatives
 
 
-def _spaced_words(texts: pa.Array, add_space: bool) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before each run of spaces."""
-    if add_space:
-        texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-    data, bounds = byte_view(texts)
-    is_space = data == ord(" ")
-    is_cut = np.append(is_space & ~preceded_by(is_space, bounds), True)
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return byte_strings(data, cuts), np.searchsorted(cuts, bounds)
-
-
 def _splice(ids: np.ndarray, starts: list[int], before: list[list[int]], after: list[list[int]]) -> tuple:
     """The one replacement in `ids` that respells the words which begin at `starts`."""
     changes = [(start, old, new) for start, old, new in zip(starts, before, after) if old != new]

@@ -1,7 +1,9 @@
+import random
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,7 +43,8 @@ def every_score(data: bytes, scores: dict[bytes, float]) -> list[float]:
     return [scores[head] + rest for head in heads for rest in every_score(data[len(head) :], scores)] if data else [0.0]
 
 
-def test_the_n_best_are_the_first_of_all_segmentations(spark, vocabulary):
+def test_the_n_best_are_the_first_of_all_segmentations(spark, unigram_file):
+    vocabulary = load_vocabulary(unigram_file)
     texts = ["a", "the the", "an  end ", "über uns", "hi to you", "thering"]
     scores = dict(zip(vocabulary.spellings.to_pylist()[259:], vocabulary.scores[259:]))
     encoded = all_ranks(encode_pieces(frame(spark, documents(texts)), vocabulary, n_best=7), 7)
@@ -63,6 +66,16 @@ def test_a_unigram_model_gives_the_lists_of_sentencepiece_itself(spark, unigram_
         assert scores == pytest.approx([vocabulary.scores[ids].sum() for ids in expected], abs=1e-3)
 
 
+def test_a_merge_model_gives_the_ids_of_sentencepiece_itself_first(spark, vocabulary, sample_tables):
+    library, chance = SentencePieceProcessor(model_file=pieces.default_model_file()), random.Random(1)
+    texts = pq.read_table(sample_tables / "sf0.01/documents.parquet")["text"].to_pylist()
+    texts += [library.decode(chance.choices(range(259, len(library)), k=30)) for _ in range(2000)]
+    texts += ["".join(chance.choice(" aelos=-.\n") * chance.randint(1, 20) for _ in range(9)) for _ in range(2000)]
+    rows = rows_of(encode_pieces(frame(spark, documents(texts)), vocabulary), "doc_id")
+    assert [row["piece_ids"] for row in rows] == library.encode(texts)
+    assert [row["score"] for row in rows] == pytest.approx([vocabulary.scores[row["piece_ids"]].sum() for row in rows])
+
+
 def test_every_segmentation_decodes_to_its_text(spark, vocabulary):
     texts = [*ODD_TEXTS, "twice", "twice", prose(1, 150_000), " " * 500]
     encoded = all_ranks(encode_pieces(frame(spark, documents(texts, SCORE=texts, row=texts)), vocabulary), 4)
@@ -79,7 +92,7 @@ def test_every_segmentation_decodes_to_its_text(spark, vocabulary):
 @given(words=st.lists(st.text("abeth é😀\n", min_size=1, max_size=12), min_size=1, max_size=4))
 def test_the_search_begins_with_the_viterbi_path_and_then_loses_the_least_margin(vocabulary, words):
     lattice = Lattice(vocabulary, pa.array(words))
-    best, paths = lattice.best_paths().to_pydict(), lattice.ranked_paths(0, len(words))
+    best, paths = lattice.best_paths().to_pydict(), iter(lattice.ranked_paths(0, len(words), 2))
     assert next(paths) == (0, best["pieces"])
     assert next(paths, [np.inf])[0] == min(best["margin"])
 
