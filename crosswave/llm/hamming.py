@@ -11,10 +11,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswave.runtime import pin_as_table
+from crosswave.runtime import broadcast_if_small, pin_as_table, task_count
 
 BITS = 64
 SEGMENT_BITS = 11
@@ -30,7 +30,8 @@ def hamming_links(codes: DataFrame, limit: int, *, shard_codes: int = SHARD_CODE
 
     `codes` has one column of distinct longs and is read several times. Codes that are already connected within a
     bucket form one group, and a probe links to the group once, so a crowd of near copies never yields all its
-    pairs. A bucket with more than `shard_codes` codes is cut into shards, all of which are probed.
+    pairs. A bucket with more than `shard_codes` codes is cut into shards, and its probes are dealt into as many
+    lots, each of which meets all the bucket's groups in a task of its own.
     """
     if not 0 <= limit < BITS:
         raise ValueError(f"The distance must be between 0 and {BITS - 1} bits")
@@ -38,7 +39,10 @@ def hamming_links(codes: DataFrame, limit: int, *, shard_codes: int = SHARD_CODE
     total = codes.count()
     partitions = group_bits(_correlations(codes, total), _partition_count(total, limit))
     histograms = _segment_histograms(codes, partitions)
-    groups = pin_as_table(_bucket_groups(codes, partitions, limit, shard_codes), "buckets")
+    entries = codes.select("code", F.explode(_buckets(partitions)).alias("bucket"))
+    sizes = entries.groupBy("bucket").count().where(F.col("count") > SMALL_BUCKET)
+    crowded = pin_as_table(sizes.select("bucket", F.ceil(F.col("count") / shard_codes).alias("shards")), "crowded")
+    groups = pin_as_table(_bucket_groups(entries, crowded, limit), "buckets")
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         estimator = CandidateEstimator(partitions, histograms, total, limit)
@@ -49,7 +53,12 @@ def hamming_links(codes: DataFrame, limit: int, *, shard_codes: int = SHARD_CODE
         f"leader < code AND bit_count(leader ^ code) <= {limit} + radius "
         f"AND exists(members, member -> bit_count(member ^ code) <= {limit})"
     )
-    found = codes.mapInArrow(probe, "bucket long, code long").join(groups, "bucket").where(verified)
+    hot, lots = broadcast_if_small(crowded.where("shards > 1"), pinned=True), F.coalesce("shards", F.lit(1))
+    spread = codes.repartition(task_count(codes.sparkSession, total), "code")
+    probes = spread.mapInArrow(probe, "bucket long, code long")
+    dealt = probes.join(hot, "bucket", "left").select("bucket", F.pmod(F.hash("code"), lots).alias("lot"), "code")
+    offered = groups.join(hot, "bucket", "left").withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+    found = dealt.join(offered, ["bucket", "lot"]).where(verified)
     grouped = groups.where("radius > 0").select(F.explode("members").alias("code"), "leader")
     return found.select("code", "leader").union(grouped)
 
@@ -174,16 +183,19 @@ def _sum_over_codes(codes: DataFrame, summarize: Callable[[np.ndarray], np.ndarr
     return totals
 
 
-def _bucket_groups(codes: DataFrame, partitions: list[list[int]], limit: int, shard_codes: int) -> DataFrame:
-    """The index: per bucket, groups of connected codes with their least member and its distance to the furthest."""
-    keys = [
+def _buckets(partitions: list[list[int]]) -> Column:
+    """The bucket of `code` in each partition: its bits there, below the partition's number."""
+    keys = (
         " + ".join([f"{partition << 32}L", *(f"getbit(code, {bit}) * {1 << place}L" for place, bit in enumerate(bits))])
         for partition, bits in enumerate(partitions)
-    ]
-    entries = codes.select("code", F.explode(F.array(*map(F.expr, keys))).alias("bucket"))
-    crowded = pin_as_table(entries.groupBy("bucket").count().where(F.col("count") > SMALL_BUCKET), "crowded")
+    )
+    return F.array(*map(F.expr, keys))
+
+
+def _bucket_groups(entries: DataFrame, crowded: DataFrame, limit: int) -> DataFrame:
+    """The index: per bucket, groups of connected codes with their least member and its distance to the furthest."""
     alone = entries.join(crowded, "bucket", "left_anti").selectExpr("bucket", "code", "0L", "array(code)")
-    shard = F.pmod(F.xxhash64("code"), F.ceil(F.col("count") / shard_codes))
+    shard = F.pmod(F.xxhash64("code"), "shards")
     shards = entries.join(crowded, "bucket").groupBy("bucket", shard).agg(F.collect_list("code").alias("codes"))
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
