@@ -1,28 +1,37 @@
 """Approximate nearest neighbours by inner product, over learned partitions."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswave.functions.numbers import random_bits
+from crosswave.functions.numbers import uniform
 from crosswave.llm.frames import share
-from crosswave.llm.router import Router, fit_router
+from crosswave.llm.router import Classifier, Router, learn_parts
+from crosswave.llm.texts import lists
 from crosswave.llm.vectors import TILE_COMPONENTS, Vectors, as_matrix, finite_vectors, search_tiles
+from crosswave.operators.ranking import head_per_group
 from crosswave.runtime import pin_as_table
 
 SCORES_AT_ONCE = 1 << 20
+MAX_TUNING_SHARE = 0.2
 
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """A router, and a stored table with the `cell`, `id` and `vector` of every usable row."""
+    """A router, and a stored table with the `cell`, `id` and `vector` of every usable row.
+
+    `recall` is the share of their true neighbours that held-out queries found in their `probes` likeliest cells.
+    """
 
     router: Router
     rows: DataFrame
+    probes: int
+    recall: float
 
 
 def build_index(
@@ -31,25 +40,39 @@ def build_index(
     *,
     key: str = "vec_id",
     vector: str = "embedding",
-    partitions: int = 64,
+    fan_out: int = 64,
+    cell_rows: int = 2048,
     sample_rows: int = 8192,
-    target_recall: float = 0.96,
+    tuning_queries: int = 256,
+    target_recall: float = 0.95,
     seed: int = 1,
 ) -> PartitionIndex:
-    """Fit a router on at most `sample_rows` rows, and put every row into its most probable partition.
+    """Learn a router, put every row into a cell, and measure how many cells a query must probe.
+
+    The space is cut into `fan_out` parts. Once those hold several times `cell_rows`, each is cut into up to `fan_out`
+    cells of that size, in a task of its own. Every classifier learns from at most `sample_rows` rows, which should
+    be about a hundred per part. At most `tuning_queries` other rows are searched by brute force among all rows, and
+    the probes are set to find `target_recall` of their `k` nearest.
 
-    The router is tuned to find `target_recall` of a query's `k` nearest rows. For many more partitions, raise the
-    sample to about a hundred rows each. Rows take part as `finite_vectors` says, except for zero vectors.
+    Rows take part as `finite_vectors` says, except for zero vectors.
     """
     rows = pin_as_table(_nonzero_vectors(df, key, vector), "vectors")
-    draw = F.shiftrightunsigned(random_bits(seed, "sample", "id"), 1)
-    # Thinning first spares every task from sending its own best rows to one place.
-    thinned = rows.where(draw / 2.0**63 <= (2 * sample_rows + 100) / max(rows.count(), 1))
-    sample = thinned.orderBy(draw, "id").limit(sample_rows).toArrow()["vector"]
+    total, drawn = max(rows.count(), 1), rows.withColumn("draw", uniform(seed, "sample", "id"))
+    is_held_out = F.col("draw") > 1 - min(tuning_queries / total, MAX_TUNING_SHARE)
+    learning = drawn.where(~is_held_out)
+    # Thinning first spares every task from sending its own first rows to one place.
+    thinned = learning.where(F.col("draw") * total <= 2 * sample_rows + 100)
+    sample = thinned.orderBy("draw").limit(sample_rows).toArrow()["vector"]
     width = pc.max(pc.list_value_length(sample)).as_py() or 1
-    router = fit_router(as_matrix(sample, width), partitions, k, target_recall)
-    placed = rows.withColumn("cell", _likeliest_cells(df.sparkSession, router, 1)[0])
-    return PartitionIndex(router, pin_as_table(placed, "index"))
+    top = learn_parts(as_matrix(sample, width), fan_out)
+    router = Router(top, [Classifier.single(width)] * top.parts)
+    if total >= 2 * cell_rows * top.parts:
+        rate = min(top.parts * sample_rows / total, 1.0)
+        router = _refined(router, learning.where(F.col("draw") <= rate), fan_out, rate * cell_rows, sample_rows)
+
+    placed = pin_as_table(_with_cell(rows, router), "index")
+    tuning = Vectors.of(drawn.where(is_held_out).orderBy("draw").limit(tuning_queries).toArrow(), width)
+    return PartitionIndex(router, placed, *_tuned_probes(router, placed, tuning, k, target_recall))
 
 
 def search_index(
@@ -61,17 +84,23 @@ def search_index(
     vector: str = "embedding",
     tile_components: int = TILE_COMPONENTS,
 ) -> DataFrame:
-    """Each query's `k` nearest rows in its most probable partitions: `query_id`, `rank`, `vec_id` and `score`.
+    """Each query's `k` nearest rows in its most probable cells: `query_id`, `rank`, `vec_id` and `score`.
 
     The score is the inner product of the original vectors, added up from the first component in double precision.
     A short vector counts as filled up with zeros. A query never finds its own id, and ties go to the smaller id.
-    Enough partitions are probed to return `k` rows if the index has them. Unusable queries get no rows.
+    Enough cells are probed to return `k` rows if the index has them. Unusable queries get no rows.
     """
     sizes = dict(index.rows.groupBy("cell").count().collect())
-    emptiest_first = np.cumsum(sorted(sizes.get(cell, 0) for cell in range(len(index.router.biases))))
-    probes = max(index.router.probes, 1 + int(np.searchsorted(emptiest_first, k + 1)))
-    cells = _likeliest_cells(queries.sparkSession, index.router, probes)
-    routed = pin_as_table(_nonzero_vectors(queries, key, vector).withColumn("cells", cells), "queries")
+    emptiest_first = np.cumsum(sorted(sizes.get(cell, 0) for cell in range(index.router.cells)))
+    probes = max(index.probes, 1 + int(np.searchsorted(emptiest_first, k + 1)))
+    shared = share(queries.sparkSession, index.router)
+
+    @F.arrow_udf("array<int>")
+    def route(vectors: pa.Array) -> pa.Array:
+        cells = shared.value.likeliest(as_matrix(vectors, shared.value.width), probes)
+        return lists(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1])
+
+    routed = pin_as_table(_nonzero_vectors(queries, key, vector).withColumn("cells", route("vector")), "queries")
     probing = routed.withColumn("cell", F.explode("cells"))
     return search_tiles(index.rows, probing, _rerank, k, "double", tile_components)
 
@@ -90,15 +119,49 @@ def _nonzero_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
     return finite_vectors(df, key, vector).where("exists(vector, x -> x != 0)")
 
 
-def _likeliest_cells(spark: SparkSession, router: Router, count: int) -> Column:
-    shared = share(spark, router)
+def _with_cell(rows: DataFrame, router: Router) -> DataFrame:
+    shared = share(rows.sparkSession, router)
 
-    @F.arrow_udf("array<int>")
-    def route(vectors: pa.Array) -> pa.Array:
-        cells = shared.value.ranking(as_matrix(vectors, shared.value.width))[:, :count].astype(np.int32)
-        return pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
+    @F.arrow_udf("int")
+    def place(vectors: pa.Array) -> pa.Array:
+        return pa.array(shared.value.place(as_matrix(vectors, shared.value.width)), pa.int32())
+
+    return rows.withColumn("cell", place("vector"))
+
+
+def _refined(router: Router, sample: DataFrame, fan_out: int, sampled_cell_rows: float, sample_rows: int) -> Router:
+    """The router with each of its parts cut into cells that hold about `sampled_cell_rows` of the sample."""
+
+    def learn(rows: pa.Table) -> pa.Table:
+        matrix = as_matrix(rows.sort_by("draw")["vector"][:sample_rows], router.width)
+        classifier = learn_parts(matrix, min(fan_out, int(len(rows) / sampled_cell_rows)))
+        return pa.table({"cell": rows["cell"][:1], "weights": [classifier.weights.astype(np.float32).ravel()]})
+
+    parts = _with_cell(sample, router).repartition(router.cells, "cell").groupBy("cell")
+    below = list(router.below)
+    for part, weights in parts.applyInArrow(learn, "cell int, weights array<float>").collect():
+        below[part] = Classifier(np.array(weights, np.float32).reshape(router.width + 1, -1))
+    return Router(router.top, below)
+
+
+def _tuned_probes(router: Router, rows: DataFrame, queries: Vectors, k: int, target_recall: float) -> tuple[int, float]:
+    """The fewest probes with which the queries reach the target, and their recall then. Without evidence, all."""
+    shared, width = share(rows.sparkSession, queries), router.width
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            asking, found, scores = _rerank(Vectors.of(batch, width), shared.value, k)
+            cells = batch["cell"].take(pc.index_in(found, batch["id"]))
+            yield pa.record_batch({"query_id": asking, "id": found, "score": scores, "cell": cells})
 
-    return route("vector")
+    scored = rows.mapInArrow(scan, "query_id long, id long, score double, cell int")
+    nearest = head_per_group(scored, ["query_id"], [F.desc("score"), "id"], k, "rank").toArrow()
+    if not len(nearest):
+        return router.cells, 1.0
+    places = router.likeliest(queries.matrix, router.cells).argsort(axis=1)
+    needed = 1 + places[np.searchsorted(queries.ids, nearest["query_id"].to_numpy()), nearest["cell"].to_numpy()]
+    probes = int(np.quantile(needed, target_recall, method="higher"))
+    return probes, float((needed <= probes).mean())
 
 
 def _rerank(candidates: Vectors, queries: Vectors, k: int) -> tuple[np.ndarray, ...]:

@@ -1,10 +1,11 @@
 """Learn a partition of a vector space from a sample (Dong et al., 2020).
 
 The sample's nearest-neighbour graph is cut into equal parts with few edges between them. A softmax classifier then
-learns the parts, which extends them to every vector and ranks them for every query.
+learns the parts, which extends them to every vector and ranks them for every query. The same can be done once more
+within each part.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -14,55 +15,84 @@ SMOOTHING_STEPS = 30
 SWAP_PASSES = 10
 TRAINING_STEPS = 100
 LEARNING_RATE = 0.5
-HELD_OUT_EVERY = 8
 ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
-class Router:
-    """A linear classifier over directions, and the number of partitions a query should probe."""
+class Classifier:
+    """A linear classifier over directions. `weights` has a column per part, and the biases as its last row."""
 
     weights: np.ndarray
-    biases: np.ndarray
-    probes: int = 1
+
+    @classmethod
+    def single(cls, width: int) -> "Classifier":
+        """The classifier with one part."""
+        return cls(np.zeros((width + 1, 1), np.float32))
 
     @property
-    def width(self) -> int:
-        """The number of components that it looks at."""
-        return len(self.weights)
+    def parts(self) -> int:
+        """The number of parts."""
+        return self.weights.shape[1]
 
-    def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, all partitions from the most probable to the least."""
-        return np.argsort(-(_directions(vectors) @ self.weights + self.biases), axis=1, kind="stable")
+    def log_probabilities(self, directions: np.ndarray) -> np.ndarray:
+        """A row per direction."""
+        logits = directions @ self.weights[:-1] + self.weights[-1]
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
-def fit_router(sample: np.ndarray, partitions: int, k: int, target_recall: float) -> Router:
-    """Learn up to `partitions` parts from sample rows in random order; a small sample gets fewer.
+@dataclass(frozen=True)
+class Router:
+    """A classifier, and one more `below` each of its parts. The parts of those are the cells, numbered in order."""
 
-    Some rows are held out as queries, and `probes` is the least number of partitions that holds `target_recall` of
-    their `k` nearest rows in the sample. Neighbours in the whole table are nearer, and so found no less often.
-    """
-    is_held_out = np.arange(len(sample)) % HELD_OUT_EVERY == 0
-    points = _directions(sample[~is_held_out])
-    partitions = min(partitions, len(points) // LEAST_PART_ROWS)
-    if partitions < 2:
-        return Router(np.zeros((sample.shape[1], 1)), np.zeros(1))
-    graph = nearest_rows(points, np.arange(len(points)), GRAPH_NEIGHBOURS)
-    parts = balanced_parts(points, graph, partitions)
-    # A point's label is where its neighbourhood lies, which is what a query at that point wants to know.
-    labels = np.eye(partitions, dtype=np.float32)[np.column_stack([parts, parts[graph]])].mean(axis=1)
-    router = _fit_softmax(points, labels)
+    top: Classifier
+    below: list[Classifier]
 
-    rankings = router.ranking(sample)
-    neighbours = nearest_rows(sample, np.flatnonzero(is_held_out), min(k, len(sample) - 1))
-    places = np.take_along_axis(rankings[is_held_out].argsort(axis=1), rankings[neighbours, 0], axis=1)
-    return replace(router, probes=1 + int(np.quantile(places, target_recall, method="higher")))
+    @property
+    def width(self) -> int:
+        """The number of components that it looks at."""
+        return len(self.top.weights) - 1
+
+    @property
+    def cells(self) -> int:
+        """The number of cells."""
+        return sum(classifier.parts for classifier in self.below)
+
+    def place(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, the most probable cell of its most probable part."""
+        directions = _directions(vectors)
+        parts, cells, first = self.top.log_probabilities(directions).argmax(axis=1), np.zeros(len(vectors), int), 0
+        for part, classifier in enumerate(self.below):
+            cells[parts == part] = first + classifier.log_probabilities(directions[parts == part]).argmax(axis=1)
+            first += classifier.parts
+        return cells
+
+    def likeliest(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """For each vector, its `count` most probable cells in falling order."""
+        found = []
+        for lot in np.array_split(_directions(vectors), 1 + len(vectors) // ROWS_AT_ONCE):
+            branches = zip(self.top.log_probabilities(lot).T, self.below)
+            joint = np.hstack([part[:, None] + classifier.log_probabilities(lot) for part, classifier in branches])
+            found.append(np.argsort(-joint, axis=1, kind="stable")[:, :count].astype(np.int32))
+        return np.concatenate(found)
+
+
+def learn_parts(sample: np.ndarray, parts: int) -> Classifier:
+    """Cut the sample into equal `parts`, or fewer if it is small, and learn them."""
+    parts = min(parts, len(sample) // LEAST_PART_ROWS)
+    if parts < 2:
+        return Classifier.single(sample.shape[1])
+    points = _directions(sample)
+    graph = neighbour_graph(points, GRAPH_NEIGHBOURS)
+    own = balanced_parts(points, graph, parts)
+    # A point's label is where its neighbourhood lies, which is what a query at that point wants to know.
+    return _fit_softmax(points, np.eye(parts, dtype=np.float32)[np.column_stack([own, own[graph]])].mean(axis=1))
 
 
-def nearest_rows(points: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
-    """For each of `rows`, the `k` other rows with the largest inner product, in no order."""
+def neighbour_graph(points: np.ndarray, k: int) -> np.ndarray:
+    """For each point, the `k` others with the largest inner product, in no order."""
     found = []
-    for lot in np.array_split(rows, 1 + len(rows) // ROWS_AT_ONCE):
+    for lot in np.array_split(np.arange(len(points)), 1 + len(points) // ROWS_AT_ONCE):
         scores = points[lot] @ points.T
         scores[np.arange(len(lot)), lot] = -np.inf
         found.append(np.argpartition(scores, -k, axis=1)[:, -k:].copy())
@@ -113,7 +143,7 @@ def _bisect(points: np.ndarray, edges: np.ndarray, lower_size: int) -> np.ndarra
     return is_upper
 
 
-def _fit_softmax(points: np.ndarray, labels: np.ndarray) -> Router:
+def _fit_softmax(points: np.ndarray, labels: np.ndarray) -> Classifier:
     """Minimise the cross-entropy with Adam."""
     inputs = np.column_stack([points, np.full(len(points), points.shape[1] ** -0.5, np.float32)])
     weights, mean, square = np.zeros((3, inputs.shape[1], labels.shape[1]), np.float32)
@@ -123,7 +153,7 @@ def _fit_softmax(points: np.ndarray, labels: np.ndarray) -> Router:
         gradient = inputs.T @ (odds / odds.sum(axis=1, keepdims=True) - labels) / len(inputs)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         weights = weights - LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return Router(weights[:-1], weights[-1] * inputs[0, -1])
+    return Classifier(np.vstack([weights[:-1], weights[-1] * inputs[0, -1]]))
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:

@@ -25,6 +25,12 @@ class Vectors:
     ids: np.ndarray
     matrix: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch, width: int) -> "Vectors":
+        """The `id` and `vector` columns of some rows."""
+        rows = rows.sort_by("id")
+        return cls(rows["id"].to_numpy(), as_matrix(rows["vector"], width))
+
 
 # Takes a tile's candidates, its queries and k. Gives the query id, candidate id and score of each query's best k.
 TileSearch = Callable[[Vectors, Vectors, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -80,7 +86,7 @@ def search_tiles(
         schema = pa.schema({"query_id": "int64", "vec_id": "int64", "score": left["vector"].type.value_type})
         if not len(left) or not len(right):
             return schema.empty_table()
-        return pa.table(list(search(_vectors(left, width), _vectors(right, width), k)), schema=schema)
+        return pa.table(list(search(Vectors.of(left, width), Vectors.of(right, width), k)), schema=schema)
 
     found = (
         tiled(candidates, "shard", shards, "batch", batches)
@@ -99,8 +105,3 @@ def _cell_sizes(df: DataFrame) -> tuple[dict[int, int], int]:
 
 def _of_cell(values: list[int]) -> Column:
     return long_array(values)[F.col("cell")]
-
-
-def _vectors(table: pa.Table, width: int) -> Vectors:
-    table = table.sort_by("id")
-    return Vectors(table["id"].to_numpy(), as_matrix(table["vector"], width))
