@@ -31,6 +31,8 @@ BUCKETS = 1 << BUCKET_BITS
 # Bounds the broadcast matrix, which takes half a megabyte per language.
 MAX_LANGUAGES = 256
 LANGUAGES_PER_TASK = 32
+# The prior odds that a text is in none of the learned languages, in which case all n-grams are equally likely.
+UNKNOWN_ODDS = 0.01
 GOLDEN_RATIO_32 = np.uint32(0x9E3779B1)
 
 
@@ -68,16 +70,17 @@ def fit_language_model(df: DataFrame, *, text: str = "text", label: str = "lang"
         row[found.values.field("bucket").to_numpy()] = found.values.field("count").to_numpy()
     ngrams, texts = counts[:, :BUCKETS], counts[:, BUCKETS]
     log_probabilities = np.log((ngrams + smoothing) / (ngrams.sum(axis=1, keepdims=True) + smoothing * BUCKETS))
-    # An n-gram that no language has is no evidence. Smoothing alone would credit it to the smallest language.
-    log_probabilities[:, ~ngrams.any(axis=0)] = 0
+    # An n-gram that no language has favours none of them. Smoothing alone would credit it to the smallest.
+    log_probabilities[:, ~ngrams.any(axis=0)] = log_probabilities.min(initial=0)
     return LanguageModel(cells["language"].to_pylist(), np.log(texts / texts.sum()), log_probabilities.astype("f4"))
 
 
 def identify_language(df: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
     """Add the most probable language `lang_pred` and its probability `score`, without a shuffle.
 
-    Ties go to the language that sorts first. A text that is null or has no letter gets `und` and 0, as does
-    every text if the model knows no language.
+    A text that resembles no learned language still gets the nearest one, but with a score near 0. Ties go to the
+    language that sorts first. A text that is null or has no letter gets `und` and 0, as does every text if the
+    model knows no language.
     """
     shared = share(df.sparkSession, model)
     return with_text_results(df, text, lambda texts: _predict(texts, shared.value), "lang_pred string, score double")
@@ -154,7 +157,8 @@ def _predict(texts: pa.Array, model: LanguageModel) -> tuple:
     likelihoods = np.column_stack([sum_by_text(counts * row[columns], rows) for row in model.log_probabilities])
     # Every character was counted once per n-gram length, which would overstate the certainty.
     evidence = likelihoods / LONGEST_NGRAM + model.log_priors
-    score = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+    unknown = np.log(UNKNOWN_ODDS) - np.log(BUCKETS) * np.diff(bounds)
+    score = np.exp(evidence.max(axis=1) - np.logaddexp(np.logaddexp.reduce(evidence, axis=1), unknown))
     has_letter = pc.match_substring_regex(texts, LETTER)
     best = pa.array(model.languages).take(evidence.argmax(axis=1))
     return pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, score, 0.0)

@@ -15,7 +15,7 @@ from tests.llm.support import ODD_TEXTS, SYLLABLES, documents, folder_with, fram
 @pytest.fixture(scope="module")
 def model(spark):
     languages = [*SYLLABLES] * 10
-    texts = [prose(seed, 60, language) for seed, language in enumerate(languages)]
+    texts = [prose(seed, 600, language) for seed, language in enumerate(languages)]
     return fit_language_model(frame(spark, documents([*texts, None, "12", "abc"], lang=[*languages, "xx", "yy", None])))
 
 
@@ -38,15 +38,16 @@ def test_scores_equal_naive_bayes_without_hashing(spark):
     counts = {name: Counter(gram for text in own for gram in ngrams(text)) for name, own in training.items()}
 
     def chance(name: str, text: str) -> float:
-        known = [gram for gram in ngrams(text) if any(gram in other for other in counts.values())]
-        likelihood = math.prod((counts[name][gram] + 0.1) / (counts[name].total() + 0.1 * 2**17) for gram in known)
-        return len(training[name]) * likelihood**0.25
+        owners = [name if gram in counts["x"] + counts["y"] else "x" for gram in ngrams(text)]
+        shares = ((counts[n][gram] + 0.1) / (counts[n].total() + 0.1 * 2**17) for n, gram in zip(owners, ngrams(text)))
+        return len(training[name]) / 3 * math.prod(shares) ** 0.25
 
     model = fit_language_model(frame(spark, documents(training["x"] + training["y"], lang=["x", "x", "y"])))
     for row in identify_language(frame(spark, documents(texts)), model).collect():
         chances = {name: chance(name, row.text) for name in training}
         assert row.lang_pred == max(chances, key=chances.get)
-        assert row.score == pytest.approx(max(chances.values()) / sum(chances.values()), rel=1e-5)
+        unknown = 0.01 * 2 ** (-17 * len(ngrams(row.text)) / 4)
+        assert row.score == pytest.approx(max(chances.values()) / (sum(chances.values()) + unknown), rel=1e-5)
 
 
 def test_odd_texts_get_a_learned_language_unless_they_lack_letters(spark, model):
@@ -61,7 +62,7 @@ def test_odd_texts_get_a_learned_language_unless_they_lack_letters(spark, model)
 
 
 def test_the_filter_keeps_whole_rows_of_the_wanted_languages(spark, model):
-    texts = [prose(70, 20, "de"), prose(71, 20, "en"), None, "404", "漢字"]
+    texts = [prose(70, 20, "de"), prose(71, 20, "en"), None, "404", "漢字", "щука жёлудь юрта " * 50]
     rows = frame(spark, documents(texts, score=texts, lang_pred=texts))
     assert filter_languages(rows, model).collect() == rows.take(2)
     assert filter_languages(rows, model, languages=["de"]).collect() == rows.take(1)
