@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswave.llm.frames import share
+from crosswave.llm.frames import packed_row, share, unpack_row
 from crosswave.llm.lattice import Lattice, Vocabulary
 from crosswave.llm.texts import (
     BATCH_BYTES,
@@ -21,6 +21,7 @@ from crosswave.llm.texts import (
     lists,
     slices,
     sum_by_text,
+    whole_text,
     with_text_results,
 )
 
@@ -85,6 +86,12 @@ def decode_pieces(df: DataFrame, vocabulary: Vocabulary, *, ids: str = "piece_id
     return df.withColumn(name, F.when(F.col(ids).isNotNull(), spelled))
 
 
+def with_round_trip(encoded: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
+    """Add `round_trip` to the output of `encode_pieces`: whether `piece_ids` decode to exactly the text."""
+    decoded = decode_pieces(encoded.select(packed_row()), vocabulary, ids="row.piece_ids")
+    return unpack_row(decoded.withColumn("round_trip", F.col("decoded") == whole_text(f"row.{text}")), "round_trip")
+
+
 def _encode(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> tuple:
     """Every path passes all word boundaries, so the forward pass is run once per distinct word.
 

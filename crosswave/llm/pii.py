@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswave.llm.frames import packed_row
+from crosswave.llm.frames import packed_row, unpack_row
 from crosswave.llm.texts import with_text_results
 
 DIGITS = string.digits
@@ -79,10 +79,11 @@ def find_personal_data(df: DataFrame, *, text: str = "text") -> DataFrame:
     return with_text_results(df, text, scan, "spans array<struct<kind: string, start: int, end: int>>")
 
 
-def mask_personal_data(df: DataFrame, *, text: str = "text") -> DataFrame:
+def mask_personal_data(df: DataFrame, *, text: str = "text", length: str | None = None) -> DataFrame:
     """Replace each span of `find_personal_data` by its kind, as in `[EMAIL]`.
 
-    Overlapping spans become one mark, named for the first. All other texts stay as they are, nulls included.
+    Overlapping spans become one mark, named for the first. Where a text changes, so does the column `length`, if
+    one is named. All other rows stay exactly as they are, nulls included.
     """
     automaton = _automaton()
 
@@ -91,7 +92,10 @@ def mask_personal_data(df: DataFrame, *, text: str = "text") -> DataFrame:
         return [[_masked(original, _spans(automaton, lower, original)) for lower, original in pairs]]
 
     masked = with_text_results(df.select(packed_row()), f"row.{text}", mask, "masked string")
-    return masked.select(F.col("row").withField(text, F.coalesce("masked", f"row.{text}")).alias("row")).select("row.*")
+    row = F.col("row").withField(text, F.coalesce("masked", f"row.{text}"))
+    if length:
+        row = row.withField(length, F.coalesce(F.length("masked"), f"row.{length}"))
+    return unpack_row(masked.select(row.alias("row")))
 
 
 def _email(at: Anchor) -> Reading:

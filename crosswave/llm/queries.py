@@ -7,11 +7,10 @@ from crosswave.llm.language import fit_language_model, identify_language
 from crosswave.llm.licenses import TEMPLATES, scan_licenses
 from crosswave.llm.mixing import mix_sources, tempered_weights
 from crosswave.llm.neighbours import build_index, search_index
-from crosswave.llm.pieces import decode_pieces, encode_pieces, load_vocabulary
+from crosswave.llm.pieces import encode_pieces, load_vocabulary, with_round_trip
 from crosswave.llm.pii import find_personal_data
 from crosswave.llm.ppm import score_texts
 from crosswave.llm.simhash import near_duplicate_groups
-from crosswave.llm.texts import whole_text
 from crosswave.llm.topk import exact_top_k
 from crosswave.llm.urls import filter_urls
 from crosswave.sources.tables import read_table
@@ -30,10 +29,8 @@ BASE_NOTICES = ("under the MIT license", "Apache License, Version 2", "CC BY-NC"
 def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """The four best SentencePiece segmentations of every document, and whether the best decodes to its text."""
     vocabulary = load_vocabulary()
-    decoded = decode_pieces(encode_pieces(_texts(spark, folder), vocabulary, n_best=4), vocabulary)
-    round_trip = (F.col("decoded") == whole_text("text")).alias("round_trip")
-    n_pieces = F.size("piece_ids").alias("n_pieces")
-    return decoded.select("doc_id", n_pieces, "piece_ids", "score", "alternatives", round_trip)
+    encoded = with_round_trip(encode_pieces(_texts(spark, folder), vocabulary, n_best=4), vocabulary)
+    return encoded.drop("text").withColumn("n_pieces", F.size("piece_ids"))
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,11 +42,12 @@ def test_each_stage_takes_effect_and_passes_on_whole_rows(spark):
     assert (sources["a"], sources["b"], sources[None]) == (15, 15, 1) and 50 <= sources["hot"] <= 57
 
     decoded = decode_pieces(corpus_pipeline.STAGES[-1][1](spark, docs, ""), load_vocabulary())
-    assert dict(decoded.select("doc_id", "decoded").collect()) == {row.doc_id: row.text for row in kept["source_mix"]}
+    restored = decoded.where("round_trip").select("doc_id", "decoded").collect()
+    assert dict(restored) == {row.doc_id: row.text for row in kept["source_mix"]}
 
 
 def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
     table = corpus([None, ""], None, lang=["en", None], source=[None, "a"])
     result = corpus_pipeline.run(spark, folder_with(tmp_path, documents=table))
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "piece_ids", "score", "alternatives"]
+    assert result.columns == ["doc_id", "lang", "source", "n_chars", "piece_ids", "score", "alternatives", "round_trip"]
     assert result.collect() == []
