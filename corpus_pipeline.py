@@ -5,12 +5,11 @@ return the columns they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crosswave.llm.frames import packed_row, unpack_row
 from crosswave.llm.language import filter_languages, fit_language_model
 from crosswave.llm.mixing import mix_sources, tempered_weights
-from crosswave.llm.pieces import encode_pieces, load_vocabulary
+from crosswave.llm.pieces import encode_pieces, load_vocabulary, with_round_trip
 from crosswave.llm.pii import mask_personal_data
 from crosswave.llm.simhash import drop_near_duplicates
 from crosswave.runtime import pin_as_table
@@ -28,8 +27,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by marks such as `[EMAIL]`, and count the characters anew."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data and secrets by marks such as `[EMAIL]`, and count those texts' characters anew."""
+    return mask_personal_data(docs, length="n_chars")
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +38,9 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its four best SentencePiece segmentations, any of which decodes to it exactly."""
-    return encode_pieces(docs, load_vocabulary(), n_best=4).drop("text")
+    """Replace each text by its four best SentencePiece segmentations, and confirm that the best decodes to it."""
+    vocabulary = load_vocabulary()
+    return with_round_trip(encode_pieces(docs, vocabulary, n_best=4), vocabulary).drop("text")
 
 
 STAGES = [
