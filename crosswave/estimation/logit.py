@@ -10,17 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crosswave.estimation import likelihoods
-from crosswave.estimation.likelihoods import Derivatives, Model, Multinomial, ProportionalOdds, Search, maximize
+from crosswave.estimation.likelihoods import MAX_NEWTON_STEPS, Derivatives, Model, ProportionalOdds, Search
 from crosswave.functions.numbers import settled
 from crosswave.functions.recodes import level_rank
 from crosswave.functions.sql import quoted
 from crosswave.operators.blocks import BLOCK_KEY, Blocks, kept_for_passes, per_block, sum_arrays
 from crosswave.operators.joins import attach_summary, join_null_safe
-from crosswave.operators.ranking import head_per_group
-from crosswave.runtime import pin
-
-# A column with more labels than this in one group is free text, and gets no model there.
-MAX_CLASSES = 50
+from crosswave.runtime import pin, pin_as_table
 
 SEARCH_SCHEMA = pa.schema(
     {
@@ -54,12 +50,14 @@ def fit_logit(
     levels: Sequence[str] | None = None,
     ridge: float = 0.0,
     tolerance: float = 1e-13,
+    max_steps: int = MAX_NEWTON_STEPS,
 ) -> DataFrame:
     """Fit `target` on `predictors` in each group that has observed it, unweighted, by maximum likelihood.
 
     With rising `levels` the model has proportional odds; otherwise every label is an unordered class.
     Gives per group the `classes` it has, and `coefficients` for the `standardized` predictors, laid out as in
-    `crosswave.estimation.likelihoods`. They are null for one class, too many, or a fit that did not converge.
+    `crosswave.estimation.likelihoods`. They are null for a group of one class. A fit that has not converged after
+    `max_steps` is an error that names its group.
 
     A group of one block is fitted within its task. A larger one starts from the fit of its first block,
     and then takes Newton steps on derivatives summed over all blocks, so it ends at the exact maximum too.
@@ -69,19 +67,21 @@ def fit_logit(
     features = [F.expr(sql).alias(f"x{index}") for index, sql in enumerate(standardized(predictors))]
     outcome = (F.array_position("classes", F.col(target)) - 1).alias("y")
     blocks = Blocks(_profile(observed, by, target, predictors), by)
-    is_modelled = F.size("classes").between(2, MAX_CLASSES)
+    is_modelled = F.size("classes") > 1
     dealt = blocks.deal(observed, key, ["classes", "centres", "scales"]).where(is_modelled)
     rows = blocks.gather(dealt.select(*BLOCK_KEY, "blocks", outcome, *features))
 
-    newton = _Newton(ProportionalOdds if levels else Multinomial, len(predictors) + 1, ridge, tolerance)
+    newton = _Newton(bool(levels), len(predictors) + 1, ridge, tolerance, max_steps)
     modelled = blocks.groups.where(is_modelled)
     first_blocks = modelled.selectExpr("group_id", "blocks", "size(classes) AS class_count", "0 AS block")
     searches = blocks.run(newton.fit_block, rows.where("block = 0"), first_blocks, from_arrow_schema(SEARCH_SCHEMA))
     if blocks.has_split_groups:
         searches = _finish_split_groups(blocks, rows.where("blocks > 1"), newton, pin(searches))
 
-    fits = searches.where("converged").selectExpr("group_id", "zip_with(best, step, (a, b) -> a + b) AS coefficients")
-    return blocks.groups.join(fits, "group_id", "left").select(*by, "classes", "centres", "scales", "coefficients")
+    failure = F.raise_error(F.format_string("The fit did not converge in the group (%s)", F.concat_ws(", ", *by)))
+    coefficients = F.when(~F.col("converged"), failure).otherwise(F.zip_with("best", "step", lambda a, b: a + b))
+    fitted = blocks.groups.join(searches, "group_id", "left")
+    return fitted.select(*by, "classes", "centres", "scales", coefficients.alias("coefficients"))
 
 
 def fit_simple_logit(df: DataFrame, by: Sequence[str], key: Sequence[str], target: str, predictor: str) -> DataFrame:
@@ -117,15 +117,11 @@ def _profile(observed: DataFrame, by: Sequence[str], target: str, predictors: Se
         ),
     )
     means = (F.expr(f"try_divide(sum(_sum_{n}), sum(_count_{n}))") for n in indices)
-    return (
-        head_per_group(per_class, by, ["_order"], MAX_CLASSES + 1, "_class")
-        .groupBy(*by)
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.expr(f"sort_array(collect_list(struct(_class, {quoted(target)} AS label))).label AS classes"),
-            F.array(*map(settled, means)).alias("centres"),
-            F.array(*(F.expr(f"(max(_max_{n}) - min(_min_{n})) / 4") for n in indices)).alias("scales"),
-        )
+    return per_class.groupBy(*by).agg(
+        F.sum("rows").alias("rows"),
+        F.expr(f"sort_array(collect_list(struct(_order, {quoted(target)} AS label))).label AS classes"),
+        F.array(*map(settled, means)).alias("centres"),
+        F.array(*(F.expr(f"(max(_max_{n}) - min(_min_{n})) / 4") for n in indices)).alias("scales"),
     )
 
 
@@ -133,14 +129,15 @@ def _finish_split_groups(blocks: Blocks, rows: DataFrame, newton: "_Newton", sea
     """Take one Newton step per pass for all unconverged groups together, until none is left."""
     is_open = F.expr("blocks > 1 AND NOT converged")
     with kept_for_passes(rows) as cached:
-        for _ in range(likelihoods.MAX_NEWTON_STEPS):
+        for _ in range(newton.max_steps):
             pending = searches.where(is_open)
             if pending.isEmpty():
                 break
             states = per_block(pending)
             partials = blocks.run(newton.differentiate_block, cached, states, from_arrow_schema(PARTIAL_SCHEMA))
             summed = pending.join(sum_arrays(partials, "group_id", "derivatives", "derivatives"), "group_id")
-            searches = pin(searches.where(~is_open).unionByName(summed.mapInArrow(newton.advance, searches.schema)))
+            advanced = summed.mapInArrow(newton.advance, searches.schema)
+            searches = pin_as_table(searches.where(~is_open).unionByName(advanced), "fits")
     return searches
 
 
@@ -148,49 +145,54 @@ def _finish_split_groups(blocks: Blocks, rows: DataFrame, newton: "_Newton", sea
 class _Newton:
     """The three pieces of the fit that run inside tasks."""
 
-    family: type[Model]
+    is_ordered: bool
     width: int
     ridge: float
     tolerance: float
+    max_steps: int
 
     def fit_block(self, rows: pa.Table, states: pa.Table) -> pa.Table:
         results = []
         for state in states.to_pylist():
-            model = self.family(state["class_count"])
-            search, _ = maximize(model, *self._arrays(rows), self._precision(model), self.tolerance)
+            model, (x, y) = self._model(state), self._arrays(rows)
+            even = model.start(np.ones(model.classes), self.width)
+            search = Search(even, np.zeros(len(even)))
+            if len(np.unique(y)) == model.classes:
+                search = likelihoods.maximize(model, x, y, self._precision(model), self.tolerance, self.max_steps)
             if state["blocks"] > 1:
                 # One block may be separable although its group is not; its wild fit would be a poor start.
                 is_tame = search.converged and np.abs(search.trial).max() < 20
-                start = search.trial if is_tame else model.start(np.ones(model.classes), self.width)
-                search = Search(start, np.zeros(len(start)))
+                search = Search(search.trial if is_tame else even, np.zeros(len(even)))
             results.append({**state, **search._asdict()})
         return pa.Table.from_pylist(results, SEARCH_SCHEMA)
 
     def differentiate_block(self, rows: pa.Table, states: pa.Table) -> pa.Table:
         results = []
         for state in states.to_pylist():
-            model = self.family(state["class_count"])
-            found = likelihoods.block_derivatives(model, self._search(state).trial, *self._arrays(rows))
-            results.append({"group_id": state["group_id"], "derivatives": np.concatenate(found, axis=None)})
+            found = likelihoods.block_derivatives(self._model(state), self._search(state).trial, *self._arrays(rows))
+            results.append({"group_id": state["group_id"], "derivatives": found.flat()})
         return pa.Table.from_pylist(results, PARTIAL_SCHEMA)
 
     def advance(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = []
             for state in batch.to_pylist():
-                search, sums = self._search(state), np.array(state["derivatives"])
-                size = len(search.best)
-                found = Derivatives(sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size))
-                penalized = found.with_prior(search.trial, self._precision(self.family(state["class_count"])))
-                results.append({**state, **search.advance(penalized, self.tolerance)._asdict()})
+                model = self._model(state)
+                found, _ = Derivatives.from_flat(model, self.width, np.array(state["derivatives"]))
+                search = self._search(state).advance(model, found, self._precision(model), self.tolerance)
+                results.append({**state, **search._asdict()})
             yield pa.RecordBatch.from_pylist(results, SEARCH_SCHEMA)
 
+    def _model(self, state: dict) -> Model:
+        classes = state["class_count"]
+        return ProportionalOdds(classes) if self.is_ordered else likelihoods.unordered_model(classes, self.width)
+
     def _arrays(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         predictors = (rows[f"x{index}"].to_numpy() for index in range(self.width - 1))
         return np.vstack([np.ones(len(rows)), *predictors]), rows["y"].to_numpy()
 
     def _precision(self, model: Model) -> np.ndarray:
-        return np.diag(self.ridge * model.is_slope(self.width))
+        return self.ridge * model.is_slope(self.width)
 
     @staticmethod
     def _search(state: dict) -> Search:

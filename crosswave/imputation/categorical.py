@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crosswave.estimation.logit import fit_logit, standardized
 from crosswave.functions.numbers import uniform
-from crosswave.imputation.matching import IMPUTATION_SEED, impute_hot_deck
+from crosswave.imputation.matching import IMPUTATION_SEED
 from crosswave.operators.joins import join_null_safe
 from crosswave.runtime import broadcast_if_small
 
@@ -33,8 +33,8 @@ def impute_categorical(
     """Fill a boolean or label column with values observed in its group, drawn by their predicted chances.
 
     The model is logistic for two classes, multinomial for more, and has proportional odds when rising
-    `levels` are given. A missing predictor counts as the group's mean. A group that gets no model draws
-    from its observed values at random. Only the fit shuffles; the draws are expressions on the rows.
+    `levels` are given. Every label is a class, however many there are, and a missing predictor counts as
+    the group's mean. Only the fit shuffles; the draws are expressions on the rows.
     """
     models = broadcast_if_small(
         fit_logit(df, by, key, target, predictors, levels=levels, ridge=RIDGE, tolerance=TOLERANCE)
@@ -45,10 +45,7 @@ def impute_categorical(
         F.when(F.size("classes") == 1, F.get("classes", 0))
         .when(F.col("coefficients").isNotNull(), draw(features, seed, target, key))
     )
-    filled = join_null_safe(df, models, by).withColumn(target, F.coalesce(target, drawn)).drop(*MODEL_COLUMNS)
-
-    unmodelled = models.where("coefficients IS NULL AND size(classes) > 1")
-    return filled if unmodelled.isEmpty() else impute_hot_deck(filled, by, key, target, unmodelled, seed)
+    return join_null_safe(df, models, by).withColumn(target, F.coalesce(target, drawn)).drop(*MODEL_COLUMNS)
 
 
 def _linear_part(features: Sequence[Column], first: Column) -> Column:

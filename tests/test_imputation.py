@@ -4,15 +4,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from crosswave import design
-from crosswave.estimation.likelihoods import Multinomial
+from crosswave.errors import DataCheckError
 from crosswave.imputation.categorical import impute_categorical
 from crosswave.imputation.chained import Variable, impute_chained
 from crosswave.imputation.matching import impute_pmm
-from crosswave.imputation.sweeps import BlockChain, Target
+from crosswave.operators.reshape import pivot_plausible_values
+from crosswave.plans.imputed import impute_students
 from crosswave.queries import imputations
 from tests.support import assert_filled_from_own_group, assert_same_rows, row_set, to_pandas
 
@@ -101,54 +101,62 @@ def test_gaps_without_any_predictor_do_not_share_a_few_donors(spark):
     assert to_pandas(impute_pmm(rows, ["g"], ["id"], "y", ["x"]), "id")["y"][1000:].nunique() > 450
 
 
-def test_free_text_is_filled_without_a_model(spark):
+def test_free_text_is_filled_from_its_own_group(spark):
     rows = spark.range(400).selectExpr("id", "1 AS g", "id / 9 AS x", "IF(id % 4 = 0, NULL, string(id % 150)) AS y")
     filled = impute_categorical(rows, ["g"], ["id"], "y", ["x"])
     assert_filled_from_own_group(to_pandas(rows, "id"), to_pandas(filled, "id"), ["g"], "y")
 
 
+@pytest.mark.parametrize(("labels", "tolerance"), [(60, 0.2), (300, 0.4)])
+@pytest.mark.parametrize("in_chain", [False, True], ids=["alone", "undeclared in a chain"])
+def test_each_of_many_labels_is_a_class(spark, labels, tolerance, in_chain):
+    random = np.random.default_rng(labels)
+    x, is_hidden = random.normal(size=6000), random.random(6000) < 0.25
+    ranks = (x + 0.7 * random.normal(size=6000)).argsort().argsort() / 6000
+    y = pa.array((labels * ranks**2).astype(int).astype(str), mask=is_hidden)
+    rows = spark.createDataFrame(pa.table({"id": np.arange(6000), "g": np.ones(6000), "x": x, "y": y}))
+    if in_chain:
+        result = impute_chained(rows, ["g"], ["id"], [Variable("x"), Variable("y", ("0", "1"))]).rows
+    else:
+        result = impute_categorical(rows, ["g"], ["id"], "y", ["x"])
+    after = to_pandas(result, "id").astype({"y": int})
+    filled, observed = after[is_hidden], after[~is_hidden]
+    assert filled["y"].corr(filled["x"]) == pytest.approx(observed["y"].corr(observed["x"]), rel=tolerance)
+    shares = [part["y"].value_counts(normalize=True) for part in (filled, observed)]
+    assert shares[0].sub(shares[1], fill_value=0).abs().max() < 0.07
+
+
 def test_single_columns_do_not_depend_on_row_order(holed):
     shuffled = holed.repartition(3, "number")
     for method, name in ((impute_pmm, "number"), (impute_categorical, "label")):
         assert_same_rows(method(shuffled, ["g"], ["id"], name, ["x"]), method(holed, ["g"], ["id"], name, ["x"]))
 
 
-@pytest.mark.parametrize("task_rows", [None, 1000], ids=["whole groups", "split groups"])
-def test_a_chain_fills_all_columns_plausibly_and_repeatably(truth, holed, pretend_large, task_rows):
-    if task_rows:
-        pretend_large(task_rows)
+def test_a_chain_fills_all_columns_plausibly_and_repeatably(truth, holed):
     before = to_pandas(holed, "id")
     after = to_pandas(impute_chained(holed, ["g"], ["id"], VARIABLES).rows, "id")
     for name in NAMES:
         assert_filled_from_own_group(before, after, ["g"], name)
         assert_recovers(truth, before, after, name)
+    lacked_both = after[before["x"].isna() & before["number"].isna()]
+    assert lacked_both["x"].corr(lacked_both["number"]) > 0.85 * truth["x"].corr(truth["number"])
     again = impute_chained(holed.repartition(3, "number"), ["g"], ["id"], VARIABLES).rows
     pd.testing.assert_frame_equal(to_pandas(again, "id"), after, check_exact=True)
 
 
-def test_the_evidence_of_blocks_adds_up_to_that_of_their_group(truth):
-    def swept(rows: pd.DataFrame, pooled: np.ndarray | None = None, own: np.ndarray | None = None) -> BlockChain:
-        targets = [Target(rows["number"].to_numpy(), None), Target(rows["flag"].to_numpy(float), Multinomial(2))]
-        chain = BlockChain(targets, len(rows), [1, 2, 3])
-        if pooled is not None:
-            chain.receive_evidence(own, pooled)
-        chain.sweep(0, for_other_blocks=True)
-        return chain
-
-    def settled_evidence(blocks: list[pd.DataFrame]) -> np.ndarray:
-        parts = [swept(block).flat_evidence() for block in blocks]
-        for _ in range(4):
-            parts = [swept(block, sum(parts), own).flat_evidence() for block, own in zip(blocks, parts)]
-        return sum(parts)
-
-    np.testing.assert_allclose(settled_evidence([truth[n::20] for n in range(20)]), settled_evidence([truth]), 1e-4)
-
-
-def test_a_lone_answer_reaches_every_block_of_its_group(spark, pretend_large):
-    pretend_large(task_rows=100)
-    rows = spark.range(600).selectExpr("id", "1 AS g", "id / 7 AS x", "IF(id = 3, 42D, NULL) AS number")
-    filled = impute_chained(rows, ["g"], ["id"], VARIABLES[:2], sweeps=2).rows
-    assert filled.groupBy("number").count().collect() == [(42.0, 600)]
+def test_a_chain_fills_the_same_values_however_its_groups_are_split(holed, pretend_large):
+    rare_and_sparse = {
+        "label": F.expr("IF(id IN (7, 4000), 'rare', label)"),
+        "sparse": F.expr("IF(id % 700 = 1, id / 7, NULL)"),
+        "lone": F.expr("IF(id = 3, 42, NULL)"),
+    }
+    rows, variables = holed.withColumns(rare_and_sparse), [*VARIABLES, Variable("sparse"), Variable("lone")]
+    whole = to_pandas(impute_chained(rows, ["g"], ["id"], variables, sweeps=3).rows, "id")
+    pretend_large(task_rows=250)
+    split = to_pandas(impute_chained(rows.repartition(3, "number"), ["g"], ["id"], variables, sweeps=3).rows, "id")
+    pd.testing.assert_frame_equal(split, whole, check_exact=True)
+    for name in rare_and_sparse:
+        assert_filled_from_own_group(to_pandas(rows, "id"), split, ["g"], name)
 
 
 def test_the_plan_decides_which_groups_and_columns_are_touched(spark, holed):
@@ -172,8 +180,21 @@ def test_in_safe_mode_a_failing_group_leaves_the_others_alone(holed, pretend_lar
 
 def test_outside_safe_mode_a_failing_group_stops_the_job_and_is_named(holed):
     spoiled = holed.withColumn("x", F.expr("IF(id = 0, double('nan'), x)"))
-    with pytest.raises(PySparkException, match=r"group \(hot\)"):
-        impute_chained(spoiled, ["g"], ["id"], VARIABLES).rows.collect()
+    with pytest.raises(DataCheckError, match=r"group \(hot\): x holds NaN"):
+        impute_chained(spoiled, ["g"], ["id"], VARIABLES)
+    with pytest.raises(DataCheckError, match=r"group \(hot\): A logit model did not converge"):
+        impute_chained(holed.where("g = 'hot'"), ["g"], ["id"], VARIABLES, max_steps=1)
+
+
+def test_filled_scores_and_status_keep_their_correlations(spark, sample_tables):
+    students = spark.read.parquet(str(sample_tables / "sf0.1/assessments.parquet"))
+    unfilled = pivot_plausible_values(students, keep=["student_uid", "cycle", "escs"])
+    before, after = (to_pandas(rows, "student_uid", "i") for rows in (unfilled, impute_students(students)))
+    in_large_group = after.groupby(list(design.PARTITION_KEYS))["student_uid"].transform("nunique") >= 100
+    for name, other in (("math", "literacy"), ("escs", "highest_isei")):
+        filled, observed = (after[in_large_group & (before[name].isna() == was_gap)] for was_gap in (True, False))
+        assert filled[name].count() >= 1000
+        assert filled[name].corr(filled[other]) == pytest.approx(observed[name].corr(observed[other]), rel=0.15)
 
 
 @pytest.mark.parametrize(

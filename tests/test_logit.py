@@ -2,7 +2,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from crosswave.estimation.likelihoods import Multinomial, ProportionalOdds
+from crosswave.errors import SPARK_ERRORS
+from crosswave.estimation.likelihoods import ClasswiseMultinomial, Multinomial, ProportionalOdds, maximize
 from crosswave.estimation.logit import fit_logit, fit_simple_logit
 from crosswave.queries import imputations
 from tests.support import row_set
@@ -22,6 +23,22 @@ def test_derivatives_agree_with_the_probabilities(model):
         np.testing.assert_allclose(found.information[index], (below.gradient - above.gradient) / 2e-5, atol=1e-5)
 
 
+def test_climbing_class_by_class_reaches_the_same_maximum():
+    random = np.random.default_rng(0)
+    x = np.vstack([np.ones(1000), random.normal(size=(2, 1000))])
+    y = (x[1] + random.normal(size=1000)).argsort().argsort() // 50
+    models = Multinomial(20), ClasswiseMultinomial(20)
+    joint, classwise = (maximize(model, x, y, 0.1 * model.is_slope(3), 1e-9, 500) for model in models)
+    assert joint.converged and classwise.converged
+    np.testing.assert_allclose(classwise.trial, joint.trial, atol=1e-4)
+
+
+def test_a_fit_that_runs_out_of_steps_names_its_group(spark):
+    rows = spark.range(200).selectExpr("id", "'North' AS g", "id / 9 AS x", "id + 30 * (id % 5) > 150 AS y")
+    with pytest.raises(SPARK_ERRORS, match=r"did not converge in the group \(North\)"):
+        fit_logit(rows, ["g"], ["id"], "y", ["x"], max_steps=2).collect()
+
+
 def assert_is_maximum(x: np.ndarray, y: np.ndarray, intercept: float, slope: float) -> None:
     terms = np.column_stack([np.ones(len(x)), x])
     chances = np.exp(-np.logaddexp(0, -terms @ [intercept, slope]))
