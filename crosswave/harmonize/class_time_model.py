@@ -7,12 +7,13 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswave.functions.numbers import settled, uniform
+from crosswave.functions.numbers import random_bits, settled, uniform
 from crosswave.harmonize import class_time, grade
 from crosswave.operators.joins import join_null_safe
 from crosswave.operators.quantiles import draw_quantiles
 from crosswave.operators.reshape import stack_rows
-from crosswave.runtime import broadcast_if_small, pin
+from crosswave.runtime import broadcast_if_small, pin, task_rows
+from crosswave.sources.deliveries import RECORD_KEY
 
 INPUTS = ("economy_iso", "mmins", "math_time_answer", "age", "grade", "sex", "escs", "hisei", "progn")
 
@@ -25,6 +26,8 @@ POOL_SHRINKAGE = 20
 # Trees only compare, so a value below all real ones gives missing answers a branch of their own.
 MISSING = -1000.0
 
+LEAST_TRAINING_TASKS = 8
+
 FEATURES = {
     "band": "band",
     "pool_mean": "coalesce(_pool_mean, _band_mean)",
@@ -63,7 +66,8 @@ def training_students(students: DataFrame) -> DataFrame:
 def train_minutes_model(training: DataFrame, trees: int = 20, depth: int = 6, seed: int = 1) -> MinutesModel:
     """Fit the forest on `training_students`.
 
-    An economy enters as the mean minutes of its band, so any number of economies makes one feature.
+    An economy enters as the mean minutes of its band, so any number of economies makes one feature. Spark draws its
+    bootstrap samples by task and position, so the rows are first put in an order that depends only on their keys.
     """
     band_means = broadcast_if_small(
         training.groupBy("band").agg(
@@ -76,11 +80,14 @@ def train_minutes_model(training: DataFrame, trees: int = 20, depth: int = 6, se
     pools = training.join(band_means, "band").groupBy(*class_time.POOL)
     pool_means = broadcast_if_small(pools.agg(settled(shrunk).alias("_pool_mean")))
 
-    examples = pin(_with_features(training, band_means, pool_means).select("features", "mmins"))
+    rows = training.count()
+    tasks = max(LEAST_TRAINING_TASKS, rows // task_rows(training.sparkSession))
+    dealt = _with_features(training, band_means, pool_means).repartition(tasks, random_bits(seed, "tree", *RECORD_KEY))
+    examples = pin(dealt.sortWithinPartitions(*RECORD_KEY).select("features", "mmins"))
     forest = RandomForestRegressor(
         labelCol="mmins", numTrees=trees, maxDepth=depth, minInstancesPerNode=20, featureSubsetStrategy="all", seed=seed
     )
-    return MinutesModel(None if examples.isEmpty() else forest.fit(examples), band_means, pool_means)
+    return MinutesModel(forest.fit(examples) if rows else None, band_means, pool_means)
 
 
 def predict_class_minutes(students: DataFrame, seed: int = 1) -> DataFrame:

@@ -24,7 +24,7 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probabilities:
     in which bars the wanted positions lie, and a second pass sorts only the values inside those bars.
     For coarse values, where each of those bars holds just one, the histogram is enough.
     """
-    values = df.select(*by, F.col(value).alias("_value"), _bar(F.col(value)).alias("_bar"))
+    values = df.select(*by, F.col(value).alias("_value"), histogram_bar(F.col(value)).alias("_bar"))
     positions = {name: (F.col("_total") - 1) * float(p) for name, p in probabilities.items()}
     bars = pin(_bars_holding(values, by, positions.values()))
     if bars.where("rows > 1").isEmpty():
@@ -71,7 +71,7 @@ def draw_quantiles(
     pool = pin(donors.select(*by, value, donor_key).dropna(subset=[*by, value]))
     sizes = broadcast_if_small(pool.groupBy(*by).agg(F.count("*").alias("rows")))
     numbered = with_row_number(pool, by, [value, donor_key], "_number", group_sizes=sizes)
-    sorted_values = broadcast_if_small(numbered.select(*by, "_number", value))
+    sorted_values = numbered.select(*by, "_number", value)
 
     position = probability * (F.col("donors") - 1) + 1
     placed = recipients.join(sizes.withColumnRenamed("rows", "donors"), list(by), "left").withColumns(
@@ -87,7 +87,7 @@ def draw_quantiles(
     )
 
 
-def _bar(value: Column) -> Column:
+def histogram_bar(value: Column) -> Column:
     """A bar number that never falls as the value rises, and needs no knowledge of the values' range."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BARS_PER_UNIT)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crosswave.operators.joins import attach_summary, join_by_key
 from crosswave.operators.ranking import first_per_key
-from crosswave.runtime import broadcast_if_small, pin
+from crosswave.runtime import pin
 
 # The groups above a student, smallest first. Each lies wholly within the next.
 NESTED_LEVELS = {"school": ("school_uid",), "stratum": ("stratum_uid",), "country": ("cycle", "country_iso")}
@@ -21,8 +21,7 @@ def current_forms(schools: DataFrame) -> DataFrame:
 
 def denormalize_schools(students: DataFrame, schools: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `columns` from the current form of each student's school; null where the school sent none."""
-    forms = broadcast_if_small(current_forms(schools).select("school_uid", *columns))
-    return join_by_key(students, forms, ["school_uid"])
+    return join_by_key(students, current_forms(schools).select("school_uid", *columns), ["school_uid"])
 
 
 def attach_group_means(
@@ -47,4 +46,4 @@ def attach_group_means(
         mean = F.try_divide(F.sum("_total"), F.sum("_weight")).alias(f"{level}_{value}")
         groups = attach_summary(groups, sums.groupBy(*key).agg(mean), key)
     figures = groups.select(*smallest_key, f"{smallest}_students", *(f"{level}_{value}" for level in levels))
-    return join_by_key(students, broadcast_if_small(figures), smallest_key)
+    return join_by_key(students, figures, smallest_key)

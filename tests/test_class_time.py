@@ -4,6 +4,7 @@ import pytest
 
 from crosswave.harmonize import class_time, class_time_model
 from crosswave.queries import lessons
+from crosswave.sources.deliveries import read_answers
 from tests.support import to_pandas
 
 ANSWERS = {"No lessons": 1, "Under 2 hours": 2, "2 to 4 hours": 3, "Over 4 hours": 4}
@@ -57,6 +58,7 @@ def test_the_series_takes_each_cycle_from_its_own_question(spark, awkward):
 def test_the_forest_beats_band_means_on_held_out_students(spark):
     students = spark.range(8000).selectExpr(
         "id",
+        "id AS row_id",
         "2003 AS cycle",
         "string(id % 7) AS economy_iso",
         "15.5D AS age",
@@ -74,10 +76,13 @@ def test_the_forest_beats_band_means_on_held_out_students(spark):
     assert error < 0.2 * held_out.groupby("band")["mmins"].var().mean()
 
 
-def test_predictions_stay_within_the_answered_band(spark, awkward):
-    predicted = to_pandas(lessons.predict_class_minutes(spark, awkward))
+def test_predictions_stay_within_the_answered_band_and_ignore_row_order(spark, awkward):
+    predicted = to_pandas(lessons.predict_class_minutes(spark, awkward), "row_id")
     assert predicted["row_id"].is_unique
     np.testing.assert_array_equal(bands_of(predicted["minutes"]), predicted["band"])
+    shuffled = read_answers(spark, awkward, class_time_model.INPUTS).repartition(3, "age").sortWithinPartitions("escs")
+    again = to_pandas(class_time_model.predict_class_minutes(shuffled), "row_id")
+    np.testing.assert_allclose(again["minutes"], predicted["minutes"], rtol=1e-12)
 
 
 def test_on_held_out_students_draws_keep_the_spread_and_the_forest_comes_closer(spark, sample_tables):
