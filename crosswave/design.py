@@ -1,5 +1,8 @@
 """The design of the study: its cycles, scales, weights and answer categories."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ CYCLES = (2000, 2003, 2006, 2009, 2012, 2015, 2018, 2022)
 
 DOMAINS = ("literacy", "math", "science")
 
-# Every reported scale, with the domain whose weights apply to it.
+# The scales that every dataset has, with the domain whose weights apply. The alias manifest may add more.
 SCALE_DOMAINS = {
     "literacy": "literacy",
     "math": "math",
@@ -72,8 +75,19 @@ def nth_cycle() -> Column:
 
 
 def draw_count() -> Column:
-    """`draws_in` of the `cycle` column."""
-    return F.expr(f"IF(cycle >= {MAX_DRAWS_SINCE}, {MAX_DRAWS}, {MIN_DRAWS})")
+    """`draws_in` of the `cycle` column. A null cycle is an error, since any guess would lose or invent rows."""
+    cycle = "coalesce(cycle, int(raise_error('A row has no cycle')))"
+    return F.expr(f"IF({cycle} >= {MAX_DRAWS_SINCE}, {MAX_DRAWS}, {MIN_DRAWS})")
+
+
+def with_core_scales(scales: Iterable[str]) -> tuple[str, ...]:
+    """`SCALES`, followed by any others of the given ones in alphabetical order."""
+    return (*SCALES, *sorted(set(scales) - set(SCALES)))
+
+
+def scales_of(columns: Iterable[str]) -> tuple[str, ...]:
+    """The scales of a wide dataset with these columns."""
+    return with_core_scales(found[1] for name in columns if (found := re.fullmatch(r"pv[0-9]+(\D.*)", name)))
 
 
 def plausible_values(scale: str) -> list[str]:

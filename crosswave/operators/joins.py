@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosswave.functions.sql import quoted
-from crosswave.runtime import broadcast_if_small
+from crosswave.functions.sql import quoted, quoted_list
+from crosswave.operators.reshape import stack_frames
+from crosswave.runtime import SPARE_TASKS, broadcast_if_small, task_count, task_rows
 
 
 def join_null_safe(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -50,6 +51,34 @@ def attach_columns(df: DataFrame, result: DataFrame, keys: Sequence[str]) -> Dat
     return join_by_key(df.drop(*replaced), result, keys)
 
 
+def join_and_gather(
+    parts: Sequence[DataFrame], place: Sequence[str], key: str, census: DataFrame, rows: int
+) -> DataFrame:
+    """Inner join of tables with at most one row per `place` and `key`, which leaves each place's rows together.
+
+    A join and a gathering for the write would shuffle every column twice. Here the parts are stacked and shuffled
+    once, by place, and then paired up by a sort. `census` has about as many rows per place as each part, `rows` in
+    all; a place too large for a task is cut into lots by a hash of the key. Give the widest part last.
+    """
+    spark, shared = census.sparkSession, [*place, key]
+    stacked = stack_frames(
+        part.selectExpr(
+            *map(quoted, shared),
+            f"{number} AS _part",
+            f"struct({quoted_list(name for name in part.columns if name not in shared)}) AS _part{number}",
+        )
+        for number, part in enumerate(parts)
+    )
+    lots = census.groupBy(*place).agg(F.ceil(F.count("*") / task_rows(spark)).alias("_lots"))
+    dealt = attach_summary(stacked, lots, place, "inner").withColumn("_lot", F.pmod(F.xxhash64(key), "_lots"))
+    gathered = dealt.repartition(SPARE_TASKS * task_count(spark, rows), *place, "_lot")
+
+    last, same_row = len(parts) - 1, Window.partitionBy(key, *place, "_lot").orderBy("_part")
+    paired = gathered.withColumns({f"_part{n}": F.lag(f"_part{n}", last - n).over(same_row) for n in range(last)})
+    is_whole = " AND ".join(f"_part{number} IS NOT NULL" for number in range(len(parts)))
+    return paired.where(is_whole).select(*shared, *(f"_part{number}.*" for number in range(len(parts))))
+
+
 def join_one_to_one(df: DataFrame, other: DataFrame, keys: Sequence[str], count_as: str = "matches") -> DataFrame:
     """Left join that takes values only from a key's sole match, and counts the matches in `count_as`."""
     is_sole_match = F.count("*") == 1
@@ -76,4 +105,4 @@ def join_versions(versions: Sequence[DataFrame], keys: Sequence[str], priority:
 
 def find_orphans(side: DataFrame, df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of `side` whose key occurs nowhere in `df`. A key with a null part occurs nowhere."""
-    return join_by_key(side, broadcast_if_small(df.select(*keys).distinct()), keys, "left_anti")
+    return join_by_key(side, df.select(*keys).distinct(), keys, "left_anti")

@@ -35,13 +35,14 @@ def stack_rows(
 
 
 def pivot_plausible_values(
-    wide: DataFrame, scales: Sequence[str] = design.SCALES, keep: Sequence[str] | None = None
+    wide: DataFrame, scales: Sequence[str] | None = None, keep: Sequence[str] | None = None
 ) -> DataFrame:
-    """One row per student and plausible value `i`, with a column per scale.
+    """One row per student and plausible value `i`, with a column per scale, by default for all it has.
 
     `i` runs up to the number of plausible values of the student's cycle, also where the scores are null.
     The `keep` columns, by default all but the pivoted ones, are repeated and must include `cycle`.
     """
+    scales = scales or design.scales_of(wide.columns)
     pivoted = [name for scale in scales for name in design.plausible_values(scale)]
     require_columns(wide.columns, pivoted, "The wide dataset")
     if keep is None:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-# A task passes on its running sums whenever it holds this many groups.
-MAX_OPEN_GROUPS = 2_000
+# A task passes on its running sums whenever it holds this many for each weight.
+MAX_OPEN_SUMS = 100_000
 
 
 def weighted_sums(df: DataFrame, by: Sequence[str], weights: str, products: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -30,7 +30,7 @@ def weighted_sums(df: DataFrame, by: Sequence[str], weights: str, products: Mapp
         for batch in batches:
             for key, sums in _batch_sums(batch, by, weights, list(products.values())):
                 totals[key] = totals.get(key, 0) + sums
-            if len(totals) >= MAX_OPEN_GROUPS:
+            if len(totals) * (len(products) + 1) >= MAX_OPEN_SUMS:
                 yield _as_batch(totals, schema)
                 totals = {}
         if totals:

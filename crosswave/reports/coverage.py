@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from crosswave.design import COVARIATES, UNIT
 from crosswave.functions.numbers import rounded_share
 from crosswave.functions.sql import quoted
+from crosswave.operators.columns import require_columns
 from crosswave.operators.reshape import add_country_rows, complete_grid, stack_rows
 
 REPORTED_VARIABLES = (*COVARIATES, "parental_education_by_country")
 
-REPORT_SCHEMA = "level string, cycle int, country string, economy string, region string, " + ", ".join(
-    f"{name} double" for name in REPORTED_VARIABLES
-)
+# Scores, weights, sample fractions and keys are not answers.
+UNREPORTED_PREFIXES = ("pv", "w_", "f_")
+UNREPORTED_SUFFIXES = ("_id", "_uid", "_iso")
+
+
+def variables_of(columns: Sequence[str]) -> list[str]:
+    """Those columns of a wide dataset that have a coverage."""
+    answers = (name for name in columns if name not in ("cycle", *UNIT) and not name.startswith(UNREPORTED_PREFIXES))
+    return [name for name in answers if not name.endswith(UNREPORTED_SUFFIXES)]
 
 
 def answer_counts(students: DataFrame, by: Sequence[str], variables: Sequence[str]) -> DataFrame:
@@ -69,16 +76,30 @@ def missing_patterns(students: DataFrame, by: Sequence[str], variables: Sequence
     )
 
 
-def worst_coverage(students: DataFrame, variable: str) -> DataFrame:
-    """Per country: the `worst_coverage` of a variable over all its units and all cycles."""
-    return unit_coverage(students, [variable]).groupBy("country").agg(F.min("coverage").alias("worst_coverage"))
+def worst_coverage(report: DataFrame, variable: str) -> DataFrame:
+    """Per country of a `coverage_report`: the `worst_coverage` of a variable over all its units and all cycles."""
+    return _region_rows(report, [variable]).groupBy("country").agg(F.min(variable).alias("worst_coverage"))
+
+
+def usable_cells(report: DataFrame, variables: Sequence[str], threshold: float) -> DataFrame:
+    """The cycles and units of a `coverage_report` in which all variables reach the threshold.
+
+    `usable_cycles` is the unit's number of such cycles.
+    """
+    usable = _region_rows(report, variables).where(F.array_min(F.array(*variables)) >= threshold)
+    cycles = F.count("*").over(Window.partitionBy(*UNIT)).cast("int")
+    return usable.select("cycle", *UNIT, cycles.alias("usable_cycles"))
 
 
-def covered_cycles(students: DataFrame, variable: str, threshold: float) -> DataFrame:
+def covered_cycles(report: DataFrame, variable: str, threshold: float) -> DataFrame:
     """Per country: the fewest cycles in which one of its units reaches the threshold, as `covered_cycles`.
 
     A unit that never reaches it does not count against its country.
     """
-    cells = coverage_by_variable(answer_counts(students, ["cycle", *UNIT], [variable]), [variable])
-    units = cells.where(F.col("coverage") >= threshold).groupBy(*UNIT).count()
-    return units.groupBy("country").agg(F.min("count").cast("int").alias("covered_cycles"))
+    cells = usable_cells(report, [variable], threshold)
+    return cells.groupBy("country").agg(F.min("usable_cycles").alias("covered_cycles"))
+
+
+def _region_rows(report: DataFrame, variables: Sequence[str]) -> DataFrame:
+    require_columns(report.columns, variables, "The coverage report")
+    return report.where("level = 'region'")

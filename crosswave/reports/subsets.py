@@ -29,18 +29,25 @@ def subset_by_membership(students: DataFrame, memberships: DataFrame, organizati
     return students.join(members, F.expr("country_iso = member"), "left_semi")
 
 
-def subset_covered_always(students: DataFrame, variable: str, threshold: float = 0.5) -> DataFrame:
+def subset_covered_always(
+    students: DataFrame, variable: str, threshold: float = 0.5, *, published: DataFrame | None = None
+) -> DataFrame:
     """All students of the countries in which every unit reaches the threshold in every cycle.
 
-    The threshold stays in the join's plan, which lets Spark skip the files of the other countries.
+    A `published` coverage report saves the scan that measures it. The threshold stays in the join's plan, which
+    lets Spark skip the files of the other countries.
     """
-    countries = broadcast_if_small(coverage.worst_coverage(students, variable))
+    report = coverage.coverage_report(students, [variable]) if published is None else published
+    countries = broadcast_if_small(coverage.worst_coverage(report, variable))
     return students.join(countries.where(F.col("worst_coverage") >= threshold), "country", "left_semi")
 
 
-def subset_covered_k_of_n(students: DataFrame, variable: str, cycles: int, threshold: float = 0.5) -> DataFrame:
+def subset_covered_k_of_n(
+    students: DataFrame, variable: str, cycles: int, threshold: float = 0.5, *, published: DataFrame | None = None
+) -> DataFrame:
     """All students of the countries whose `covered_cycles`, which is added, is at least `cycles`."""
-    countries = broadcast_if_small(coverage.covered_cycles(students, variable, threshold))
+    report = coverage.coverage_report(students, [variable]) if published is None else published
+    countries = broadcast_if_small(coverage.covered_cycles(report, variable, threshold))
     return students.join(countries.where(F.col("covered_cycles") >= cycles), "country")
 
 

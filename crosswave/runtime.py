@@ -11,11 +11,16 @@ from crosswave.sources import files
 
 TASK_ROWS_SETTING = "spark.crosswave.maxGroupRowsPerTask"
 BROADCAST_BYTES_SETTING = "spark.crosswave.maxBroadcastBytes"
+WAVE_ROWS_SETTING = "spark.crosswave.maxRowsPerWave"
 
 DEFAULT_TASK_ROWS = 200_000
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+DEFAULT_WAVE_ROWS = 10_000_000_000
 MAX_TASKS = 50_000
 
+# Lots of rows reach tasks by hash. With several times the tasks they need, two large ones seldom share one.
+SPARE_TASKS = 3
+
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that are handed to a single task. Larger groups are split."""
@@ -27,9 +32,14 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return min(MAX_TASKS, max(spark.sparkContext.defaultParallelism, rows // task_rows(spark)))
 
 
+def wave_rows(spark: SparkSession) -> int:
+    """About how many rows a long job writes before it commits them, which is the most that a stop can cost."""
+    return int(spark.conf.get(WAVE_ROWS_SETTING, str(DEFAULT_WAVE_ROWS)))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the cluster's shared checkpoint folder. It is removed when the application ends."""
-    return files.make_temporary_folder(spark, _shared_folder(spark), f"crosswave-{purpose}")
+    return files.make_temporary_folder(spark, f"{_shared_folder(spark)}/crosswave-{purpose}")
 
 
 def pin(df: DataFrame) -> DataFrame:
@@ -48,10 +58,11 @@ def pin_as_table(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, *, pinned: bool = False) -> DataFrame:
-    """Prepare a derived table for a join to student rows.
+    """Prepare a summary with a row per group for a join to student rows.
 
     The table is pinned (unless the caller says it already is) and measured. It is broadcast only below
     the size limit. Above it the join shuffles both sides, and adaptive execution splits its hot keys.
+    Join tables that grow with the students directly: storing them just to measure them would be wasted.
     """
     table = df if pinned else pin(df)
     limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -74,7 +85,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="crosswave-"))
+    context.setCheckpointDir(files.make_temporary_folder(spark, f"{tempfile.gettempdir()}/crosswave"))
     return context.getCheckpointDir()

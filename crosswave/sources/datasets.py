@@ -1,6 +1,7 @@
 """Parquet datasets, partitioned by cycle, country and region or exported in one piece."""
 
 import json
+import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -10,8 +11,10 @@ from pyspark.sql import types as T
 
 from crosswave.design import PARTITION_KEYS
 from crosswave.errors import SPARK_ERRORS
-from crosswave.operators.columns import Selector, select_columns
+from crosswave.functions.sql import literal
+from crosswave.operators.columns import Selector, require_columns, select_columns
 from crosswave.sources import files
+from crosswave.sources.versions import current_version
 
 # Published datasets are written once and read often, so they get a high zstd level.
 ARCHIVE_LEVEL = 10
@@ -21,6 +24,9 @@ KEY_SUFFIXES = ("_id", "_oid", "_uid")
 
 SCHEMA_FILE = "_schema.json"
 
+# The end of a path that leads into a dataset: to a cycle, a country, a region or one file.
+INNER_PATH = re.compile(r"/cycle=[^/]*(/country=[^/]*(/region=[^/]*(/[^/]+)?)?)?$")
+
 PARTITION_SCHEMA = T.StructType(
     [
         T.StructField("cycle", T.IntegerType()),
@@ -52,10 +58,10 @@ def gather_partitions(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", *PARTITION_KEYS)
 
 
-def write_partitioned(df: DataFrame, path: str, *, order: Sequence[str] = (), level: int = ARCHIVE_LEVEL) -> None:
+def write_partitioned(df: DataFrame, path: str, *, level: int = ARCHIVE_LEVEL, gathered: bool = False) -> None:
     """Write a whole dataset, in place of an earlier one. Partition keys must not be null."""
     files.require_replaceable(df.sparkSession, path)
-    _write(gather_partitions(df).sortWithinPartitions(*PARTITION_KEYS, *order), path, level, "static")
+    _write(df if gathered else gather_partitions(df), path, level, "static")
 
 
 def replace_partitions(df: DataFrame, path: str, *, level: int = ARCHIVE_LEVEL, gathered: bool = False) -> None:
@@ -81,31 +87,46 @@ def write_compact(df: DataFrame, path: str, *, delta_columns: Sequence[str] = ()
     df.write.mode("overwrite").options(**options).parquet(path)
 
 
+def locate(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The root folder of the current version of the dataset that `path` is or leads into, and that path within it."""
+    root = INNER_PATH.sub("", path.rstrip("/"))
+    current = current_version(spark, root)
+    return current, current + path.rstrip("/").removeprefix(root)
+
+
 def is_partitioned(spark: SparkSession, path: str) -> bool:
-    """Whether `path` holds partition folders."""
-    return files.has_child(spark, path, f"{PARTITION_KEYS[0]}=*")
+    """Whether `path` holds partition folders or lies within them."""
+    return files.has_child(spark, locate(spark, path)[0], f"{PARTITION_KEYS[0]}=*")
 
 
 def read_dataset(
     spark: SparkSession, path: str, schema: T.StructType | None = None, *, skip_damaged: bool = False
 ) -> DataFrame:
-    """Read a dataset, partitioned or not, with its names exactly as they were written.
+    """Read a dataset, or one of its partition folders or files, with its names exactly as they were written.
 
-    Left to itself Spark would read a region called "007" as the number 7, and an empty name as null.
+    Left to itself Spark would read a region called "007" as the number 7, and an empty name as null. It would also
+    garble the names of other tools, which escape non-ASCII letters in folder names. Filters still skip folders.
     """
     schema = schema or stored_schema(spark, path)
-    rows = spark.read.schema(schema).option("ignoreCorruptFiles", skip_damaged).parquet(path)
-    if not is_partitioned(spark, path):
-        return rows
-    return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in ("country", "region")})
+    root, path = locate(spark, path)
+    reader = spark.read.schema(schema).option("ignoreCorruptFiles", skip_damaged)
+    if not is_partitioned(spark, root):
+        return reader.parquet(path)
+    rows = reader.option("basePath", root).parquet(path)
+    return rows.withColumns({name: _written_name(spark, root, name) for name in PARTITION_KEYS[1:]})
 
 
 def stored_schema(spark: SparkSession, path: str, *, skip_damaged: bool = False) -> T.StructType:
-    """The schema of a stored dataset, from its first file or, with `skip_damaged`, its first readable one."""
-    if not is_partitioned(spark, path) and files.exists(spark, f"{path}/{SCHEMA_FILE}"):
+    """The schema of a stored dataset, from its first file or, with `skip_damaged`, its first readable one.
+
+    Files that neither hold the partition keys nor lie in partition folders are an error.
+    """
+    _, path = locate(spark, path)
+    in_folders = is_partitioned(spark, path)
+    if not in_folders and files.exists(spark, f"{path}/{SCHEMA_FILE}"):
         return T.StructType.fromJson(json.loads(files.read_text(spark, f"{path}/{SCHEMA_FILE}")))
     candidates = [path]
-    if skip_damaged and is_partitioned(spark, path):
+    if skip_damaged and in_folders:
         candidates += sorted(map(unquote, list_files(spark, path).inputFiles()))
     for candidate in candidates:
         try:
@@ -114,8 +135,10 @@ def stored_schema(spark: SparkSession, path: str, *, skip_damaged: bool = False)
         except SPARK_ERRORS:
             if candidate == candidates[-1]:
                 raise
-    fields = {field.name: field for field in (*found, *PARTITION_SCHEMA)}
-    return T.StructType(list(fields.values()))
+    if not in_folders:
+        require_columns(found.names, PARTITION_KEYS, path)
+        return found
+    return T.StructType([*(field for field in found if field.name not in PARTITION_KEYS), *PARTITION_SCHEMA])
 
 
 def declare_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -126,7 +149,7 @@ def declare_schema(spark: SparkSession, path: str, schema: T.StructType) -> None
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per data file below a folder. No file is opened unless its `content` is selected."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(locate(spark, path)[1])
 
 
 def scan_partitioned(
@@ -142,6 +165,14 @@ def scan_partitioned(
     return select_columns(rows if where is None else rows.where(where), columns, exclude)
 
 
+def _written_name(spark: SparkSession, root: str, key: str) -> Column:
+    """A partition key with the names put right whose folders hold escaped UTF-8, which Spark reads byte by byte."""
+    parents = "".join(f"{name}=*/" for name in PARTITION_KEYS[: PARTITION_KEYS.index(key)])
+    escaped = {path.rpartition(f"/{key}=")[2] for path in files.find(spark, root, f"{parents}{key}=*%[C-Fc-f]*")}
+    cases = "".join(f"WHEN {key} = {literal(unquote(n, 'latin-1'))} THEN {literal(unquote(n))} " for n in escaped)
+    return F.expr(f"CASE {cases}WHEN {key} IS NULL THEN '' ELSE {key} END" if cases else f"coalesce({key}, '')")
+
+
 def _write(df: DataFrame, path: str, level: int, overwrite_mode: str) -> None:
     options = {"partitionOverwriteMode": overwrite_mode, **parquet_options(df.schema, level)}
     df.write.mode("overwrite").options(**options).partitionBy(*PARTITION_KEYS).parquet(path)

@@ -10,8 +10,9 @@ from crosswave.design import CYCLES
 from crosswave.functions.sql import literal, quoted
 from crosswave.operators.columns import family, matches, require_columns, resolve_columns
 from crosswave.operators.reshape import stack_frames
-from crosswave.sources.manifest import Aliases, Manifest
-from crosswave.sources.tables import read_table
+from crosswave.sources import files
+from crosswave.sources.manifest import MANIFEST_SCHEMA, Aliases, Manifest
+from crosswave.sources.tables import read_table, table_path
 
 # The raw tables and the cycles each holds.
 LAYOUT_CYCLES = {
@@ -27,7 +28,7 @@ RECORD_KEY = ("cycle", "row_id")
 SCORE_AND_WEIGHT_COLUMNS = (matches("pv[0-9]+[a-z]+[0-9]?"), family("w_"), family("scweight"), family("wnrschb"))
 
 # The answers that harmonization reads: type, and the raw column used from a given cycle onwards.
-# An answer without raw names has its own name in every cycle that asked it.
+# An answer without raw names has its own name in every cycle that asked it. The alias manifest overrides both.
 ANSWERS = {
     "economy_iso": ("string", {2000: "cnt"}),
     "economy_id": ("string", {2000: "country", 2015: "cntryid"}),
@@ -60,6 +61,9 @@ ANSWERS = {
     "period_minutes": ("double", {}),
 }
 
+# The answers that the alias manifest lists under another name.
+MANIFEST_NAMES = {"school_oid": "cntschid", "student_oid": "cntstuid", "test_language": "lang_of_test", "sex": "gender"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -105,23 +109,39 @@ def align_aliases(layouts: Sequence[Layout], aliases: Aliases, types: Mapping[st
     return stack_cycles(layouts, types, lambda name, cycle: aliases.get(name, {}).get(cycle, name), strict=False)
 
 
-def stack_answers(layouts: Sequence[Layout], names: Iterable[str], measures: Aliases | None = None) -> DataFrame:
-    """Stack the named `ANSWERS` of all cycles, and any numeric `measures`. Harmonization starts from this."""
-    measures = measures or {}
+def stack_answers(
+    layouts: Sequence[Layout], names: Iterable[str], measures: Aliases | None = None, manifest: Manifest | None = None
+) -> DataFrame:
+    """Stack the named `ANSWERS` of all cycles, and any numeric `measures`. Harmonization starts from this.
+
+    A raw column that `measures` or the `manifest` names must exist. One that is merely customary may be absent.
+    """
+    types = {name: ANSWERS[name][0] for name in names}
+    aliases = manifest.columns if manifest else {}
+    listed = {name: aliases.get(MANIFEST_NAMES.get(name, name), {}) for name in types} | (measures or {})
+    for layout in layouts:
+        wanted = (raw for sources in listed.values() for cycle, raw in sources.items() if cycle in layout.cycles)
+        require_columns(layout.rows.columns, wanted, layout.name)
 
     def source_of(name: str, cycle: int) -> str | None:
-        if name in measures:
-            return measures[name].get(cycle)
+        if cycle in listed[name] or name not in types:
+            return listed[name].get(cycle)
         renames = [raw for since, raw in ANSWERS[name][1].items() if since <= cycle]
         return renames[-1] if renames else name
 
-    types = {name: ANSWERS[name][0] for name in names} | dict.fromkeys(measures, "double")
-    return stack_cycles(layouts, types, source_of, strict=False)
+    return stack_cycles(layouts, types | dict.fromkeys(measures or {}, "double"), source_of, strict=False)
 
 
 def read_answers(spark: SparkSession, folder: str, names: Iterable[str], cycles: Sequence[int] = CYCLES) -> DataFrame:
-    """`stack_answers` over the raw tables of a folder."""
-    return stack_answers(read_layouts(spark, folder, cycles), names)
+    """`stack_answers` over the raw tables of a folder, by its alias manifest if it has one."""
+    return stack_answers(read_layouts(spark, folder, cycles), names, manifest=find_manifest(spark, folder))
+
+
+def find_manifest(spark: SparkSession, folder: str) -> Manifest | None:
+    """The alias manifest of a source folder, if it has one."""
+    if not files.exists(spark, table_path(folder, "cycle_aliases")):
+        return None
+    return Manifest.from_table(spark.read.schema(MANIFEST_SCHEMA).parquet(table_path(folder, "cycle_aliases")))
 
 
 def kept_columns(layout: Layout, cycle: int, manifest: Manifest) -> list[str]:

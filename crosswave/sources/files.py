@@ -1,5 +1,6 @@
 """Small file operations through Hadoop's file system layer, so that they work on any store Spark can read."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,18 @@ def has_child(spark: SparkSession, folder: str, pattern: str) -> bool:
     return is_folder(spark, folder) and len(system.listStatus(location, name_filter)) > 0
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below `folder` that fit a glob pattern."""
+    system, location = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise an error if `path` holds anything but the output of an earlier write, so that a typo costs no data."""
     system, location = _locate(spark, path)
@@ -69,9 +82,9 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a new random name in `parent`. That folder alone is removed when the application ends."""
-    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+def make_temporary_folder(spark: SparkSession, prefix: str) -> str:
+    """Make a new folder at the path `prefix` plus a random ending. It alone is removed when the application ends."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
     system, location = _locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)

@@ -4,12 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from crosswave.design import CYCLES
+from crosswave.design import CYCLES, with_core_scales
 from crosswave.errors import DataCheckError
 
 # The manifest has a row per column or scale, so it is as small as a schema.
 MAX_ENTRIES = 10_000
 
+MANIFEST_SCHEMA = "name string, kind string, " + ", ".join(f"y{cycle} string" for cycle in CYCLES)
+
 Aliases = dict[str, dict[int, str]]
 
 
@@ -36,6 +38,11 @@ class Manifest:
 
         return cls(of_kind("column"), of_kind("scale"))
 
+    @property
+    def reported_scales(self) -> tuple[str, ...]:
+        """The core scales, and every other that has a suffix in some cycle."""
+        return with_core_scales(scale for scale, suffixes in self.scales.items() if suffixes)
+
     def listed_columns(self, cycle: int) -> list[str]:
         """The raw columns that the manifest names for a cycle."""
         return [aliases[cycle] for aliases in self.columns.values() if cycle in aliases]

@@ -1,9 +1,10 @@
 """The leaf partitions of a dataset, as units of work that a job can limit, skip or retry."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,7 +12,8 @@ from crosswave import design
 from crosswave.design import PARTITION_KEYS
 from crosswave.errors import DataCheckError
 from crosswave.functions.sql import literal
-from crosswave.sources.datasets import PARTITION_SCHEMA, is_partitioned, list_files, read_dataset
+from crosswave.runtime import wave_rows
+from crosswave.sources.datasets import PARTITION_SCHEMA, is_partitioned, list_files, locate, read_dataset
 
 # Partitions follow the map, not the number of students. More than this means that a key is wrong.
 MAX_PARTITIONS = 100_000
@@ -32,13 +34,54 @@ class Contents(NamedTuple):
     is_intact: bool
 
 
+@dataclass(frozen=True)
+class Work:
+    """The long rows that are `due` for each partition of a source, what a destination has `stored`, and the rest."""
+
+    due: dict[Partition, int]
+    stored: dict[Partition, Contents]
+    waves: list[list[Partition]]
+
+    @property
+    def stale(self) -> list[Partition]:
+        """The stored partitions that the source no longer has."""
+        return [partition for partition in self.stored if partition not in self.due]
+
+    def selects(self, partitions: Sequence[Partition]) -> Column:
+        """`in_partitions`, without the long list when they are all there are."""
+        return F.lit(True) if len(partitions) == len(self.due) else in_partitions(partitions)
+
+
+def plan_work(
+    spark: SparkSession, source: str, schema: T.StructType, destination: str, *, limit: int, resume: bool
+) -> Work:
+    """Choose the partitions to write in long form, and cut them into waves that are committed one by one.
+
+    A `limit` above 0 takes only the first partitions, and `resume` leaves out those that are stored complete.
+    An empty source gets one empty wave, so that its destination comes to exist.
+    """
+    due = {
+        partition: contents.rows * (1 if "i" in schema.names else design.draws_in(partition.cycle))
+        for partition, contents in take_stock(spark, source, schema).items()
+    }
+    stored = take_stock(spark, destination, PARTITION_SCHEMA) if is_partitioned(spark, destination) else {}
+    waves, room = [], 0
+    for partition in list(due)[: limit or None]:
+        if not resume or stored.get(partition) != Contents(due[partition], True):
+            if room <= 0:
+                waves, room = [*waves, []], wave_rows(spark)
+            waves[-1].append(partition)
+            room -= due[partition]
+    return Work(due, stored, waves if due else [[]])
+
+
 def list_partitions(spark: SparkSession, path: str) -> DataFrame:
     """One row per leaf partition, with its plausible values per student (`imputations`) and `row_count`.
 
     Names are decoded from the paths as UTF-8. Other tools escape every non-ASCII byte in a folder name,
     which Spark's own partition discovery would garble. No column of the files is read.
     """
-    stored = spark.read.schema(T.StructType()).option("recursiveFileLookup", True).parquet(path)
+    stored = spark.read.schema(T.StructType()).option("recursiveFileLookup", True).parquet(locate(spark, path)[1])
     per_file = stored.groupBy(F.col("_metadata.file_path").alias("file")).count()
     partitions = per_file.groupBy(*_keys_in_path(F.col("file"))).agg(F.sum("count").alias("row_count"))
     return partitions.select(*PARTITION_KEYS, design.draw_count().alias("imputations"), "row_count")
@@ -52,10 +95,17 @@ def take_stock(spark: SparkSession, path: str, schema: T.StructType) -> dict[Par
         listed = list_files(spark, path).select(*_keys_in_path(F.col("_metadata.file_path")), F.lit(0).alias("rows"))
         per_file = per_file.unionByName(listed, allowMissingColumns=True)
     totals = per_file.groupBy(*PARTITION_KEYS).agg(F.sum("rows"), F.expr("count_if(rows > 0) >= count_if(rows = 0)"))
-    found = totals.take(MAX_PARTITIONS + 1)
+    return {Partition(*row[:3]): Contents(*row[3:]) for row in take_partitions(totals)}
+
+
+def take_partitions(table: DataFrame) -> list[Row]:
+    """The rows of a table that has one per partition and begins with the keys, in ascending order."""
+    found = table.take(MAX_PARTITIONS + 1)
     if len(found) > MAX_PARTITIONS:
-        raise DataCheckError(f"{path} has more than {MAX_PARTITIONS} partitions")
-    return {Partition(*row[:3]): Contents(*row[3:]) for row in sorted(found)}
+        raise DataCheckError(f"The dataset has more than {MAX_PARTITIONS} partitions")
+    if keyless := [row[:3] for row in found if None in row[:3]]:
+        raise DataCheckError(f"Some rows lack a cycle, country or region, for example {keyless[0]}")
+    return sorted(found)
 
 
 def in_partitions(partitions: Iterable[Partition]) -> Column:

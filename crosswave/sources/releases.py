@@ -15,8 +15,11 @@ TREND_SCHEMA = (
 BACKPORT_SCHEMA = "row_id bigint, cnt string, schoolid string, studentid string, escs_trend double"
 
 
-def ingest_trend_csv(spark: SparkSession, path: str, first_ordinal: int = 4, *, multiline: bool = False) -> DataFrame:
-    """Load the rescaled indices of the cycles from `first_ordinal` on, under the standard student keys."""
+def ingest_trend_csv(spark: SparkSession, path: str, first_ordinal: int = 4, *, multiline: bool = True) -> DataFrame:
+    """Load the rescaled indices of the cycles from `first_ordinal` on, under the standard student keys.
+
+    Turn `multiline` off to have large files read by many tasks, if no cell holds a line break.
+    """
     rows = read_csv(spark, path, TREND_SCHEMA, multiline=multiline).where(F.col("nth_cycle") >= first_ordinal)
     indices = (F.col(f"{index}_trend").alias(index) for index in ("escs", "hisei", "homepos"))
     return rows.select(*_standard_keys(), *indices)

@@ -1,4 +1,8 @@
+import pytest
+
 from crosswave.design import CYCLES
+from crosswave.errors import MissingColumnError
+from crosswave.plans.metadata import publish_coverage, read_coverage
 from crosswave.queries import metadata
 from crosswave.reports import participation, subsets
 from tests.support import assert_same_rows, row_set, run_sql
@@ -22,6 +26,18 @@ def test_a_skipped_cycle_disqualifies_but_a_share_that_shows_as_a_half_passes(sp
     assert row_set(subsets.subset_covered_always(students, "x"), "country") == {("A",)}
 
 
+def test_subsets_can_go_by_the_published_coverage_alone(spark, tmp_path):
+    measured = answered_in("NA", "", 8) + answered_in("B", "B", 6) + answered_in("C", "C", 1)
+    publish_coverage(spark.createDataFrame(measured, UNITS), str(tmp_path), ["x"])
+    published = read_coverage(spark, str(tmp_path))
+    assert row_set(published.where("level = 'region'"), "country", "region") == {("NA", ""), ("B", "B"), ("C", "C")}
+    students = spark.createDataFrame([("NA",), ("B",), ("C",)], "country string")
+    assert row_set(subsets.subset_covered_always(students, "x", published=published)) == {("NA",)}
+    assert row_set(subsets.subset_covered_k_of_n(students, "x", 6, published=published)) == {("NA", 8), ("B", 6)}
+    with pytest.raises(MissingColumnError, match="books"):
+        subsets.subset_covered_always(students, "books", published=published)
+
+
 def test_membership_conditions_must_hold_on_one_row(spark):
     spells = [("back", 1970, 1988), ("back", 1996, None), ("late", 1970, 1988), ("late", 2005, None), ("?", None, None)]
     memberships = spark.createDataFrame(spells * 2, "country_iso string, since_year int, until_year int")

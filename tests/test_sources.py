@@ -1,14 +1,19 @@
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from crosswave.design import PARTITION_KEYS
 from crosswave.errors import SPARK_ERRORS, MissingColumnError
+from crosswave.operators.reshape import pivot_plausible_values
+from crosswave.plans.long import pivot_dataset
 from crosswave.sources import datasets, partitions, releases
 from crosswave.sources.csv import read_csv, write_csv
 from crosswave.sources.tables import assessments_schema, read_table
-from tests.support import assert_same_rows, data_files, row_set
+from tests.support import assert_same_rows, data_files, plan_of, row_set
 
 SCHEMA = "x int, cycle int, country string, region string"
 NAMES = ["Tüvrenya", "Ilvar/Doss", "Nahm + Selu", "a%20b: c=d", "", " padded ", "Côte d'Arvel", "back\\slash"]
@@ -46,6 +51,40 @@ def test_percent_encoded_folders_of_other_tools_are_decoded(spark, tmp_path):
     assert row_set(partitions.list_partitions(spark, str(tmp_path))) == {(2012, n, f"St. Orm-{n}", 5, 6) for n in NAMES}
 
 
+def test_names_that_arrow_escaped_are_read_as_written(spark, tmp_path):
+    names = [name for name in NAMES if name]
+    rows = pa.table({"x": range(len(names)), "cycle": [2012] * len(names), "country": names, "region": names[::-1]})
+    pq.write_to_dataset(rows, tmp_path, partition_cols=list(PARTITION_KEYS))
+    assert row_set(datasets.read_dataset(spark, str(tmp_path)), "country", "region") == set(zip(names, names[::-1]))
+
+
+def test_a_dataset_from_arrow_and_one_of_its_leaves_are_scanned_and_pivoted(spark, sample_tables, tmp_path):
+    students = pq.read_table(sample_tables / "sf0.01/assessments.parquet")
+    students = students.filter(pc.field("country").isin(["Tüvrenya", "Ilvar/Doss"]) & (pc.field("cycle") == 2018))
+    pq.write_to_dataset(students, tmp_path / "wide", partition_cols=list(PARTITION_KEYS))
+    own = students["country"].to_pylist().count("Tüvrenya")
+    scan = datasets.scan_partitioned(spark, str(tmp_path / "wide"), ["age"], where=F.col("country") == "Tüvrenya")
+    assert scan.count() == own > 0
+    assert "Tüvrenya" in plan_of(scan).partition("PartitionFilters")[2].partition("\n")[0]
+
+    run = pivot_dataset(spark, str(tmp_path / "wide"), str(tmp_path / "long"), level=datasets.WORKING_LEVEL)
+    assert set(run.written) == set(zip(*students.select(PARTITION_KEYS).to_pydict().values()))
+    (leaf,) = (tmp_path / "wide").glob("cycle=2018/country=T%C3%BCvrenya/region=*")
+    pivot_dataset(spark, str(leaf), str(tmp_path / "leaf"), level=datasets.WORKING_LEVEL)
+    for name in ("long", "leaf"):
+        long = datasets.read_dataset(spark, str(tmp_path / name))
+        assert long.where("cycle = 2018 AND country = 'Tüvrenya'").count() == 10 * own
+
+
+def test_rows_without_a_cycle_are_an_error(spark, awkward, tmp_path):
+    pq.write_table(pa.table({"x": [1]}), tmp_path / "part-0.parquet")
+    with pytest.raises(MissingColumnError, match="cycle, country, region"):
+        datasets.read_dataset(spark, str(tmp_path))
+    students = read_table(spark, awkward, "assessments").withColumn("cycle", F.expr("nullif(cycle, 2018)"))
+    with pytest.raises(SPARK_ERRORS, match="no cycle"):
+        pivot_plausible_values(students).count()
+
+
 def test_the_compact_export_is_lossless_and_delta_encodes_its_keys(spark, awkward, tmp_path):
     students = read_table(spark, awkward, "assessments")
     for _ in range(2):
@@ -88,6 +127,14 @@ def test_released_csv_files_are_read_by_their_declared_schema(spark, tmp_path):
         releases.ingest_trend_csv(spark, str(tmp_path)).collect()
 
 
+def test_a_quoted_line_break_survives_or_is_an_error_but_never_cuts_a_record(spark, tmp_path):
+    header = "row_id,release_year,nth_cycle,cnt,schoolid,studentid,escs_trend,hisei_trend,homepos_trend\n"
+    (tmp_path / "release.csv").write_text(header + '1,2022,5,"X\nA",7,8,1,2,3\n')
+    assert releases.ingest_trend_csv(spark, str(tmp_path)).collect() == [(1, 5, "X\nA", "00007", "00008", 1, 2, 3)]
+    with pytest.raises(SPARK_ERRORS, match="release.csv"):
+        releases.ingest_trend_csv(spark, str(tmp_path), multiline=False).collect()
+
+
 def test_a_dataset_without_rows_keeps_its_columns(spark, tmp_path):
     rows = spark.createDataFrame([], SCHEMA)
     datasets.write_partitioned(rows, str(tmp_path))
