@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from crosswave.design import PARTITION_KEYS
 from crosswave.harmonize import demographics, geography, identifiers
 from crosswave.operators.reshape import pivot_plausible_values, stack_frames
-from crosswave.sources import datasets
-from crosswave.sources.deliveries import LAYOUT_CYCLES, Layout, stack_answers
+from crosswave.sources import datasets, files
+from crosswave.sources.deliveries import LAYOUT_CYCLES, Layout, find_manifest, stack_answers
 from crosswave.sources.tables import assessments_schema, read_table, table_path
 from crosswave.streaming.arrivals import CATCH_UP, Pace
 
@@ -42,8 +43,9 @@ def start_harmonizing(
         Layout(name, cycles, pace.read(spark, table_path(source, name), read_table(spark, source, name).schema))
         for name, cycles in LAYOUT_CYCLES.items()
     ]
+    answers = ["economy_iso", *identifiers.ID_INPUTS, *demographics.INPUTS]
     records = (
-        stack_answers(layouts, ["economy_iso", *identifiers.ID_INPUTS, *demographics.INPUTS])
+        stack_answers(layouts, answers, manifest=find_manifest(spark, source))
         .transform(geography.resolve_geography, read_table(spark, source, "territories"))
         .transform(identifiers.normalize_ids)
         .transform(demographics.harmonize_demographics)
@@ -71,8 +73,15 @@ def read_harmonized(spark: SparkSession, destination: str) -> DataFrame:
 def start_pivoting(
     spark: SparkSession, source: str, destination: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Append the long rows of arriving wide rows to a partitioned dataset. Late students displace nobody."""
-    long = pivot_plausible_values(datasets.gather_partitions(pace.read(spark, source, assessments_schema())))
+    """Append the long rows of arriving wide rows to a partitioned dataset. Late students displace nobody.
+
+    The stream's schema is fixed at its start: that of a published dataset, plus any other column already in `source`.
+    """
+    schema = T.DataType.fromDDL(assessments_schema())
+    if files.exists(spark, source) and not datasets.list_files(spark, source).isEmpty():
+        added = (field for field in datasets.stored_schema(spark, source) if field.name not in schema.names)
+        schema = T.StructType([*schema, *added])
+    long = pivot_plausible_values(datasets.gather_partitions(pace.read(spark, source, schema)))
     datasets.declare_schema(spark, destination, long.schema)
     options = datasets.parquet_options(long.schema, datasets.WORKING_LEVEL)
     return pace.writer(long, checkpoint).partitionBy(*PARTITION_KEYS).start(destination, "parquet", **options)

@@ -1,4 +1,12 @@
-"""Keeping one current released record per student, as releases and redeliveries arrive in any order."""
+"""Keeping one current released record per student, as releases and redeliveries arrive in any order.
+
+A batch never reads or rewrites the table. Its own best record per key is appended as a segment, and readers pick the
+best across segments. Which record wins does not depend on when it arrived, so a repeated batch changes nothing.
+Segments of similar size are merged from time to time, so their number grows only with the logarithm of the table.
+"""
+
+import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,54 +22,86 @@ KEY = ("nth_cycle", "cnt", "school_oid", "student_oid")
 COLUMNS = (*KEY, "row_id", "release_year", "escs_trend", "hisei_trend", "homepos_trend")
 TABLE_SCHEMA = (
     "nth_cycle int, cnt string, school_oid string, student_oid string, row_id bigint, release_year int, "
-    "escs_trend double, hisei_trend double, homepos_trend double, bucket int"
+    "escs_trend double, hisei_trend double, homepos_trend double"
 )
 
-# A delivery covers few cycles and economies, so the table is bucketed by those and a merge rewrites little.
-BUCKETS = 32
+SEGMENTS_PER_MERGE = 8
+COMPLETE_MARKER = "_complete"
+
+
+class Segment(NamedTuple):
+    """A folder with the best records of the appends numbered `first` to `last`."""
+
+    first: int
+    last: int
+    path: str
 
 
 def start_trend_upserts(
     spark: SparkSession, source: str, destination: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Merge arriving released records into `{destination}/current`. Incomplete keys go to `quarantine` beside it."""
+    """Merge arriving released records into the table at `destination`. Incomplete keys go to its `quarantine`."""
+    writer = pace.writer(pace.read(spark, source, TREND_SCHEMA), checkpoint)
+    return writer.foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, destination)).start()
+
+
+def merge_batch(batch: DataFrame, batch_id: int, destination: str) -> None:
+    """Keep per key the record of the latest release, and within it the earliest. Merging twice changes nothing."""
+    spark = batch.sparkSession
+    keyed = batch.withColumns({"school_oid": zero_pad("schoolid"), "student_oid": zero_pad("studentid")})
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in KEY)
+    rejected = keyed.where(f"NOT ({is_complete})").select(*batch.columns)
+    rejected.write.mode("overwrite").parquet(f"{destination}/quarantine/batch={batch_id}")
+
+    number = 1 + max((segment.last for segment in _complete_segments(spark, destination)), default=0)
+    _write_segment(keyed.where(is_complete).select(*COLUMNS), destination, number, number)
+    if run := _run_to_merge(spark, live_segments(spark, destination)):
+        _write_segment(_read_segments(spark, run), destination, run[0].first, run[-1].last)
+
+
+def read_current(spark: SparkSession, destination: str) -> DataFrame:
+    """The current record of every student."""
+    return _best_records(_read_segments(spark, live_segments(spark, destination)))
+
+
+def live_segments(spark: SparkSession, destination: str) -> list[Segment]:
+    """The complete segments that no merged one covers, oldest first.
+
+    The table needs no other folder under `segments`. Those are left for running readers, and for the owner to remove.
+    """
+    live = []
+    for segment in sorted(_complete_segments(spark, destination), key=lambda found: (found.first, -found.last)):
+        if not live or segment.last > live[-1].last:
+            live.append(segment)
+    return live
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, batch_id, destination, f"{checkpoint}/merged")
 
-    return pace.writer(pace.read(spark, source, TREND_SCHEMA), f"{checkpoint}/progress").foreachBatch(merge).start()
+def _complete_segments(spark: SparkSession, destination: str) -> list[Segment]:
+    markers = files.find(spark, f"{destination}/segments", f"*/{COMPLETE_MARKER}")
+    folders = (marker.removesuffix(f"/{COMPLETE_MARKER}") for marker in markers)
+    return [Segment(*map(int, folder.rpartition("/")[2].split("-")[:2]), folder) for folder in folders]
 
 
-def merge_batch(batch: DataFrame, batch_id: int, destination: str, staging: str) -> None:
-    """Keep per key the record of the latest release, and within it the earliest. Merging twice changes nothing.
+def _run_to_merge(spark: SparkSession, segments: list[Segment]) -> list[Segment]:
+    """The most of the newest segments whose oldest is no larger than the rest together, if they are enough.
 
-    The merged buckets are first completed in `staging`. If a stop interrupts their swap into the table,
-    the repeated batch copies them from there instead of merging with a table that lacks them.
+    A large segment is thus rewritten only once as much again has arrived.
     """
-    spark = batch.sparkSession
-    staged_marker = f"{staging}/_batch_{batch_id}"
-    if not files.exists(spark, staged_marker):
-        keyed = batch.withColumns({"school_oid": zero_pad("schoolid"), "student_oid": zero_pad("studentid")})
-        is_complete = " AND ".join(f"{name} IS NOT NULL" for name in KEY)
-        rejected = keyed.where(f"NOT ({is_complete})").select(*batch.columns)
-        rejected.write.mode("overwrite").parquet(f"{destination}/quarantine/batch={batch_id}")
+    starts = range(len(segments) - SEGMENTS_PER_MERGE + 1)
+    sizes = [files.size(spark, segment.path) for segment in segments] if starts else []
+    return next((segments[start:] for start in starts if sizes[start] <= sum(sizes[start + 1 :])), [])
 
-        bucket = F.pmod(F.hash("nth_cycle", "cnt"), F.lit(BUCKETS)).alias("bucket")
-        arrived = keyed.where(is_complete).select(*COLUMNS, bucket)
-        touched = [row.bucket for row in arrived.select("bucket").distinct().take(BUCKETS)]
-        if files.exists(spark, f"{destination}/current"):
-            arrived = arrived.unionByName(_stored(spark, f"{destination}/current").where(F.col("bucket").isin(touched)))
-        first_per_key(arrived, KEY, [F.desc("release_year"), "row_id"]).write.mode("overwrite").parquet(staging)
-        files.write_text(spark, staged_marker, "")
 
-    writer = _stored(spark, staging).hint("rebalance", "bucket").write.option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").partitionBy("bucket").parquet(f"{destination}/current", compression="zstd")
+def _write_segment(records: DataFrame, destination: str, first: int, last: int) -> None:
+    """A segment counts only once it has its marker, so a stop at any point leaves the table whole."""
+    path = f"{destination}/segments/{first:08d}-{last:08d}-{uuid.uuid4().hex}"
+    _best_records(records).write.parquet(path, compression="zstd")
+    files.write_text(records.sparkSession, f"{path}/{COMPLETE_MARKER}", "")
 
 
-def read_current(spark: SparkSession, destination: str) -> DataFrame:
-    """The current record of every student."""
-    return _stored(spark, f"{destination}/current").select(*COLUMNS)
+def _read_segments(spark: SparkSession, segments: list[Segment]) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMA).parquet(*(segment.path for segment in segments))
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(path)
+def _best_records(records: DataFrame) -> DataFrame:
+    return first_per_key(records, KEY, [F.desc("release_year"), "row_id"])
