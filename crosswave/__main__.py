@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from crosswave.imputation.plan import DEFAULT_QUALITY
-from crosswave.plans.imputed import impute_dataset
+from crosswave.operators.checks import expect_no_findings
+from crosswave.plans.extract import extract_study_dataset
+from crosswave.plans.imputed import impute_dataset, report_scores
 from crosswave.plans.long import pivot_dataset
-from crosswave.plans.metadata import publish_metadata
+from crosswave.plans.metadata import publish_harmonized_coverage, publish_metadata
 from crosswave.plans.provenance import STAGES
 from crosswave.plans.release import STEPS, run_release
+from crosswave.plans.trace import trace_imputations
 from crosswave.plans.wide import build_wide, resume_wide_build
 from crosswave.session import build_session
+from crosswave.sources.csv import write_csv
 from crosswave.sources.datasets import ARCHIVE_LEVEL
 from crosswave.sources.tables import read_table
 
@@ -22,9 +26,16 @@ ARGUMENTS = {
     "destination": {"help": "folder of the dataset to write"},
     "dataset": {"help": "folder of the wide dataset"},
     "lookups": {"help": "folder with the hand-kept lookup tables"},
-    "output": {"help": "folder for the CSV tables"},
+    "output": {"help": "folder to write to"},
+    "metadata": {"help": "folder with the published CSV tables"},
+    "variables": {"nargs": "+", "help": "variables that the study needs"},
     "build": {"help": "folder for all datasets of the release"},
     "from_stage": {"choices": STAGES, "help": "first stage to recompute"},
+    "--manifest": {"help": "alias manifest to use in place of the source's own"},
+    "--threshold": {"type": float, "default": 0.5, "help": "coverage from which a cycle is usable"},
+    "--least-cycles": {"type": int, "default": 6, "help": "usable cycles that a unit needs"},
+    "--organization": {"required": True, "help": "organization whose members to keep"},
+    "--joined-by": {"type": int, "required": True, "help": "year by which they must have joined"},
     "--until": {"choices": STEPS, "default": STEPS[-1], "help": "last step to make"},
     "--limit": {"type": int, "default": 0, "help": "process only this many partitions; 0 means all"},
     "--safe": {"action": "store_true", "help": "report a failing partition and finish the others"},
@@ -45,13 +56,32 @@ def impute(spark: SparkSession, lookups: str, **arguments) -> None:
     _exit_on_failures(status.where("status = 'failed'").count())
 
 
+def report(spark: SparkSession, source: str, output: str) -> None:
+    """Publish means, immigrant gaps and trends from an imputed dataset as CSV."""
+    write_csv(report_scores(spark, source), output, ["country", "domain", "statistic", "cycle"])
+
+
+def audit(spark: SparkSession, build: str) -> None:
+    """Check cell by cell that the long and imputed datasets of a release keep what the wide one holds."""
+    trace = trace_imputations(spark, f"{build}/wide", f"{build}/long", f"{build}/imputed")
+    expect_no_findings(trace.findings, "The rows of the datasets do not pair up")
+    expect_no_findings(trace.rows.where("altered != ''"), "Observed cells were altered")
+
+
 JOBS = {
     "release": (run_release, "source build --until --quality --level"),
-    "build": (build_wide, "source destination --level"),
-    "resume": (resume_wide_build, "source dataset from_stage --level"),
+    "build": (build_wide, "source destination --manifest --level"),
+    "resume": (resume_wide_build, "source dataset from_stage --manifest --level"),
     "metadata": (publish_metadata, "dataset lookups output"),
     "pivot": (pivot, "source destination --limit --safe --resume --level"),
-    "impute": (impute, "source destination lookups --quality --limit --safe --level"),
+    "impute": (impute, "source destination lookups --quality --limit --safe --resume --level"),
+    "coverage": (publish_harmonized_coverage, "dataset output"),
+    "extract": (
+        extract_study_dataset,
+        "dataset metadata output variables --threshold --least-cycles --organization --joined-by",
+    ),
+    "report": (report, "source output"),
+    "audit": (audit, "build"),
 }
 
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from crosswave import design
 from crosswave.estimation import replicates
+from crosswave.estimation.percentiles import replicate_percentiles
 from crosswave.estimation.replicates import DRAWS, LinearModel, replicate_regression, scored_students
+from crosswave.functions.numbers import weighted_mean
 from crosswave.operators.joins import join_by_key
 from crosswave.operators.reshape import stack_frames, stack_rows
 from crosswave.operators.weighted import weighted_sums
 from crosswave.reports.catalog import is_linked
 from crosswave.reports.subsets import current_members
-from crosswave.runtime import broadcast_if_small
 
 COUNTRY_CYCLE = ("cycle", "country")
 
@@ -31,6 +32,18 @@ def mean_intervals(
     return pooled_intervals(replicate_regression(students, [*by, "domain"]), [*by, "domain", "students"], "intercept")
 
 
+def percentile_intervals(
+    wide: DataFrame,
+    percentiles: Sequence[int] = (10, 50, 90),
+    by: Sequence[str] = COUNTRY_CYCLE,
+    domains: Sequence[str] = design.DOMAINS,
+) -> DataFrame:
+    """Each weighted `percentile` of the scores per group and `domain`. They are exact and never interpolated."""
+    students = stack_frames(scored_students(wide, domain, [*by, f"'{domain}' AS domain"]) for domain in domains)
+    found = replicate_percentiles(students, [*by, "domain"], percentiles)
+    return pooled_intervals(found, [*by, "domain", "percentile", "students"], "score")
+
+
 def proficiency_shares(
     wide: DataFrame, scale: str, cut_scores: Sequence[float], by: Sequence[str] = COUNTRY_CYCLE
 ) -> DataFrame:
@@ -59,9 +72,7 @@ def regression_fits(
     wide: DataFrame, scale: str, predictors: Mapping[str, str], by: Sequence[str] = COUNTRY_CYCLE
 ) -> DataFrame:
     """Regress a scale on named SQL expressions, per group, plausible value and weight, over complete cases."""
-    terms = [f"double({sql}) AS `{term}`" for term, sql in predictors.items()]
-    students = scored_students(wide, scale, [*by, *terms]).dropna(subset=list(predictors))
-    return replicate_regression(students, by, LinearModel(tuple(predictors)))
+    return replicate_regression(_complete_cases(wide, scale, predictors, by), by, LinearModel(tuple(predictors)))
 
 
 def regression_intervals(
@@ -78,6 +89,7 @@ def imputed_regression(
 
     Values come from the long `imputed` rows and weights from `wide`. Each student's rows are folded into
     one before they meet the weights, which are therefore neither repeated nor expanded per plausible value.
+    Predictors are centred on what `wide` has observed, so `imputed` is read only once.
     """
     values = [scale, *predictors]
     folded = imputed.groupBy("student_uid").agg(
@@ -85,10 +97,11 @@ def imputed_regression(
         *(F.expr(f"max(IF(i = {i}, double({name}), NULL)) AS {name}{i}") for name in values for i in DRAWS),
     )
     weights = replicates.with_weight_array(wide, design.SCALE_DOMAINS[scale], ["student_uid", *by])
-    students = join_by_key(weights, broadcast_if_small(folded), ["student_uid"], "inner")
+    students = join_by_key(weights, folded, ["student_uid"], "inner")
     complete = students.where(F.col("_complete_draws") == design.draw_count())
     model = LinearModel(tuple(name + "{i}" for name in predictors), scale + "{i}")
-    return _pool_terms(replicate_regression(complete, by, model), by, model.terms)
+    typical = wide.selectExpr(*by, *(f"double({name if name in wide.columns else 0}) AS {name}" for name in predictors))
+    return _pool_terms(replicate_regression(complete, by, model, typical), by, model.terms)
 
 
 def subgroup_gaps(
@@ -119,6 +132,26 @@ def linked_score_trends(wide: DataFrame) -> DataFrame:
     return replicates.confidence_intervals(changes.dropna(subset=["previous_cycle"]), "score_change")
 
 
+def adjusted_score_trends(wide: DataFrame, scale: str, predictors: Mapping[str, str]) -> DataFrame:
+    """Each country's mean score in every cycle, had its students had the background of its latest, the `base_cycle`.
+
+    The estimate is each cycle's regression, evaluated at the weighted means of the predictors in the base cycle. Its
+    distance from the `observed_mean` is the part of a trend that comes from a change in who the students are.
+    """
+    weight, draws = F.col("weights")[0], design.draw_count()
+    own_mean = sum(F.when(draws >= i, F.col(f"score{i}")).otherwise(0) for i in DRAWS) / draws
+    observed = _complete_cases(wide, scale, predictors, COUNTRY_CYCLE).groupBy(*COUNTRY_CYCLE)
+    profile = F.struct(*(weighted_mean(F.col(term), weight).alias(term) for term in predictors))
+    cycles = observed.agg(weighted_mean(own_mean, weight).alias("observed_mean"), profile.alias("profile"))
+    base = Window.partitionBy("country").orderBy(F.desc("cycle"))
+    based = cycles.withColumns({"base_cycle": F.first("cycle").over(base), "profile": F.first("profile").over(base)})
+
+    fits = regression_fits(wide, scale, predictors).join(based, list(COUNTRY_CYCLE))
+    adjusted = sum((F.col(term) * F.col("profile")[term] for term in predictors), F.col("intercept"))
+    group = [*COUNTRY_CYCLE, "base_cycle", "students", "observed_mean"]
+    return pooled_intervals(fits.withColumn("adjusted", adjusted), group, "adjusted")
+
+
 def membership_means(wide: DataFrame, memberships: DataFrame, scale: str) -> DataFrame:
     """The mean score per cycle over all students of each organization's current members that had joined by then.
 
@@ -134,5 +167,10 @@ def membership_means(wide: DataFrame, memberships: DataFrame, scale: str) -> Dat
     return pooled_intervals(replicates.fit_sums(sums), ["organization", "cycle", "countries", "students"], "intercept")
 
 
+def _complete_cases(wide: DataFrame, scale: str, predictors: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    terms = [f"double({sql}) AS `{term}`" for term, sql in predictors.items()]
+    return scored_students(wide, scale, [*by, *terms]).dropna(subset=list(predictors))
+
+
 def _pool_terms(fits: DataFrame, by: Sequence[str], terms: Sequence[str]) -> DataFrame:
     return pooled_intervals(replicates.stack_terms(fits, terms), [*by, "term", "students"], "coefficient")

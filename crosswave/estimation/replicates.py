@@ -114,17 +114,22 @@ def fit_sums(sums: DataFrame, model: LinearModel = MEAN) -> DataFrame:
     return solved.select(*keep, "i", *(F.when(is_determined, F.col(term)).alias(term) for term in model.terms))
 
 
-def replicate_regression(students: DataFrame, by: Sequence[str], model: LinearModel = MEAN) -> DataFrame:
+def replicate_regression(
+    students: DataFrame, by: Sequence[str], model: LinearModel = MEAN, typical: DataFrame | None = None
+) -> DataFrame:
     """Fit the model per group, plausible value and weight. `by` must include `cycle`.
 
-    Predictors are centred within each group first, so their distance from zero costs no precision.
+    Predictors are centred within each group first, so their distance from zero costs no precision. Any centre
+    near the values will do. If `students` are costly to read twice, pass `typical` rows with a column per term.
     """
     if not model.predictors:
         return fit_sums(replicate_sums(students, by, model), model)
 
     slopes = dict(zip(model.terms[1:], model.predictors))
-    means = (F.avg(name.format(i=1)).alias(f"_centre_{term}") for term, name in slopes.items())
-    centres = broadcast_if_small(students.groupBy(*by).agg(*means))
+    if typical is None:
+        typical = students.select(*by, *(F.col(name.format(i=1)).alias(term) for term, name in slopes.items()))
+    means = (F.coalesce(F.avg(term), F.lit(0.0)).alias(f"_centre_{term}") for term in slopes)
+    centres = broadcast_if_small(typical.groupBy(*by).agg(*means))
     columns = {name.format(i=i): term for term, name in slopes.items() for i in DRAWS}
     centred = join_null_safe(students, centres, by).withColumns(
         {name: F.col(name) - F.col(f"_centre_{term}") for name, term in columns.items()}

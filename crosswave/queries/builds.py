@@ -7,11 +7,12 @@ from crosswave import design
 from crosswave.design import COVARIATES, DOMAINS, PARTITION_KEYS, SCALES
 from crosswave.imputation.derived import DERIVED
 from crosswave.operators.sampling import FRACTION_WEIGHTS
-from crosswave.plans import release, wide
-from crosswave.plans.imputed import impute_dataset
+from crosswave.plans import extract, metadata, release, trace, wide
+from crosswave.plans.imputed import impute_dataset, report_scores
 from crosswave.plans.long import pivot_dataset
+from crosswave.reports.coverage import REPORTED_VARIABLES
 from crosswave.runtime import scratch_folder
-from crosswave.sources.datasets import WORKING_LEVEL, read_dataset, write_compact
+from crosswave.sources.datasets import WORKING_LEVEL, read_dataset, write_compact, write_partitioned
 from crosswave.sources.partitions import in_partitions
 from crosswave.sources.tables import read_table, table_path
 
@@ -31,6 +32,7 @@ IMPUTED_VIEW = (
     *("student_uid", "i", "cycle", *design.UNIT, "w_student_final", "w_student_r80"),
     *(*SCALES, *COVARIATES, *DERIVED),
 )
+STUDY_VARIABLES = ("escs", "immigrant_generation", "speaks_test_language_at_home")
 
 
 def build_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,9 +65,42 @@ def pivot_trial_then_resume(spark: SparkSession, folder: str, trial_partitions:
 
 def impute_long(spark: SparkSession, folder: str) -> DataFrame:
     """Write the long dataset with its missing scores and background answers filled by chained equations."""
-    destination = f"{scratch_folder(spark, 'build')}/imputed"
-    impute_dataset(spark, table_path(folder, "assessments"), destination, read_table(spark, folder, "isced_years"))
-    return read_dataset(spark, destination).select(*IMPUTED_VIEW)
+    return read_dataset(spark, _write_imputed(spark, folder)).select(*IMPUTED_VIEW)
+
+
+def imputed_score_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the imputed dataset, and estimate means, immigrant gaps and trends from it alone."""
+    return report_scores(spark, _write_imputed(spark, folder, level=WORKING_LEVEL))
+
+
+def trace_imputations(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the wide, long and imputed datasets, and show what became of each student's cells in them."""
+    build = scratch_folder(spark, "build")
+    write_partitioned(read_table(spark, folder, "assessments"), f"{build}/wide", level=WORKING_LEVEL)
+    pivot_dataset(spark, f"{build}/wide", f"{build}/long", level=WORKING_LEVEL)
+    imputed = _write_imputed(spark, folder, level=WORKING_LEVEL)
+    return trace.trace_imputations(spark, f"{build}/wide", f"{build}/long", imputed).rows
+
+
+def publish_harmonized_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the wide dataset, and publish the coverage of every variable that it turns out to have."""
+    build = scratch_folder(spark, "build")
+    wide.build_wide(spark, folder, f"{build}/wide", level=WORKING_LEVEL)
+    metadata.publish_harmonized_coverage(spark, f"{build}/wide", f"{build}/metadata")
+    return metadata.read_coverage(spark, f"{build}/metadata")
+
+
+def extract_study_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the wide dataset with its metadata, and cut an extract on immigration in long-standing member states."""
+    build, students = scratch_folder(spark, "build"), read_table(spark, folder, "assessments")
+    dataset, tables, output = (f"{build}/{name}" for name in ("wide", "metadata", "extract"))
+    write_partitioned(students, dataset, level=WORKING_LEVEL)
+    metadata.publish_coverage(students, tables, REPORTED_VARIABLES)
+    metadata.publish_memberships(read_table(spark, folder, "memberships"), tables)
+    criteria = {"threshold": 0.5, "least_cycles": 6, "organization": "Meridian Union", "joined_by": 2000}
+    written = extract.extract_study_dataset(spark, dataset, tables, output, STUDY_VARIABLES, **criteria)
+    shown = ("pv1literacy", "pv10math", "w_literacy_student_final", "w_science_student_r80")
+    return written.select(*extract.LEADING_COLUMNS, *STUDY_VARIABLES, *shown)
 
 
 def impute_with_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +127,9 @@ def export_compact_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return read_dataset(spark, destination, students.schema).select(
         *UID_COLUMNS, *PARTITION_KEYS, "speaks_test_language_at_home", "escs", "pv10science", "w_science_student_r80"
     )
+
+
+def _write_imputed(spark: SparkSession, folder: str, **options) -> str:
+    destination, isced_years = f"{scratch_folder(spark, 'build')}/imputed", read_table(spark, folder, "isced_years")
+    impute_dataset(spark, table_path(folder, "assessments"), destination, isced_years, **options)
+    return destination

@@ -3,6 +3,7 @@
 from crosswave.queries import harmonization_sql as steps
 from crosswave.queries.common_sql import DRAWS, LONG_ROWS, SCALES, share
 from crosswave.queries.imputations_sql import ADMITTED_COVARIATES
+from crosswave.queries.metadata_sql import COVERAGE, coverage_of
 from crosswave.queries.trends_sql import SPLICED_SERIES
 
 WIDE_DATASET = f"""
@@ -58,7 +59,7 @@ FROM scores JOIN answers USING (cycle, country, region)
 
 RELEASE_SIZES = f"""
 WITH harmonized AS MATERIALIZED (
-    SELECT COLUMNS('^(student_uid|cycle|country|region|escs|pv.*)$') FROM ({WIDE_DATASET})
+    SELECT COLUMNS('^(student_uid|cycle|country|economy|region|escs|pv.*)$') FROM ({WIDE_DATASET})
 ),
 long_rows AS ({LONG_ROWS.replace("FROM assessments", "FROM harmonized")}),
 sizes AS (
@@ -66,10 +67,41 @@ sizes AS (
            count(math) AS scored, count(escs) AS answered
     FROM (SELECT *, unnest(['wide', 'long', 'imputed']) AS dataset FROM long_rows)
     WHERE dataset <> 'wide' OR i = 1 GROUP BY dataset, cycle, country, region
+),
+admitted AS (
+    SELECT DISTINCT cycle, country, region, true AS filled FROM harmonized
+    GROUP BY cycle, country, economy, region HAVING {share("count(escs)", "count(*)")} >= 0.5
+)
+SELECT dataset, cycle, country, region, row_count, students,
+       IF(dataset = 'imputed' AND scored > 0, 0, row_count - scored) AS math_nulls,
+       IF(dataset = 'imputed' AND filled, 0, row_count - answered) AS escs_nulls
+FROM sizes LEFT JOIN admitted USING (cycle, country, region)
+"""
+
+_HARMONIZED_VARIABLES = tuple(
+    """nth_cycle school_oid student_oid stratum grade_lead grade_lag age sex immigrant_generation
+    speaks_test_language_at_home mothers_isced fathers_isced highest_isced parental_education_by_country
+    parental_education highest_isei escs""".split()
+)
+
+HARMONIZED_COVERAGE = f"""
+WITH harmonized AS MATERIALIZED ({WIDE_DATASET}) FROM ({coverage_of("harmonized", _HARMONIZED_VARIABLES)})
+"""
+
+STUDY_EXTRACT = f"""
+WITH usable AS (
+    SELECT cycle, country, economy, region,
+           (count(*) OVER (PARTITION BY country, economy, region))::INT AS usable_cycles
+    FROM ({COVERAGE})
+    WHERE level = 'region' AND escs >= 0.5 AND immigrant_generation >= 0.5 AND speaks_test_language_at_home >= 0.5
+)
+SELECT student_uid, cycle, country_iso, country, economy, region, usable_cycles, escs, immigrant_generation,
+       speaks_test_language_at_home, pv1literacy, pv10math, w_literacy_student_final, w_science_student_r80
+FROM assessments JOIN usable USING (cycle, country, economy, region)
+WHERE usable_cycles >= 6 AND country_iso IN (
+    SELECT country_iso FROM memberships
+    WHERE organization = 'Meridian Union' AND since_year <= 2000 AND until_year IS NULL
 )
-SELECT * EXCLUDE (scored, answered), IF(dataset = 'imputed' AND scored > 0, 0, row_count - scored) AS math_nulls,
-       IF(dataset = 'imputed' AND {share("answered", "row_count")} >= 0.5, 0, row_count - answered) AS escs_nulls
-FROM sizes
 """
 
 EXPORTED_ROWS = """

@@ -56,6 +56,11 @@ def mean_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.mean_intervals(_wide(spark, folder))
 
 
+def percentile_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The weighted 10th, 50th and 90th percentiles per cycle, country and domain, with standard errors."""
+    return analyses.percentile_intervals(_wide(spark, folder))
+
+
 def proficiency_shares(spark: SparkSession, folder: str) -> DataFrame:
     """The share of students at or above each level of math proficiency per cycle and country, with standard errors."""
     return analyses.proficiency_shares(_wide(spark, folder), "math", MATH_CUT_SCORES)
@@ -94,6 +99,11 @@ def linked_score_trends(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.linked_score_trends(_wide(spark, folder))
 
 
+def adjusted_score_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's literacy per cycle at the status, sex and home language of its latest cycle's students."""
+    return analyses.adjusted_score_trends(_wide(spark, folder), "literacy", BACKGROUND)
+
+
 def membership_means(spark: SparkSession, folder: str) -> DataFrame:
     """Mean math score per cycle over all students of each organization's members, with standard errors."""
     return analyses.membership_means(_wide(spark, folder), read_table(spark, folder, "memberships"), "math")

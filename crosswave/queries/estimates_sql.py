@@ -68,6 +68,19 @@ MEAN_INTERVALS = _pooled(
     "cycle, country, domain, students",
 )
 
+_RANKED_SCORES = f"""
+SELECT *, sum(w) OVER (fit ORDER BY score) / nullif(sum(w) OVER fit, 0) AS share
+FROM ({union_all(map(_weighted_scores, DOMAINS))}) WINDOW fit AS (PARTITION BY cycle, country, domain, i, replicate)
+"""
+
+PERCENTILE_INTERVALS = _pooled(
+    f"""SELECT cycle, country, domain, percentile, i, replicate, count(*) AS students,
+               min(score) FILTER (share >= percentile / 100 - 1e-9) AS theta
+        FROM (SELECT *, unnest([10, 50, 90]) AS percentile FROM ({_RANKED_SCORES}))
+        GROUP BY cycle, country, domain, percentile, i, replicate""",
+    "cycle, country, domain, percentile, students",
+)
+
 REPLICATE_LINES = f"""
 WITH centred AS (
     SELECT *, sum(w * escs) OVER fit / sum(w) OVER fit AS mean_x, sum(w * score) OVER fit / sum(w) OVER fit AS mean_y

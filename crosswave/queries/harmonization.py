@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosswave.harmonize import demographics, education, geography, grade, identifiers, measures
 from crosswave.operators import checks
 from crosswave.plans import side_tables
+from crosswave.reports import recodes
 from crosswave.runtime import scratch_folder
 from crosswave.sources import deliveries
 from crosswave.sources.deliveries import RECORD_KEY, read_answers, read_layouts
@@ -102,6 +103,11 @@ def harmonize_education(spark: SparkSession, folder: str) -> DataFrame:
     return converted.select(*RECORD_KEY, *education.OUTPUTS)
 
 
+def audit_recodes(spark: SparkSession, folder: str) -> DataFrame:
+    """What every raw label of sex, home language, generation and parents' education becomes in each cycle."""
+    return recodes.audit_recodes(read_answers(spark, folder, recodes.INPUTS))
+
+
 def split_sentinels(spark: SparkSession, folder: str) -> DataFrame:
     """Each coded item of the latest cycles as either a real answer or the reason that there is none."""
     destination = scratch_folder(spark, "sentinels")

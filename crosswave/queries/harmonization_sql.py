@@ -209,6 +209,26 @@ SELECT cycle, row_id, mothers_isced, fathers_isced, highest_isced, parental_educ
 FROM decoded LEFT JOIN ({INTERNATIONAL_YEARS}) USING (highest_isced)
 """
 
+_RAW_ANSWERS = {
+    "sex": "CASE WHEN cycle <= 2003 THEN st03q01 WHEN cycle <= 2012 THEN st04q01 ELSE st004d01t END",
+    "speaks_test_language_at_home": "[st17q01, st16q01, st12q01, st19q01, st25q01, st022q01ta][least(nth_cycle, 6)]",
+    "immigrant_generation": "immig",
+    "mothers_isced": "misced",
+    "fathers_isced": "fisced",
+}
+
+RECODED_LABELS = f"""
+WITH answers AS (
+    SELECT cycle, unnest({list(_RAW_ANSWERS)}) AS variable, unnest([{", ".join(_RAW_ANSWERS.values())}]) AS raw_value,
+           unnest([{", ".join(f"{name}::VARCHAR" for name in _RAW_ANSWERS)}]) AS harmonized_value
+    FROM ({RAW_RECORDS}) JOIN ({DEMOGRAPHICS}) USING (cycle, row_id) JOIN ({PARENTS_EDUCATION}) USING (cycle, row_id)
+)
+SELECT *, students / sum(students) OVER (PARTITION BY cycle, variable) AS share, min(cycle) OVER label AS first_cycle,
+       count(DISTINCT [harmonized_value]) OVER label > 1 AS meaning_varies
+FROM (SELECT *, count(*) AS students FROM answers WHERE raw_value IS NOT NULL GROUP BY ALL)
+WINDOW label AS (PARTITION BY variable, raw_value)
+"""
+
 ANSWERS_AND_REASONS = union_all(
     f"""SELECT row_id, '{item}' AS item, cycle, IF(why IS NULL, {item}, NULL) AS answer, why AS reason FROM (
             SELECT *, IF({item} IS NULL OR isnan({item}), 'system_missing',

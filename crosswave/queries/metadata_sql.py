@@ -2,20 +2,24 @@
 
 from crosswave.queries.common_sql import COVARIATES, CYCLES, DRAWS, share, union_all
 
-_REPORTED = (*COVARIATES, "parental_education_by_country")
 
-COVERAGE = f"""
+def coverage_of(table: str, variables: tuple[str, ...]) -> str:
+    """The coverage report of a table of students."""
+    return f"""
 WITH levelled AS (
-    SELECT 'region' AS level, * FROM assessments
-    UNION ALL SELECT 'country', * REPLACE (country AS economy, country AS region) FROM assessments
+    SELECT 'region' AS level, * FROM {table}
+    UNION ALL SELECT 'country', * REPLACE (country AS economy, country AS region) FROM {table}
 ),
 grid AS (SELECT *, unnest({CYCLES}) AS cycle FROM (SELECT DISTINCT level, country, economy, region FROM levelled))
 SELECT level, cycle, country, economy, region,
-       {", ".join(share(f"count({name})", "count(student_uid)") + f" AS {name}" for name in _REPORTED)}
+       {", ".join(share(f"count({name})", "count(student_uid)") + f" AS {name}" for name in variables)}
 FROM grid LEFT JOIN levelled USING (level, cycle, country, economy, region)
 GROUP BY level, cycle, country, economy, region
 """
 
+
+COVERAGE = coverage_of("assessments", (*COVARIATES, "parental_education_by_country"))
+
 COVERAGE_WITH_FLOOR = f"""
 SELECT cycle, country, economy, region, variable, coverage,
        min(coverage) OVER (PARTITION BY country, variable) AS country_minimum

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from crosswave import runtime
@@ -9,7 +10,7 @@ from crosswave.harmonize.status import splice_trend_scales
 from crosswave.operators.columns import family
 from crosswave.operators.joins import attach_summary
 from crosswave.plans.imputed import impute_students
-from crosswave.queries import estimates, harmonization, trends
+from crosswave.queries import estimates, harmonization, imputations, students, trends
 from crosswave.reports.subsets import subset_covered_always
 from crosswave.sources import datasets
 from crosswave.sources.tables import read_table
@@ -23,8 +24,8 @@ def operators(df, name: str) -> int:
 
 
 def test_a_scan_prunes_folders_and_columns_and_pushes_filters(spark, awkward, tmp_path):
-    students = read_table(spark, awkward, "assessments").select("cycle", "country", "region", "age", "escs", "pv1math")
-    datasets.write_partitioned(students, str(tmp_path))
+    rows = read_table(spark, awkward, "assessments").select("cycle", "country", "region", "age", "escs", "pv1math")
+    datasets.write_partitioned(rows, str(tmp_path))
     condition = F.expr("country = 'Dravenne' AND cycle > 2010 AND age > 15.5")
     plan = plan_of(datasets.scan_partitioned(spark, str(tmp_path), [family("PV")], where=condition))
     assert re.search(r"PartitionFilters: .*Dravenne.*2010", plan)
@@ -33,8 +34,8 @@ def test_a_scan_prunes_folders_and_columns_and_pushes_filters(spark, awkward, tm
 
 
 def test_a_coverage_subset_skips_the_folders_of_other_countries(spark, awkward, tmp_path):
-    students = read_table(spark, awkward, "assessments").select("cycle", "country", "economy", "region", "escs")
-    datasets.write_partitioned(students, str(tmp_path))
+    rows = read_table(spark, awkward, "assessments").select("cycle", "country", "economy", "region", "escs")
+    datasets.write_partitioned(rows, str(tmp_path))
     plan = plan_of(subset_covered_always(datasets.read_dataset(spark, str(tmp_path)), "escs"))
     assert re.search(r"PartitionFilters: .*dynamicpruning", plan)
 
@@ -66,6 +67,16 @@ def test_a_chain_shuffles_students_once_and_pivots_them_afterwards(spark, awkwar
     assert plan_of(rows).index(") Exchange") < plan_of(rows).index(") Generate")
 
 
+@pytest.mark.parametrize("query", [trends.splice_trend_scales, trends.find_trend_orphans, students.denormalize_schools])
+def test_tables_that_grow_with_the_students_are_joined_without_being_stored(spark, awkward, query):
+    assert operators(query(spark, awkward), "Scan ExistingRDD") == 0
+
+
+def test_imputed_rows_go_straight_into_one_pass_of_the_regression(spark, awkward):
+    result = imputations.imputed_regression(spark, awkward)
+    assert (operators(result, "FlatMapCoGroupsInArrow"), operators(result, "MapInArrow")) == (1, 1)
+
+
 def test_a_summary_is_broadcast_only_while_it_is_small(spark, settings):
     settings({runtime.BROADCAST_BYTES_SETTING: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1})
     for width, broadcasts in ((10, 1), (1000, 0)):
@@ -99,7 +110,7 @@ def test_a_key_that_a_third_of_the_students_share_is_split_in_the_join(spark, pr
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         }
     )
-    students = spark.range(90_000, numPartitions=8).selectExpr(
+    records = spark.range(90_000, numPartitions=8).selectExpr(
         *("2012 AS cycle", "'A' AS economy_iso", "'00001' AS school_oid", "rand(1) AS escs", "rand(2) AS hisei"),
         "IF(id % 3 = 0, '00000', string(id)) AS student_oid",
     )
@@ -107,7 +118,7 @@ def test_a_key_that_a_third_of_the_students_share_is_split_in_the_join(spark, pr
         *("id AS row_id", "2022 AS release_year", "5 AS nth_cycle", "'A' AS cnt", "'1' AS schoolid"),
         *("string(id) AS studentid", "1D AS escs_trend", "2D AS hisei_trend"),
     )
-    spliced = splice_trend_scales(students, released)
+    spliced = splice_trend_scales(records, released)
     assert spliced.toArrow().num_rows == 90_000
     assert "skew=true" in plan_of(spliced)
 
