@@ -45,14 +45,17 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
 
-def fit_language_model(df: DataFrame, *, text: str = "text", label: str = "lang", smoothing: float = 0.1):
-    """Count the n-grams of all rows that have a label and a letter, and return the `LanguageModel`.
+def fit_language_model(
+    df: DataFrame, *, text: str = "text", label: str = "lang", smoothing: float = 0.1
+) -> LanguageModel:
+    """Count the n-grams of all rows that have a label and a letter.
 
     Tasks sum their counts before the shuffle, so a dominant language is no hot key. Repeated rows count each
     time. Without such rows the model knows no language; more than `MAX_LANGUAGES` are an error.
     """
     limit_batch_bytes(df.sparkSession)
-    labelled = df.select(F.col(label).cast("string").alias("language"), whole_text(text).alias("text")).dropna()
+    rows = df.select(F.col(label).cast("string").alias("language"), whole_text(text).alias("text"))
+    labelled = rows.dropna(subset="language")
     if labelled.select("language").distinct().count() > MAX_LANGUAGES:
         raise DataCheckError(f"{label} holds more than {MAX_LANGUAGES} languages")
     cells = (

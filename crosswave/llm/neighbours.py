@@ -54,9 +54,10 @@ def build_index(
     be about a hundred per part. At most `tuning_queries` other rows are searched by brute force among all rows, and
     the probes are set to find `target_recall` of their `k` nearest.
 
-    Rows take part as `finite_vectors` says, except for zero vectors.
+    Rows take part as `finite_vectors` says, except for zero vectors. Repeated rows are found once, but an id that
+    comes with different vectors can be found in each of their cells.
     """
-    rows = pin_as_table(_nonzero_vectors(df, key, vector), "vectors")
+    rows = _nonzero_vectors(df, key, vector)
     total, drawn = max(rows.count(), 1), rows.withColumn("draw", uniform(seed, "sample", "id"))
     is_held_out = F.col("draw") > 1 - min(tuning_queries / total, MAX_TUNING_SHARE)
     learning = drawn.where(~is_held_out)

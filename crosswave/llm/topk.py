@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswave.llm.vectors import TILE_COMPONENTS, Vectors, finite_vectors, search_tiles
-from crosswave.runtime import pin_as_table
 
 BLOCK_DOCUMENTS = 16
 MAX_BLOCKS_AT_ONCE = 64
@@ -29,13 +28,14 @@ def exact_top_k(
     """Each query's `k` highest integer inner products, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
     Components become `floor(scale * x)`. A query never finds its own id, and ties go to the smaller id. Rows take
-    part as `finite_vectors` says, zero vectors included; a short vector counts as filled up with zeros. Weights so
-    large that a score might not fit 64 bits are an error. Without candidates or queries the result is empty.
+    part as `finite_vectors` says, zero vectors included. A repeated id counts once, with the least of its vectors,
+    and a short vector counts as filled up with zeros. Weights so large that a score might not fit 64 bits are an
+    error. Without candidates or queries the result is empty.
     """
 
     def weights(df: DataFrame) -> DataFrame:
         whole = F.transform("vector", lambda x: F.floor(scale * x)).alias("vector")
-        return pin_as_table(finite_vectors(df, key, vector).select(F.lit(0).alias("cell"), "id", whole), "weights")
+        return finite_vectors(df, key, vector).select(F.lit(0).alias("cell"), "id", whole)
 
     return search_tiles(weights(candidates), weights(queries), _search_blocks, k, "long", tile_components)
 

@@ -20,16 +20,18 @@ TILE = ("cell", "shard", "batch")
 
 @dataclass(frozen=True)
 class Vectors:
-    """Some ids in rising order, and their vectors as the rows of a matrix."""
+    """Distinct ids in rising order, and their vectors as the rows of a matrix."""
 
     ids: np.ndarray
     matrix: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch, width: int) -> "Vectors":
-        """The `id` and `vector` columns of some rows."""
-        rows = rows.sort_by("id")
-        return cls(rows["id"].to_numpy(), as_matrix(rows["vector"], width))
+        """The `id` and `vector` columns of some rows. Of rows with the same id, the least vector is used."""
+        ids, matrix = rows["id"].to_numpy(), as_matrix(rows["vector"], width)
+        order = np.arange(len(ids)) if len(np.unique(ids)) == len(ids) else np.lexsort(matrix.T[::-1])
+        distinct, first = np.unique(ids[order], return_index=True)
+        return cls(distinct, matrix[order[first]])
 
 
 # Takes a tile's candidates, its queries and k. Gives the query id, candidate id and score of each query's best k.
@@ -37,13 +39,9 @@ TileSearch = Callable[[Vectors, Vectors, int], tuple[np.ndarray, np.ndarray, np.
 
 
 def finite_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
-    """A long `id` and a `vector` of doubles for each row where neither is null and all components are finite.
-
-    An id counts once. If it comes with different vectors, the one that sorts first is used.
-    """
+    """A long `id` and a `vector` of doubles for each row where neither is null and all components are finite."""
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    usable = rows.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('infinity'))")
-    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
+    return rows.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('infinity'))")
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -63,6 +61,7 @@ def search_tiles(
     Both tables have `cell`, `id` and `vector`, and are read twice. Cells are numbered from 0 and few enough to
     collect their sizes. A cell's candidates are hashed into shards and its queries into batches, each of about
     `tile_components`, and every batch meets every shard. So no cell is too large or too popular for a task.
+    Within a cell an id counts once, with the least of its vectors.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
