@@ -7,10 +7,19 @@ from crosswave import runtime
 from crosswave.session import build_session
 from tests.awkward import write_awkward_tables
 
+# One session runs thousands of small, different plans, so it gets room for the code that they generate.
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "4",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
