@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from crosswave import runtime
 from crosswave.harmonize.status import splice_trend_scales
+from crosswave.imputation.matching import impute_pmm
 from crosswave.operators.columns import family
 from crosswave.operators.joins import attach_summary
 from crosswave.plans.imputed import impute_students
+from crosswave.plans.wide import with_set_aside_reason
 from crosswave.queries import estimates, harmonization, imputations, students, trends
 from crosswave.reports.subsets import subset_covered_always
 from crosswave.sources import datasets
@@ -101,8 +103,10 @@ def test_a_stream_also_spreads_a_hot_partition_over_tasks(spark, settings, tmp_p
     assert len(data_files(output)) > 1
 
 
-def test_a_key_that_a_third_of_the_students_share_is_split_in_the_join(spark, pretend_large, settings):
-    pretend_large(task_rows=1000)
+@pytest.fixture
+def small_partitions(pretend_large, settings):
+    """Settings under which a few thousand rows with one key count as skew."""
+    pretend_large(task_rows=2000)
     settings(
         {
             "spark.sql.shuffle.partitions": 64,
@@ -110,6 +114,25 @@ def test_a_key_that_a_third_of_the_students_share_is_split_in_the_join(spark, pr
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         }
     )
+
+
+def test_missing_and_repeated_student_keys_are_split_in_the_join(spark, small_partitions):
+    key = "CASE id % 3 WHEN 0 THEN 'same' WHEN 1 THEN string(id DIV 6) END AS student_uid"
+    records = spark.range(90_000, numPartitions=8).selectExpr("id AS row_id", "'A' AS country", key)
+    marked = with_set_aside_reason(records)
+    assert marked.toArrow()["reason"].null_count == 1 + 15_000
+    assert "skew=true" in plan_of(marked)
+
+
+def test_gaps_that_all_ask_for_the_same_few_donors_are_split_in_the_join(spark, small_partitions):
+    answer = "IF(IF(id < 10_000, id = 0, id % 4 > 0), double(id), NULL) AS y"
+    rows = spark.range(30_000).selectExpr("id", "IF(id < 10_000, -1, id % 101) AS g", "id / 7 AS x", answer)
+    filled = impute_pmm(rows, ["g"], ["id"], "y", ["x"])
+    assert filled.toArrow()["y"].null_count == 0
+    assert "skew=true" in plan_of(filled)
+
+
+def test_a_key_that_a_third_of_the_students_share_is_split_in_the_join(spark, small_partitions):
     records = spark.range(90_000, numPartitions=8).selectExpr(
         *("2012 AS cycle", "'A' AS economy_iso", "'00001' AS school_oid", "rand(1) AS escs", "rand(2) AS hisei"),
         "IF(id % 3 = 0, '00000', string(id)) AS student_oid",
