@@ -10,9 +10,8 @@ from crosswave.design import CYCLES
 from crosswave.functions.sql import literal, quoted
 from crosswave.operators.columns import family, matches, require_columns, resolve_columns
 from crosswave.operators.reshape import stack_frames
-from crosswave.sources import files
-from crosswave.sources.manifest import MANIFEST_SCHEMA, Aliases, Manifest
-from crosswave.sources.tables import read_table, table_path
+from crosswave.sources.manifest import Aliases, Manifest
+from crosswave.sources.tables import read_table
 
 # The raw tables and the cycles each holds.
 LAYOUT_CYCLES = {
@@ -133,15 +132,8 @@ def stack_answers(
 
 
 def read_answers(spark: SparkSession, folder: str, names: Iterable[str], cycles: Sequence[int] = CYCLES) -> DataFrame:
-    """`stack_answers` over the raw tables of a folder, by its alias manifest if it has one."""
-    return stack_answers(read_layouts(spark, folder, cycles), names, manifest=find_manifest(spark, folder))
-
-
-def find_manifest(spark: SparkSession, folder: str) -> Manifest | None:
-    """The alias manifest of a source folder, if it has one."""
-    if not files.exists(spark, table_path(folder, "cycle_aliases")):
-        return None
-    return Manifest.from_table(spark.read.schema(MANIFEST_SCHEMA).parquet(table_path(folder, "cycle_aliases")))
+    """`stack_answers` over the raw tables of a folder, under their customary column names."""
+    return stack_answers(read_layouts(spark, folder, cycles), names)
 
 
 def kept_columns(layout: Layout, cycle: int, manifest: Manifest) -> list[str]:

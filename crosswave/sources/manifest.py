@@ -10,8 +10,6 @@ from crosswave.errors import DataCheckError
 # The manifest has a row per column or scale, so it is as small as a schema.
 MAX_ENTRIES = 10_000
 
-MANIFEST_SCHEMA = "name string, kind string, " + ", ".join(f"y{cycle} string" for cycle in CYCLES)
-
 Aliases = dict[str, dict[int, str]]
 
 

@@ -9,7 +9,8 @@ from crosswave.design import PARTITION_KEYS
 from crosswave.harmonize import demographics, geography, identifiers
 from crosswave.operators.reshape import pivot_plausible_values, stack_frames
 from crosswave.sources import datasets, files
-from crosswave.sources.deliveries import LAYOUT_CYCLES, Layout, find_manifest, stack_answers
+from crosswave.sources.deliveries import LAYOUT_CYCLES, Layout, stack_answers
+from crosswave.sources.manifest import Manifest
 from crosswave.sources.tables import assessments_schema, read_table, table_path
 from crosswave.streaming.arrivals import CATCH_UP, Pace
 
@@ -32,12 +33,18 @@ UNIDENTIFIED = "country IS NULL OR stratum_id IS NULL OR school_id IS NULL OR st
 
 
 def start_harmonizing(
-    spark: SparkSession, source: str, destination: str, checkpoint: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    checkpoint: str,
+    pace: Pace = CATCH_UP,
+    manifest: Manifest | None = None,
 ) -> list[StreamingQuery]:
     """Harmonize the ids and demographics of raw records as they arrive in the three tables of `source`.
 
     Records go to `{destination}/accepted`, by cycle, or to `{destination}/quarantine` if they cannot be
-    identified. Regions and grades depend on all other records, and are left to the batch build.
+    identified. Regions and grades depend on all other records, and are left to the batch build. Pass the alias
+    `manifest` if a delivery has renamed columns.
     """
     layouts = [
         Layout(name, cycles, pace.read(spark, table_path(source, name), read_table(spark, source, name).schema))
@@ -45,7 +52,7 @@ def start_harmonizing(
     ]
     answers = ["economy_iso", *identifiers.ID_INPUTS, *demographics.INPUTS]
     records = (
-        stack_answers(layouts, answers, manifest=find_manifest(spark, source))
+        stack_answers(layouts, answers, manifest=manifest)
         .transform(geography.resolve_geography, read_table(spark, source, "territories"))
         .transform(identifiers.normalize_ids)
         .transform(demographics.harmonize_demographics)
