@@ -31,6 +31,7 @@ BUCKETS = 1 << BUCKET_BITS
 # Bounds the broadcast matrix, which takes half a megabyte per language.
 MAX_LANGUAGES = 256
 LANGUAGES_PER_TASK = 32
+CHARACTERS_AT_ONCE = 1 << 19
 # The prior odds that a text is in none of the learned languages, in which case all n-grams are equally likely.
 UNKNOWN_ODDS = 0.01
 GOLDEN_RATIO_32 = np.uint32(0x9E3779B1)
@@ -124,40 +125,50 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             counts = totals.setdefault(language, np.zeros(BUCKETS + 1, np.int64))
             counts[BUCKETS] += len(texts)
             for rows in slices(texts):
-                counts[:BUCKETS] += np.bincount(_hashed_ngrams(texts[rows])[0].ravel(), minlength=BUCKETS)
+                for buckets, _ in _hashed_ngrams(*_characters(texts[rows])):
+                    counts[:BUCKETS] += np.bincount(buckets.ravel(), minlength=BUCKETS)
             if len(totals) > LANGUAGES_PER_TASK:
                 yield from flush()
     yield from flush()
 
 
-def _hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of the n-gram that ends at each character, in one row per length, and the texts' bounds.
-
-    Case is ignored, and each run of ASCII digits, punctuation and white space reads as one space.
-    """
+def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case code points and their bounds. Each run of ASCII digits, punctuation and white space is one space."""
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), " ", "")
     codes = np.frombuffer(byte_view(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
     bounds = bounds_of(pc.utf8_length(padded).to_numpy())
     is_gap = (codes < ord("a")) | ((codes > ord("z")) & (codes < 128))
     kept = ~(is_gap & preceded_by(is_gap, bounds))
-    codes, bounds = np.where(is_gap, np.uint32(ord(" ")), codes)[kept], bounds_of(sum_by_text(kept, bounds))
+    return np.where(is_gap, np.uint32(ord(" ")), codes)[kept], bounds_of(sum_by_text(kept, bounds))
 
-    hashes = np.zeros((LONGEST_NGRAM + 1, len(codes)), np.uint32)
-    for length in range(1, LONGEST_NGRAM + 1):
-        shorter = preceded_by(hashes[length - 1], bounds)
-        hashes[length] = ((shorter ^ (shorter >> 15)) + codes) * GOLDEN_RATIO_32
-    return hashes[1:] >> (32 - BUCKET_BITS), bounds
+
+def _hashed_ngrams(codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bucket of the n-gram that ends at each character, in one row per length, and the texts' bounds.
+
+    They come a stretch at a time, so that a very long text needs no more memory for them than a short one.
+    """
+    for start in range(0, len(codes), CHARACTERS_AT_ONCE):
+        first, end = max(start - LONGEST_NGRAM + 1, 0), min(start + CHARACTERS_AT_ONCE, len(codes))
+        hashes = np.zeros((LONGEST_NGRAM + 1, end - first), np.uint32)
+        for length in range(1, LONGEST_NGRAM + 1):
+            shorter = preceded_by(hashes[length - 1], bounds.clip(first, end) - first)
+            hashes[length] = ((shorter ^ (shorter >> 15)) + codes[first:end]) * GOLDEN_RATIO_32
+        yield hashes[1:, start - first :] >> (32 - BUCKET_BITS), bounds.clip(start, end) - start
+
+
+def _log_likelihoods(buckets: np.ndarray, bounds: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """The sparse matrix of n-gram counts, with a row per text, times the model's matrix."""
+    first_cells = (np.arange(len(bounds)) * BUCKETS).astype(np.min_scalar_type(len(bounds) * BUCKETS))
+    cells, counts = np.unique(buckets + first_cells[owners(bounds)], return_counts=True)
+    rows, columns = np.searchsorted(cells, first_cells), (cells % BUCKETS).astype(np.intp)
+    return np.column_stack([sum_by_text(counts * row[columns], rows) for row in model.log_probabilities])
 
 
 def _predict(texts: pa.Array, model: LanguageModel) -> tuple:
     if not model.languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-    buckets, bounds = _hashed_ngrams(texts)
-    # The sparse matrix of counts, with a row per text, is multiplied with one language at a time.
-    first_cells = (np.arange(len(texts) + 1) * BUCKETS).astype(np.min_scalar_type(len(texts) * BUCKETS))
-    cells, counts = np.unique(buckets + first_cells[owners(bounds)], return_counts=True)
-    rows, columns = np.searchsorted(cells, first_cells), (cells % BUCKETS).astype(np.intp)
-    likelihoods = np.column_stack([sum_by_text(counts * row[columns], rows) for row in model.log_probabilities])
+    codes, bounds = _characters(texts)
+    likelihoods = sum(_log_likelihoods(*stretch, model) for stretch in _hashed_ngrams(codes, bounds))
     # Every character was counted once per n-gram length, which would overstate the certainty.
     evidence = likelihoods / LONGEST_NGRAM + model.log_priors
     unknown = np.log(UNKNOWN_ODDS) - np.log(BUCKETS) * np.diff(bounds)

@@ -28,7 +28,8 @@ def test_held_out_documents_get_their_language(spark, sample_tables):
     assert sum(hits) >= 0.99 * len(hits)
 
 
-def test_scores_equal_naive_bayes_without_hashing(spark):
+def test_scores_equal_naive_bayes_without_hashing_or_stretches(spark, monkeypatch):
+    monkeypatch.setattr("crosswave.llm.language.CHARACTERS_AT_ONCE", 5)
     training, texts = {"x": ["abab, ba", "Bab"], "y": ["cab 12 ac"]}, ["ab", "CA!", "bac zz"]
 
     def ngrams(text: str) -> list[str]:
