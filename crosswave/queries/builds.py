@@ -108,7 +108,7 @@ def impute_with_status(spark: SparkSession, folder: str) -> DataFrame:
     source, destination = table_path(folder, "assessments"), f"{scratch_folder(spark, 'build')}/imputed"
     isced_years = read_table(spark, folder, "isced_years")
     status = impute_dataset(spark, source, destination, isced_years, safe=True, require_domains=True)
-    return status.drop("error", "skipped")
+    return status.drop("error", "stale_rows", "skipped")
 
 
 def release_all_datasets(spark: SparkSession, folder: str) -> DataFrame:

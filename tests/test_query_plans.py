@@ -125,8 +125,8 @@ def test_missing_and_repeated_student_keys_are_split_in_the_join(spark, small_pa
 
 
 def test_gaps_that_all_ask_for_the_same_few_donors_are_split_in_the_join(spark, small_partitions):
-    answer = "IF(IF(id < 10_000, id = 0, id % 4 > 0), double(id), NULL) AS y"
-    rows = spark.range(30_000).selectExpr("id", "IF(id < 10_000, -1, id % 101) AS g", "id / 7 AS x", answer)
+    answer = "IF(IF(id < 10000, id = 0, id % 4 > 0), double(id), NULL) AS y"
+    rows = spark.range(30_000).selectExpr("id", "IF(id < 10000, -1, id % 101) AS g", "id / 7 AS x", answer)
     filled = impute_pmm(rows, ["g"], ["id"], "y", ["x"])
     assert filled.toArrow()["y"].null_count == 0
     assert "skew=true" in plan_of(filled)
