@@ -111,6 +111,7 @@ def small_partitions(pretend_large, settings):
         {
             "spark.sql.shuffle.partitions": 64,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "20k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         }
     )
