@@ -1,7 +1,7 @@
 """A SentencePiece vocabulary, and the lattice of all ways to spell words with its pieces."""
 
 from bisect import bisect_right, insort
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import count, pairwise, starmap
 
 import numpy as np
@@ -18,6 +18,9 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 FALLBACK_PENALTY = 10.0
 # What a path pays for each piece that departs from a merge model's own order. No gain in probability comes near it.
 DEPARTURE_PENALTY = 1000.0
+WINDOW_BYTES = 1 << 16
+FEW_EDGES = 32
+NO_EDGES = (np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0))
 
 
 class Vocabulary:
@@ -42,6 +45,7 @@ class Vocabulary:
         for pair in {pair for spelling in spellings.values() for pair in pairwise(spelling)}:
             self._is_inner_pair[pair] = True
         self._build_trie(spellings)
+        self.longest = max(4, *map(len, spellings.values()))
         spellings |= {piece: bytes([byte]) for byte, piece in enumerate(self.byte_ids.tolist())}
         self.spellings = pa.array([spellings.get(piece, b"") for piece in range(len(model))], pa.binary())
 
@@ -105,29 +109,56 @@ class Lattice:
 
     Nodes are byte positions and edges are pieces. `forward` is the best score from a word's start to a node.
     An edge's `regret` is how much worse it is to reach its end through it than by the best way.
+
+    The pass takes `WINDOW_BYTES` at a time and keeps the `ways` best edges into each node, since the `ways` best
+    paths can use no others. A word of any length is thus searched exactly without holding all its edges.
     """
 
-    def __init__(self, vocabulary: Vocabulary, words: pa.Array):
+    def __init__(self, vocabulary: Vocabulary, words: pa.Array, ways: int = 2):
         data, self.bounds = byte_view(words)
-        word = owners(self.bounds)
-        start, end, piece = vocabulary.find(data, self.bounds[1:][word])
-        depth = end - self.bounds[word[start]]
+        self.forward = np.append(0.0, np.full(len(data), -np.inf))
+        self._vocabulary, self._own_piece = vocabulary, np.full(len(self.forward), vocabulary.byte_ids[0])
+        windows = [_least_regrets(*self._advance(data, low), max(ways, 2)) for low in range(0, len(data), WINDOW_BYTES)]
+        self.start, self.end, self.piece, self.regret = map(np.concatenate, zip(NO_EDGES, *windows))
+
+    def _advance(self, data: np.ndarray, low: int) -> tuple[np.ndarray, ...]:
+        """Score the nodes of the window after `low`. Gives the start, end, piece and regret of the edges into them."""
+        # The view reaches back to the start of any piece that ends in the window, and on to a character's end.
+        first, last = max(low - self._vocabulary.longest, 0), min(low + WINDOW_BYTES + 3, len(data))
+        word = owners(self.bounds.clip(first, last))
+        start, end, piece = self._vocabulary.find(data[first:last], self.bounds[1:].clip(max=last)[word] - first)
+        depth = end + first - self.bounds[word[start]]
         order = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
-        self.start, self.end, self.piece, depth = start[order], end[order], piece[order], depth[order]
+        order = order[((end > low - first) & (end <= low - first + WINDOW_BYTES))[order]]
+        start, end, piece, depth = start[order] + first, end[order] + first, piece[order], depth[order]
 
         # A word's first node is also the last of the word before, so node 0 stands in for all word starts.
-        source = np.where(self.end - self.start == depth, 0, self.start)
-        score = vocabulary.scores[self.piece]
-        self.forward = np.append(0.0, np.full(len(data), -np.inf))
-        own_piece = np.full(len(self.forward), vocabulary.byte_ids[0])
-        for edges in starmap(slice, pairwise(np.flatnonzero(np.diff(depth, prepend=0, append=0)))):
-            before, after, piece = source[edges], self.end[edges], self.piece[edges]
-            if vocabulary.merges:
-                is_own = vocabulary.merges.stay_apart(own_piece[before], piece)
-                own_piece[after[is_own]] = piece[is_own]
-                score[edges] -= DEPARTURE_PENALTY * ~is_own
-            np.maximum.at(self.forward, after, self.forward[before] + score[edges])
-        self.regret = self.forward[self.end] - (self.forward[source] + score)
+        source, score = np.where(end - start == depth, 0, start), self._vocabulary.scores[piece]
+        steps = np.flatnonzero(np.diff(depth, prepend=0, append=0))
+        tail = steps[1:][np.diff(steps) > FEW_EDGES].max(initial=0)
+        for edges in starmap(slice, pairwise(steps[steps <= tail])):
+            self._relax_together(source[edges], end[edges], piece[edges], score[edges])
+        self._relax_in_turn(source[tail:], end[tail:], piece[tail:], score[tail:])
+        return start.astype(np.int32), end.astype(np.int32), piece, self.forward[end] - (self.forward[source] + score)
+
+    def _relax_together(self, source: np.ndarray, end: np.ndarray, piece: np.ndarray, score: np.ndarray) -> None:
+        """Follow edges that end equally deep in their words. Those that depart from the merges lose `score`."""
+        if merges := self._vocabulary.merges:
+            is_own = merges.stay_apart(self._own_piece[source], piece)
+            self._own_piece[end[is_own]] = piece[is_own]
+            score -= DEPARTURE_PENALTY * ~is_own
+        np.maximum.at(self.forward, end, self.forward[source] + score)
+
+    def _relax_in_turn(self, source: np.ndarray, end: np.ndarray, piece: np.ndarray, score: np.ndarray) -> None:
+        """The same for the far ends of the longest words, where too few edges share a depth to fill an array."""
+        forward, own_piece, scores = map(memoryview, (self.forward, self._own_piece, score))
+        is_own = cache(self._vocabulary.merges.pair_stays_apart) if self._vocabulary.merges else lambda *_: True
+        for edge, before, after, right in zip(count(), *map(memoryview, (source, end, piece))):
+            if is_own(own_piece[before], right):
+                own_piece[after] = right
+            else:
+                scores[edge] -= DEPARTURE_PENALTY
+            forward[after] = max(forward[after], forward[before] + scores[edge])
 
     def best_paths(self) -> pa.RecordBatch:
         """Per word: the best `pieces`, their `score`, and the `margin` to the second best (infinite if none)."""
@@ -159,6 +190,7 @@ class Lattice:
         This is A* from the last node backwards. The forward score of a node is exactly the best that the rest of a
         path can add, so ordering by score plus heuristic is ordering by summed regret. No step is wasted, and the
         agenda needs no more hypotheses than paths are missing. Of equally good ones the furthest goes first.
+        `wanted` must not exceed the lattice's `ways`.
         """
         starts, pieces, regrets, edge_bounds = self._edges_by_end
         word_bounds = self.bounds[first_word : end_word + 1].tolist()
@@ -185,5 +217,16 @@ class Lattice:
         return list(map(memoryview, (self.start[order], self.piece[order], self.regret[order], edge_bounds)))
 
 
+def _least_regrets(
+    start: np.ndarray, end: np.ndarray, piece: np.ndarray, regret: np.ndarray, ways: int
+) -> list[np.ndarray]:
+    """The edges, in the same order, without those after the `ways` best into a node. Ties go to the longer piece."""
+    node = end - end.min(initial=np.iinfo(end.dtype).max)
+    crowded = np.flatnonzero(np.bincount(node)[node] > ways)
+    ranked = crowded[np.lexsort((start[crowded], regret[crowded], end[crowded]))]
+    surplus = ranked[ways:][end[ranked[ways:]] == end[ranked[:-ways]]]
+    return [np.delete(values, surplus) for values in (start, end, piece, regret)]
+
+
 def _begins_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 != 0x80

@@ -38,6 +38,7 @@ class MergeOrder:
                     merges[ids[left] * self._size + ids[right]] = ranks[text]
         self._leftmost, self._rightmost, self._next_rank = np.array(steps).T.copy()
         self._merges, self._merge_ranks = pd.Index(list(merges)), np.array([*merges.values(), NO_MERGE])
+        self._rank_of = merges
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For pairs whose left piece is the model's own, whether the right one is too. Answers are cached."""
@@ -49,6 +50,19 @@ class MergeOrder:
             self._remembered[slots[unknown]] = entries[unknown]
         return entries & 1 == 1
 
+    def pair_stays_apart(self, left: int, right: int) -> bool:
+        """`stay_apart` for a single pair, without the overhead of arrays."""
+        is_reached = self._is_reached.item(right)
+        left, right = self._first_step.item(left), self._first_step.item(right)
+        while True:
+            seam = self._rank_of.get(self._rightmost.item(left) * self._size + self._leftmost.item(right), NO_MERGE)
+            on_left, on_right = self._next_rank.item(left), self._next_rank.item(right)
+            if seam < on_left and seam <= on_right:
+                return False
+            if on_left == on_right == NO_MERGE:
+                return is_reached
+            left, right = left + (on_left <= on_right), right + (on_left > on_right)
+
     @cached_property
     def _remembered(self) -> np.ndarray:
         return np.full(REMEMBERED_PAIRS, -1)

@@ -26,7 +26,7 @@ from crosswave.llm.texts import (
 )
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-LATTICE_BYTES = 1 << 16
+LATTICE_BYTES = 1 << 18
 ENCODING = (
     "piece_ids array<int>, score double, "
     "alternatives array<struct<score: double, start: int, end: int, piece_ids: array<int>>>"
@@ -103,12 +103,12 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> tuple:
         return [[]] * len(texts), np.zeros(len(texts)), [[]] * len(texts)
     encoded = words.dictionary_encode()
     lots = (encoded.dictionary[rows] for rows in slices(encoded.dictionary, LATTICE_BYTES))
-    best = pa.concat_batches([Lattice(vocabulary, lot).best_paths() for lot in lots]).take(encoded.indices)
+    best = pa.concat_batches([Lattice(vocabulary, lot, n_best).best_paths() for lot in lots]).take(encoded.indices)
     ids, word_offsets = best["pieces"].values.to_numpy(), best["pieces"].offsets.to_numpy()
     scores, margins = sum_by_text(best["score"].to_numpy(), bounds), best["margin"].to_numpy()
 
     closest = [low + np.sort(margins[low:high].argsort(kind="stable")[: n_best - 1]) for low, high in pairwise(bounds)]
-    lattice = Lattice(vocabulary, words.take(np.concatenate(closest)))
+    lattice = Lattice(vocabulary, words.take(np.concatenate(closest)), n_best)
     runs = pairwise(bounds_of([len(chosen) for chosen in closest]).tolist())
     alternatives = []
     for chosen, run, score, origin in zip(closest, runs, scores.tolist(), word_offsets[bounds].tolist()):

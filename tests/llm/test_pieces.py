@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from crosswave.llm import pieces, queries
+from crosswave.llm import lattice, pieces, queries
 from crosswave.llm.lattice import Lattice
 from crosswave.llm.pieces import decode_pieces, encode_pieces, load_vocabulary, segmentation
 from tests.llm.support import ODD_TEXTS, documents, folder_with, frame, prose, rows_of
@@ -91,12 +91,33 @@ def test_every_segmentation_decodes_to_its_text(spark, vocabulary):
 @settings(deadline=None, database=None)
 @given(words=st.lists(st.text("abeth é😀\n", min_size=1, max_size=12), min_size=1, max_size=4))
 def test_the_search_begins_with_the_viterbi_path_and_then_loses_the_least_margin(vocabulary, words):
-    lattice = Lattice(vocabulary, pa.array(words))
-    best, paths = lattice.best_paths().to_pydict(), iter(lattice.ranked_paths(0, len(words), 2))
+    scored = Lattice(vocabulary, pa.array(words))
+    best, paths = scored.best_paths().to_pydict(), iter(scored.ranked_paths(0, len(words), 2))
     assert next(paths) == (0, best["pieces"])
     assert next(paths, [np.inf])[0] == min(best["margin"])
 
 
+@pytest.mark.parametrize("window_bytes, few_edges", [(1, 0), (7, 10**6), (50, 8)])
+def test_windows_and_pruning_leave_the_best_paths_as_they_are(vocabulary, monkeypatch, window_bytes, few_edges):
+    words = pa.array([" " * 70, "a" * 45, "=" * 33, "привет" * 6, "😀漢\U00020000é" * 4, " internationalization", "x"])
+    whole = Lattice(vocabulary, words, ways=100)
+    monkeypatch.setattr(lattice, "WINDOW_BYTES", window_bytes)
+    monkeypatch.setattr(lattice, "FEW_EDGES", few_edges)
+    pruned = Lattice(vocabulary, words, ways=3)
+    assert len(pruned.end) < len(whole.end)
+    assert pruned.best_paths() == whole.best_paths()
+    for word in range(len(words)):
+        assert pruned.ranked_paths(word, word + 1, 3) == whole.ranked_paths(word, word + 1, 3)
+
+
+def test_an_unbroken_stretch_gets_the_ids_of_sentencepiece_from_few_edges(vocabulary):
+    library = SentencePieceProcessor(model_file=pieces.default_model_file())
+    for text in ("-" * 70_001, "".join(random.Random(2).choices("acgt", k=140_000))):
+        scored = Lattice(vocabulary, pa.array([f" {text}"]))
+        assert scored.best_paths()["pieces"].to_pylist() == [library.encode(text)]
+        assert len(scored.end) <= 2 * (len(text) + 1)
+
+
 def test_decoding_skips_what_spells_nothing(spark, vocabulary):
     id_lists = [None, [], [1, 272, None, -5, 10**6, 2], [int(vocabulary.byte_ids[0xC3])]]
     table = pa.table({"n": range(4), "piece_ids": pa.array(id_lists, pa.list_(pa.int32()))})
