@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswave.llm.frames import packed_row, share, unpack_row
+from crosswave.llm.frames import share
 from crosswave.llm.lattice import Lattice, Vocabulary
 from crosswave.llm.texts import (
     BATCH_BYTES,
@@ -21,7 +21,6 @@ from crosswave.llm.texts import (
     lists,
     slices,
     sum_by_text,
-    whole_text,
     with_text_results,
 )
 
@@ -43,13 +42,16 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     return Vocabulary(model_file or default_model_file())
 
 
-def encode_pieces(df: DataFrame, vocabulary: Vocabulary, *, text: str = "text", n_best: int = 4) -> DataFrame:
+def encode_pieces(
+    df: DataFrame, vocabulary: Vocabulary, *, text: str = "text", n_best: int = 4, verify: bool = False
+) -> DataFrame:
     """Add the `n_best` most probable segmentations of each whole text.
 
     `piece_ids` is the best one and `score` its natural log probability. `alternatives` lists the others, best
     first, each as the ids that replace `piece_ids[start:end]`; `segmentation` spells one out. There are fewer
     if the text has no more. Equal scores come in an order that depends only on the text. A null or empty text
     has no pieces and score 0. Texts are not normalised, so every segmentation decodes to exactly its text.
+    With `verify`, the best one is decoded in the same pass, and `round_trip` says whether that gave the text back.
 
     With a unigram model these are the segmentations that SentencePiece itself ranks first. With a merge model the
     best is the one that it gives, and the score of each other includes `DEPARTURE_PENALTY` per departure from that.
@@ -58,7 +60,14 @@ def encode_pieces(df: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
     shared = share(df.sparkSession, vocabulary)
-    return with_text_results(df, text, lambda texts: _encode(texts, shared.value, n_best), ENCODING, BATCH_BYTES)
+
+    def encode(texts: pa.Array) -> list:
+        ids, *others = _encode(texts, shared.value, n_best)
+        if verify:
+            others.append(pc.equal(_decode(ids, shared.value), texts.cast(pa.binary())))
+        return [ids, *others]
+
+    return with_text_results(df, text, encode, f"{ENCODING}, round_trip boolean" if verify else ENCODING, BATCH_BYTES)
 
 
 def segmentation(rank: int) -> Column:
@@ -86,12 +95,6 @@ def decode_pieces(df: DataFrame, vocabulary: Vocabulary, *, ids: str = "piece_id
     return df.withColumn(name, F.when(F.col(ids).isNotNull(), spelled))
 
 
-def with_round_trip(encoded: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
-    """Add `round_trip` to the output of `encode_pieces`: whether `piece_ids` decode to exactly the text."""
-    decoded = decode_pieces(encoded.select(packed_row()), vocabulary, ids="row.piece_ids")
-    return unpack_row(decoded.withColumn("round_trip", F.col("decoded") == whole_text(f"row.{text}")), "round_trip")
-
-
 def _encode(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> tuple:
     """Every path passes all word boundaries, so the forward pass is run once per distinct word.
 
@@ -100,7 +103,7 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> tuple:
     """
     words, bounds = vocabulary.split(texts)
     if not len(words):
-        return [[]] * len(texts), np.zeros(len(texts)), [[]] * len(texts)
+        return lists(np.empty(0, np.int32), bounds), np.zeros(len(texts)), [[]] * len(texts)
     encoded = words.dictionary_encode()
     lots = (encoded.dictionary[rows] for rows in slices(encoded.dictionary, LATTICE_BYTES))
     best = pa.concat_batches([Lattice(vocabulary, lot, n_best).best_paths() for lot in lots]).take(encoded.indices)

@@ -7,7 +7,7 @@ from crosswave.llm.language import fit_language_model, identify_language
 from crosswave.llm.licenses import TEMPLATES, scan_licenses
 from crosswave.llm.mixing import mix_sources, tempered_weights
 from crosswave.llm.neighbours import build_index, search_index
-from crosswave.llm.pieces import encode_pieces, load_vocabulary, with_round_trip
+from crosswave.llm.pieces import encode_pieces, load_vocabulary
 from crosswave.llm.pii import find_personal_data
 from crosswave.llm.ppm import score_texts
 from crosswave.llm.simhash import near_duplicate_groups
@@ -28,8 +28,7 @@ BASE_NOTICES = ("under the MIT license", "Apache License, Version 2", "CC BY-NC"
 
 def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """The four best SentencePiece segmentations of every document, and whether the best decodes to its text."""
-    vocabulary = load_vocabulary()
-    encoded = with_round_trip(encode_pieces(_texts(spark, folder), vocabulary, n_best=4), vocabulary)
+    encoded = encode_pieces(_texts(spark, folder), load_vocabulary(), n_best=4, verify=True)
     return encoded.drop("text").withColumn("n_pieces", F.size("piece_ids"))
 
 

@@ -55,6 +55,11 @@ def folder_with(path, **tables: pa.Table) -> str:
     return str(path)
 
 
+def python_passes(df: DataFrame) -> int:
+    """How many times the plan hands its rows to a Python function."""
+    return df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+
+
 def rows_of(df: DataFrame, *order: str) -> list[dict]:
     """All rows, sorted by the given columns with nulls last."""
     return df.toArrow().sort_by([(name, "ascending") for name in order]).to_pylist()

@@ -1,3 +1,4 @@
+import copy
 import random
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from crosswave.llm import lattice, pieces, queries
 from crosswave.llm.lattice import Lattice
 from crosswave.llm.pieces import decode_pieces, encode_pieces, load_vocabulary, segmentation
-from tests.llm.support import ODD_TEXTS, documents, folder_with, frame, prose, rows_of
+from tests.llm.support import ODD_TEXTS, documents, folder_with, frame, prose, python_passes, rows_of
 from tests.support import plan_of
 
 
@@ -118,6 +119,16 @@ def test_an_unbroken_stretch_gets_the_ids_of_sentencepiece_from_few_edges(vocabu
         assert len(scored.end) <= 2 * (len(text) + 1)
 
 
+def test_verifying_accepts_odd_texts_and_notices_a_misspelled_piece(spark, vocabulary):
+    rows = frame(spark, documents([*ODD_TEXTS, "the"]))
+    assert all(row["round_trip"] for row in rows_of(encode_pieces(rows, vocabulary, verify=True), "doc_id"))
+    damaged = copy.copy(vocabulary)
+    # The misspelling is made up for the test.
+    damaged.spellings = pa.array([b" teh" if piece == b" the" else piece for piece in vocabulary.spellings.to_pylist()])
+    checked = rows_of(encode_pieces(rows, damaged, verify=True), "doc_id")
+    assert [row["text"] for row in checked if not row["round_trip"]] == ["the"]
+
+
 def test_decoding_skips_what_spells_nothing(spark, vocabulary):
     id_lists = [None, [], [1, 272, None, -5, 10**6, 2], [int(vocabulary.byte_ids[0xC3])]]
     table = pa.table({"n": range(4), "piece_ids": pa.array(id_lists, pa.list_(pa.int32()))})
@@ -128,5 +139,6 @@ def test_decoding_skips_what_spells_nothing(spark, vocabulary):
 def test_the_query_needs_no_shuffle_and_accepts_an_empty_table(spark, tmp_path):
     result = queries.piece_segmentations(spark, folder_with(tmp_path, documents=documents([None, "", "some text"])))
     assert "Exchange" not in plan_of(result)
+    assert python_passes(result) == 1
     assert [(row["n_pieces"], row["round_trip"]) for row in rows_of(result, "doc_id")] == [(0, 1), (0, 1), (2, 1)]
     assert queries.piece_segmentations(spark, folder_with(tmp_path, documents=documents([]))).collect() == []
