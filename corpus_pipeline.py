@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosswave.llm.frames import packed_row, unpack_row
 from crosswave.llm.language import filter_languages, fit_language_model
 from crosswave.llm.mixing import mix_sources, tempered_weights
-from crosswave.llm.pieces import encode_pieces, load_vocabulary, with_round_trip
+from crosswave.llm.pieces import encode_pieces, load_vocabulary
 from crosswave.llm.pii import mask_personal_data
 from crosswave.llm.simhash import drop_near_duplicates
 from crosswave.runtime import pin_as_table
@@ -39,8 +39,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its four best SentencePiece segmentations, and confirm that the best decodes to it."""
-    vocabulary = load_vocabulary()
-    return with_round_trip(encode_pieces(docs, vocabulary, n_best=4), vocabulary).drop("text")
+    return encode_pieces(docs, load_vocabulary(), n_best=4, verify=True).drop("text")
 
 
 STAGES = [
