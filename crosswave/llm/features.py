@@ -71,8 +71,7 @@ def is_common(table: DataFrame, max_bytes: int) -> Column:
 
 def sum_feature_values(df: DataFrame, lookups: list[FeatureValues], common_bytes: int = COMMON_BYTES) -> DataFrame:
     """Replace the column `text` by the sums of each lookup's values over the text's features."""
-    for number, lookup in enumerate(lookups):
-        df = _with_common_sums(df, lookup, f"_rare{number}", common_bytes)
+    df = _with_common_sums(df, lookups, common_bytes)
     # The row numbers are fixed once they are stored, so a retried task cannot change them.
     result = stored = pin_as_table(df.drop("text").withColumn("_row", F.monotonically_increasing_id()), "sums")
     for number, lookup in enumerate(lookups):
@@ -83,19 +82,27 @@ def sum_feature_values(df: DataFrame, lookups: list[FeatureValues], common_bytes
     return result.drop("_row")
 
 
-def _with_common_sums(df: DataFrame, lookup: FeatureValues, rare_name: str, common_bytes: int) -> DataFrame:
-    """Add the sums over each text's common features, and a list of its other features."""
-    extract, names = lookup.extract, lookup.names
-    common = lookup.table.where(is_common(lookup.table, common_bytes)).select("feature", *names)
-    shared = df.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in common.toArrow().columns])
+def _with_common_sums(df: DataFrame, lookups: list[FeatureValues], common_bytes: int) -> DataFrame:
+    """Add, per lookup, the sums over each text's common features and a list of its other features.
+
+    All lookups share one pass, so a task sends its texts to Python once and keeps a single worker busy.
+    """
+    extractors, tables, fields = [lookup.extract for lookup in lookups], [], []
+    for number, lookup in enumerate(lookups):
+        common = lookup.table.where(is_common(lookup.table, common_bytes)).select("feature", *lookup.names)
+        tables.append([column.combine_chunks() for column in common.toArrow().columns])
+        fields += [f"{name} double" for name in lookup.names]
+        fields.append(f"_rare{number} array<{dict(common.dtypes)['feature']}>")
+    shared = df.sparkSession.sparkContext.broadcast(tables)
 
     def add_up(texts: pa.Array) -> list:
-        known, *columns = shared.value
-        features, bounds = extract(texts)
-        place = pc.index_in(features, known).fill_null(-1).to_numpy()
-        rare = np.flatnonzero(place < 0)
-        sums = [sum_by_text(np.append(column.to_numpy(), 0.0)[place], bounds) for column in columns]
-        return [*sums, lists(features.take(rare), np.searchsorted(rare, bounds))]
-
-    fields = [*(f"{name} double" for name in names), f"{rare_name} array<{dict(common.dtypes)['feature']}>"]
+        results = []
+        for extract, (known, *columns) in zip(extractors, shared.value):
+            features, bounds = extract(texts)
+            place = pc.index_in(features, known).fill_null(-1).to_numpy()
+            rare = np.flatnonzero(place < 0)
+            results += [sum_by_text(np.append(column.to_numpy(), 0.0)[place], bounds) for column in columns]
+            results.append(lists(features.take(rare), np.searchsorted(rare, bounds)))
+        return results
+
     return with_text_results(df, "text", add_up, ", ".join(fields), FEATURE_SLICE_BYTES)
