@@ -63,8 +63,9 @@ def drop_near_duplicates(
     identity = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"))
     rows = _with_roots(df, identity, text, shingle_words, max_distance)
     keepers = rows.groupBy("root").agg(F.min("member").alias("member"))
-    kept = df.select(packed_row(), identity.alias("member")).join(keepers, "member", "left_semi")
-    return unpack_row(kept.dropDuplicates(["member"]))
+    # Each task drops its repeats before the one shuffle of the texts, so a much repeated row is no hot join key.
+    distinct = df.select(packed_row(), identity.alias("member")).dropDuplicates(["member"])
+    return unpack_row(distinct.join(keepers, "member", "left_semi"))
 
 
 def _with_roots(df: DataFrame, member: Column, text: str, shingle_words: int, max_distance: int) -> DataFrame:

@@ -9,6 +9,7 @@ from crosswave.llm import hamming, queries
 from crosswave.llm.components import connected_components
 from crosswave.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, documents, folder_with, frame, prose, rows_of, words_of
+from tests.support import plan_of
 
 
 def fingerprint(text: str | None) -> int:
@@ -101,5 +102,14 @@ def test_one_whole_row_of_each_group_stays_despite_null_and_repeated_keys(spark)
     assert sorted(map(tuple, groups), key=str) == [*[(5, 5)] * 3, (6, 5), (8, 8), (9, 8), (None, 5), (None, None)]
 
 
+def test_a_much_repeated_row_is_collapsed_before_the_texts_are_joined(spark, pretend_large):
+    pretend_large(task_rows=1000)
+    texts = [prose(n, 20) for n in range(200)] + [prose(200, 20)] * 100
+    kept = drop_near_duplicates(frame(spark, documents(texts, [*range(200), *[None] * 100])))
+    plan = plan_of(kept)
+    assert plan.index("LeftSemi") < plan.index("partial_first")
+    assert [row["text"] for row in rows_of(kept, "doc_id")] == texts[:201]
+
+
 def test_an_empty_table_has_no_groups(spark, tmp_path):
     assert queries.simhash_components(spark, folder_with(tmp_path, documents=documents([]))).collect() == []
