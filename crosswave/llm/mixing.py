@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from crosswave.functions.numbers import random_bits
 from crosswave.llm.frames import long_array, packed_row, unpack_row
-from crosswave.runtime import broadcast_if_small, pin_as_table, task_rows
+from crosswave.operators.ranking import with_running_total
+from crosswave.runtime import SPARE_TASKS, broadcast_if_small, pin_as_table, task_rows
 
 MAX_PERIOD = 10_000
 MIN_LOT_BITS = 8
@@ -47,30 +48,37 @@ def mix_sources(
     *,
     key: str = "doc_id",
     source: str = "source",
-    block_rows: int = 1,
+    size: str | None = None,
+    block_size: int = 1,
     max_idle: float = 0.01,
     seed: int = 1,
 ) -> DataFrame:
     """Give every row its place in a mix of the sources. Keep the rows `in_mix` and read them by `position`.
 
     `weights` are whole numbers, such as percentages. The weight of None is shared by the null source and all
-    unlisted ones. Each source is shuffled by a hash of `key` and cut into blocks of `block_rows`; its last block may
+    unlisted ones. Each source is shuffled by a hash of `key` and cut into blocks of `block_size`; its last block may
     be shorter. Rows with equal or null keys each get a place of their own, in no fixed order among themselves.
 
+    Shares, blocks and positions count rows, or the whole units in the column `size`, such as tokens. A size that is
+    null or below 1 counts as 1. Rows are never cut: each belongs to the block in which it begins, so a source can
+    be ahead of its share by the rest of one row, besides the one block.
+
     Adds the source's `target_share`, the row's `block` with its `release`, `deadline` and `slot`, and a unique
     `position`. The mix ends at the first slot by which sources with over `max_idle` of the weight have run out;
     until then their slots stay empty. Later rows are scheduled too, but are not `in_mix`. Nor are the rows of
     sources without weight, whose other results are null.
     """
-    if block_rows < 1 or not 0 <= max_idle < 1:
-        raise ValueError("block_rows must be positive, and max_idle at least 0 and below 1")
+    if block_size < 1 or not 0 <= max_idle < 1:
+        raise ValueError("block_size must be positive, and max_idle at least 0 and below 1")
     names = sorted(name for name in weights if name is not None)
     quotas = _lowest_terms([weights.get(None, 0), *(weights[name] for name in names)])
     period = sum(quotas)
     schedule = pin_as_table(period_schedule(df.sparkSession, quotas), "period")
 
     lane = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col(source).cast("string")), F.lit(0))
-    rows = df.select(packed_row(), lane.alias("lane"), random_bits(seed, "mix", key).alias("draw"))
+    units = (F.greatest(F.col(size), F.lit(1)) if size else F.lit(1)).cast("long")
+    draw = random_bits(seed, "mix", key)
+    rows = df.select(packed_row(), lane.alias("lane"), units.alias("units"), draw.alias("draw"))
     numbered, sizes = _numbered_within_lanes(rows, key)
 
     def with_slots(blocks: DataFrame) -> DataFrame:
@@ -78,17 +86,17 @@ def mix_sources(
         turns = placed.withColumn("turn", F.expr("block % quota")).join(F.broadcast(schedule), ["lane", "turn"], "left")
         return turns.withColumn("slot", F.expr(f"block DIV quota * {period} + offset"))
 
-    first_missing = with_slots(sizes.withColumn("block", F.expr(f"(rows + {block_rows - 1}) DIV {block_rows}")))
+    first_missing = with_slots(sizes.withColumn("block", F.expr(f"(units + {block_size - 1}) DIV {block_size}")))
     end = _end_of_mix(first_missing, schedule, quotas, max_idle)
     results = {
         "target_share": F.expr(f"quota / {period}D"),
         "block": F.when(F.col("quota").isNotNull(), F.col("block")),
         "release": F.expr(f"block * {period} DIV quota"),
         "deadline": F.expr(f"((block + 1) * {period} + quota - 1) DIV quota"),
-        "position": F.expr(f"slot * {block_rows} + number % {block_rows}"),
+        "position": F.expr(f"slot * {block_size} + number % {block_size}"),
         "in_mix": F.coalesce(F.col("slot") < end, F.lit(False)),
     }
-    blocks = numbered.withColumn("block", F.expr(f"number DIV {block_rows}"))
+    blocks = numbered.withColumn("block", F.expr(f"number DIV {block_size}"))
     return unpack_row(with_slots(blocks).withColumns(results), *RESULTS)
 
 
@@ -122,19 +130,24 @@ def _lowest_terms(weights: list[int]) -> list[int]:
 
 
 def _numbered_within_lanes(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows with their `number` from 0 in the order of `draw`, and the number of `rows` per lane.
+    """The rows with the `number` of their lane's units before them in the order of `draw`, and each lane's `units`.
 
     The leading bits of the draw cut every lane into lots that fit a task. Rows are numbered within their lot, and
-    the sizes of the lane's earlier lots are added on.
+    the sizes of the lane's earlier lots are added on. Rows with the same key have the same draw, so a lot that they
+    overfill is cut further, between the input partitions that they come from.
     """
-    lot_bits = max(MIN_LOT_BITS, (rows.count() // task_rows(rows.sparkSession)).bit_length())
+    lot_bits = max(MIN_LOT_BITS, (SPARE_TASKS * rows.count() // task_rows(rows.sparkSession)).bit_length())
     dealt = rows.withColumn("lot", F.shiftright("draw", 64 - lot_bits))
-    lots = pin_as_table(dealt.groupBy("lane", "lot").count(), "lots")
-    earlier = F.sum("count").over(Window.partitionBy("lane").orderBy("lot")) - F.col("count")
+    units = F.sum("units").alias("units")
+    lots = pin_as_table(dealt.groupBy("lane", "lot").agg(F.count("*").alias("rows"), units), "lots")
+    earlier = F.sum("units").over(Window.partitionBy("lane").orderBy("lot")) - F.col("units")
     offsets = broadcast_if_small(lots.select("lane", "lot", earlier.alias("earlier")), pinned=True)
-    within_lot = F.row_number().over(Window.partitionBy("lane", "lot").orderBy("draw", F.col("row")[key])) - 1
-    numbered = dealt.join(offsets, ["lane", "lot"]).withColumn("number", F.col("earlier") + within_lot)
-    return numbered, lots.groupBy("lane").agg(F.sum("count").alias("rows"))
+    ties = {"key": F.col("row")[key], "origin": F.spark_partition_id()}
+    summed = with_running_total(
+        dealt.withColumns(ties), ["lane", "lot"], ["draw", *ties], F.col("units"), "so_far", group_sizes=lots
+    )
+    numbered = summed.join(offsets, ["lane", "lot"]).withColumn("number", F.expr("earlier + so_far - units"))
+    return numbered, lots.groupBy("lane").agg(units)
 
 
 def _end_of_mix(first_missing: DataFrame, schedule: DataFrame, quotas: list[int], max_idle: float) -> int:

@@ -2,9 +2,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crosswave.llm import mixing, queries
 from crosswave.llm.mixing import mix_sources, tempered_weights
+from crosswave.runtime import TASK_ROWS_SETTING
 from tests.llm.support import documents, folder_with, frame, rows_of
 from tests.support import plan_of
 
@@ -28,7 +30,7 @@ def test_the_mix_is_the_sequential_schedule_and_never_strays_a_whole_block(spark
     monkeypatch.setattr(mixing, "pin_as_table", lambda df, purpose: plans.append(plan_of(df)) or store(df, purpose))
     weights = {"a": 37, "b": 11, "c": 3, "d": 1, "e": 1}
     rows = frame(spark, with_sources({"a": 3000, "b": 330, "c": 300, "d": 90, "e": 90}))
-    result = mix_sources(rows, weights, block_rows=3)
+    result = mix_sources(rows, weights, block_size=3)
     placed = rows_of(result, "position")
     mix = [row for row in placed if row["in_mix"]]
     assert [row["position"] for row in mix] == list(range(len(mix)))
@@ -43,7 +45,27 @@ def test_the_mix_is_the_sequential_schedule_and_never_strays_a_whole_block(spark
     assert not any(word in plan for plan in (*plans, plan_of(result)) for word in ("Python", "Pandas", "Arrow"))
 
     pretend_large(task_rows=2)
-    assert rows_of(mix_sources(rows.repartition(5), weights, block_rows=3), "position") == placed
+    assert rows_of(mix_sources(rows.repartition(5), weights, block_size=3), "position") == placed
+
+
+def test_shares_of_tokens_hold_when_one_source_has_longer_rows(spark):
+    tokens = "IF(source = 'long', 20 + doc_id % 21, nullif(doc_id % 5, 4)) AS tokens"
+    rows = frame(spark, with_sources({"long": 200, "short": 3000})).selectExpr("*", tokens)
+    placed = rows_of(mix_sources(rows, {"long": 1, "short": 3}, size="tokens", block_size=50), "position")
+    assert len({row["position"] for row in placed}) == 3200
+    mix = [row for row in placed if row["in_mix"]]
+    sizes, is_long = np.array([(row["tokens"] or 1, row["source"] == "long") for row in mix]).T
+    assert (is_long == 0).sum() == 3000
+    assert np.abs(np.cumsum(sizes * (is_long - 1 / 4))).max() < 50 + 40
+
+
+def test_rows_without_a_key_are_numbered_by_several_tasks(spark, settings):
+    unmerged = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    settings({TASK_ROWS_SETTING: 200, **unmerged})
+    rows = spark.range(3000, numPartitions=12).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "'a' AS source")
+    placed = rows_of(mix_sources(rows, {"a": 1}).withColumn("task", F.spark_partition_id()), "position")
+    assert [row["position"] for row in placed] == list(range(3000))
+    assert max(Counter(row["task"] for row in placed).values()) < 500
 
 
 def test_unlisted_null_and_repeated_rows(spark):
