@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswave.llm.features import COMMON_BYTES, is_common
-from crosswave.llm.frames import packed_row, unpack_row
+from crosswave.llm.frames import SALTS, packed_row, unpack_row
 from crosswave.runtime import pin_as_table
 
 VERDICTS = ("allow", "block")
@@ -20,6 +20,7 @@ VERDICTS = ("allow", "block")
 ALPHABET_SIZE = 94 - 26 + 2
 BOUNDARY = "B"
 CALIBRATION_FOLDS = 5
+DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -53,23 +54,24 @@ def filter_urls(
 
     A URL that is null or lacks `://` has an empty host and path, so no rule fits; null is scored as empty. Unless
     the rules give both verdicts, there is nothing to compare and the probability is one half. `key` spreads
-    repeated URLs over tasks; it may be null or repeated.
+    repeated URLs over tasks; it may be null or repeated. A URL is scored whole, in time linear in its length.
     """
     if unknown := set(rules.values()) - set(VERDICTS):
         raise ValueError(f"Unknown verdicts: {sorted(unknown)}")
-    identity = F.struct(F.col(key).alias("key"), F.coalesce(F.col(url).cast("string"), F.lit("")).alias("url"))
-    rows = _with_rules(df.select(packed_row(), identity.alias("id")), rules)
-    is_held_out = F.pmod(F.xxhash64("id.url"), F.lit(CALIBRATION_FOLDS)) == 0
+    address = F.coalesce(F.col(url).cast("string"), F.lit(""))
+    identified = df.select(packed_row(), address.alias("url"), _salted_digest(address, key).alias("id"))
+    rows = _with_rules(identified, rules).withColumn("held_out", F.xxhash64("url") % CALIBRATION_FOLDS == 0)
 
-    grams = rows.select("id", "ruled", F.explode(_character_grams(F.col("id.url"), order)).alias("feature"))
-    counts = [F.count_if((F.col("ruled") == verdict) & ~is_held_out).alias(verdict) for verdict in VERDICTS]
+    grams = rows.select("id", "ruled", "held_out", F.explode(_character_grams(F.col("url"), order)).alias("feature"))
+    counts = [F.count_if((F.col("ruled") == verdict) & ~F.col("held_out")).alias(verdict) for verdict in VERDICTS]
     counted = pin_as_table(grams.groupBy("feature").agg(F.count("*").alias("uses"), *counts), "url-grams")
     ratios = pin_as_table(log_likelihood_ratios(counted, order), "url-model")
     scores = pin_as_table(_mean_ratios(grams, ratios, common_bytes), "url-scores")
 
-    probability = calibrate(scores.withColumn("held_out", is_held_out)).probability(F.col("score"))
+    probability = calibrate(scores).probability(F.col("score"))
     verdict = F.coalesce("ruled", F.when(probability > threshold, "block").otherwise("allow"))
-    judged = rows.join(scores.drop("ruled"), "id").withColumns({"block_probability": probability, "verdict": verdict})
+    scored = rows.join(scores.select("id", "score"), "id")
+    judged = scored.withColumns({"block_probability": probability, "verdict": verdict})
     return unpack_row(judged, "host", "path", "rule", "verdict", "score", "block_probability")
 
 
@@ -117,13 +119,19 @@ def calibrate(scores: DataFrame) -> Calibration:
     return Calibration(slope=max(blocked - allowed, 0) / variance, midpoint=(allowed + blocked) / 2)
 
 
+def _salted_digest(url: Column, key: str) -> Column:
+    """What each n-gram carries in place of its URL. Carrying the URL itself would cost the square of its length."""
+    salted = F.concat_ws(" ", F.pmod(F.hash(key), F.lit(SALTS)), url)
+    return F.unhex(F.substring(F.sha2(salted, 256), 1, 2 * DIGEST_BYTES))
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def _with_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Add `host`, `path`, the winning `rule`, and its verdict as `ruled`."""
-    host, path = (F.regexp_extract("id.url", "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
+    host, path = (F.regexp_extract("url", "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
 
     def fitting(rule: str) -> Column:
         domain, slash, prefix = rule.partition("/")
@@ -148,4 +156,5 @@ def _mean_ratios(grams: DataFrame, ratios: DataFrame, common_bytes: int) -> Data
     condition = is_common(ratios, common_bytes)
     common = F.broadcast(ratios.where(condition))
     rare = grams.join(common, "feature", "left_anti").join(ratios.where(~condition), "feature")
-    return grams.join(common, "feature").union(rare).groupBy("id", "ruled").agg(F.avg("ratio").alias("score"))
+    rated = grams.join(common, "feature").union(rare)
+    return rated.groupBy("id", "ruled", "held_out").agg(F.avg("ratio").alias("score"))
