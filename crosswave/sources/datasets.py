@@ -5,7 +5,7 @@ import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +14,7 @@ from crosswave.errors import SPARK_ERRORS
 from crosswave.functions.sql import literal
 from crosswave.operators.columns import Selector, require_columns, select_columns
 from crosswave.sources import files
-from crosswave.sources.versions import current_version
+from crosswave.sources.versions import current_version, new_version
 
 # Published datasets are written once and read often, so they get a high zstd level.
 ARCHIVE_LEVEL = 10
@@ -59,9 +59,10 @@ def gather_partitions(df: DataFrame) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, *, level: int = ARCHIVE_LEVEL, gathered: bool = False) -> None:
-    """Write a whole dataset, in place of an earlier one. Partition keys must not be null."""
-    files.require_replaceable(df.sparkSession, path)
-    _write(df if gathered else gather_partitions(df), path, level, "static")
+    """Write a whole dataset, as a `new_version` of any earlier one. Partition keys must not be null."""
+    with new_version(df.sparkSession, path) as folder:
+        _partition_writer(df, level, gathered).mode("append").parquet(folder)
+        declare_schema(df.sparkSession, folder, df.schema)
 
 
 def replace_partitions(df: DataFrame, path: str, *, level: int = ARCHIVE_LEVEL, gathered: bool = False) -> None:
@@ -70,11 +71,12 @@ def replace_partitions(df: DataFrame, path: str, *, level: int = ARCHIVE_LEVEL,
     New files are staged and only swapped in once every task has finished. Say `gathered` when the rows
     already lie together by partition, to save the shuffle.
     """
-    _write(df if gathered else gather_partitions(df), path, level, "dynamic")
+    _partition_writer(df, level, gathered).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    declare_schema(df.sparkSession, path, df.schema)
 
 
 def write_compact(df: DataFrame, path: str, *, delta_columns: Sequence[str] = (), level: int = 3) -> None:
-    """Write an unpartitioned zstd export, in place of an earlier one.
+    """Write an unpartitioned zstd export, as a `new_version` of any earlier one.
 
     `delta_columns` are stored as differences between neighbouring values rather than in a dictionary,
     which suits keys that share long prefixes.
@@ -83,8 +85,8 @@ def write_compact(df: DataFrame, path: str, *, delta_columns: Sequence[str] = ()
     if delta_columns:
         options["parquet.writer.version"] = "v2"
         options.update({f"parquet.enable.dictionary#{name}": "false" for name in delta_columns})
-    files.require_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").options(**options).parquet(path)
+    with new_version(df.sparkSession, path) as folder:
+        df.write.mode("append").options(**options).parquet(folder)
 
 
 def locate(spark: SparkSession, path: str) -> tuple[str, str]:
@@ -173,7 +175,6 @@ def _written_name(spark: SparkSession, root: str, key: str) -> Column:
     return F.expr(f"CASE {cases}WHEN {key} IS NULL THEN '' ELSE {key} END" if cases else f"coalesce({key}, '')")
 
 
-def _write(df: DataFrame, path: str, level: int, overwrite_mode: str) -> None:
-    options = {"partitionOverwriteMode": overwrite_mode, **parquet_options(df.schema, level)}
-    df.write.mode("overwrite").options(**options).partitionBy(*PARTITION_KEYS).parquet(path)
-    declare_schema(df.sparkSession, path, df.schema)
+def _partition_writer(df: DataFrame, level: int, gathered: bool) -> DataFrameWriter:
+    rows = df if gathered else gather_partitions(df)
+    return rows.write.options(**parquet_options(df.schema, level)).partitionBy(*PARTITION_KEYS)

@@ -6,6 +6,8 @@ This relies on folders being renamed in one step, as on HDFS, local disks and st
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,21 @@ def publish_version(spark: SparkSession, staged: str, dataset: str) -> None:
     _take_plain_name(spark, dataset)
 
 
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """An empty or missing folder in which to write all of `path` anew: `path` itself, unless that holds an output.
+
+    An earlier output keeps its name until the write has succeeded, and then stays as `{path}.previous-*`.
+    """
+    files.require_replaceable(spark, path)
+    if not files.has_child(spark, current_version(spark, path), "*"):
+        yield path
+        return
+    staged = begin_version(spark, path)
+    yield staged
+    publish_version(spark, staged, path)
+
+
 def set_aside(spark: SparkSession, dataset: str) -> None:
     """Keep a dataset, if there is one, as `{dataset}.previous-*` until its owner removes it."""
     if files.exists(spark, dataset):

@@ -148,3 +148,18 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, write):
     with pytest.raises(FileExistsError):
         write(spark.createDataFrame([], SCHEMA), str(tmp_path))
     assert (tmp_path / "notes.txt").exists()
+
+
+@pytest.mark.parametrize("write", [datasets.write_partitioned, datasets.write_compact, write_csv])
+def test_an_earlier_output_survives_a_failed_write_and_is_kept_beside_a_new_one(spark, tmp_path, write):
+    def stored(folder) -> list[int]:
+        table = read_csv(spark, str(folder)) if write is write_csv else spark.read.parquet(str(folder))
+        return [int(row.x) for row in table.collect()]
+
+    rows, output = spark.createDataFrame([(1, 2000, "A", "North")], SCHEMA), tmp_path / "output"
+    write(rows, str(output))
+    with pytest.raises(SPARK_ERRORS, match="stopped"):
+        write(rows.withColumn("x", F.expr("IF(x = 1, raise_error('stopped'), x)")), str(output))
+    assert stored(output) == [1]
+    write(rows.withColumn("x", F.lit(2)), str(output))
+    assert [stored(folder) for folder in (output, *tmp_path.glob("output.previous-*"))] == [[2], [1]]
