@@ -5,18 +5,19 @@ is released at slot floor(k / w) and due by ceil((k + 1) / w). Always serving th
 deadline meets every deadline, so each source stays within one block of its share at every point of the mix.
 
 With whole-number weights the schedule repeats after as many slots as they add up to. Only that one period is worked
-out in sequence; every block's slot then follows by arithmetic. No Python runs on the executors.
+out, by `pfair`; every block's slot then follows by arithmetic. No Python runs on the executors.
 """
 
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswave.functions.numbers import random_bits
 from crosswave.llm.frames import long_array, packed_row, unpack_row
-from crosswave.operators.ranking import with_running_total
+from crosswave.llm.pfair import Cohort, deadline_of, period_schedule, release_of
+from crosswave.operators.ranking import with_row_number, with_running_total
 from crosswave.runtime import SPARE_TASKS, broadcast_if_small, pin_as_table, task_rows
 
 MAX_PERIOD = 10_000
@@ -24,27 +25,21 @@ MIN_LOT_BITS = 8
 RESULTS = ("target_share", "block", "release", "deadline", "slot", "position", "in_mix")
 
 
-def tempered_weights(
-    df: DataFrame, *, source: str = "source", power: float = 0.5, period: int = 4000, least_share: float = 0.0025
-) -> dict[str | None, int]:
-    """Target weights for `mix_sources` that damp dominant sources, adding up to about `period`.
+def tempered_weights(df: DataFrame, *, source: str = "source", power: float = 0.5) -> DataFrame:
+    """A table for `mix_sources` that damps dominant sources: the `weight` of every `source`, the null one included.
 
-    Sources of up to the mean size keep their proportions, and one that is x times the mean counts `x ** power`
-    times. Those with less than `least_share` of the rows are pooled with the null source under None, which bounds
-    what is collected however many sources there are.
+    A weight is the number of rows that the source is meant to give. Sources of up to the mean size give all their
+    rows, and one that is x times the mean gives `x ** power` times the mean, to the nearest row.
     """
-    sizes = df.groupBy(F.col(source).cast("string").alias("name")).count()
-    own_name = F.when(F.col("count") >= least_share * df.count(), F.col("name"))
-    rows = dict(sizes.groupBy(own_name).sum("count").collect())
-    mean = sum(rows.values()) / max(len(rows), 1)
-    amounts = {name: min(size, mean * (size / mean) ** power) for name, size in rows.items()}
-    total = math.fsum(amounts.values())
-    return {name: max(1, round(period * amount / total)) for name, amount in amounts.items()}
+    sizes = pin_as_table(df.groupBy(F.col(source).cast("string").alias("source")).count(), "sizes")
+    mean = sizes.agg(F.avg("count")).first()[0] or 1.0
+    damped = F.greatest(F.round(mean * (F.col("count") / mean) ** power).cast("long"), F.lit(1))
+    return sizes.select("source", F.least("count", damped).alias("weight"))
 
 
 def mix_sources(
     df: DataFrame,
-    weights: Mapping[str | None, int],
+    weights: Mapping[str | None, int] | DataFrame,
     *,
     key: str = "doc_id",
     source: str = "source",
@@ -55,9 +50,12 @@ def mix_sources(
 ) -> DataFrame:
     """Give every row its place in a mix of the sources. Keep the rows `in_mix` and read them by `position`.
 
-    `weights` are whole numbers, such as percentages. The weight of None is shared by the null source and all
-    unlisted ones. Each source is shuffled by a hash of `key` and cut into blocks of `block_size`; its last block may
-    be shorter. Rows with equal or null keys each get a place of their own, in no fixed order among themselves.
+    `weights` are whole numbers, such as percentages. In a mapping, the weight of None is shared by the null source
+    and all unlisted ones. A table of `source` and `weight` may list any number of sources, of which null is just
+    one; the work of scheduling grows with the sum of its weights.
+
+    Each source is shuffled by a hash of `key` and cut into blocks of `block_size`; its last block may be shorter.
+    Rows with equal or null keys each get a place of their own, in no fixed order among themselves.
 
     Shares, blocks and positions count rows, or the whole units in the column `size`, such as tokens. A size that is
     null or below 1 counts as 1. Rows are never cut: each belongs to the block in which it begins, so a source can
@@ -70,29 +68,27 @@ def mix_sources(
     """
     if block_size < 1 or not 0 <= max_idle < 1:
         raise ValueError("block_size must be positive, and max_idle at least 0 and below 1")
-    names = sorted(name for name in weights if name is not None)
-    quotas = _lowest_terms([weights.get(None, 0), *(weights[name] for name in names)])
-    period = sum(quotas)
-    schedule = pin_as_table(period_schedule(df.sparkSession, quotas), "period")
-
-    lane = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col(source).cast("string")), F.lit(0))
     units = (F.greatest(F.col(size), F.lit(1)) if size else F.lit(1)).cast("long")
     draw = random_bits(seed, "mix", key)
-    rows = df.select(packed_row(), lane.alias("lane"), units.alias("units"), draw.alias("draw"))
+    name = F.col(source).cast("string")
+    named = df.select(packed_row(), name.alias("name"), units.alias("units"), draw.alias("draw"))
+    rows, lanes, cohorts = (_lanes_of_table if isinstance(weights, DataFrame) else _lanes_of_mapping)(named, weights)
+    period = sum(cohort.lanes * cohort.quota for cohort in cohorts)
+    schedule = broadcast_if_small(pin_as_table(period_schedule(df.sparkSession, cohorts), "period"), pinned=True)
     numbered, sizes = _numbered_within_lanes(rows, key)
 
     def with_slots(blocks: DataFrame) -> DataFrame:
-        placed = blocks.withColumn("quota", F.nullif(long_array(quotas)[F.col("lane").cast("int")], F.lit(0)))
-        turns = placed.withColumn("turn", F.expr("block % quota")).join(F.broadcast(schedule), ["lane", "turn"], "left")
+        turns = blocks.withColumn("turn", F.expr("block % quota")).join(schedule, ["lane", "turn"], "left")
         return turns.withColumn("slot", F.expr(f"block DIV quota * {period} + offset"))
 
-    first_missing = with_slots(sizes.withColumn("block", F.expr(f"(units + {block_size - 1}) DIV {block_size}")))
-    end = _end_of_mix(first_missing, schedule, quotas, max_idle)
+    first_missing = F.expr(f"(coalesce(units, 0) + {block_size - 1}) DIV {block_size}")
+    runs_out = with_slots(lanes.join(sizes, "lane", "left").withColumn("block", first_missing))
+    end = _end_of_mix(runs_out, max_idle * period)
     results = {
         "target_share": F.expr(f"quota / {period}D"),
         "block": F.when(F.col("quota").isNotNull(), F.col("block")),
-        "release": F.expr(f"block * {period} DIV quota"),
-        "deadline": F.expr(f"((block + 1) * {period} + quota - 1) DIV quota"),
+        "release": F.expr(release_of("block", "quota", period)),
+        "deadline": F.expr(deadline_of("block", "quota", period)),
         "position": F.expr(f"slot * {block_size} + number % {block_size}"),
         "in_mix": F.coalesce(F.col("slot") < end, F.lit(False)),
     }
@@ -100,29 +96,42 @@ def mix_sources(
     return unpack_row(with_slots(blocks).withColumns(results), *RESULTS)
 
 
-def period_schedule(spark: SparkSession, quotas: list[int]) -> DataFrame:
-    """Earliest deadline first over one period: the `offset` of each `turn` of each `lane`. Ties go to lower lanes."""
-    period = sum(quotas)
-    most_urgent = f"""array_min(transform(state.served, (done, lane) ->
-        IF(done * {period} < (size(state.lanes) + 1) * quotas[lane],
-           named_struct('deadline', ((done + 1) * {period} + quotas[lane] - 1) DIV quotas[lane], 'lane', lane),
-           NULL))).lane"""
-    serve = f"""transform(array({most_urgent}), chosen -> named_struct(
-        'served', transform(state.served, (done, lane) -> done + IF(lane = chosen, 1, 0)),
-        'lanes', concat(state.lanes, array(chosen))))[0]"""
-    start = "named_struct('served', transform(quotas, quota -> 0L), 'lanes', CAST(array() AS array<int>))"
-    lanes = f"aggregate(array_repeat(0, {period}), {start}, (state, slot) -> {serve}).lanes"
-    return (
-        spark.range(1, numPartitions=1)
-        .select(long_array(quotas).alias("quotas"))
-        .selectExpr(f"posexplode({lanes}) AS (offset, lane)")
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lane").orderBy("offset")) - 1)
-    )
+def _lanes_of_mapping(rows: DataFrame, weights: Mapping[str | None, int]) -> tuple[DataFrame, DataFrame, list[Cohort]]:
+    """The rows with their `lane` and its `quota`, the lanes that have a quota, and their cohorts. Lanes go by name."""
+    names = sorted(name for name in weights if name is not None)
+    quotas = _lowest_terms([weights.get(None, 0), *(weights[name] for name in names)])
+    lane = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("name")), F.lit(0))
+    quota = F.nullif(long_array(quotas)[F.col("lane").cast("int")], F.lit(0))
+    lanes = rows.sparkSession.range(len(quotas), numPartitions=1).toDF("lane").withColumn("quota", quota).dropna()
+    cohorts = [Cohort(first, 1, weight) for first, weight in enumerate(quotas) if weight]
+    return rows.withColumn("lane", lane).withColumn("quota", quota), lanes, cohorts
 
 
-def _lowest_terms(weights: list[int]) -> list[int]:
+def _lanes_of_table(rows: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame, list[Cohort]]:
+    """Like `_lanes_of_mapping`, with a lane for every source, in the order of weight and then name.
+
+    Only the distinct weights are collected. Weights that add up to n have at most `sqrt(2 * n)` positive values.
+    """
+    summed = weights.groupBy(F.col("source").cast("string").alias("source")).agg(F.sum("weight").alias("quota"))
+    quotas = pin_as_table(summed, "quotas")
+    counts = dict(quotas.groupBy("quota").count().collect())
+    _check_weights(list(counts))
+    cohorts, first = [], 1
+    for quota in sorted(counts.keys() - {0}):
+        cohorts.append(Cohort(first, counts[quota], quota))
+        first += counts[quota]
+    lanes = pin_as_table(with_row_number(quotas.where("quota > 0"), [], ["quota", "source"], "lane"), "lanes")
+    joined = rows.join(broadcast_if_small(lanes, pinned=True), F.expr("name <=> source"), "left")
+    return joined.fillna({"lane": 0}), lanes, cohorts
+
+
+def _check_weights(weights: list[int]) -> None:
     if any(not isinstance(weight, int) or weight < 0 for weight in weights):
         raise ValueError("Weights must be whole numbers of at least 0")
+
+
+def _lowest_terms(weights: list[int]) -> list[int]:
+    _check_weights(weights)
     divisor = math.gcd(*weights) or 1
     if sum(weights) > MAX_PERIOD * divisor:
         raise ValueError(f"In lowest terms, the weights must add up to at most {MAX_PERIOD}")
@@ -150,12 +159,8 @@ def _numbered_within_lanes(rows: DataFrame, key: str) -> tuple[DataFrame, DataFr
     return numbered, lots.groupBy("lane").agg(units)
 
 
-def _end_of_mix(first_missing: DataFrame, schedule: DataFrame, quotas: list[int], max_idle: float) -> int:
-    """The slot at which too much of the weight has run out. A lane without any row runs out at its first turn."""
-    first_turns = schedule.where("turn = 0").select("lane", "offset")
-    runs_out = first_missing.select("lane", "slot").dropna().union(first_turns).groupBy("lane").max("slot")
-    idle = 0
-    for lane, slot in sorted(runs_out.collect(), key=lambda row: row[1]):
-        if (idle := idle + quotas[lane]) > max_idle * sum(quotas):
-            return slot
-    return 0
+def _end_of_mix(runs_out: DataFrame, idle_quota: float) -> int:
+    """The first `slot` by which lanes with over `idle_quota` have run out. One without rows does at its first turn."""
+    lanes = pin_as_table(runs_out.select("slot", "quota"), "ends")
+    idle = with_running_total(lanes, [], ["slot"], F.col("quota"), "idle")
+    return idle.where(F.col("idle") > idle_quota).agg(F.min("slot")).first()[0] or 0
