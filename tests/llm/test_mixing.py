@@ -97,6 +97,14 @@ def test_a_hot_third_is_damped_and_the_long_tail_beside_it_is_kept_whole(spark):
     assert len({row["position"] for row in placed}) == 12_000
 
 
+def test_sources_of_up_to_the_mean_size_lose_no_row_to_rounding(spark, tmp_path):
+    sizes = {f"s{n}": 170 + n for n in range(60)}
+    mix = queries.source_mix(spark, folder_with(tmp_path, documents=with_sources(sizes))).where("in_mix")
+    kept = dict(mix.groupBy("source").count().collect())
+    undamped = {name: size for name, size in sizes.items() if size < 200}
+    assert {name: kept[name] for name in undamped} == undamped
+
+
 @pytest.mark.parametrize("task_rows", [37, 500])
 def test_a_schedule_made_in_stretches_is_the_sequential_one(spark, pretend_large, task_rows):
     sizes = {"hot": 9000, **{f"s{n}": 1 + n % 90 for n in range(110)}}
