@@ -24,12 +24,12 @@ from crosswave.runtime import pin_as_table
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Bounds the broadcast index of the templates.
 MAX_TEMPLATE_WORDS = 1_000_000
-BLOCKS = "n_words long, blocks array<struct<first_word: long, stride: long, words: array<int>>>"
+PASSAGES = "n_words long, passages array<struct<first_word: long, stride: long, before: int, words: array<int>>>"
 
 
 @dataclass(frozen=True)
 class Template:
-    """The wording of a notice. Words in `unless` mark a sister license, so a block with one gets no label from it."""
+    """The wording of a notice. Words in `unless` mark a sister license, so a notice with one gets no label from it."""
 
     label: str
     wording: str
@@ -75,14 +75,15 @@ def scan_licenses(
     """One row per input row, repeats included: `key`, `n_words`, `matches`, their `labels` and best `score`.
 
     Words lie between ASCII characters other than letters and digits, and have A-Z in lower case. A template's
-    stride is the least power of two that holds it. Its blocks begin at every multiple of the stride and are two
-    strides long, so a notice is whole in some block however the lines are broken.
+    stride is the least power of two that holds it. Its blocks begin at every word and are two strides long, so a
+    notice of up to that length is whole in some block wherever it stands and however the lines are broken.
 
     `matches` has every block with at least the share `threshold` of a template's words: the block's `first_word`,
-    counted from 0, the `template`'s index and `label`, the `containment`, whether a word of `unless` has
-    `contradicted` it, and the starts of the `verbatim` copies that begin in its first stride. Each copy is thus
-    listed once. `labels` are sorted, and like `score` ignore contradicted matches. A text without matches, such
-    as a null or empty one, has empty lists and score 0. Other input columns are left out.
+    counted from 0, the `template`'s index and `label`, the `containment`, whether it is `contradicted`, and in
+    `verbatim` its first word if an exact copy begins there. Each copy is thus listed once. A word of `unless`
+    contradicts if it stands among the block's words of the template or right beside them, even outside the block.
+    `labels` are sorted, and like `score` ignore contradicted matches. A text without matches, such as a null or empty
+    one, has empty lists and score 0. Other input columns are left out.
     """
     wordings = [_words(template.wording) for template in templates]
     if not wordings or not all(wordings) or sum(map(len, wordings)) > MAX_TEMPLATE_WORDS or not 0 < threshold <= 1:
@@ -91,10 +92,10 @@ def scan_licenses(
     vocabulary = _rarest_first(rows, templates)
     patterns = _patterns(templates, vocabulary, threshold)
     # The row numbers are fixed once they are stored, so a retried task cannot change them.
-    cut = with_text_results(rows, "text", partial(_candidate_blocks, vocabulary, _prefix_words(patterns)), BLOCKS)
-    stored = pin_as_table(cut.drop("text").withColumn("row", F.monotonically_increasing_id()), "blocks")
+    cut = with_text_results(rows, "text", partial(_candidate_passages, vocabulary, _prefix_words(patterns)), PASSAGES)
+    stored = pin_as_table(cut.drop("text").withColumn("row", F.monotonically_increasing_id()), "passages")
 
-    matches = _join_blocks(stored.select("row", F.inline("blocks")), df.sparkSession.createDataFrame(patterns))
+    matches = _join_blocks(stored.select("row", F.inline("passages")), df.sparkSession.createDataFrame(patterns))
     per_row = matches.groupBy("row").agg(F.sort_array(F.collect_list("match")).alias("matches"))
     upheld = "filter(matches, match -> NOT match.contradicted)"
     return (
@@ -162,8 +163,11 @@ def _prefix_words(patterns: pa.Table) -> dict[int, list[int]]:
     return by_stride
 
 
-def _candidate_blocks(vocabulary: pa.Array, prefix_words: dict[int, list[int]], texts: pa.Array) -> tuple:
-    """Word counts, and the blocks with a word from some template's prefix. Others could not join anyway."""
+def _candidate_passages(vocabulary: pa.Array, prefix_words: dict[int, list[int]], texts: pa.Array) -> tuple:
+    """Word counts, and the passages with a word from some template's prefix. Others could not join anyway.
+
+    A passage is three strides long, so it holds all the blocks that begin in its first stride without repeating them.
+    """
     ranks, bounds = _ranks(vocabulary, texts)
     known = np.flatnonzero(ranks >= 0)
     found = []
@@ -171,21 +175,31 @@ def _candidate_blocks(vocabulary: pa.Array, prefix_words: dict[int, list[int]],
         hits = known[np.isin(ranks[known], words)]
         text = np.searchsorted(bounds, hits, side="right") - 1
         first = (hits - bounds[text]) // stride * stride
-        for start in (first, np.maximum(first - stride, 0)):
+        for start in (first, np.maximum(first - stride, 0), np.maximum(first - 2 * stride, 0)):
             found.append(np.column_stack([text, start, np.full(len(hits), stride)]))
     text, first, stride = np.unique(np.concatenate(found), axis=0).T
-    sizes = np.minimum(2 * stride, np.diff(bounds)[text] - first)
+    sizes = np.minimum(3 * stride, np.diff(bounds)[text] - first)
     offsets = bounds_of(sizes)
     words = ranks[np.arange(offsets[-1]) + np.repeat(bounds[text] + first - offsets[:-1], sizes)]
-    blocks = pa.StructArray.from_arrays([first, stride, lists(words, offsets)], ["first_word", "stride", "words"])
-    return np.diff(bounds), lists(blocks, np.searchsorted(text, np.arange(len(bounds))))
+    before = np.where(first > 0, ranks[bounds[text] + first - 1], -1)
+    fields = {"first_word": first, "stride": stride, "before": before, "words": lists(words, offsets)}
+    passages = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return np.diff(bounds), lists(passages, np.searchsorted(text, np.arange(len(bounds))))
 
 
-def _join_blocks(blocks: DataFrame, patterns: DataFrame) -> DataFrame:
+def _join_blocks(passages: DataFrame, patterns: DataFrame) -> DataFrame:
     """The `match`es of each `row`. The templates are broadcast, so a common word or notice is no hot key."""
     least_needed = patterns.groupBy("stride").agg(F.min("needed").alias("least"))
+    block = {
+        "first_word": F.expr("first_word + shift"),
+        "words": F.expr("slice(words, shift + 1, 2 * int(stride))"),
+        "framed": F.expr("slice(concat(array(before), words), shift + 1, 2 * int(stride) + 2)"),
+    }
     probes = (
-        blocks.join(F.broadcast(least_needed), "stride")
+        passages.join(F.broadcast(least_needed), "stride")
+        .where("size(array_distinct(array_remove(words, -1))) >= least")
+        .withColumn("shift", F.expr("explode(sequence(0, least(int(stride), size(words)) - 1))"))
+        .withColumns(block)
         .withColumn("held", F.expr("sort_array(array_distinct(array_remove(words, -1)))"))
         .selectExpr("*", "posexplode(slice(held, 1, greatest(size(held) - int(least) + 1, 0))) AS (held_at, word)")
     )
@@ -199,14 +213,16 @@ def _join_blocks(blocks: DataFrame, patterns: DataFrame) -> DataFrame:
         .join(F.broadcast(patterns.select("template", "label", "wording", "wanted", "unless")), "template")
         .withColumn("shared", F.array_intersect("held", "wanted"))
     )
-    copies = "filter(sequence(0, int(stride) - 1), shift -> slice(words, shift + 1, size(wording)) = wording)"
+    is_wanted = "transform(words, each -> array_contains(wanted, each))"
+    first, last = f"array_position({is_wanted}, true)", f"size(words) + 1 - array_position(reverse({is_wanted}), true)"
+    notice_and_neighbours = F.expr(f"slice(framed, int({first}), int({last} - {first}) + 3)")
     match = F.struct(
         "first_word",
         "template",
         "label",
         F.expr("size(shared) / size").alias("containment"),
-        F.arrays_overlap("held", "unless").alias("contradicted"),
-        F.expr(f"transform({copies}, shift -> first_word + shift)").alias("verbatim"),
+        F.arrays_overlap(notice_and_neighbours, "unless").alias("contradicted"),
+        F.expr("IF(slice(words, 1, size(wording)) = wording, array(first_word), array())").alias("verbatim"),
     )
     # A pair may meet on several prefix words, and counts only at the rarest word it shares.
     return candidates.where("size(shared) >= needed AND array_min(shared) = word").select("row", match.alias("match"))
