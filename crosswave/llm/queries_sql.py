@@ -14,3 +14,42 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores
 QUALIFY rank <= 5
 """
+
+# Every order is applied to every document, with no game in between.
+FILTER_STEPS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), verdicts AS (
+    SELECT part,
+           concat(IF(len(words) < 200, 'A', ''),
+                  IF(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+                  IF(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+                  IF(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  IF(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x
+), steps AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order, step::INT AS step
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) AS numbers(step)
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+), fates AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+           coalesce(list_min([n FOR n IN range(1, 6) IF contains(failed, filter_order[n])]), 6) AS goes_at
+    FROM verdicts, steps
+)
+SELECT part, filter_order, step,
+       count(*) FILTER (goes_at > step) AS kept,
+       count(*) FILTER (goes_at = step) AS removed,
+       count(*) FILTER (fails AND goes_at < step) AS redundant,
+       count(*) FILTER (fails AND length(failed) = 1) AS unique_fails,
+       count(*) FILTER (goes_at = step AND good) AS good_lost,
+       count(*) FILTER (goes_at = step AND toxic) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley,
+       filter_order[step] AS filter_name
+FROM fates GROUP BY part, filter_order, step
+"""
