@@ -1,24 +1,17 @@
 """The design of the study: its cycles, scales, weights and answer categories."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CYCLES = (2000, 2003, 2006, 2009, 2012, 2015, 2018, 2022)
 
 DOMAINS = ("literacy", "math", "science")
 
-# The scales that every dataset has, with the domain whose weights apply. The alias manifest may add more.
-SCALE_DOMAINS = {
-    "literacy": "literacy",
-    "math": "math",
-    "science": "science",
-    "math_content_shape": "math",
-    "math_content_change": "math",
-}
-SCALES = tuple(SCALE_DOMAINS)
+# The scales that every dataset has. The alias manifest may add more.
+SCALES = (*DOMAINS, "math_content_shape", "math_content_change")
 
 # A score is published as several plausible values ("draws"): five at first, ten since 2015.
 MIN_DRAWS = 5
@@ -90,6 +83,24 @@ def scales_of(columns: Iterable[str]) -> tuple[str, ...]:
     return with_core_scales(found[1] for name in columns if (found := re.fullmatch(r"pv[0-9]+(\D.*)", name)))
 
 
+def domain_of(wide: DataFrame, scale: str) -> str:
+    """The domain whose weights apply to a scale: as noted by `with_scale_domains`, or else as its name begins."""
+    first = plausible_values(scale)[0]
+    noted = wide.schema[first].metadata.get("domain") if first in wide.columns else None
+    domain = noted or next((name for name in DOMAINS if f"{scale}_".startswith(f"{name}_")), None)
+    if domain is None:
+        raise ValueError(f"The domain of the scale {scale} is not known; note it with `with_scale_domains`")
+    return domain
+
+
+def with_scale_domains(wide: DataFrame, domains: Mapping[str, str]) -> DataFrame:
+    """Note each scale's domain, from the manifest or the catalog, in the schema. Parquet files keep such notes."""
+    noted = {plausible_values(scale)[0]: domain for scale, domain in domains.items() if scale not in SCALES}
+    for name in filter(noted.get, wide.columns):
+        wide = wide.withMetadata(name, {"domain": noted[name]})
+    return wide
+
+
 def plausible_values(scale: str) -> list[str]:
     """Wide column names of a scale's plausible values."""
     return [f"pv{i}{scale}" for i in range(1, MAX_DRAWS + 1)]

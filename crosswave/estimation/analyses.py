@@ -96,7 +96,7 @@ def imputed_regression(
         F.expr(f"count({', '.join(values)}) AS _complete_draws"),
         *(F.expr(f"max(IF(i = {i}, double({name}), NULL)) AS {name}{i}") for name in values for i in DRAWS),
     )
-    weights = replicates.with_weight_array(wide, design.SCALE_DOMAINS[scale], ["student_uid", *by])
+    weights = replicates.with_weight_array(wide, design.domain_of(wide, scale), ["student_uid", *by])
     students = join_by_key(weights, folded, ["student_uid"], "inner")
     complete = students.where(F.col("_complete_draws") == design.draw_count())
     model = LinearModel(tuple(name + "{i}" for name in predictors), scale + "{i}")

@@ -30,7 +30,7 @@ def _scale_means(wide: DataFrame, by: Sequence[str], scale: str) -> DataFrame:
     ]
     students = wide.selectExpr(
         *by,
-        f"{design.final_weight(design.SCALE_DOMAINS[scale])} AS _weight",
+        f"{design.final_weight(design.domain_of(wide, scale))} AS _weight",
         f"{scores[0]} AS _first",
         " + ".join(f"coalesce({score}, 0D)" for score in scores) + " AS _total",
         " + ".join(f"int({score} IS NOT NULL)" for score in scores) + " AS _count",
@@ -98,7 +98,7 @@ def school_variance(wide: DataFrame, scale: str, by: Sequence[str]) -> DataFrame
     A high share marks a system that sorts students into schools by ability. The variance is split for each
     plausible value on its own and then averaged, since a student's average score varies too little.
     """
-    weight = design.final_weight(design.SCALE_DOMAINS[scale])
+    weight = design.final_weight(design.domain_of(wide, scale))
     long = pivot_plausible_values(wide.where(F.col(weight) > 0), [scale], [*by, "school_uid", weight])
     scores = long.dropna(subset=[scale]).withColumnsRenamed({weight: "w", scale: "x"})
     schools = scores.groupBy(*by, "i", "school_uid").agg(

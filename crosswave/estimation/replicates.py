@@ -80,7 +80,7 @@ def scored_students(wide: DataFrame, scale: str, keep: Sequence[str]) -> DataFra
     )
     complete = wide.where(f"{early} AND (cycle < {design.MAX_DRAWS_SINCE} OR {late})")
     numbered = [f"{name} AS score{i}" for i, name in zip(DRAWS, scores)]
-    return with_weight_array(complete, design.SCALE_DOMAINS[scale], [*keep, *numbered])
+    return with_weight_array(complete, design.domain_of(wide, scale), [*keep, *numbered])
 
 
 def replicate_sums(students: DataFrame, by: Sequence[str], model: LinearModel = MEAN) -> DataFrame:

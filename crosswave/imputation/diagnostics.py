@@ -29,7 +29,7 @@ def compare_imputation(wide: DataFrame, long: DataFrame, imputed: DataFrame, sca
                 "dataset": f"'{dataset}'",
                 "i": i,
                 "score": score.format(scale=scale),
-                "weight": weight.format(domain=design.SCALE_DOMAINS[scale]),
+                "weight": weight.format(domain=design.domain_of(wide, scale)),
             }
             for scale in scales
         }

@@ -40,6 +40,13 @@ def weighted_sums(df: DataFrame, by: Sequence[str], weights: str, products: Mapp
     return partial.groupBy(*by, "weight").agg(*(F.expr(f"sum(`{name}`) AS `{name}`") for name in ("rows", *products)))
 
 
+def row_groups(batch: pa.RecordBatch, by: Sequence[str]) -> Iterator[tuple[tuple, np.ndarray]]:
+    """The key of each group in a batch, and the numbers of its rows."""
+    numbered = pa.table({**{name: batch[name] for name in by}, "_row": np.arange(len(batch))})
+    groups = numbered.group_by(list(by), use_threads=False).aggregate([("_row", "list")])
+    return zip(zip(*(groups[name].to_pylist() for name in by)), groups["_row_list"].to_numpy())
+
+
 def _batch_sums(
     batch: pa.RecordBatch, by: Sequence[str], weights: str, products: Sequence[Sequence[str]]
 ) -> Iterator[tuple[tuple, np.ndarray]]:
@@ -49,9 +56,7 @@ def _batch_sums(
     for row, factors in zip(values, products):
         for factor in factors:
             row *= batch[factor].fill_null(0).to_numpy()
-    numbered = pa.table({**{name: batch[name] for name in by}, "_row": np.arange(len(batch))})
-    groups = numbered.group_by(list(by), use_threads=False).aggregate([("_row", "list")])
-    for key, members in zip(zip(*(groups[name].to_pylist() for name in by)), groups["_row_list"].to_numpy()):
+    for key, members in row_groups(batch, by):
         counts = np.full(weight_matrix.shape[1], len(members))
         yield key, np.vstack([counts, values[:, members] @ weight_matrix[members]])
 
