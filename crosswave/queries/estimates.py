@@ -6,6 +6,9 @@ from crosswave import design
 from crosswave.design import PARTITION_KEYS
 from crosswave.estimation import analyses, descriptives
 from crosswave.estimation.analyses import COUNTRY_CYCLE
+from crosswave.estimation.factor_models import factor_model
+from crosswave.estimation.formulas import Formula
+from crosswave.estimation.multilevel import multilevel_model
 from crosswave.operators.sampling import with_sample_fractions
 from crosswave.reports.subsets import subset_covered_always
 from crosswave.sources.tables import read_table
@@ -19,6 +22,11 @@ BACKGROUND = {
     "female": "CASE sex WHEN 'Female' THEN 1 WHEN 'Male' THEN 0 END",
     "test_language": "speaks_test_language_at_home",
 }
+GAPS_OVER_TIME = Formula(
+    numeric=["escs"],
+    factors=["cycle", "sex", "immigrant_generation", "mothers_isced", "fathers_isced"],
+    interactions=[("cycle", "escs"), ("cycle", "sex")],
+)
 
 
 def covered_country_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +95,17 @@ def multiple_regression(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.regression_intervals(_wide(spark, folder), "literacy", BACKGROUND)
 
 
+def cross_cycle_factor_model(spark: SparkSession, folder: str) -> DataFrame:
+    """One model of literacy per country over all cycles, which shows how its status and sex gaps change."""
+    return factor_model(_wide(spark, folder), "literacy", GAPS_OVER_TIME, by=["country"])
+
+
+def multilevel_score_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Math on status per cycle, with the variances of countries, of schools within them and of their students."""
+    fits = multilevel_model(_wide(spark, folder), "math", ["escs"])
+    return fits.withColumnsRenamed({"escs": "slope", "escs_std_error": "slope_std_error"})
+
+
 def generation_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """How far first- and second-generation students' literacy lies from native students', with standard errors."""
     immigrants = [design.FIRST_GENERATION, design.SECOND_GENERATION]
