@@ -12,7 +12,7 @@ from crosswave.harmonize import class_time, grade
 from crosswave.operators.joins import join_null_safe
 from crosswave.operators.quantiles import draw_quantiles
 from crosswave.operators.reshape import stack_rows
-from crosswave.runtime import broadcast_if_small, pin, task_rows
+from crosswave.runtime import broadcast_if_small, pin
 from crosswave.sources.deliveries import RECORD_KEY
 
 INPUTS = ("economy_iso", "mmins", "math_time_answer", "age", "grade", "sex", "escs", "hisei", "progn")
@@ -26,7 +26,9 @@ POOL_SHRINKAGE = 20
 # Trees only compare, so a value below all real ones gives missing answers a branch of their own.
 MISSING = -1000.0
 
+# The trees depend on how the rows are dealt to tasks, so that follows these constants and no setting.
 LEAST_TRAINING_TASKS = 8
+TRAINING_TASK_ROWS = 200_000
 
 FEATURES = {
     "band": "band",
@@ -81,7 +83,7 @@ def train_minutes_model(training: DataFrame, trees: int = 20, depth: int = 6, se
     pool_means = broadcast_if_small(pools.agg(settled(shrunk).alias("_pool_mean")))
 
     rows = training.count()
-    tasks = max(LEAST_TRAINING_TASKS, rows // task_rows(training.sparkSession))
+    tasks = max(LEAST_TRAINING_TASKS, rows // TRAINING_TASK_ROWS)
     dealt = _with_features(training, band_means, pool_means).repartition(tasks, random_bits(seed, "tree", *RECORD_KEY))
     examples = pin(dealt.sortWithinPartitions(*RECORD_KEY).select("features", "mmins"))
     forest = RandomForestRegressor(
