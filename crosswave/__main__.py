@@ -8,18 +8,22 @@ from pyspark.sql import SparkSession
 
 from crosswave.imputation.plan import DEFAULT_QUALITY
 from crosswave.operators.checks import expect_no_findings
+from crosswave.operators.sampling import FRACTION_WEIGHTS
+from crosswave.plans.added_stages import READY_MADE
 from crosswave.plans.extract import extract_study_dataset
 from crosswave.plans.imputed import impute_dataset, report_scores
 from crosswave.plans.long import pivot_dataset
-from crosswave.plans.metadata import publish_harmonized_coverage, publish_metadata
+from crosswave.plans.metadata import publish_harmonized_coverage, publish_metadata, report_listed_scales
 from crosswave.plans.provenance import STAGES
+from crosswave.plans.refresh import compare_versions, refresh_datasets
 from crosswave.plans.release import STEPS, run_release
 from crosswave.plans.trace import trace_imputations
-from crosswave.plans.wide import build_wide, resume_wide_build
+from crosswave.plans.wide import build_wide, calibrate_and_build, resume_wide_build
 from crosswave.session import build_session
 from crosswave.sources.csv import write_csv
 from crosswave.sources.datasets import ARCHIVE_LEVEL
 from crosswave.sources.tables import read_table
+from crosswave.sources.versions import current_version, published_versions, restore_version
 
 ARGUMENTS = {
     "source": {"help": "folder to read from"},
@@ -30,7 +34,12 @@ ARGUMENTS = {
     "metadata": {"help": "folder with the published CSV tables"},
     "variables": {"nargs": "+", "help": "variables that the study needs"},
     "build": {"help": "folder for all datasets of the release"},
-    "from_stage": {"choices": STAGES, "help": "first stage to recompute"},
+    "from_stage": {"choices": [*STAGES, *READY_MADE], "help": "first stage to recompute"},
+    "long": {"help": "folder of the long dataset"},
+    "imputed": {"help": "folder of the imputed dataset"},
+    "number": {"type": int, "help": "number of an earlier version"},
+    "--stages": {"nargs": "*", "choices": READY_MADE, "default": [], "help": "stages to run after the built-in ones"},
+    "--cluster-by": {"choices": FRACTION_WEIGHTS, "help": "sample fraction whose filters should skip most rows"},
     "--manifest": {"help": "alias manifest to use in place of the source's own"},
     "--threshold": {"type": float, "default": 0.5, "help": "coverage from which a cycle is usable"},
     "--least-cycles": {"type": int, "default": 6, "help": "usable cycles that a unit needs"},
@@ -39,7 +48,7 @@ ARGUMENTS = {
     "--until": {"choices": STEPS, "default": STEPS[-1], "help": "last step to make"},
     "--limit": {"type": int, "default": 0, "help": "process only this many partitions; 0 means all"},
     "--safe": {"action": "store_true", "help": "report a failing partition and finish the others"},
-    "--resume": {"action": "store_true", "help": "skip the partitions that are already complete"},
+    "--resume": {"action": "store_true", "help": "skip the partitions that are complete and current"},
     "--quality": {"type": int, "default": DEFAULT_QUALITY, "help": "coverage in percent from which to impute"},
     "--level": {"type": int, "default": ARCHIVE_LEVEL, "help": "zstd compression level"},
 }
@@ -56,6 +65,34 @@ def impute(spark: SparkSession, lookups: str, **arguments) -> None:
     _exit_on_failures(status.where("status = 'failed'").count())
 
 
+def refresh(spark: SparkSession, dataset: str, lookups: str, **arguments) -> None:
+    """Redo the long and imputed partitions that a correction of the wide dataset has made stale."""
+    redone = refresh_datasets(spark, dataset, isced_years=read_table(spark, lookups, "isced_years"), **arguments)
+    print(f"Partitions redone: {len(redone.long)} long, {len(redone.imputed)} imputed")
+    print(f"Partitions withdrawn: {len(redone.withdrawn)}")
+
+
+def locate(spark: SparkSession, dataset: str) -> None:
+    """Print the folder of a dataset's current version, which any Parquet reader can open."""
+    print(current_version(spark, dataset))
+
+
+def versions(spark: SparkSession, dataset: str) -> None:
+    """List a dataset's published versions, the current one first."""
+    for version in published_versions(spark, dataset):
+        print(*version)
+
+
+def compare(spark: SparkSession, dataset: str, number: int, output: str) -> None:
+    """Publish as CSV which partitions and columns of the wide dataset have changed since an earlier version."""
+    write_csv(compare_versions(spark, dataset, number), output, ["cycle", "country", "region"])
+
+
+def scales(spark: SparkSession, dataset: str, metadata: str, output: str) -> None:
+    """Publish means and trends on every scale of the catalog as CSV."""
+    write_csv(report_listed_scales(spark, dataset, metadata).rows, output, ["country", "scale", "cycle"])
+
+
 def report(spark: SparkSession, source: str, output: str) -> None:
     """Publish means, immigrant gaps and trends from an imputed dataset as CSV."""
     write_csv(report_scores(spark, source), output, ["country", "domain", "statistic", "cycle"])
@@ -70,8 +107,14 @@ def audit(spark: SparkSession, build: str) -> None:
 
 JOBS = {
     "release": (run_release, "source build --until --quality --level"),
-    "build": (build_wide, "source destination --manifest --level"),
-    "resume": (resume_wide_build, "source dataset from_stage --manifest --level"),
+    "build": (build_wide, "source destination --stages --manifest --cluster-by --level"),
+    "calibrate": (calibrate_and_build, "source destination --stages --manifest --cluster-by --level"),
+    "resume": (resume_wide_build, "source dataset from_stage --stages --manifest --level"),
+    "locate": (locate, "dataset"),
+    "versions": (versions, "dataset"),
+    "compare": (compare, "dataset number output"),
+    "restore": (restore_version, "dataset number"),
+    "refresh": (refresh, "dataset long imputed lookups --quality --level"),
     "metadata": (publish_metadata, "dataset lookups output"),
     "pivot": (pivot, "source destination --limit --safe --resume --level"),
     "impute": (impute, "source destination lookups --quality --limit --safe --resume --level"),
@@ -81,6 +124,7 @@ JOBS = {
         "dataset metadata output variables --threshold --least-cycles --organization --joined-by",
     ),
     "report": (report, "source output"),
+    "scales": (scales, "dataset metadata output"),
     "audit": (audit, "build"),
 }
 
@@ -96,6 +140,8 @@ def main(command_line: Sequence[str] | None = None) -> None:
     arguments = vars(parser.parse_args(command_line))
     logging.basicConfig()
     logging.getLogger("crosswave").setLevel(logging.INFO)
+    if "stages" in arguments:
+        arguments["stages"] = [READY_MADE[name] for name in arguments["stages"]]
     job, _ = JOBS[arguments.pop("job")]
     job(build_session(), **arguments)
 

@@ -13,3 +13,11 @@ class MissingColumnError(ValueError):
 
 class DataCheckError(RuntimeError):
     """The data breaks a rule that the job depends on."""
+
+
+class StageError(DataCheckError):
+    """A stage of the wide build, or one of its checks, has failed."""
+
+
+class PublicationConflictError(RuntimeError):
+    """Another writer has published the dataset in the meantime."""

@@ -1,6 +1,6 @@
 """Shares, weighted means, bins and reproducible random numbers."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column
@@ -32,6 +32,15 @@ def count_distinct_with_null(name: str) -> Column:
     return F.count_distinct(F.struct(name))
 
 
+def digest_of_rows(names: Iterable[str]) -> str:
+    """SQL aggregate: a number that changes with any value of these columns, but not with the order of the rows.
+
+    Spark's hash skips nulls, so it is also told where they are. Hashes are added up, since repeats would cancel in XOR.
+    """
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, names))
+    return f"sum(cast(xxhash64({cells}) AS decimal(28)))"
+
+
 def bin_start(value: Column, breaks: Sequence[int]) -> Column:
     """Lower edge of the left-closed bin that holds `value`; null outside the breaks."""
     return apply_rules(((value >= low) & (value < high), low) for low, high in pairwise(breaks))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crosswave.functions.sql import quoted, quoted_list
 from crosswave.operators.reshape import stack_frames
-from crosswave.runtime import SPARE_TASKS, broadcast_if_small, task_count, task_rows
+from crosswave.runtime import SPARE_TASKS, broadcast_if_small, task_count
 
 
 def join_null_safe(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -51,16 +51,23 @@ def attach_columns(df: DataFrame, result: DataFrame, keys: Sequence[str]) -> Dat
     return join_by_key(df.drop(*replaced), result, keys)
 
 
-def join_and_gather(
-    parts: Sequence[DataFrame], place: Sequence[str], key: str, census: DataFrame, rows: int
-) -> DataFrame:
-    """Inner join of tables with at most one row per `place` and `key`, which leaves each place's rows together.
+def attach_on_demand(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add those columns of `other` that `df` lacks, in such a way that the join only runs if one of them is used.
 
-    A join and a gathering for the write would shuffle every column twice. Here the parts are stacked and shuffled
-    once, by place, and then paired up by a sort. `census` has about as many rows per place as each part, `rows` in
-    all; a place too large for a task is cut into lots by a hash of the key. Give the widest part last.
+    `other` has one row per key. Saying so in the plan lets Spark drop a left join whose right side nobody reads.
     """
-    spark, shared = census.sparkSession, [*place, key]
+    present = set(df.columns).difference(keys)
+    return join_by_key(df, other.drop(*present.intersection(other.columns)).dropDuplicates(list(keys)), keys)
+
+
+def join_and_gather(parts: Sequence[DataFrame], place: Sequence[str], key: str, buckets: int, rows: int) -> DataFrame:
+    """Inner join of tables with at most one row per `place` and `key`, which leaves each place's buckets together.
+
+    A join and a gathering for the write would shuffle every column twice. Here the parts, of about so many `rows` each,
+    are stacked and shuffled once, and then paired up by a sort. A place is cut into `buckets` by the same hash of the
+    key as in a bucketed table, so a hot one is spread over many tasks. Give the widest part last.
+    """
+    spark, shared = parts[0].sparkSession, [*place, key]
     stacked = stack_frames(
         part.selectExpr(
             *map(quoted, shared),
@@ -69,8 +76,7 @@ def join_and_gather(
         )
         for number, part in enumerate(parts)
     )
-    lots = census.groupBy(*place).agg(F.ceil(F.count("*") / task_rows(spark)).alias("_lots"))
-    dealt = attach_summary(stacked, lots, place, "inner").withColumn("_lot", F.pmod(F.xxhash64(key), "_lots"))
+    dealt = stacked.withColumn("_lot", F.pmod(F.hash(key), F.lit(buckets)))
     gathered = dealt.repartition(SPARE_TASKS * task_count(spark, rows), *place, "_lot")
 
     last, same_row = len(parts) - 1, Window.partitionBy(key, *place, "_lot").orderBy("_part")

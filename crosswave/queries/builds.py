@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from crosswave import design
 from crosswave.design import COVARIATES, DOMAINS, PARTITION_KEYS, SCALES
+from crosswave.estimation.factor_models import factor_model
 from crosswave.imputation.derived import DERIVED
-from crosswave.operators.sampling import FRACTION_WEIGHTS
-from crosswave.plans import extract, metadata, release, trace, wide
+from crosswave.operators.sampling import FRACTION_WEIGHTS, in_sample, with_sample_fractions
+from crosswave.plans import extract, metadata, release, side_tables, trace, wide
+from crosswave.plans.harmonization import Harmonization
 from crosswave.plans.imputed import impute_dataset, report_scores
 from crosswave.plans.long import pivot_dataset
+from crosswave.plans.refresh import compare_versions
+from crosswave.queries.estimates import GAPS_OVER_TIME
 from crosswave.reports.coverage import REPORTED_VARIABLES
 from crosswave.runtime import scratch_folder
 from crosswave.sources.datasets import WORKING_LEVEL, read_dataset, write_compact, write_partitioned
@@ -42,6 +46,41 @@ def build_wide(spark: SparkSession, folder: str) -> DataFrame:
     return read_dataset(spark, destination).select(*WIDE_VIEW)
 
 
+def calibrate_and_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the offsets between the releases of the status indices, and build the wide dataset with them."""
+    destination = f"{scratch_folder(spark, 'build')}/wide"
+    offsets = wide.calibrate_and_build(spark, folder, destination)
+    return read_dataset(spark, destination).select(
+        *("student_uid", "cycle", "row_id", "country", "region", "pv1math", "w_math_student_final"),
+        *("escs", "highest_isei", *(F.lit(value).alias(f"{name}_offset") for name, value in offsets._asdict().items())),
+    )
+
+
+def compare_wide_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Build with the published status offsets, redo the last stage with fitted ones, and show what that changed."""
+    build = scratch_folder(spark, "build")
+    wide.build_wide(spark, folder, f"{build}/wide", level=WORKING_LEVEL)
+    offsets = side_tables.fitted_offsets(side_tables.calibrate(spark, folder, f"{build}/calibration"))
+    wide.resume_wide_build(spark, folder, f"{build}/wide", "parental_occupation", offsets=offsets, level=WORKING_LEVEL)
+    return compare_versions(spark, f"{build}/wide", earlier=1)
+
+
+def check_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of the recoding stages: the records and answers that each leaves, all counted in a single pass."""
+    return Harmonization(spark, folder).stage_counts()
+
+
+def read_clustered_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Store what a study of literacy needs in the order of its sample fraction, and read just the 10% sample back."""
+    dataset, weights = f"{scratch_folder(spark, 'clustered')}/literacy", design.weight_set("literacy")
+    columns = [*UID_COLUMNS, *PARTITION_KEYS, *COVARIATES, *design.plausible_values("literacy"), *weights]
+    students = read_table(spark, folder, "assessments").select(*columns)
+    sampled = with_sample_fractions(students, "stratum_uid", "student_uid", {"f_literacy": weights[0]})
+    write_partitioned(sampled, dataset, level=WORKING_LEVEL, cluster_by="f_literacy")
+    sample = read_dataset(spark, dataset).where(in_sample("f_literacy", 0.10))
+    return sample.select("student_uid", "stratum_uid", *PARTITION_KEYS, "pv1literacy", weights[0], "f_literacy")
+
+
 def pivot_to_long(spark: SparkSession, folder: str) -> DataFrame:
     """Write the published wide dataset in long form, with a row per student and plausible value."""
     destination = f"{scratch_folder(spark, 'build')}/long"
@@ -73,6 +112,12 @@ def imputed_score_report(spark: SparkSession, folder: str) -> DataFrame:
     return report_scores(spark, _write_imputed(spark, folder, level=WORKING_LEVEL))
 
 
+def imputed_factor_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the imputed dataset, and fit each country's status and sex gaps over time on its filled rows."""
+    imputed = read_dataset(spark, _write_imputed(spark, folder, level=WORKING_LEVEL))
+    return factor_model(imputed, "literacy", GAPS_OVER_TIME, by=["country"])
+
+
 def trace_imputations(spark: SparkSession, folder: str) -> DataFrame:
     """Write the wide, long and imputed datasets, and show what became of each student's cells in them."""
     build = scratch_folder(spark, "build")

@@ -1,10 +1,10 @@
 """What the jobs of `builds` write, as far as it involves no random draws, in DuckDB's SQL."""
 
 from crosswave.queries import harmonization_sql as steps
-from crosswave.queries.common_sql import DRAWS, LONG_ROWS, SCALES, share
+from crosswave.queries.common_sql import DRAWS, LONG_ROWS, SCALES, share, union_all
 from crosswave.queries.imputations_sql import ADMITTED_COVARIATES
 from crosswave.queries.metadata_sql import COVERAGE, coverage_of
-from crosswave.queries.trends_sql import SPLICED_SERIES
+from crosswave.queries.trends_sql import RELEASE_PAIRS, SPLICED_SERIES
 
 WIDE_DATASET = f"""
 SELECT DISTINCT ON (student_uid) * FROM ({steps.NESTED_KEYS})
@@ -20,6 +20,44 @@ JOIN ({SPLICED_SERIES}) USING (cycle, row_id)
 WHERE student_uid IS NOT NULL AND country IS NOT NULL ORDER BY student_uid, row_id
 """
 
+_FITTED_OFFSETS = f"""
+SELECT coalesce(avg(escs_curr - escs_prev), -0.187283287132468) AS escs_offset,
+       coalesce(avg(hisei_curr - hisei_prev), 0.0871992180632055) AS hisei_offset,
+       escs_offset + 0.187283287132468 AS escs_shift, hisei_offset - 0.0871992180632055 AS hisei_shift
+FROM ({RELEASE_PAIRS})
+"""
+
+CALIBRATED_DATASET = f"""
+SELECT student_uid, cycle, row_id, country, region, pv1math, w_math_student_final,
+       escs + IF(cycle <= 2009, escs_shift, 0) AS escs,
+       highest_isei + IF(cycle <= 2009, hisei_shift, 0) AS highest_isei, escs_offset, hisei_offset
+FROM ({WIDE_DATASET}), ({_FITTED_OFFSETS})
+"""
+
+RECALIBRATED_PARTITIONS = f"""
+SELECT cycle, country, region, IF(changed_columns = '', 'none', 'changed') AS change,
+       students AS students_before, students AS students_after, changed_columns
+FROM (SELECT cycle, country, region, count(*) AS students,
+             concat_ws(',', IF(count(escs) FILTER (cycle <= 2009 AND escs_shift != 0) > 0, 'escs', NULL),
+                       IF(count(highest_isei) FILTER (cycle <= 2009 AND hisei_shift != 0) > 0, 'highest_isei', NULL))
+                 AS changed_columns
+      FROM ({WIDE_DATASET}), ({_FITTED_OFFSETS}) GROUP BY cycle, country, region)
+"""
+
+_STAGE_RESULTS = (
+    ("grade", steps.RELATIVE_GRADES, "grade_lead, grade_lag"),
+    ("demographics", steps.DEMOGRAPHICS, "age, sex, immigrant_generation, speaks_test_language_at_home"),
+    ("parental_education", steps.PARENTS_EDUCATION, "COLUMNS('isced|parental_education')"),
+    ("parental_occupation", SPLICED_SERIES, "highest_isei, escs"),
+)
+
+STAGE_COUNTS = union_all(
+    f"""SELECT '{stage}' AS stage, variable, records, answered
+        FROM (SELECT count(*) AS records, count(COLUMNS(*)) FROM (SELECT {columns} FROM ({result})))
+        UNPIVOT (answered FOR variable IN (COLUMNS(* EXCLUDE records)))"""
+    for stage, result, columns in _STAGE_RESULTS
+)
+
 LONG_DATASET = f"""
 SELECT student_uid, i, cycle, country, region, {", ".join(SCALES)},
        w_literacy_student_final, w_math_student_final, w_science_student_final, w_science_student_r80, sex, escs

@@ -39,7 +39,7 @@ def _weighted_scores(domain: str) -> str:
     """
 
 
-def _pooled(statistics: str, keys: str) -> str:
+def pooled(statistics: str, keys: str) -> str:
     """The six figures, from a `theta` per group, plausible value and weight."""
     return f"""
     WITH compared AS (
@@ -58,13 +58,13 @@ def _pooled(statistics: str, keys: str) -> str:
     """
 
 
-def _means(rows: str, keys: str, counts: str = "count(*) AS students") -> str:
+def means(rows: str, keys: str, counts: str = "count(*) AS students") -> str:
     return f"""SELECT {keys}, i, replicate, {counts}, sum(w * score) / nullif(sum(w), 0) AS theta
                FROM ({rows}) GROUP BY {keys}, i, replicate"""
 
 
-MEAN_INTERVALS = _pooled(
-    union_all(_means(_weighted_scores(domain), "cycle, country, domain") for domain in DOMAINS),
+MEAN_INTERVALS = pooled(
+    union_all(means(_weighted_scores(domain), "cycle, country, domain") for domain in DOMAINS),
     "cycle, country, domain, students",
 )
 
@@ -73,7 +73,7 @@ SELECT *, sum(w) OVER (fit ORDER BY score) / nullif(sum(w) OVER fit, 0) AS share
 FROM ({union_all(map(_weighted_scores, DOMAINS))}) WINDOW fit AS (PARTITION BY cycle, country, domain, i, replicate)
 """
 
-PERCENTILE_INTERVALS = _pooled(
+PERCENTILE_INTERVALS = pooled(
     f"""SELECT cycle, country, domain, percentile, i, replicate, count(*) AS students,
                min(score) FILTER (share >= percentile / 100 - 1e-9) AS theta
         FROM (SELECT *, unnest([10, 50, 90]) AS percentile FROM ({_RANKED_SCORES}))
@@ -95,13 +95,13 @@ fitted AS (
 SELECT cycle, country, i, replicate, students, y - slope * x AS intercept, slope FROM fitted
 """
 
-LINE_INTERVALS = _pooled(
+LINE_INTERVALS = pooled(
     f"SELECT *, unnest(['intercept', 'escs']) AS term, unnest([intercept, slope]) AS theta FROM ({REPLICATE_LINES})",
     "cycle, country, term, students",
 )
 
-GENERATION_GAPS = _pooled(
-    f"""WITH means AS ({_means(_weighted_scores("literacy"), "cycle, country, immigrant_generation")})
+GENERATION_GAPS = pooled(
+    f"""WITH means AS ({means(_weighted_scores("literacy"), "cycle, country, immigrant_generation")})
         SELECT cycle, country, i, replicate, g.immigrant_generation, g.students, n.students AS native_students,
                g.theta - n.theta AS theta
         FROM means g JOIN means n USING (cycle, country, i, replicate)
@@ -130,8 +130,8 @@ SELECT * FROM ({_weighted_scores("math")}) JOIN (
 ) USING (country_iso, cycle)
 """
 
-ORGANIZATION_MEANS = _pooled(
-    _means(_MEMBER_SCORES, "organization, cycle", "count(DISTINCT country_iso) AS countries, count(*) AS students"),
+ORGANIZATION_MEANS = pooled(
+    means(_MEMBER_SCORES, "organization, cycle", "count(DISTINCT country_iso) AS countries, count(*) AS students"),
     "organization, cycle, countries, students",
 )
 
@@ -140,7 +140,7 @@ SELECT * REPLACE ((score >= [358, 420, 482, 545, 607, 669][level])::INT AS score
 FROM (SELECT *, unnest([1, 2, 3, 4, 5, 6]) AS level FROM ({_weighted_scores("math")}))
 """
 
-PROFICIENCY_SHARES = _pooled(_means(_LEVELS_REACHED, "cycle, country, level"), "cycle, country, level, students")
+PROFICIENCY_SHARES = pooled(means(_LEVELS_REACHED, "cycle, country, level"), "cycle, country, level, students")
 
 VARIANCE_PARTS = f"""
 WITH compared AS (

@@ -13,8 +13,10 @@ from crosswave.design import PARTITION_KEYS
 from crosswave.errors import SPARK_ERRORS
 from crosswave.functions.sql import literal
 from crosswave.operators.columns import Selector, require_columns, select_columns
+from crosswave.runtime import task_count
 from crosswave.sources import files
-from crosswave.sources.versions import current_version, new_version
+from crosswave.sources.layouts import BUCKET_KEY, FileLayout, transient_table
+from crosswave.sources.versions import current_version, new_version, plain_replacement
 
 # Published datasets are written once and read often, so they get a high zstd level.
 ARCHIVE_LEVEL = 10
@@ -58,25 +60,53 @@ def gather_partitions(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", *PARTITION_KEYS)
 
 
-def write_partitioned(df: DataFrame, path: str, *, level: int = ARCHIVE_LEVEL, gathered: bool = False) -> None:
-    """Write a whole dataset, as a `new_version` of any earlier one. Partition keys must not be null."""
-    with new_version(df.sparkSession, path) as folder:
-        _partition_writer(df, level, gathered).mode("append").parquet(folder)
-        declare_schema(df.sparkSession, folder, df.schema)
+def write_partitioned(df: DataFrame, path: str, *, level: int = ARCHIVE_LEVEL, cluster_by: str | None = None) -> None:
+    """Write a whole dataset, and publish it as a `new_version`. Partition keys must not be null.
 
-
-def replace_partitions(df: DataFrame, path: str, *, level: int = ARCHIVE_LEVEL, gathered: bool = False) -> None:
-    """Replace the partitions that `df` has rows for, and leave the files of all others untouched.
+    With `cluster_by`, such as a sample fraction, every file and row group holds a narrow range of that column, so a
+    filter on it skips most of them. `df` is then read three times, twice for those few columns only.
+    """
+    spark, rows, layout = df.sparkSession, gather_partitions(df), FileLayout()
+    if cluster_by:
+        partitions, total = df.groupBy(*PARTITION_KEYS).count().selectExpr("count(*)", "nvl(sum(count), 0)").first()
+        layout = layout.clustered(cluster_by, total, partitions)
+        rows = df.repartitionByRange(task_count(spark, total), *PARTITION_KEYS, cluster_by)
+    with new_version(spark, path) as folder:
+        write_version(rows, folder, layout, level=level)
+
+
+def write_version(rows: DataFrame, folder: str, layout: FileLayout, *, level: int = ARCHIVE_LEVEL) -> None:
+    """Fill a new version's empty folder with rows that already lie together by partition, and by bucket if any."""
+    spark = rows.sparkSession
+    if layout.buckets:
+        writer = _partition_writer(rows, level).options(**layout.writer_options).bucketBy(layout.buckets, BUCKET_KEY)
+        with transient_table(spark) as name:
+            in_order = writer.sortBy(layout.cluster_by or "student_uid")
+            in_order.saveAsTable(name, format="parquet", path=files.qualified(spark, folder))
+    else:
+        in_order = rows.sortWithinPartitions(*PARTITION_KEYS, layout.cluster_by) if layout.cluster_by else rows
+        _partition_writer(in_order, level).options(**layout.writer_options).mode("append").parquet(folder)
+    layout.record(spark, folder)
+    declare_schema(spark, folder, rows.schema)
+
+
+def replace_partitions(
+    df: DataFrame, path: str, *, level: int = ARCHIVE_LEVEL, gathered: bool = False, run: str | None = None
+) -> None:
+    """Replace the partitions that `df` has rows for in the current version, and leave all other files untouched.
 
     New files are staged and only swapped in once every task has finished. Say `gathered` when the rows
-    already lie together by partition, to save the shuffle.
+    already lie together by partition, to save the shuffle. The id of a `run` goes into the names of the files.
     """
-    _partition_writer(df, level, gathered).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    declare_schema(df.sparkSession, path, df.schema)
+    folder = current_version(df.sparkSession, path)
+    options = {"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": f"part-{run}" if run else "part"}
+    writer = _partition_writer(df if gathered else gather_partitions(df), level)
+    writer.options(**options).mode("overwrite").parquet(folder)
+    declare_schema(df.sparkSession, folder, df.schema)
 
 
 def write_compact(df: DataFrame, path: str, *, delta_columns: Sequence[str] = (), level: int = 3) -> None:
-    """Write an unpartitioned zstd export, as a `new_version` of any earlier one.
+    """Write an unpartitioned zstd export, as a `plain_replacement` of any earlier one.
 
     `delta_columns` are stored as differences between neighbouring values rather than in a dictionary,
     which suits keys that share long prefixes.
@@ -85,7 +115,7 @@ def write_compact(df: DataFrame, path: str, *, delta_columns: Sequence[str] = ()
     if delta_columns:
         options["parquet.writer.version"] = "v2"
         options.update({f"parquet.enable.dictionary#{name}": "false" for name in delta_columns})
-    with new_version(df.sparkSession, path) as folder:
+    with plain_replacement(df.sparkSession, path) as folder:
         df.write.mode("append").options(**options).parquet(folder)
 
 
@@ -109,8 +139,8 @@ def read_dataset(
     Left to itself Spark would read a region called "007" as the number 7, and an empty name as null. It would also
     garble the names of other tools, which escape non-ASCII letters in folder names. Filters still skip folders.
     """
-    schema = schema or stored_schema(spark, path)
     root, path = locate(spark, path)
+    schema = schema or stored_schema(spark, path)
     reader = spark.read.schema(schema).option("ignoreCorruptFiles", skip_damaged)
     if not is_partitioned(spark, root):
         return reader.parquet(path)
@@ -175,6 +205,5 @@ def _written_name(spark: SparkSession, root: str, key: str) -> Column:
     return F.expr(f"CASE {cases}WHEN {key} IS NULL THEN '' ELSE {key} END" if cases else f"coalesce({key}, '')")
 
 
-def _partition_writer(df: DataFrame, level: int, gathered: bool) -> DataFrameWriter:
-    rows = df if gathered else gather_partitions(df)
-    return rows.write.options(**parquet_options(df.schema, level)).partitionBy(*PARTITION_KEYS)
+def _partition_writer(df: DataFrame, level: int) -> DataFrameWriter:
+    return df.write.options(**parquet_options(df.schema, level)).partitionBy(*PARTITION_KEYS)

@@ -2,11 +2,12 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# What a write leaves in its folder: data files, partition folders, markers and checksums.
-OUTPUT_NAMES = "{part-*,cycle=*,_*,.*}"
+from crosswave.errors import SPARK_ERRORS
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -28,6 +29,20 @@ def has_child(spark: SparkSession, folder: str, pattern: str) -> bool:
     return is_folder(spark, folder) and len(system.listStatus(location, name_filter)) > 0
 
 
+def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names directly in `folder` that fit a glob pattern; none if it is not a folder."""
+    system, location = _locate(spark, folder)
+    name_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    found = system.listStatus(location, name_filter) if is_folder(spark, folder) else ()
+    return sorted(status.getPath().getName() for status in found)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that fit a glob pattern."""
     system, location = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
@@ -40,12 +55,11 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Raise an error if `path` holds anything but the output of an earlier write, so that a typo costs no data."""
+def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether `path` is missing, or all names in it fit a glob pattern."""
     system, location = _locate(spark, path)
-    is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter(OUTPUT_NAMES)
-    if system.exists(location) and len(system.listStatus(location, is_output)) < len(system.listStatus(location)):
-        raise FileExistsError(f"{path} holds other files than an earlier output, and will not be replaced")
+    fits = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return not system.exists(location) or len(system.listStatus(location, fits)) == len(system.listStatus(location))
 
 
 def modified_at(spark: SparkSession, path: str) -> int | None:
@@ -67,21 +81,44 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, such as a marker or a description."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    _write_and_close(system.create(location, True), text)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Like `write_text`, unless the file exists. Returns whether it was written."""
+    system, location = _locate(spark, path)
     try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+        stream = system.create(location, False)
+    except SPARK_ERRORS:
+        if system.exists(location):
+            return False
+        raise
+    _write_and_close(stream, text)
+    return True
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, location = _locate(spark, path)
     _, target = _locate(spark, new_path)
+    system.mkdirs(target.getParent())
     if system.exists(target) or not system.rename(location, target):
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+@contextmanager
+def provisional_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name in `parent`. It alone is removed again if the block raises an error."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    except Exception:
+        system.delete(location, True)
+        raise
+
+
 def make_temporary_folder(spark: SparkSession, prefix: str) -> str:
     """Make a new folder at the path `prefix` plus a random ending. It alone is removed when the application ends."""
     folder = f"{prefix}-{uuid.uuid4().hex}"
@@ -91,6 +128,13 @@ def make_temporary_folder(spark: SparkSession, prefix: str) -> str:
     return folder
 
 
+def _write_and_close(stream, text: str) -> None:
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,11 +1,12 @@
 """The alias manifest: what each cycle calls a column, and which suffix it gives a scale."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from crosswave.design import CYCLES, with_core_scales
 from crosswave.errors import DataCheckError
+from crosswave.sources.tables import read_table
 
 # The manifest has a row per column or scale, so it is as small as a schema.
 MAX_ENTRIES = 10_000
@@ -15,17 +16,16 @@ Aliases = dict[str, dict[int, str]]
 
 @dataclass(frozen=True)
 class Manifest:
-    """Raw column names and plausible value suffixes, each by canonical name and cycle."""
+    """Raw column names and plausible value suffixes, each by canonical name and cycle, and each scale's domain."""
 
     columns: Aliases
     scales: Aliases
+    domains: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_table(cls, cycle_aliases: DataFrame) -> "Manifest":
         """Load a table with `name`, `kind` and one column `y{cycle}` per cycle."""
-        rows = cycle_aliases.take(MAX_ENTRIES + 1)
-        if len(rows) > MAX_ENTRIES:
-            raise DataCheckError(f"The alias manifest has more than {MAX_ENTRIES} entries")
+        rows = take_entries(cycle_aliases, "The alias manifest")
 
         def of_kind(kind: str) -> Aliases:
             return {
@@ -34,7 +34,8 @@ class Manifest:
                 if row["kind"] == kind
             }
 
-        return cls(of_kind("column"), of_kind("scale"))
+        domains = {row["name"]: row["domain"] for row in rows if row["kind"] == "scale" and row.asDict().get("domain")}
+        return cls(of_kind("column"), of_kind("scale"), domains)
 
     @property
     def reported_scales(self) -> tuple[str, ...]:
@@ -44,3 +45,16 @@ class Manifest:
     def listed_columns(self, cycle: int) -> list[str]:
         """The raw columns that the manifest names for a cycle."""
         return [aliases[cycle] for aliases in self.columns.values() if cycle in aliases]
+
+
+def read_manifest(spark: SparkSession, source: str, path: str | None = None) -> Manifest:
+    """The manifest in the Parquet table at `path`, or else the source folder's own."""
+    return Manifest.from_table(spark.read.parquet(path) if path else read_table(spark, source, "cycle_aliases"))
+
+
+def take_entries(table: DataFrame, subject: str, per_entry: int = 1) -> list[Row]:
+    """All rows of a table that has up to so many `per_entry` of a manifest. A larger one is an error."""
+    rows = table.take(per_entry * MAX_ENTRIES + 1)
+    if len(rows) > per_entry * MAX_ENTRIES:
+        raise DataCheckError(f"{subject} has more than {MAX_ENTRIES} entries")
+    return rows

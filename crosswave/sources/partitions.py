@@ -1,8 +1,9 @@
 """The leaf partitions of a dataset, as units of work that a job can limit, skip or retry."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,15 @@ from crosswave import design
 from crosswave.design import PARTITION_KEYS
 from crosswave.errors import DataCheckError
 from crosswave.functions.sql import literal
-from crosswave.runtime import wave_rows
-from crosswave.sources.datasets import PARTITION_SCHEMA, is_partitioned, list_files, locate, read_dataset
+from crosswave.sources import files
+from crosswave.sources.datasets import INNER_PATH, PARTITION_SCHEMA, is_partitioned, list_files, locate, read_dataset
 
 # Partitions follow the map, not the number of students. More than this means that a key is wrong.
 MAX_PARTITIONS = 100_000
 
+EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+RUN_IN_FILE_NAME = "^part-([0-9a-f]{32})-"
+
 
 class Partition(NamedTuple):
     """The keys of one leaf folder."""
@@ -26,6 +30,11 @@ class Partition(NamedTuple):
     country: str
     region: str
 
+    @property
+    def label(self) -> str:
+        """The keys as messages spell them."""
+        return ", ".join(map(str, self))
+
 
 class Contents(NamedTuple):
     """How many rows of a partition can be read, and whether all of its files gave some."""
@@ -34,47 +43,6 @@ class Contents(NamedTuple):
     is_intact: bool
 
 
-@dataclass(frozen=True)
-class Work:
-    """The long rows that are `due` for each partition of a source, what a destination has `stored`, and the rest."""
-
-    due: dict[Partition, int]
-    stored: dict[Partition, Contents]
-    waves: list[list[Partition]]
-
-    @property
-    def stale(self) -> list[Partition]:
-        """The stored partitions that the source no longer has."""
-        return [partition for partition in self.stored if partition not in self.due]
-
-    def selects(self, partitions: Sequence[Partition]) -> Column:
-        """`in_partitions`, without the long list when they are all there are."""
-        return F.lit(True) if len(partitions) == len(self.due) else in_partitions(partitions)
-
-
-def plan_work(
-    spark: SparkSession, source: str, schema: T.StructType, destination: str, *, limit: int, resume: bool
-) -> Work:
-    """Choose the partitions to write in long form, and cut them into waves that are committed one by one.
-
-    A `limit` above 0 takes only the first partitions, and `resume` leaves out those that are stored complete.
-    An empty source gets one empty wave, so that its destination comes to exist.
-    """
-    due = {
-        partition: contents.rows * (1 if "i" in schema.names else design.draws_in(partition.cycle))
-        for partition, contents in take_stock(spark, source, schema).items()
-    }
-    stored = take_stock(spark, destination, PARTITION_SCHEMA) if is_partitioned(spark, destination) else {}
-    waves, room = [], 0
-    for partition in list(due)[: limit or None]:
-        if not resume or stored.get(partition) != Contents(due[partition], True):
-            if room <= 0:
-                waves, room = [*waves, []], wave_rows(spark)
-            waves[-1].append(partition)
-            room -= due[partition]
-    return Work(due, stored, waves if due else [[]])
-
-
 def list_partitions(spark: SparkSession, path: str) -> DataFrame:
     """One row per leaf partition, with its plausible values per student (`imputations`) and `row_count`.
 
@@ -89,13 +57,51 @@ def list_partitions(spark: SparkSession, path: str) -> DataFrame:
 
 def take_stock(spark: SparkSession, path: str, schema: T.StructType) -> dict[Partition, Contents]:
     """The partitions of a dataset in ascending order. Damaged and half-written files are no obstacle."""
+    return {partition: contents for partition, (contents, _) in survey_files(spark, path, schema).items()}
+
+
+def survey_files(
+    spark: SparkSession, path: str, schema: T.StructType, scope: tuple = ()
+) -> dict[Partition, tuple[Contents, str | None]]:
+    """`take_stock` within a scope, with the id of the run that wrote all of a partition's files, if one did."""
     readable = read_dataset(spark, path, schema, skip_damaged=True)
     per_file = readable.groupBy(*PARTITION_KEYS, "_metadata.file_path").agg(F.count("*").alias("rows"))
+    per_file = per_file.withColumn("run", F.lit(None).cast("string"))
     if is_partitioned(spark, path):
-        listed = list_files(spark, path).select(*_keys_in_path(F.col("_metadata.file_path")), F.lit(0).alias("rows"))
-        per_file = per_file.unionByName(listed, allowMissingColumns=True)
-    totals = per_file.groupBy(*PARTITION_KEYS).agg(F.sum("rows"), F.expr("count_if(rows > 0) >= count_if(rows = 0)"))
-    return {Partition(*row[:3]): Contents(*row[3:]) for row in take_partitions(totals)}
+        run = F.regexp_extract("_metadata.file_name", RUN_IN_FILE_NAME, 1).alias("run")
+        listed = list_files(spark, path).select(*_keys_in_path(F.col("_metadata.file_path")), run)
+        per_file = per_file.unionByName(listed.withColumn("rows", F.lit(0)), allowMissingColumns=True)
+    figures = "sum(rows)", "count_if(rows > 0) >= count_if(rows = 0)", "IF(min(run) = max(run), min(run), NULL)"
+    totals = per_file.where(in_scope(scope)).groupBy(*PARTITION_KEYS).agg(*map(F.expr, figures))
+    return {Partition(*row[:3]): (Contents(*row[3:5]), row[5] or None) for row in take_partitions(totals)}
+
+
+def withdraw_partitions(spark: SparkSession, dataset: str, partitions: Collection[Partition]) -> None:
+    """Take partitions out of a dataset. Their files are kept under `{dataset}.withdrawn`, which readers never see."""
+    if not partitions:
+        return
+    root, unwanted = locate(spark, dataset)[0], set(partitions)
+    found = files.find(spark, root, "/".join(f"{key}=*" for key in PARTITION_KEYS))
+    leaves = {tuple(path.split("/")[-3:]): scope_of(path) in unwanted for path in found}
+    in_use = {leaf[:depth] for leaf, goes in leaves.items() if not goes for depth in (1, 2)}
+    emptied = {next(leaf[:n] for n in (1, 2, 3) if leaf[:n] not in in_use) for leaf, goes in leaves.items() if goes}
+    kept_at = f"{dataset.rstrip('/')}.withdrawn/{uuid.uuid4().hex}"
+    for folder in map("/".join, sorted(emptied)):
+        files.rename(spark, f"{root}/{folder}", f"{kept_at}/{folder}")
+
+
+def scope_of(path: str) -> tuple:
+    """The leading partition keys that a path into a dataset names, such as `(2018,)` for one cycle's folder."""
+    inner = INNER_PATH.search(path.rstrip("/"))
+    if not inner:
+        return ()
+    cycle, *names = (folder.partition("=")[2] for folder in inner[0].split("/")[1 : len(PARTITION_KEYS) + 1])
+    return int(cycle), *("" if name == EMPTY_NAME else unquote(name) for name in names)
+
+
+def in_scope(scope: tuple) -> Column:
+    """Whether a row's partition begins with these keys."""
+    return F.expr(" AND ".join(["true", *(f"{key} = {literal(value)}" for key, value in zip(PARTITION_KEYS, scope))]))
 
 
 def take_partitions(table: DataFrame) -> list[Row]:
@@ -121,6 +127,6 @@ def _keys_in_path(file_uri: Column) -> list[Column]:
     keys = []
     for field in PARTITION_SCHEMA:
         folder = F.regexp_extract(unescape(file_uri), f"(?s).*/{field.name}=([^/]*)/", 1)
-        value = F.when(folder == "__HIVE_DEFAULT_PARTITION__", "").otherwise(unescape(folder))
+        value = F.when(folder == EMPTY_NAME, "").otherwise(unescape(folder))
         keys.append(value.try_cast(field.dataType).alias(field.name))
     return keys

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from crosswave import design
 from crosswave.functions.ids import zero_pad
+from crosswave.runtime import pin_as_table
 from crosswave.sources.csv import read_csv
+from crosswave.sources.datasets import write_compact
 from crosswave.sources.sas import read_sas
 
 TREND_SCHEMA = (
@@ -15,14 +17,26 @@ TREND_SCHEMA = (
 BACKPORT_SCHEMA = "row_id bigint, cnt string, schoolid string, studentid string, escs_trend double"
 
 
-def ingest_trend_csv(spark: SparkSession, path: str, first_ordinal: int = 4, *, multiline: bool = True) -> DataFrame:
+def ingest_trend_csv(
+    spark: SparkSession,
+    path: str,
+    first_ordinal: int = 4,
+    *,
+    multiline: bool | None = None,
+    quarantine: str | None = None,
+) -> DataFrame:
     """Load the rescaled indices of the cycles from `first_ordinal` on, under the standard student keys.
 
-    Turn `multiline` off to have large files read by many tasks, if no cell holds a line break.
+    Large files are read by many tasks; see `read_csv` for `multiline`. A record that does not fit the schema is an
+    error, unless a `quarantine` folder is given: then it is stored there with its `file`, and the others are loaded.
     """
-    rows = read_csv(spark, path, TREND_SCHEMA, multiline=multiline).where(F.col("nth_cycle") >= first_ordinal)
+    rows = read_csv(spark, path, TREND_SCHEMA, multiline=multiline, rejects="rejected" if quarantine else None)
+    if quarantine:
+        parsed = pin_as_table(rows, "parsed")
+        write_compact(parsed.where("rejected IS NOT NULL").select("rejected.*"), quarantine)
+        rows = parsed.where("rejected IS NULL")
     indices = (F.col(f"{index}_trend").alias(index) for index in ("escs", "hisei", "homepos"))
-    return rows.select(*_standard_keys(), *indices)
+    return rows.where(F.col("nth_cycle") >= first_ordinal).select(*_standard_keys(), *indices)
 
 
 def ingest_sas_backports(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,64 +1,115 @@
-"""Replacing a stored dataset so that readers always find one whole version.
+"""Replacing a stored dataset so that readers always find one whole version, on any store.
 
-A new version is written and checked under a name of its own. Renaming it to `{dataset}.next` publishes it: readers
-prefer that folder from then on. Two more renames set the old version aside and give the new one the plain name.
-This relies on folders being renamed in one step, as on HDFS, local disks and stores with real directories.
+    dataset/_versions/3fa2.../cycle=2000/...    written once, and never moved
+    dataset/CURRENT-000002                      one line: the folder of version 2
+
+Nothing is renamed, since object stores rename a folder by copying it file by file. The commit is the pointer, a new
+small file that is written last. Readers follow the highest pointer that is complete, so wherever a writer stops they
+get the old version or the new one. Tools that know nothing of pointers fail on them instead of reading old data;
+give those the `current_version`. Old versions stay until their owner removes them.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from crosswave.errors import PublicationConflictError
 from crosswave.sources import files
 
-UPCOMING_SUFFIX = ".next"
+POINTER_PREFIX = "CURRENT-"
+VERSIONS_FOLDER = "_versions"
+WHOLE_POINTER = re.compile(rf"({VERSIONS_FOLDER}/[0-9a-f]{{32}})\n")
+
+# What a write leaves in its folder: data files, partition folders, pointers, markers and checksums.
+OUTPUT_NAMES = f"{{part-*,cycle=*,{POINTER_PREFIX}*,_*,.*}}"
+
+
+class Version(NamedTuple):
+    """A publication's number, from 1, and the folder that it points to."""
+
+    number: int
+    folder: str
+
+
+def published_versions(spark: SparkSession, dataset: str) -> Iterator[Version]:
+    """The dataset's publications, the latest first. A pointer whose writer stopped halfway does not count."""
+    for number in _pointer_numbers(spark, dataset):
+        if whole := WHOLE_POINTER.fullmatch(files.read_text(spark, _pointer(dataset, number))):
+            yield Version(number, f"{dataset.rstrip('/')}/{whole[1]}")
 
 
 def current_version(spark: SparkSession, dataset: str) -> str:
-    """The folder that holds the latest published version."""
-    dataset = dataset.rstrip("/")
-    return dataset + UPCOMING_SUFFIX if files.exists(spark, dataset + UPCOMING_SUFFIX) else dataset
+    """The folder that holds the latest published version. A folder without pointers is its own version."""
+    return next((version.folder for version in published_versions(spark, dataset)), dataset.rstrip("/"))
+
 
+def version_folder(spark: SparkSession, dataset: str, number: int) -> str:
+    """The folder of an earlier publication. One that never was, or has been removed, is an error."""
+    folder = dict(published_versions(spark, dataset)).get(number)
+    if folder is None or not files.exists(spark, folder):
+        raise FileNotFoundError(f"{dataset} has no version {number}")
+    return folder
 
-def begin_version(spark: SparkSession, dataset: str) -> str:
-    """A new folder beside the dataset. Unless it is published, it is removed when the application ends."""
-    files.require_replaceable(spark, dataset)
-    return files.make_temporary_folder(spark, f"{dataset.rstrip('/')}.staged")
+
+@contextmanager
+def new_version(spark: SparkSession, dataset: str, *, based_on: str | None = None) -> Iterator[str]:
+    """A new, empty folder in which to write and check a version, which is published when the block ends.
+
+    An error in the block publishes nothing. If another writer has published since the block began, or since the
+    version that this one is `based_on`, theirs stays and this one raises `PublicationConflictError`.
+    """
+    require_replaceable(spark, dataset)
+    based_on = based_on or current_version(spark, dataset)
+    with files.provisional_folder(spark, f"{dataset.rstrip('/')}/{VERSIONS_FOLDER}") as folder:
+        yield folder
+    _point_to(spark, dataset, folder, based_on)
 
 
-def publish_version(spark: SparkSession, staged: str, dataset: str) -> None:
-    """Make a folder from `begin_version` the dataset. The old version stays as `{dataset}.previous-*`."""
-    dataset = dataset.rstrip("/")
-    _take_plain_name(spark, dataset)
-    files.rename(spark, staged, dataset + UPCOMING_SUFFIX)
-    _take_plain_name(spark, dataset)
+def restore_version(spark: SparkSession, dataset: str, number: int) -> None:
+    """Make an earlier version of a dataset the current one again. No data is copied, and no version is lost."""
+    _point_to(spark, dataset, version_folder(spark, dataset, number), current_version(spark, dataset))
 
 
 @contextmanager
-def new_version(spark: SparkSession, path: str) -> Iterator[str]:
-    """An empty or missing folder in which to write all of `path` anew: `path` itself, unless that holds an output.
+def plain_replacement(spark: SparkSession, path: str) -> Iterator[str]:
+    """An empty or missing folder for an export that other tools open by its name: `path` itself, unless that is taken.
 
-    An earlier output keeps its name until the write has succeeded, and then stays as `{path}.previous-*`.
+    An earlier export keeps its name until the write has succeeded, and then stays as `{path}.previous-*`. That takes
+    two renames. On a store that renames by copying, write the export into a `new_version` instead.
     """
-    files.require_replaceable(spark, path)
-    if not files.has_child(spark, current_version(spark, path), "*"):
+    path = path.rstrip("/")
+    require_replaceable(spark, path)
+    if not files.has_child(spark, path, "*"):
         yield path
         return
-    staged = begin_version(spark, path)
+    staged = files.make_temporary_folder(spark, f"{path}.staged")
     yield staged
-    publish_version(spark, staged, path)
+    files.rename(spark, path, f"{path}.previous-{uuid.uuid4().hex}")
+    files.rename(spark, staged, path)
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise an error if `path` holds anything but the output of an earlier write, so that a typo costs no data."""
+    if not files.holds_only(spark, path, OUTPUT_NAMES):
+        raise FileExistsError(f"{path} holds other files than an earlier output, and will not be replaced")
+
+
+def _point_to(spark: SparkSession, dataset: str, folder: str, based_on: str) -> None:
+    # The number is chosen before the check, so that a writer who gets in between takes the same one.
+    pointer = _pointer(dataset, max(_pointer_numbers(spark, dataset), default=0) + 1)
+    line = folder.removeprefix(f"{dataset.rstrip('/')}/") + "\n"
+    if current_version(spark, dataset) != based_on or not files.create_text(spark, pointer, line):
+        raise PublicationConflictError(f"Another writer has published {dataset}; {folder} was not published")
 
 
-def set_aside(spark: SparkSession, dataset: str) -> None:
-    """Keep a dataset, if there is one, as `{dataset}.previous-*` until its owner removes it."""
-    if files.exists(spark, dataset):
-        files.require_replaceable(spark, dataset)
-        files.rename(spark, dataset, f"{dataset}.previous-{uuid.uuid4().hex}")
+def _pointer(dataset: str, number: int) -> str:
+    return f"{dataset.rstrip('/')}/{POINTER_PREFIX}{number:06}"
 
 
-def _take_plain_name(spark: SparkSession, dataset: str) -> None:
-    if files.exists(spark, dataset + UPCOMING_SUFFIX):
-        set_aside(spark, dataset)
-        files.rename(spark, dataset + UPCOMING_SUFFIX, dataset)
+def _pointer_numbers(spark: SparkSession, dataset: str) -> list[int]:
+    names = files.child_names(spark, dataset, POINTER_PREFIX + "[0-9]" * 6)
+    return sorted((int(name.removeprefix(POINTER_PREFIX)) for name in names), reverse=True)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crosswave.sources import files
+from crosswave.sources.versions import current_version
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,11 @@ class Pace:
     interval: str | None = None
 
     def read(self, spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-        """The rows of a folder of files, or of a single file, as a stream with a declared schema."""
+        """The rows of a folder of files, or of a single file, as a stream with a declared schema.
+
+        Of a dataset with versions, the stream follows the one that is current when it starts.
+        """
+        path = current_version(spark, path)
         if files.exists(spark, path) and not files.is_folder(spark, path):
             # The file source accepts a single file only in the form of a pattern.
             folder, _, name = path.rpartition("/")
