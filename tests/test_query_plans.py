@@ -10,15 +10,15 @@ from crosswave.harmonize.status import splice_trend_scales
 from crosswave.imputation.matching import impute_pmm
 from crosswave.operators.columns import family
 from crosswave.operators.joins import attach_summary
+from crosswave.plans.harmonization import with_set_aside_reason
 from crosswave.plans.imputed import impute_students
-from crosswave.plans.wide import with_set_aside_reason
 from crosswave.queries import estimates, harmonization, imputations, students, trends
 from crosswave.reports.subsets import subset_covered_always
 from crosswave.sources import datasets
 from crosswave.sources.tables import read_table
 from crosswave.streaming.appends import start_pivoting
 from crosswave.streaming.arrivals import await_all
-from tests.support import data_files, plan_of
+from tests.support import current_folder, data_files, plan_of
 
 
 def operators(df, name: str) -> int:
@@ -91,7 +91,7 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, settings, tmp_path):
     keys = ["2018 AS cycle", "'A' AS country", "string(id < 10) AS region"]
     rows = spark.range(200_000).selectExpr("hash(id) AS x", *keys)
     datasets.write_partitioned(rows, str(tmp_path), level=datasets.WORKING_LEVEL)
-    assert len(data_files(tmp_path / "cycle=2018/country=A/region=false")) > 1
+    assert len(data_files(current_folder(spark, tmp_path) / "cycle=2018/country=A/region=false")) > 1
 
 
 def test_a_stream_also_spreads_a_hot_partition_over_tasks(spark, settings, tmp_path):

@@ -13,7 +13,7 @@ from crosswave.plans.long import pivot_dataset
 from crosswave.sources import datasets, partitions, releases
 from crosswave.sources.csv import read_csv, write_csv
 from crosswave.sources.tables import assessments_schema, read_table
-from tests.support import assert_same_rows, data_files, plan_of, row_set
+from tests.support import assert_same_rows, current_folder, data_files, plan_of, row_set
 
 SCHEMA = "x int, cycle int, country string, region string"
 NAMES = ["Tüvrenya", "Ilvar/Doss", "Nahm + Selu", "a%20b: c=d", "", " padded ", "Côte d'Arvel", "back\\slash"]
@@ -33,7 +33,7 @@ def test_names_survive_as_folders(spark, tmp_path, names):
 def test_replacing_leaves_other_partitions_untouched_and_can_be_repeated(spark, tmp_path):
     stored = spark.createDataFrame([(1, 2000, "A", "North"), (2, 2000, "A", "North"), (3, 2000, "A", "South")], SCHEMA)
     datasets.write_partitioned(stored, str(tmp_path))
-    south = data_files(tmp_path / "cycle=2000/country=A/region=South")
+    south = data_files(current_folder(spark, tmp_path) / "cycle=2000/country=A/region=South")
     for _ in range(2):
         datasets.replace_partitions(spark.createDataFrame([(9, 2000, "A", "North")], SCHEMA), str(tmp_path))
     assert sorted(row.x for row in datasets.read_dataset(spark, str(tmp_path)).collect()) == [3, 9]
@@ -153,7 +153,8 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, write):
 @pytest.mark.parametrize("write", [datasets.write_partitioned, datasets.write_compact, write_csv])
 def test_an_earlier_output_survives_a_failed_write_and_is_kept_beside_a_new_one(spark, tmp_path, write):
     def stored(folder) -> list[int]:
-        table = read_csv(spark, str(folder)) if write is write_csv else spark.read.parquet(str(folder))
+        folder = str(current_folder(spark, folder))
+        table = read_csv(spark, folder) if write is write_csv else spark.read.parquet(folder)
         return [int(row.x) for row in table.collect()]
 
     rows, output = spark.createDataFrame([(1, 2000, "A", "North")], SCHEMA), tmp_path / "output"
@@ -162,4 +163,5 @@ def test_an_earlier_output_survives_a_failed_write_and_is_kept_beside_a_new_one(
         write(rows.withColumn("x", F.expr("IF(x = 1, raise_error('stopped'), x)")), str(output))
     assert stored(output) == [1]
     write(rows.withColumn("x", F.lit(2)), str(output))
-    assert [stored(folder) for folder in (output, *tmp_path.glob("output.previous-*"))] == [[2], [1]]
+    earlier = {*tmp_path.glob("output.previous-*"), *output.glob("_versions/*")} - {current_folder(spark, output)}
+    assert [stored(folder) for folder in (output, *earlier)] == [[2], [1]]
