@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +48,7 @@ def score_texts(
     - `bits_per_byte`: the same as a code length, where the end counts as a byte.
 
     A null text is empty, so only its end is scored. Without training rows every byte is equally likely.
+    An empty table has no scores.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}")
@@ -124,8 +126,8 @@ def _coded(count: Column, total: Column, distinct: Column, escaped: Column) -> C
 
 
 def _byte_grams(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
-    """Each byte of each text, and its end, with the `order` bytes before it as one big-endian number."""
-    data, bounds = byte_view(texts)
+    """Each byte of each lower-cased text, and its end, with the `order` bytes before it as one big-endian number."""
+    data, bounds = byte_view(pc.ascii_lower(texts))
     padded = np.concatenate([np.zeros(8, np.uint8), np.insert(data, bounds[1:], BOUNDARY)])
     bounds = bounds + np.arange(len(bounds))
     grams = np.ndarray(bounds[-1], ">i8", padded, offset=1, strides=(1,)).astype(np.int64)
