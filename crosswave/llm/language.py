@@ -2,14 +2,15 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswave.errors import DataCheckError
 from crosswave.llm.frames import packed_row, share, unpack_row
 from crosswave.llm.texts import (
     bounds_of,
@@ -22,6 +23,7 @@ from crosswave.llm.texts import (
     whole_text,
     with_text_results,
 )
+from crosswave.runtime import pin_as_table
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -29,65 +31,105 @@ LONGEST_NGRAM = 4
 BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
 # Bounds the broadcast matrix, which takes half a megabyte per language.
-MAX_LANGUAGES = 256
+LANGUAGES_PER_PASS = 256
 LANGUAGES_PER_TASK = 32
 CHARACTERS_AT_ONCE = 1 << 19
 # The prior odds that a text is in none of the learned languages, in which case all n-grams are equally likely.
 UNKNOWN_ODDS = 0.01
+TALLIES = ("best", "total", "unknown")
 GOLDEN_RATIO_32 = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """Languages in sorted order, their log priors, and a row of n-gram bucket log probabilities for each."""
+class _Matrix:
+    """Some languages in sorted order, their log priors, and a row of n-gram bucket log probabilities for each."""
 
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The stored `counts` per language and n-gram bucket, of `size` languages, whose `largest` has so many n-grams."""
+
+    counts: DataFrame
+    size: int
+    largest: int
+    smoothing: float
+
+    @property
+    def languages(self) -> list[str]:
+        """The languages in sorted order."""
+        return [name for names in self._passes() for name in names]
+
+    def matrices(self) -> Iterator[_Matrix]:
+        """The matrix of log probabilities, `LANGUAGES_PER_PASS` rows at a time."""
+        totals = _by_bucket(self.counts.groupBy("bucket").agg(F.sum("count")).toArrow().columns)
+        # An n-gram that no language has favours none of them. Smoothing alone would credit it to the smallest.
+        unseen = np.log(self.smoothing / (self.largest + self.smoothing * BUCKETS))
+        for names in self._passes():
+            own = self.counts.where(F.col("language").between(names[0], names[-1])).groupBy("language")
+            found = own.agg(F.collect_list(F.struct("bucket", "count"))).toArrow().sort_by("language")
+            matrix = _Matrix(names, np.empty(len(names)), np.empty((len(names), BUCKETS), "f4"))
+            for row, cells in enumerate(found.columns[1]):
+                ngrams, (texts,) = np.split(_by_bucket(cells.values.flatten()), [BUCKETS])
+                smoothed = np.log((ngrams + self.smoothing) / (ngrams.sum() + self.smoothing * BUCKETS))
+                matrix.log_priors[row] = np.log(texts / totals[BUCKETS])
+                matrix.log_probabilities[row] = np.where(totals[:BUCKETS] > 0, smoothed, unseen)
+            yield matrix
+
+    def _passes(self) -> Iterator[list[str]]:
+        remaining = everyone = self.counts.where(F.col("bucket") == BUCKETS).select("language")
+        for _ in range(0, self.size, LANGUAGES_PER_PASS):
+            names = [row.language for row in remaining.orderBy("language").take(LANGUAGES_PER_PASS)]
+            remaining = everyone.where(F.col("language") > names[-1])
+            yield names
+
+
 def fit_language_model(
     df: DataFrame, *, text: str = "text", label: str = "lang", smoothing: float = 0.1
 ) -> LanguageModel:
-    """Count the n-grams of all rows that have a label and a letter.
+    """Count the n-grams of all rows that have a label and a letter, for any number of languages.
 
     Tasks sum their counts before the shuffle, so a dominant language is no hot key. Repeated rows count each
-    time. Without such rows the model knows no language; more than `MAX_LANGUAGES` are an error.
+    time. Without such rows, as in an empty table, the model knows no language.
     """
     limit_batch_bytes(df.sparkSession)
     rows = df.select(F.col(label).cast("string").alias("language"), whole_text(text).alias("text"))
-    labelled = rows.dropna(subset="language")
-    if labelled.select("language").distinct().count() > MAX_LANGUAGES:
-        raise DataCheckError(f"{label} holds more than {MAX_LANGUAGES} languages")
-    cells = (
-        labelled.where(F.col("text").rlike(LETTER))
-        .mapInArrow(_count_ngrams, "language string, bucket long, count long")
-        .groupBy("language", "bucket")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("language")
-        .agg(F.collect_list(F.struct("bucket", "count")).alias("cells"))
-        .toArrow()
-        .sort_by("language")
-    )
-    counts = np.zeros((len(cells), BUCKETS + 1))
-    for row, found in zip(counts, cells["cells"]):
-        row[found.values.field("bucket").to_numpy()] = found.values.field("count").to_numpy()
-    ngrams, texts = counts[:, :BUCKETS], counts[:, BUCKETS]
-    log_probabilities = np.log((ngrams + smoothing) / (ngrams.sum(axis=1, keepdims=True) + smoothing * BUCKETS))
-    # An n-gram that no language has favours none of them. Smoothing alone would credit it to the smallest.
-    log_probabilities[:, ~ngrams.any(axis=0)] = log_probabilities.min(initial=0)
-    return LanguageModel(cells["language"].to_pylist(), np.log(texts / texts.sum()), log_probabilities.astype("f4"))
+    labelled = rows.dropna(subset="language").where(F.col("text").rlike(LETTER))
+    partial_counts = labelled.mapInArrow(_count_ngrams, "language string, bucket long, count long")
+    counts = pin_as_table(partial_counts.groupBy("language", "bucket").agg(F.sum("count").alias("count")), "ngrams")
+    sizes = counts.where(F.col("bucket") < BUCKETS).groupBy("language").agg(F.sum("count").alias("ngrams"))
+    return LanguageModel(counts, *sizes.selectExpr("count(*)", "nvl(max(ngrams), 0)").first(), smoothing)
 
 
 def identify_language(df: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
-    """Add the most probable language `lang_pred` and its probability `score`, without a shuffle.
+    """Add the most probable language `lang_pred` and its probability `score`, in place of columns so named.
 
     A text that resembles no learned language still gets the nearest one, but with a score near 0. Ties go to the
     language that sorts first. A text that is null or has no letter gets `und` and 0, as does every text if the
-    model knows no language.
+    model knows no language. Nothing is shuffled. A model that is too large for one broadcast is applied in several
+    passes, with the same result, and the rows are stored in between.
     """
-    shared = share(df.sparkSession, model)
-    return with_text_results(df, text, lambda texts: _predict(texts, shared.value), "lang_pred string, score double")
+    nothing = F.lit(-np.inf)
+    rows = df.select(packed_row(), F.expr("string(NULL) AS leader"), *(nothing.alias(name) for name in TALLIES))
+    for matrix in model.matrices():
+        shared = share(df.sparkSession, matrix)
+        schema = "language string, evidence double, all_evidence double, unknown double"
+        rows = with_text_results(rows, f"row.{text}", partial(_predict, shared), schema).selectExpr(
+            "row",
+            "IF(evidence > best, language, leader) AS leader",
+            "greatest(best, evidence) AS best",
+            f"{_log_sum('total', 'all_evidence')} AS total",
+            "unknown",
+        )
+        if model.size > LANGUAGES_PER_PASS:
+            rows = pin_as_table(rows, "languages")
+            shared.destroy()
+    score = f"IF(leader IS NULL, 0D, exp(best - {_log_sum('total', 'unknown')})) AS score"
+    judged = rows.selectExpr("row", f"nvl(leader, '{UNDETERMINED}') AS lang_pred", score)
+    return unpack_row(judged, "lang_pred", "score")
 
 
 def filter_languages(
@@ -102,11 +144,19 @@ def filter_languages(
 
     Texts without a letter always go. A model that knows no language has no grounds to reject the others.
     """
-    if not model.languages:
+    if not model.size:
         return df.where(whole_text(text).rlike(LETTER))
-    wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     judged = identify_language(df.select(packed_row()), model, text=f"row.{text}")
-    return unpack_row(judged.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)))
+    is_wanted = F.lit(True) if languages is None else F.col("lang_pred").isin(*languages)
+    return unpack_row(judged.where(is_wanted & (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))
+
+
+def _log_sum(left: str, right: str) -> str:
+    return f"(greatest({left}, {right}) + log1p(exp(-abs({left} - {right}))))"
+
+
+def _by_bucket(buckets_and_counts: Sequence[pa.Array]) -> np.ndarray:
+    return np.bincount(*(column.to_numpy() for column in buckets_and_counts), minlength=BUCKETS + 1)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +206,7 @@ def _hashed_ngrams(codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.n
         yield hashes[1:, start - first :] >> (32 - BUCKET_BITS), bounds.clip(start, end) - start
 
 
-def _log_likelihoods(buckets: np.ndarray, bounds: np.ndarray, model: LanguageModel) -> np.ndarray:
+def _log_likelihoods(buckets: np.ndarray, bounds: np.ndarray, model: _Matrix) -> np.ndarray:
     """The sparse matrix of n-gram counts, with a row per text, times the model's matrix."""
     first_cells = (np.arange(len(bounds)) * BUCKETS).astype(np.min_scalar_type(len(bounds) * BUCKETS))
     cells, counts = np.unique(buckets + first_cells[owners(bounds)], return_counts=True)
@@ -164,15 +214,13 @@ def _log_likelihoods(buckets: np.ndarray, bounds: np.ndarray, model: LanguageMod
     return np.column_stack([sum_by_text(counts * row[columns], rows) for row in model.log_probabilities])
 
 
-def _predict(texts: pa.Array, model: LanguageModel) -> tuple:
-    if not model.languages:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-    codes, bounds = _characters(texts)
-    likelihoods = sum(_log_likelihoods(*stretch, model) for stretch in _hashed_ngrams(codes, bounds))
+def _predict(shared: Broadcast, texts: pa.Array) -> tuple:
+    """The best language of a matrix and its evidence, that of all its languages together, and that of none."""
+    matrix, (codes, bounds) = shared.value, _characters(texts)
+    likelihoods = sum(_log_likelihoods(*stretch, matrix) for stretch in _hashed_ngrams(codes, bounds))
     # Every character was counted once per n-gram length, which would overstate the certainty.
-    evidence = likelihoods / LONGEST_NGRAM + model.log_priors
+    evidence = likelihoods / LONGEST_NGRAM + matrix.log_priors
     unknown = np.log(UNKNOWN_ODDS) - np.log(BUCKETS) * np.diff(bounds)
-    score = np.exp(evidence.max(axis=1) - np.logaddexp(np.logaddexp.reduce(evidence, axis=1), unknown))
-    has_letter = pc.match_substring_regex(texts, LETTER)
-    best = pa.array(model.languages).take(evidence.argmax(axis=1))
-    return pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, score, 0.0)
+    best = pa.array(matrix.languages).take(evidence.argmax(axis=1))
+    with_letters = pc.if_else(pc.match_substring_regex(texts, LETTER), best, None)
+    return with_letters, evidence.max(axis=1), np.logaddexp.reduce(evidence, axis=1), unknown

@@ -5,7 +5,6 @@ from collections import Counter
 
 import pytest
 
-from crosswave.errors import DataCheckError
 from crosswave.llm import queries
 from crosswave.llm.language import filter_languages, fit_language_model, identify_language
 from crosswave.sources.tables import read_table
@@ -75,6 +74,13 @@ def test_without_labels_nothing_is_identified(spark, tmp_path):
         assert [row[2:] for row in queries.predicted_languages(spark, folder).collect()] == [("und", 0)] * len(texts)
 
 
-def test_a_label_column_of_free_text_is_refused(spark):
-    with pytest.raises(DataCheckError, match="more than 256"):
-        fit_language_model(spark.range(300).selectExpr("'text' AS text", "string(id) AS lang"))
+def test_three_hundred_languages_are_told_apart_alike_in_one_pass_or_two(spark, monkeypatch):
+    texts, labels = [chr(0x4E00 + n) * (9 + n % 5) for n in range(300)], [f"l{n:03}" for n in range(300)]
+    model = fit_language_model(frame(spark, documents([*texts, texts[0]], lang=[*labels, "twin of the first"])))
+    rows = frame(spark, documents([*texts, texts[1][:1] + texts[299][:1], None]))
+    in_passes = rows_of(identify_language(rows, model), "doc_id")
+    assert [row["lang_pred"] for row in in_passes[:300]] == labels
+    assert in_passes[0]["score"] == pytest.approx(0.5, abs=1e-3)
+
+    monkeypatch.setattr("crosswave.llm.language.LANGUAGES_PER_PASS", 301)
+    assert rows_of(identify_language(rows, model), "doc_id") == list(map(pytest.approx, in_passes))
