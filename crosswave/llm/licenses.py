@@ -29,38 +29,74 @@ PASSAGES = "n_words long, passages array<struct<first_word: long, stride: long,
 
 @dataclass(frozen=True)
 class Template:
-    """The wording of a notice. Words in `unless` mark a sister license, so a notice with one gets no label from it."""
+    """The wording of a notice. Words in `unless` mark a sister license, so a notice with one gets no label from it.
+
+    A short identifier means something else with its words apart, so one that is `exact` only labels word for word.
+    """
 
     label: str
     wording: str
     unless: str = ""
-
-
-# Common short notices, and the opening or warranty sentences of widely used licenses.
+    exact: bool = False
+
+
+# How the common SPDX identifiers begin, with the label of their family.
+SPDX_LABELS = {
+    "MIT": "mit",
+    "Apache-2": "apache-2",
+    "BSD": "bsd",
+    "0BSD": "bsd",
+    "ISC": "isc",
+    "Zlib": "zlib",
+    "BSL": "boost",
+    "MPL": "mpl",
+    "EPL": "epl",
+    "GPL": "gpl",
+    "LGPL": "lgpl",
+    "AGPL": "agpl",
+    "GFDL": "gfdl",
+    "CC0": "cc0",
+    "Unlicense": "unlicense",
+}
+
+# Common short notices, and the standard headers and granting sentences of widely used licenses.
 TEMPLATES = (
     Template("mit", "under the MIT license"),
-    Template("mit", "SPDX-License-Identifier: MIT"),
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    Template("apache-2", "Apache License, Version 2"),
-    Template("apache-2", "apache.org/licenses/LICENSE-2.0"),
-    Template("apache-2", "SPDX-License-Identifier: Apache"),
+    Template("apache-1", "Apache License, Version 1", exact=True),
+    Template("apache-1", "Apache Software License, Version 1", exact=True),
+    Template("apache-2", "Apache License, Version 2", exact=True),
+    Template("apache-2", "Apache License 2.0", exact=True),
+    Template("apache-2", "apache.org/licenses/LICENSE-2.0", exact=True),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose without fee"),
+    Template("zlib", "The origin of this software must not be misrepresented; you must not claim that you wrote"),
+    Template("boost", "Boost Software License", exact=True),
     Template("mpl", "Mozilla Public License"),
+    Template("mpl", "mozilla.org/MPL/2.0", exact=True),
     Template("epl", "Eclipse Public License"),
     Template("gpl", "GNU General Public License", unless="lesser library affero"),
     Template("lgpl", "Lesser General Public License"),
+    Template("lgpl", "GNU Library General Public License", exact=True),
     Template("agpl", "Affero General Public License"),
     Template("gfdl", "GNU Free Documentation License"),
-    Template("cc-by", "CC BY 4.0", unless="nc nd sa"),
-    Template("cc-by", "Creative Commons Attribution", unless="noncommercial non noderivatives sharealike share"),
+    Template("cc-by", "CC BY 4.0", exact=True),
+    Template("cc-by", "CC BY 3.0", exact=True),
+    Template("cc-by", "Creative Commons Attribution", "noncommercial non noderivatives noderivs no sharealike share"),
     Template("cc-by-nc", "CC BY-NC"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    Template("cc-by-nc-nd", "CC BY-NC-ND", exact=True),
+    Template("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
+    Template("cc-by-nc-sa", "CC BY-NC-SA", exact=True),
+    Template("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+    Template("cc-by-nd", "CC BY-ND", exact=True),
+    Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives", unless="noncommercial non"),
+    Template("cc-by-sa", "CC BY-SA", exact=True),
+    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike", unless="noncommercial non"),
     Template("cc0", "CC0 1.0 Universal"),
     Template("unlicense", "free and unencumbered software released into the public domain"),
     Template("all-rights-reserved", "All rights reserved"),
+    *(Template(label, f"SPDX-License-Identifier: {name}", exact=True) for name, label in SPDX_LABELS.items()),
 )
 
 
@@ -82,8 +118,9 @@ def scan_licenses(
     counted from 0, the `template`'s index and `label`, the `containment`, whether it is `contradicted`, and in
     `verbatim` its first word if an exact copy begins there. Each copy is thus listed once. A word of `unless`
     contradicts if it stands among the block's words of the template or right beside them, even outside the block.
+    So does anything short of an exact copy, for a template that must be `exact`.
     `labels` are sorted, and like `score` ignore contradicted matches. A text without matches, such as a null or empty
-    one, has empty lists and score 0. Other input columns are left out.
+    one, has empty lists and score 0. Other input columns are left out, and an empty table stays empty.
     """
     wordings = [_words(template.wording) for template in templates]
     if not wordings or not all(wordings) or sum(map(len, wordings)) > MAX_TEMPLATE_WORDS or not 0 < threshold <= 1:
@@ -150,6 +187,7 @@ def _patterns(templates: Sequence[Template], vocabulary: pa.Array, threshold: fl
                 "wanted": wanted,
                 "needed": needed,
                 "prefix": wanted[: len(wanted) - needed + 1],
+                "exact": template.exact,
                 "unless": np.array([rank[word] for word in _words(template.unless)], np.int32),
             }
         )
@@ -210,19 +248,21 @@ def _join_blocks(passages: DataFrame, patterns: DataFrame) -> DataFrame:
         probes.join(F.broadcast(postings), ["stride", "word"])
         .where("size(held) >= needed")
         .where("least(size(held) - held_at, size - wanted_at) >= needed")
-        .join(F.broadcast(patterns.select("template", "label", "wording", "wanted", "unless")), "template")
+        .join(F.broadcast(patterns.select("template", "label", "wording", "wanted", "unless", "exact")), "template")
         .withColumn("shared", F.array_intersect("held", "wanted"))
     )
     is_wanted = "transform(words, each -> array_contains(wanted, each))"
     first, last = f"array_position({is_wanted}, true)", f"size(words) + 1 - array_position(reverse({is_wanted}), true)"
     notice_and_neighbours = F.expr(f"slice(framed, int({first}), int({last} - {first}) + 3)")
+    is_copy = "slice(words, 1, size(wording)) = wording"
+    is_contradicted = F.arrays_overlap(notice_and_neighbours, "unless") | F.expr(f"exact AND NOT {is_copy}")
     match = F.struct(
         "first_word",
         "template",
         "label",
         F.expr("size(shared) / size").alias("containment"),
-        F.arrays_overlap(notice_and_neighbours, "unless").alias("contradicted"),
-        F.expr("IF(slice(words, 1, size(wording)) = wording, array(first_word), array())").alias("verbatim"),
+        is_contradicted.alias("contradicted"),
+        F.expr(f"IF({is_copy}, array(first_word), array())").alias("verbatim"),
     )
     # A pair may meet on several prefix words, and counts only at the rarest word it shares.
     return candidates.where("size(shared) >= needed AND array_min(shared) = word").select("row", match.alias("match"))
