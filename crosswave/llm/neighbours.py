@@ -89,7 +89,8 @@ def search_index(
 
     The score is the inner product of the original vectors, added up from the first component in double precision.
     A short vector counts as filled up with zeros. A query never finds its own id, and ties go to the smaller id.
-    Enough cells are probed to return `k` rows if the index has them. Unusable queries get no rows.
+    Enough cells are probed to return `k` rows if the index has them. Unusable queries get no rows, and neither does
+    any query if the index is empty.
     """
     sizes = dict(index.rows.groupBy("cell").count().collect())
     emptiest_first = np.cumsum(sorted(sizes.get(cell, 0) for cell in range(index.router.cells)))

@@ -52,6 +52,7 @@ def encode_pieces(
     if the text has no more. Equal scores come in an order that depends only on the text. A null or empty text
     has no pieces and score 0. Texts are not normalised, so every segmentation decodes to exactly its text.
     With `verify`, the best one is decoded in the same pass, and `round_trip` says whether that gave the text back.
+    These columns replace any of the same name, such as an earlier `score`. Repeated rows stay, as does an empty table.
 
     With a unigram model these are the segmentations that SentencePiece itself ranks first. With a merge model the
     best is the one that it gives, and the score of each other includes `DEPARTURE_PENALTY` per departure from that.

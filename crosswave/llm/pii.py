@@ -69,7 +69,8 @@ def find_personal_data(df: DataFrame, *, text: str = "text") -> DataFrame:
     """Add `spans`: each `kind`, `start` and `end`, ordered as in `KINDS` and then by start. Nothing is shuffled.
 
     Positions count code points from 0, and ends are exclusive. Spans of one kind are leftmost and do not overlap;
-    those of different kinds may. A null or empty text has none.
+    those of different kinds may. A null or empty text has none. `spans` replaces any column of that name. Repeated
+    rows stay, and an empty table stays empty.
     """
     automaton = _automaton()
 

@@ -50,7 +50,8 @@ def filter_urls(
     `rules` maps a host and path prefix, such as `example.org/news/`, to `allow` or `block`. A rule fits its host and
     all subdomains, and the longest one wins; of equally long ones, a blocking one. Where none fits, a URL is blocked
     if its probability is above `threshold`. `score` is the log likelihood under the blocked URLs' model minus that
-    under the allowed URLs', per character. Contexts have up to `order` characters.
+    under the allowed URLs', per character. Contexts have up to `order` characters. The added columns replace any of
+    the same name, and an empty table stays empty.
 
     A URL that is null or lacks `://` has an empty host and path, so no rule fits; null is scored as empty. Unless
     the rules give both verdicts, there is nothing to compare and the probability is one half. `key` spreads
