@@ -11,6 +11,7 @@ out, by `pfair`; every block's slot then follows by arithmetic. No Python runs o
 import math
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,19 +23,53 @@ from crosswave.runtime import SPARE_TASKS, broadcast_if_small, pin_as_table, tas
 
 MAX_PERIOD = 10_000
 MIN_LOT_BITS = 8
+# A period of this many slots can still be broadcast.
+MAX_SLOTS = 1 << 20
 RESULTS = ("target_share", "block", "release", "deadline", "slot", "position", "in_mix")
 
 
-def tempered_weights(df: DataFrame, *, source: str = "source", power: float = 0.5) -> DataFrame:
+def tempered_weights(df: DataFrame, *, source: str = "source", power: float = 0.5, block_size: int = 1) -> DataFrame:
     """A table for `mix_sources` that damps dominant sources: the `weight` of every `source`, the null one included.
 
-    A weight is the number of rows that the source is meant to give. Sources of up to the mean size give all their
-    rows, and one that is x times the mean gives `x ** power` times the mean, to the nearest row.
+    A weight is the number of blocks that the source is meant to give. Sources of up to the typical size give all their
+    rows, and one that is x times as large gives `x ** power` times that size. The typical size is that of the average
+    row's source, which a long tail of tiny sources hardly moves. At the default power, a mix so loses at most 4/27 of
+    the corpus.
     """
     sizes = pin_as_table(df.groupBy(F.col(source).cast("string").alias("source")).count(), "sizes")
-    mean = sizes.agg(F.avg("count")).first()[0] or 1.0
-    damped = F.greatest(F.round(mean * (F.col("count") / mean) ** power).cast("long"), F.lit(1))
-    return sizes.select("source", F.least("count", damped).alias("weight"))
+    typical = sizes.selectExpr("sum(pow(count, 2)) / sum(count)").first()[0] or 1.0
+    damped = F.round(typical * (F.col("count") / typical) ** power).cast("long")
+    return sizes.select("source", F.ceil(F.least("count", damped) / block_size).alias("weight"))
+
+
+def balanced_mix(df: DataFrame, *, key: str = "doc_id", source: str = "source") -> DataFrame:
+    """`mix_sources` with `tempered_weights`, in the smallest blocks of which the corpus fills at most `MAX_SLOTS`.
+
+    So the schedule, and the work of making it, do not grow with the number of rows. Only each source's last block
+    may be short and take a slot beyond those.
+    """
+    block_size = max(1, math.ceil(df.count() / MAX_SLOTS))
+    weights = tempered_weights(df, source=source, block_size=block_size)
+    return mix_sources(df, weights, key=key, source=source, block_size=block_size)
+
+
+def with_stored_position(df: DataFrame) -> DataFrame:
+    """Add each row's `position`, from 0, in the order in which a sorted table was written as Parquet.
+
+    Spark reads files by size, so after a reread that order is only in their names and in the rows' places within
+    them. It is restored from those without a shuffle. A table that is not read from files is stored first, in the order
+    that it has. `position` replaces any column of that name.
+    """
+    try:
+        origin = df.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_stored_position(pin_as_table(df, "ordered"))
+    rows = df.select(packed_row(), origin["file_path"].alias("path"), origin["row_index"].alias("index"))
+    rows = rows.withColumn("file", F.xxhash64("path"))
+    sizes = rows.groupBy("file", "path", F.length("path").alias("digits")).agg((F.max("index") + 1).alias("size"))
+    ends = with_running_total(pin_as_table(sizes, "files"), [], ["digits", "path"], F.col("size"), "upto")
+    placed = rows.join(broadcast_if_small(ends.selectExpr("file", "upto - size AS earlier")), "file")
+    return unpack_row(placed.withColumn("position", F.expr("earlier + index")), "position")
 
 
 def mix_sources(
@@ -64,7 +99,8 @@ def mix_sources(
     Adds the source's `target_share`, the row's `block` with its `release`, `deadline` and `slot`, and a unique
     `position`. The mix ends at the first slot by which sources with over `max_idle` of the weight have run out;
     until then their slots stay empty. Later rows are scheduled too, but are not `in_mix`. Nor are the rows of
-    sources without weight, whose other results are null.
+    sources without weight, whose other results are null. These columns replace any of the same name, and an empty
+    table stays empty.
     """
     if block_size < 1 or not 0 <= max_idle < 1:
         raise ValueError("block_size must be positive, and max_idle at least 0 and below 1")

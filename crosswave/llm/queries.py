@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crosswave.llm.filter_audit import Repeats, judge_rows, removal_games
 from crosswave.llm.language import fit_language_model, identify_language
 from crosswave.llm.licenses import TEMPLATES, scan_licenses
-from crosswave.llm.mixing import mix_sources, tempered_weights
+from crosswave.llm.mixing import balanced_mix
 from crosswave.llm.neighbours import build_index, search_index
 from crosswave.llm.pieces import encode_pieces, load_vocabulary
 from crosswave.llm.pii import find_personal_data
@@ -70,8 +70,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in a fair interleaving of the sources that damps the dominant ones."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "source")
-    return mix_sources(documents, tempered_weights(documents))
+    return balanced_mix(read_table(spark, folder, "documents").select("doc_id", "source"))
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,7 +82,17 @@ def test_unlisted_null_and_repeated_rows(spark):
 def test_only_dominant_sources_are_damped_and_tiny_ones_keep_their_own_weights(spark):
     sizes = {"hot": 1600, "a": 200, "b": 100, "c": 80, None: 10, **{f"tiny{n}": 1 for n in range(10)}}
     weights = tempered_weights(frame(spark, with_sources(sizes)))
-    assert dict(weights.collect()) == {**sizes, "hot": 462, "a": 163}
+    typical = sum(size**2 for size in sizes.values()) / sum(sizes.values())
+    assert dict(weights.collect()) == {**sizes, "hot": round((1600 * typical) ** 0.5)}
+
+
+def test_a_tail_of_one_row_sources_costs_large_ones_little_and_blocks_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SLOTS", 1000)
+    rows = spark.range(52_000).selectExpr("id AS doc_id", "string(IF(id < 50000, id % 5, id)) AS source")
+    mix = mixing.balanced_mix(rows).where("in_mix").toArrow().to_pandas()
+    kept = mix["source"].value_counts()
+    assert len(kept) == 2005 and kept[:5].min() > 9500
+    assert mix["slot"].max() < 1000 + 2005 and mix.groupby("slot").size().max() == 52
 
 
 def test_a_hot_third_is_damped_and_the_long_tail_beside_it_is_kept_whole(spark):
@@ -92,12 +102,12 @@ def test_a_hot_third_is_damped_and_the_long_tail_beside_it_is_kept_whole(spark):
     kept = Counter(row["source"] for row in placed if row["in_mix"])
     hot = kept.pop("hot")
     assert kept == tail
-    assert 219 <= hot <= 222
+    assert 2314 <= hot <= 2340
     assert all(row["release"] <= row["slot"] < row["deadline"] for row in placed)
     assert len({row["position"] for row in placed}) == 12_000
 
 
-def test_sources_of_up_to_the_mean_size_lose_no_row_to_rounding(spark, tmp_path):
+def test_sources_of_up_to_the_typical_size_lose_no_row_to_rounding(spark, tmp_path):
     sizes = {f"s{n}": 170 + n for n in range(60)}
     mix = queries.source_mix(spark, folder_with(tmp_path, documents=with_sources(sizes))).where("in_mix")
     kept = dict(mix.groupBy("source").count().collect())
