@@ -1,45 +1,75 @@
 """From raw documents to a tokenized training mix.
 
-Each stage takes a session, the documents that the stage before kept, and the source folder. All but the last
-return the columns they were given.
+Each stage takes a session, the documents that the stage before kept, and the source folder. All but the last return
+the columns they were given, whatever their names. All read texts of any length whole, and leave an empty table empty.
 """
 
+import hashlib
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from crosswave.functions.numbers import digest_of_rows
 from crosswave.llm.frames import packed_row, unpack_row
 from crosswave.llm.language import filter_languages, fit_language_model
-from crosswave.llm.mixing import mix_sources, tempered_weights
+from crosswave.llm.mixing import balanced_mix, mix_sources, with_stored_position
 from crosswave.llm.pieces import encode_pieces, load_vocabulary
 from crosswave.llm.pii import mask_personal_data
 from crosswave.llm.simhash import drop_near_duplicates
 from crosswave.runtime import pin_as_table
-from crosswave.sources.tables import read_table
+from crosswave.sources import files
+from crosswave.sources.datasets import list_files
+from crosswave.sources.tables import read_table, table_path
+from crosswave.sources.versions import current_version, new_version
+
+Weights = Mapping[str | None, int]
+
+INPUTS_FILE = "_inputs"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are not likely in any one of them."""
+    """Learn the languages from the labelled documents, and drop those that are not likely in any one of them.
+
+    Null and empty texts go, like all without a letter. Unlabelled and repeated rows are judged like any other.
+    """
     return filter_languages(docs, fit_language_model(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group whose fingerprints are linked by four bits or fewer."""
+    """Keep the document with the least id of each group whose fingerprints are linked by four bits or fewer.
+
+    Null and empty texts form one group. A null id comes last, a hash of the text decides between equal ids, and a
+    repeated row stays once.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by marks such as `[EMAIL]`, and count those texts' characters anew."""
+    """Replace personal data and secrets by marks such as `[EMAIL]`, and count those texts' characters anew.
+
+    Every row stays, repeated ones too. Texts without such data, null and empty ones included, are unchanged.
+    """
     return mask_personal_data(docs, length="n_chars")
 
 
-def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents of a mix that damps dominant sources, in the order in which they are interleaved."""
-    mixed = mix_sources(docs.select("doc_id", "source", packed_row()), tempered_weights(docs))
+def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Weights | None = None) -> DataFrame:
+    """Keep the documents of a mix to the `weights`, sorted as they are interleaved. By default it damps hot sources.
+
+    A null source is one of its own, or shares the weight of None. Rows with equal or null ids each get a place.
+    """
+    rows = docs.select("doc_id", "source", packed_row())
+    mixed = balanced_mix(rows) if weights is None else mix_sources(rows, weights)
     return unpack_row(mixed.where("in_mix").orderBy("position"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its four best SentencePiece segmentations, and confirm that the best decodes to it."""
-    return encode_pieces(docs, load_vocabulary(), n_best=4, verify=True).drop("text")
+    """Replace each text by its four best SentencePiece segmentations, and number the rows as the mix stored them.
+
+    Adds the unique `position` from 0, `piece_ids`, their `score`, the `alternatives`, and whether the best makes a
+    `round_trip`, in place of any columns of those names. A null text is empty, and repeated rows stay.
+    """
+    return encode_pieces(with_stored_position(docs), load_vocabulary(), n_best=4, verify=True).drop("text")
 
 
 STAGES = [
@@ -51,9 +81,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet in the shared folder."""
+def run(
+    spark: SparkSession, sf_dir: str, *, weights: Weights | None = None, destination: str | None = None
+) -> DataFrame:
+    """Apply all stages to the folder's documents. Read the result by `position` to get the interleaved mix.
+
+    `weights` are the sources' target shares as whole numbers. Each stage's result is stored as Parquet: in the shared
+    folder until the application ends, or for good as a version of `{destination}/{stage}`. A later run keeps the
+    stages there that were made from the same files and weights, and so goes on where an earlier one stopped.
+    """
     docs = read_table(spark, sf_dir, "documents")
+    inputs = _listing_digest(spark, table_path(sf_dir, "documents")) if destination else None
     for name, stage in STAGES:
-        docs = pin_as_table(stage(spark, docs, sf_dir), name)
+        options = {"weights": weights} if stage is balance_sources else {}
+        compute = partial(stage, spark, docs, sf_dir, **options)
+        if destination:
+            folder = _stored_version(spark, f"{destination}/{name}", compute, repr((inputs, options)))
+            docs, inputs = spark.read.parquet(folder), folder.rpartition("/")[2]
+        else:
+            docs = pin_as_table(compute(), name)
     return docs
+
+
+def _listing_digest(spark: SparkSession, path: str) -> str:
+    return str(list_files(spark, path).selectExpr(digest_of_rows(["path", "length", "modificationTime"])).first()[0])
+
+
+def _stored_version(spark: SparkSession, dataset: str, compute: Callable[[], DataFrame], inputs: str) -> str:
+    """The folder of the dataset's version for these inputs, which is computed unless it is the current one."""
+    digest, marker = hashlib.sha256(inputs.encode()).hexdigest(), f"{current_version(spark, dataset)}/{INPUTS_FILE}"
+    if not files.exists(spark, marker) or files.read_text(spark, marker) != digest:
+        with new_version(spark, dataset) as folder:
+            compute().write.mode("append").parquet(folder)
+            files.write_text(spark, f"{folder}/{INPUTS_FILE}", digest)
+    return current_version(spark, dataset)
