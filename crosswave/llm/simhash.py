@@ -62,9 +62,10 @@ def drop_near_duplicates(
     """
     identity = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"))
     rows = _with_roots(df, identity, text, shingle_words, max_distance)
-    keepers = rows.groupBy("root").agg(F.min("member").alias("member"))
+    keepers = rows.groupBy("root").agg(F.to_json(F.min("member")).alias("member"))
     # Each task drops its repeats before the one shuffle of the texts, so a much repeated row is no hot join key.
-    distinct = df.select(packed_row(), identity.alias("member")).dropDuplicates(["member"])
+    # As text, the key has the same type on both sides, which lets the join use that shuffle too.
+    distinct = df.select(packed_row(), F.to_json(identity).alias("member")).dropDuplicates(["member"])
     return unpack_row(distinct.join(keepers, "member", "left_semi"))
 
 
