@@ -1,14 +1,19 @@
+import re
 from collections import Counter
 
+import numpy as np
 import pyarrow.compute as pc
+import pytest
 
 import corpus_pipeline
 from crosswave.llm.pieces import decode_pieces, load_vocabulary
 from crosswave.runtime import pin_as_table
-from tests.llm.support import documents, folder_with, frame, prose
+from tests.llm.support import documents, folder_with, frame, prose, rows_of
+from tests.support import data_files, shuffled_columns
 
 # The address is made up for the test.
 PRIVATE = prose(1000, 50) + " jo@example.com"
+TOKEN_COLUMNS = ["position", "piece_ids", "score", "alternatives", "round_trip"]
 
 
 def corpus(texts: list, ids: list | None, **columns: list):
@@ -39,15 +44,42 @@ def test_each_stage_takes_effect_and_passes_on_whole_rows(spark):
     assert Counter(row.text for row in kept["pii"]) == Counter([*clean, PRIVATE.replace("jo@example.com", "[EMAIL]")])
     assert all(row.n_chars == len(row.text) for row in kept["pii"])
     sources = Counter(row.source for row in kept["source_mix"])
-    assert (sources["a"], sources["b"], sources[None]) == (15, 15, 1) and 50 <= sources["hot"] <= 57
+    assert (sources["a"], sources["b"], sources[None]) == (15, 15, 1) and 80 <= sources["hot"] <= 86
 
     decoded = decode_pieces(corpus_pipeline.STAGES[-1][1](spark, docs, ""), load_vocabulary())
     restored = decoded.where("round_trip").select("doc_id", "decoded").collect()
     assert dict(restored) == {row.doc_id: row.text for row in kept["source_mix"]}
 
 
-def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
-    table = corpus([None, ""], None, lang=["en", None], source=[None, "a"])
+@pytest.mark.parametrize("rows", [0, 2])
+def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path, rows):
+    table = corpus([None, ""], None, lang=["en", None], source=[None, "a"]).slice(0, rows)
     result = corpus_pipeline.run(spark, folder_with(tmp_path, documents=table))
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "piece_ids", "score", "alternatives", "round_trip"]
+    assert result.columns == [*table.drop_columns("text").column_names, *TOKEN_COLUMNS]
     assert result.collect() == []
+
+
+def test_the_stored_result_has_the_order_of_the_mix_and_a_rerun_redoes_only_what_changed(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    texts = [prose(n, 100_000 if n == 7 else 30 + n % 50) for n in range(300)]
+    folder = folder_with(tmp_path, documents=corpus(texts, None, lang=["en"] * 300, source=list("aabbc") * 60))
+    output, early_files = tmp_path / "output", []
+    for weights in ({"a": 2, "b": 2, "c": 1}, {"a": 7, "b": 2, "c": 1}):
+        rows = rows_of(corpus_pipeline.run(spark, folder, weights=weights, destination=str(output)), "position")
+        assert [row["position"] for row in rows] == list(range(len(rows)))
+        assert sum(row["source"] == "a" for row in rows) == 120 and all(row["round_trip"] for row in rows)
+        for name, weight in weights.items():
+            shares = [(row["source"] == name) - weight / sum(weights.values()) for row in rows]
+            assert np.abs(np.cumsum(shares)).max() < 1
+        early_files.append(data_files(output / "pii"))
+    assert len(data_files(output / "source_mix")) > 8 and early_files[0] == early_files[1]
+
+    everything = data_files(output)
+    corpus_pipeline.run(spark, folder, weights=weights, destination=str(output))
+    assert data_files(output) == everything
+
+
+def test_dropping_near_copies_shuffles_the_texts_once(spark, pretend_large):
+    pretend_large(task_rows=1000)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, frame(spark, documents(["a b", "a b", "c"])), "")
+    assert sum(bool(re.search(r"\b(row|first|text)#", columns)) for columns in shuffled_columns(kept)) == 1
