@@ -65,10 +65,14 @@ def broadcast_if_small(df: DataFrame, *, pinned: bool = False) -> DataFrame:
     Join tables that grow with the students directly: storing them just to measure them would be wasted.
     """
     table = df if pinned else pin(df)
-    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a pinned table, and tell whether it is within the size limit for broadcasts."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = " + ".join(_field_bytes(field) for field in table.schema)
-    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(table) if size <= limit else table
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
 def _field_bytes(field: T.StructField) -> str:

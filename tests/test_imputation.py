@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from crosswave import design
 from crosswave.errors import DataCheckError
+from crosswave.estimation.likelihoods import ClasswiseMultinomial, Multinomial, Search
 from crosswave.imputation.categorical import impute_categorical
 from crosswave.imputation.chained import Variable, impute_chained
 from crosswave.imputation.matching import impute_pmm
+from crosswave.imputation.sweeps import Block, Chain, Target
+from crosswave.operators.blocks import Blocks
 from crosswave.operators.reshape import pivot_plausible_values
 from crosswave.plans.imputed import impute_students
 from crosswave.queries import imputations
-from tests.support import assert_filled_from_own_group, assert_same_rows, row_set, to_pandas
+from crosswave.runtime import TASK_ROWS_SETTING
+from tests.support import assert_filled_from_own_group, assert_same_rows, plan_of, row_set, to_pandas
 
 LEVELS = ("low", "middle", "high")
 VARIABLES = [
@@ -159,6 +163,49 @@ def test_a_chain_fills_the_same_values_however_its_groups_are_split(holed, prete
         assert_filled_from_own_group(to_pandas(rows, "id"), split, ["g"], name)
 
 
+def test_the_steps_of_split_groups_neither_reread_rows_nor_shuffle_blocks(holed, settings, monkeypatch):
+    whole = to_pandas(impute_chained(holed, ["g"], ["id"], VARIABLES, sweeps=2).rows, "id")
+    passes = {"run": [], "run_packed": []}
+
+    def recorded(method):
+        def record(*arguments):
+            passes[method.__name__].append(method(*arguments))
+            return passes[method.__name__][-1]
+
+        return record
+
+    for name in passes:
+        monkeypatch.setattr(Blocks, name, recorded(getattr(Blocks, name)))
+    settings({TASK_ROWS_SETTING: 1000})
+    split = to_pandas(impute_chained(holed, ["g"], ["id"], VARIABLES, sweeps=2).rows, "id")
+    pd.testing.assert_frame_equal(split, whole, check_exact=True)
+    assert len(passes["run"]) == 3 < len(passes["run_packed"])
+    assert not any("hashpartitioning" in plan or "Sort" in plan for plan in map(plan_of, passes["run_packed"]))
+
+
+def test_coefficients_spread_alike_whether_classes_are_solved_together_or_apart():
+    random, classes, count = np.random.default_rng(5), 40, 1200
+    x = random.uniform(-2, 2, (2, count))
+    y = ((x[0] + 0.7 * random.normal(size=count)).argsort().argsort() * classes // count).astype(float)
+    y[::10] = np.nan
+
+    def deviation(model: Multinomial, seed: int) -> np.ndarray:
+        label = Target(np.isfinite(y).sum(), True, model, np.eye(classes)[1:2])
+        chain = Chain([Target(count, False), Target(count, False), label], [seed], sweeps=1)
+        block = Block(chain, [*x, y], np.arange(count))
+        while chain.pending:
+            chain.advance(block.evidence(), max_steps=500)
+        return (chain.drawn[-1][2] - Search(*chain.fits[2]).trial).reshape(classes - 1, -1)
+
+    together, apart = (
+        np.array([deviation(kind(classes), seed) for seed in range(200)]) for kind in (Multinomial, ClasswiseMultinomial)
+    )
+    assert apart.std(axis=(0, 1)) == pytest.approx(together.std(axis=(0, 1)), rel=0.06)
+    # Neighbouring classes compete for the same rows, so their coefficients stray together.
+    ends = [(draws[:, -10:, 1] - draws[:, :10, 1]).mean(axis=1).std() for draws in (together, apart)]
+    assert ends[1] == pytest.approx(ends[0], rel=0.2)
+
+
 def test_the_plan_decides_which_groups_and_columns_are_touched(spark, holed):
     plan = spark.createDataFrame([(None, ["x", "flag"])], "g string, modelled array<string>")
     before = to_pandas(holed.where("g IS NULL"), "id")
