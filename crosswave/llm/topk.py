@@ -1,16 +1,22 @@
 """Exact top-k search by inner product with block-max pruning (Mallia et al., 2024).
 
 Every vector is a document whose terms are its dimensions, with integer weights. Documents are cut into short
-ranges, and each such block keeps the highest and lowest weight of every term. Those bound a query's score in the
+blocks, and each block keeps the highest and lowest weight of every term. Those bound a query's score in the
 block, so blocks are scored from the highest bound down until the bound falls below the k-th best score.
+
+The same is done one level up, before the shuffle. A query first goes to its most promising range of the whole
+table, and then only to the ranges whose bound reaches the k-th score found there. That score is its floor in them.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswave.llm.vectors import TILE_COMPONENTS, Vectors, finite_vectors, search_tiles
+from crosswave.llm.ranges import NO_FLOOR, exact_type, into_ranges, route_queries
+from crosswave.llm.vectors import TILE_COMPONENTS, Vectors, best_per_query, finite_vectors, search_tiles
+from crosswave.runtime import pin_as_table
 
+RANGE_DOCUMENTS = 4096
 BLOCK_DOCUMENTS = 16
 MAX_BLOCKS_AT_ONCE = 64
 
@@ -23,6 +29,7 @@ def exact_top_k(
     key: str = "vec_id",
     vector: str = "embedding",
     scale: int = 256,
+    range_documents: int = RANGE_DOCUMENTS,
     tile_components: int = TILE_COMPONENTS,
 ) -> DataFrame:
     """Each query's `k` highest integer inner products, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
@@ -30,14 +37,26 @@ def exact_top_k(
     Components become `floor(scale * x)`. A query never finds its own id, and ties go to the smaller id. Rows take
     part as `finite_vectors` says, zero vectors included. A repeated id counts once, with the least of its vectors,
     and a short vector counts as filled up with zeros. Weights so large that a score might not fit 64 bits are an
-    error. Without candidates or queries the result is empty.
+    error. Without candidates or queries the result is empty, and other columns are never read. `range_documents` and
+    `tile_components` change only the plan: a range of any size or popularity is searched in tiles that fit a task.
     """
+    tables = [finite_vectors(df, key, vector) for df in (candidates, queries)]
+    count, longest = tables[0].agg(F.count("*"), F.max(F.size("vector"))).first()
+    width = longest or 1
+    whole = F.concat(F.transform("vector", lambda x: F.floor(scale * x)), F.array_repeat(F.lit(0).cast("long"), width))
+    documents, asking = (
+        pin_as_table(rows.groupBy("id").agg(F.min(F.slice(whole, 1, width)).alias("vector")), "weights")
+        for rows in tables
+    )
+    placed, ranges = into_ranges(documents, count, width, range_documents)
 
-    def weights(df: DataFrame) -> DataFrame:
-        whole = F.transform("vector", lambda x: F.floor(scale * x)).alias("vector")
-        return finite_vectors(df, key, vector).select(F.lit(0).alias("cell"), "id", whole)
+    def search(rows: DataFrame) -> DataFrame:
+        return search_tiles(placed, route_queries(rows, ranges, k), _search_blocks, k, "long", tile_components)
 
-    return search_tiles(weights(candidates), weights(queries), _search_blocks, k, "long", tile_components)
+    first = pin_as_table(search(asking), "found")
+    floors = first.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+    rest = search(asking.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR))))
+    return best_per_query(first.union(rest).drop("rank"), k)
 
 
 class BlockIndex:
@@ -56,34 +75,35 @@ class BlockIndex:
         self.highest, self.lowest = self.forward.max(axis=1), self.forward.min(axis=1)
         self.blocks_scored = 0
 
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best `k` documents. Blocks are fetched in growing lots to spare the interpreter."""
+    def search(self, query: np.ndarray, own_id: int, k: int, floor: int = NO_FLOOR) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best `k` documents that reach the `floor`.
+
+        Blocks are fetched in growing lots to spare the interpreter. One whose bound equals the k-th score is still
+        scored, since it may win the tie.
+        """
         bounds = self.highest @ query.clip(min=0) + self.lowest @ query.clip(max=0)
         waiting = np.argsort(-bounds)
         ids, scores = self.ids[0, :0], bounds[:0]
         lot = 1
-        while len(waiting):
+        while len(waiting := waiting[bounds[waiting] >= floor]):
             blocks, waiting, lot = waiting[:lot], waiting[lot:], min(2 * lot, MAX_BLOCKS_AT_ONCE)
             self.blocks_scored += len(blocks)
             found = self.forward[blocks] @ query
-            if len(ids) == k and found.max() < scores[-1]:
+            if found.max() < floor:
                 continue
-            eligible = self.is_real[blocks] & (self.ids[blocks] != own_id) & (len(ids) < k or found >= scores[-1])
+            eligible = self.is_real[blocks] & (self.ids[blocks] != own_id) & (found >= floor)
             ids, scores = np.append(ids, self.ids[blocks][eligible]), np.append(scores, found[eligible])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             if len(ids) == k:
-                # A block whose bound equals the k-th score may still win the tie.
-                waiting = waiting[bounds[waiting] >= scores[-1]]
+                floor = scores[-1]
         return ids, scores
 
 
 def _search_blocks(candidates: Vectors, queries: Vectors, k: int) -> tuple[np.ndarray, ...]:
-    largest = np.abs(candidates.matrix, dtype=float).max() * np.abs(queries.matrix, dtype=float).sum(axis=1).max()
-    if largest >= 2**63:
-        raise OverflowError("The vectors' weights are too large for 64-bit scores")
-    # Floating point is faster, and exact as long as every partial sum is a whole number that it can hold.
-    exact_type = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
-    index = BlockIndex(Vectors(candidates.ids, candidates.matrix.astype(exact_type)))
-    ids, scores = zip(*(index.search(*query, k) for query in zip(queries.matrix.astype(exact_type), queries.ids)))
+    number = exact_type(candidates.matrix, queries.matrix)
+    index = BlockIndex(Vectors(candidates.ids, candidates.matrix.astype(number)))
+    floors = np.full(len(queries.ids), NO_FLOOR) if queries.floors is None else queries.floors
+    asking = zip(queries.matrix.astype(number), queries.ids, floors)
+    ids, scores = zip(*(index.search(query, own_id, k, floor) for query, own_id, floor in asking))
     return queries.ids.repeat(list(map(len, ids))), np.concatenate(ids), np.concatenate(scores).astype(np.int64)

@@ -20,18 +20,20 @@ TILE = ("cell", "shard", "batch")
 
 @dataclass(frozen=True)
 class Vectors:
-    """Distinct ids in rising order, and their vectors as the rows of a matrix."""
+    """Distinct ids in rising order, their vectors as the rows of a matrix, and for queries any scores to beat."""
 
     ids: np.ndarray
     matrix: np.ndarray
+    floors: np.ndarray | None = None
 
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch, width: int) -> "Vectors":
-        """The `id` and `vector` columns of some rows. Of rows with the same id, the least vector is used."""
+        """The `id`, `vector` and any `floor` of some rows. Of rows with the same id, the least vector is used."""
         ids, matrix = rows["id"].to_numpy(), as_matrix(rows["vector"], width)
         order = np.arange(len(ids)) if len(np.unique(ids)) == len(ids) else np.lexsort(matrix.T[::-1])
         distinct, first = np.unique(ids[order], return_index=True)
-        return cls(distinct, matrix[order[first]])
+        floors = rows["floor"].to_numpy()[order[first]] if "floor" in rows.column_names else None
+        return cls(distinct, matrix[order[first]], floors)
 
 
 # Takes a tile's candidates, its queries and k. Gives the query id, candidate id and score of each query's best k.
@@ -61,7 +63,7 @@ def search_tiles(
     Both tables have `cell`, `id` and `vector`, and are read twice. Cells are numbered from 0 and few enough to
     collect their sizes. A cell's candidates are hashed into shards and its queries into batches, each of about
     `tile_components`, and every batch meets every shard. So no cell is too large or too popular for a task.
-    Within a cell an id counts once, with the least of its vectors.
+    Within a cell an id counts once, with the least of its vectors. A query's `floor` is passed on to the search.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -79,7 +81,8 @@ def search_tiles(
     def tiled(df: DataFrame, own: str, own_counts: list[int], other: str, other_counts: list[int]):
         dealt = df.withColumn(own, F.pmod(F.xxhash64("id"), _of_cell(own_counts)))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), _of_cell(other_counts) - 1)))
-        return copied.select(*TILE, "id", "vector").repartition(tasks, *TILE).groupBy(*TILE)
+        carried = [name for name in ("id", "vector", "floor") if name in df.columns]
+        return copied.select(*TILE, *carried).repartition(tasks, *TILE).groupBy(*TILE)
 
     def search_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         schema = pa.schema({"query_id": "int64", "vec_id": "int64", "score": left["vector"].type.value_type})
@@ -92,6 +95,11 @@ def search_tiles(
         .cogroup(tiled(queries, "batch", batches, "shard", shards))
         .applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
     )
+    return best_per_query(found, k)
+
+
+def best_per_query(found: DataFrame, k: int) -> DataFrame:
+    """Rank each query's `k` highest scores, with ties going to the smaller id."""
     best = head_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
