@@ -12,7 +12,7 @@ from crosswave.llm.pieces import encode_pieces, load_vocabulary
 from crosswave.llm.pii import find_personal_data
 from crosswave.llm.ppm import score_texts
 from crosswave.llm.simhash import near_duplicate_groups
-from crosswave.llm.texts import whole_text
+from crosswave.llm.text_counts import with_text_counts
 from crosswave.llm.topk import exact_top_k
 from crosswave.llm.urls import filter_urls
 from crosswave.sources.tables import read_table
@@ -113,19 +113,17 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 
     A fails short texts, B repetitive ones, C those with many capitals, D those with symbols, and E exact copies.
     """
-    text, words = F.col("text"), F.col("words")
-    documents = read_table(spark, folder, "documents").select("doc_id", "lang", whole_text("text").alias("text"))
+    documents = with_text_counts(read_table(spark, folder, "documents").select("doc_id", "lang", "text"))
     filters = {
-        "A": F.size(words) < 200,
-        "B": 2 * F.size(F.array_distinct(words)) < F.size(words),
-        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 3 * F.length(text).cast("long"),
-        "D": text.rlike("[#$%&*|]"),
-        "E": Repeats(text),
+        "A": F.expr("words < 200"),
+        "B": F.expr("2 * distinct_words < words"),
+        "C": F.expr("100 * capitals > 3 * code_points"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+        "E": Repeats(F.col("text")),
     }
-    split = documents.withColumn("words", F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0))
     labels = read_table(spark, folder, "labels").groupBy("doc_id")
     known = labels.agg(F.expr("bool_or(quality = 1) AS is_good"), F.expr("bool_or(toxic = 1) AS is_toxic"))
-    verdicts = judge_rows(split, filters, keep=["lang"]).join(known, "doc_id", "left")
+    verdicts = judge_rows(documents, filters, keep=["lang"]).join(known, "doc_id", "left")
     losses = {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")}
     return removal_games(verdicts, filters, part="lang", losses=losses).audit_orders(separator="")
 
