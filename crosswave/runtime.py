@@ -1,6 +1,7 @@
 """What every job needs from the cluster: shared scratch space, durable intermediates and size limits."""
 
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +53,21 @@ def pin(df: DataFrame) -> DataFrame:
 
 def pin_as_table(df: DataFrame, purpose: str) -> DataFrame:
     """Like `pin`, but as Parquet, for large results that are read several times by column."""
-    path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _stored(df, scratch_folder(df.sparkSession, purpose))
+
+
+def pin_in_turn(purpose: str) -> Callable[[DataFrame], DataFrame]:
+    """A `pin_as_table` for loops. Once a table is stored, the one before is removed, so nothing may still need it."""
+    folders = []
+
+    def pin_next(df: DataFrame) -> DataFrame:
+        folders.append(files.TemporaryFolder(df.sparkSession, f"{_shared_folder(df.sparkSession)}/crosswave-{purpose}"))
+        table = _stored(df, folders[-1].path)
+        while len(folders) > 1:
+            folders.pop(0).remove()
+        return table
+
+    return pin_next
 
 
 def broadcast_if_small(df: DataFrame, *, pinned: bool = False) -> DataFrame:
@@ -75,6 +88,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
 def _field_bytes(field: T.StructField) -> str:
     name = quoted(field.name)
     if isinstance(field.dataType, (T.StringType, T.BinaryType)):

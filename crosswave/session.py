@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM only interprets methods above this size, which wide projections can reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With the default of 64 MB, tasks on long rows hold several such batches outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression dominates planning on tables with 300 columns.

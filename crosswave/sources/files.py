@@ -128,6 +128,18 @@ def make_temporary_folder(spark: SparkSession, prefix: str) -> str:
     return folder
 
 
+class TemporaryFolder:
+    """A new folder from `make_temporary_folder`, which its maker can also remove before the application ends."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.path = make_temporary_folder(spark, prefix)
+        self._system, self._location = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made, and nothing else."""
+        self._system.delete(self._location, True)
+
+
 def _write_and_close(stream, text: str) -> None:
     try:
         stream.write(bytearray(text.encode()))
