@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswave.llm.frames import with_group_minimum
-from crosswave.runtime import pin_as_table
+from crosswave.runtime import pin_in_turn
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For undirected links in two columns: each `node` with the least node it reaches, its `root`.
 
     Roots themselves get no row. Links with a null end, loops and repeats are ignored. The number of edges never
-    grows, and each step's edges are stored in the shared folder, so a lost executor costs part of one step.
+    grows, and the latest edges are stored in the shared folder, so a lost executor costs part of one step.
     """
     ends = links.toDF("a", "b").where("a != b")
     edges = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    pin_next = pin_in_turn("links")
     while True:
-        edges = pin_as_table(edges.distinct(), "links")
+        edges = pin_next(edges.distinct())
         if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
