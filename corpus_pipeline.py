@@ -17,7 +17,7 @@ from crosswave.llm.mixing import balanced_mix, mix_sources, with_stored_position
 from crosswave.llm.pieces import encode_pieces, load_vocabulary
 from crosswave.llm.pii import mask_personal_data
 from crosswave.llm.simhash import drop_near_duplicates
-from crosswave.runtime import pin_as_table
+from crosswave.runtime import pin_in_turn
 from crosswave.sources import files
 from crosswave.sources.datasets import list_files
 from crosswave.sources.tables import read_table, table_path
@@ -87,10 +87,10 @@ def run(
     """Apply all stages to the folder's documents. Read the result by `position` to get the interleaved mix.
 
     `weights` are the sources' target shares as whole numbers. Each stage's result is stored as Parquet: in the shared
-    folder until the application ends, or for good as a version of `{destination}/{stage}`. A later run keeps the
+    folder until the next is stored, or for good as a version of `{destination}/{stage}`. A later run keeps the
     stages there that were made from the same files and weights, and so goes on where an earlier one stopped.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, pin_next = read_table(spark, sf_dir, "documents"), pin_in_turn("stage")
     inputs = _listing_digest(spark, table_path(sf_dir, "documents")) if destination else None
     for name, stage in STAGES:
         options = {"weights": weights} if stage is balance_sources else {}
@@ -99,7 +99,7 @@ def run(
             folder = _stored_version(spark, f"{destination}/{name}", compute, repr((inputs, options)))
             docs, inputs = spark.read.parquet(folder), folder.rpartition("/")[2]
         else:
-            docs = pin_as_table(compute(), name)
+            docs = pin_next(compute())
     return docs
 
 
