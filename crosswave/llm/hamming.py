@@ -7,31 +7,34 @@ neighbour, so each code picks those that promise it the fewest candidates.
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswave.runtime import broadcast_if_small, pin_as_table, task_count
+from crosswave.llm.regions import PARTITION_SHIFT, Regions, distances
+from crosswave.runtime import broadcast_if_small, pin_as_table
 
 BITS = 64
 SEGMENT_BITS = 11
-# Shuffling a probe costs about as much as verifying this many candidates.
+# A probe costs about as much as verifying this many candidates.
 PROBE_COST = 30
-PROBES_PER_BATCH = 1 << 18
 SMALL_BUCKET = 8
 SHARD_CODES = 2048
+REGION_CODES = 1 << 21
 
 
-def hamming_links(codes: DataFrame, limit: int, *, shard_codes: int = SHARD_CODES) -> DataFrame:
+def hamming_links(
+    codes: DataFrame, limit: int, *, shard_codes: int = SHARD_CODES, region_codes: int = REGION_CODES
+) -> DataFrame:
     """Pairs (`code`, `leader`) that connect exactly the codes which steps of at most `limit` bits connect.
 
-    `codes` has one column of distinct longs and is read several times. Codes that are already connected within a
-    bucket form one group, and a probe links to the group once, so a crowd of near copies never yields all its
-    pairs. A bucket with more than `shard_codes` codes is cut into shards, and its probes are dealt into as many
-    lots, each of which meets all the bucket's groups in a task of its own.
+    `codes` has one column of distinct longs and is read several times. Ordinary buckets are probed and verified in
+    the task that holds their region of about `region_codes`. Only probes of buckets far above the mean size are
+    shuffled. Codes that are already connected within such a bucket form one group, and a probe links to the group
+    once, so a crowd of near copies never yields all its pairs. A bucket with more than `shard_codes` codes is cut into
+    shards, and its probes are dealt into as many lots, each of which meets all its groups in a task of its own.
     """
     if not 0 <= limit < BITS:
         raise ValueError(f"The distance must be between 0 and {BITS - 1} bits")
@@ -40,27 +43,33 @@ def hamming_links(codes: DataFrame, limit: int, *, shard_codes: int = SHARD_CODE
     partitions = group_bits(_correlations(codes, total), _partition_count(total, limit))
     histograms = _segment_histograms(codes, partitions)
     entries = codes.select("code", F.explode(_buckets(partitions)).alias("bucket"))
-    sizes = entries.groupBy("bucket").count().where(F.col("count") > SMALL_BUCKET)
-    crowded = pin_as_table(sizes.select("bucket", F.ceil(F.col("count") / shard_codes).alias("shards")), "crowded")
-    groups = pin_as_table(_bucket_groups(entries, crowded, limit), "buckets")
+    widths = list(map(len, partitions))
+    sizes = entries.groupBy("bucket").count().where(F.col("count") > SMALL_BUCKET + 2 * (total >> min(widths)))
+    crowded = pin_as_table(sizes.withColumn("shards", F.ceil(F.col("count") / shard_codes)), "crowded")
+    regions = Regions.of(widths, total, region_codes, codes.sparkSession.sparkContext.defaultParallelism)
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         estimator = CandidateEstimator(partitions, histograms, total, limit)
-        for batch in batches:
-            yield from _probes(batch["code"].to_numpy(), estimator)
-
+        for visitors in (batch["code"].to_numpy() for batch in batches):
+            for partition, thresholds in enumerate(allocate_thresholds(estimator.costs(visitors))):
+                buckets = (partition << PARTITION_SHIFT) + _project(visitors, partitions[partition])
+                yield from regions.visits(buckets, visitors, thresholds)
+
+    met = regions.probe(entries, crowded, codes.mapInArrow(visit, "bucket long, code long, flips long"), limit)
+    if crowded.isEmpty():
+        return met.select("code", "leader")
+    met, groups = pin_as_table(met, "probes"), pin_as_table(_bucket_groups(entries, crowded, limit), "buckets")
     verified = (
         f"leader < code AND bit_count(leader ^ code) <= {limit} + radius "
         f"AND exists(members, member -> bit_count(member ^ code) <= {limit})"
     )
     hot, lots = broadcast_if_small(crowded.where("shards > 1"), pinned=True), F.coalesce("shards", F.lit(1))
-    spread = codes.repartition(task_count(codes.sparkSession, total), "code")
-    probes = spread.mapInArrow(probe, "bucket long, code long")
+    probes = met.where("leader IS NULL")
     dealt = probes.join(hot, "bucket", "left").select("bucket", F.pmod(F.hash("code"), lots).alias("lot"), "code")
     offered = groups.join(hot, "bucket", "left").withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
     found = dealt.join(offered, ["bucket", "lot"]).where(verified)
     grouped = groups.where("radius > 0").select(F.explode("members").alias("code"), "leader")
-    return found.select("code", "leader").union(grouped)
+    return met.select("code", "leader").dropna().union(found.select("code", "leader")).union(grouped)
 
 
 def group_bits(correlations: np.ndarray, count: int) -> list[list[int]]:
@@ -185,16 +194,16 @@ def _sum_over_codes(codes: DataFrame, summarize: Callable[[np.ndarray], np.ndarr
 
 def _buckets(partitions: list[list[int]]) -> Column:
     """The bucket of `code` in each partition: its bits there, below the partition's number."""
-    keys = (
-        " + ".join([f"{partition << 32}L", *(f"getbit(code, {bit}) * {1 << place}L" for place, bit in enumerate(bits))])
-        for partition, bits in enumerate(partitions)
-    )
-    return F.array(*map(F.expr, keys))
+
+    def bucket(partition: int, bits: list[int]) -> Column:
+        places = (f"getbit(code, {bit}) * {1 << place}L" for place, bit in enumerate(bits))
+        return F.expr(" + ".join([f"{partition << PARTITION_SHIFT}L", *places]))
+
+    return F.array(*(bucket(partition, bits) for partition, bits in enumerate(partitions)))
 
 
 def _bucket_groups(entries: DataFrame, crowded: DataFrame, limit: int) -> DataFrame:
-    """The index: per bucket, groups of connected codes with their least member and its distance to the furthest."""
-    alone = entries.join(crowded, "bucket", "left_anti").selectExpr("bucket", "code", "0L", "array(code)")
+    """Per crowded bucket, groups of connected codes with their least member and its distance to the furthest."""
     shard = F.pmod(F.xxhash64("code"), "shards")
     shards = entries.join(crowded, "bucket").groupBy("bucket", shard).agg(F.collect_list("code").alias("codes"))
 
@@ -202,11 +211,11 @@ def _bucket_groups(entries: DataFrame, crowded: DataFrame, limit: int) -> DataFr
         for batch in batches:
             for bucket, members in zip(batch["bucket"].to_pylist(), batch["codes"]):
                 groups = list(_connected_groups(members.values.to_numpy(), limit))
-                radii = [int(_distances(group, group[0]).max()) for group in groups]
+                radii = [int(distances(group, group[0]).max()) for group in groups]
                 columns = [[bucket] * len(groups), [group[0] for group in groups], radii, groups]
                 yield pa.record_batch(columns, ["bucket", "leader", "radius", "members"])
 
-    return shards.mapInArrow(connect, "bucket long, leader long, radius long, members array<long>").union(alone)
+    return shards.mapInArrow(connect, "bucket long, leader long, radius long, members array<long>")
 
 
 def _connected_groups(codes: np.ndarray, limit: int) -> Iterator[np.ndarray]:
@@ -215,24 +224,7 @@ def _connected_groups(codes: np.ndarray, limit: int) -> Iterator[np.ndarray]:
     while len(rest):
         group, rest = [rest[0]], rest[1:]
         for code in group:
-            near = _distances(rest, code) <= limit
+            near = distances(rest, code) <= limit
             group.extend(rest[near])
             rest = rest[~near]
         yield np.array(group)
-
-
-def _distances(codes: np.ndarray, code: np.int64) -> np.ndarray:
-    return np.bitwise_count((codes ^ code).view(np.uint64))
-
-
-def _probes(codes: np.ndarray, estimator: CandidateEstimator) -> Iterator[pa.RecordBatch]:
-    """Each code with all buckets that lie within its thresholds."""
-    thresholds = allocate_thresholds(estimator.costs(codes))
-    for partition, bits in enumerate(estimator.partitions):
-        places = [1 << place for place in range(len(bits))]
-        for flips in range(thresholds[partition].max(initial=-1) + 1):
-            masks = np.fromiter(map(sum, combinations(places, flips)), np.int64)
-            probing = codes[thresholds[partition] >= flips]
-            for lot in np.array_split(probing, 1 + len(probing) * len(masks) // PROBES_PER_BATCH):
-                buckets = ((partition << 32) + _project(lot, bits))[:, None] ^ masks
-                yield pa.record_batch({"bucket": buckets.ravel(), "code": lot.repeat(len(masks))})

@@ -7,6 +7,7 @@ import xxhash
 
 from crosswave.llm import hamming, queries
 from crosswave.llm.components import connected_components
+from crosswave.llm.regions import Regions
 from crosswave.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, documents, folder_with, frame, prose, rows_of, words_of
 from tests.support import plan_of
@@ -53,12 +54,27 @@ def test_links_connect_what_all_pairs_would_with_far_fewer_rows(spark, limit):
     scattered = random.integers(2**64, size=600, dtype=np.uint64)
     crowd, chain = scattered[0] ^ flips(1200, 3), np.bitwise_xor.accumulate(flips(40, 4))
     codes = np.unique(np.concatenate([scattered, scattered ^ flips(600, 4), scattered ^ flips(600, 5), crowd, chain]))
-    links = hamming.hamming_links(frame(spark, pa.table({"x": codes.view(np.int64)})), limit, shard_codes=400).toArrow()
+    rows = frame(spark, pa.table({"x": codes.view(np.int64)}))
+    links = hamming.hamming_links(rows, limit, shard_codes=200, region_codes=150).toArrow()
     found = np.searchsorted(codes, np.column_stack([side.to_numpy().view(np.uint64) for side in links]))
     assert least_reachable(len(codes), found) == least_reachable(len(codes), near_pairs(codes, limit))
     assert len(found) < len(near_pairs(codes, limit)) / 4
 
 
+def test_a_code_sends_a_few_visits_through_the_shuffle_instead_of_its_probes(spark, monkeypatch):
+    scattered, probe, sent = np.random.default_rng(3).integers(2**63, size=5000), Regions.probe, []
+
+    def counted(regions, entries, crowded, visits, limit):
+        sent.append(visits.count())
+        return probe(regions, entries, crowded, visits, limit)
+
+    monkeypatch.setattr(Regions, "probe", counted)
+    copies = scattered ^ sum(1 << bit for bit in (0, 1, 30, 62))
+    links = hamming.hamming_links(frame(spark, pa.table({"x": np.append(scattered, copies)})), 4)
+    assert set(map(tuple, links.collect())) == set(zip(np.maximum(scattered, copies), np.minimum(scattered, copies)))
+    assert sent[0] <= 7 * 10_000
+
+
 def test_the_allocation_is_the_cheapest_that_keeps_the_guarantee():
     costs = np.random.default_rng(1).exponential(size=(3, 50, 5)).cumsum(axis=2)
     thresholds = hamming.allocate_thresholds(costs)
