@@ -197,9 +197,8 @@ def test_coefficients_spread_alike_whether_classes_are_solved_together_or_apart(
             chain.advance(block.evidence(), max_steps=500)
         return (chain.drawn[-1][2] - Search(*chain.fits[2]).trial).reshape(classes - 1, -1)
 
-    together, apart = (
-        np.array([deviation(kind(classes), seed) for seed in range(200)]) for kind in (Multinomial, ClasswiseMultinomial)
-    )
+    models = Multinomial(classes), ClasswiseMultinomial(classes)
+    together, apart = (np.array([deviation(model, seed) for seed in range(200)]) for model in models)
     assert apart.std(axis=(0, 1)) == pytest.approx(together.std(axis=(0, 1)), rel=0.06)
     # Neighbouring classes compete for the same rows, so their coefficients stray together.
     ends = [(draws[:, -10:, 1] - draws[:, :10, 1]).mean(axis=1).std() for draws in (together, apart)]
