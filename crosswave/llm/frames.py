@@ -7,6 +7,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosswave.runtime import fits_broadcast
+
 SALTS = 1024
 
 
@@ -43,6 +45,21 @@ def with_group_minimum(df: DataFrame, key: str, value: Column | str, name: str,
     return salted.join(minima.select(key, name, F.explode("_salts").alias("_salt")), [key, "_salt"]).drop("_salt")
 
 
+def join_spread(df: DataFrame, table: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """An inner join with a stored table that has one row per key, in which no key of `df` is hot.
+
+    The table is broadcast if it measures small. Otherwise each of its rows is repeated for the salts, taken from
+    `spread_by`, with which its key is asked for: once for a rare key, and up to `SALTS` times for a hot one.
+    """
+    if fits_broadcast(table):
+        return df.join(F.broadcast(table), keys)
+    salted = df.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    asked = salted.select(*keys, "_salt").distinct()
+    # Without this, Spark may see that the answers lie by key already, and send the rows there by key alone.
+    answers = asked.join(table, keys).repartition(*keys, "_salt")
+    return salted.join(answers, [*keys, "_salt"]).drop("_salt")
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size along with its class, so that executors need not have this package."""
     return spark.sparkContext.broadcast(_ByValue(model))

@@ -4,7 +4,6 @@ The URLs that the rules decide train two character language models, one for each
 Spark's own functions; no Python runs on the executors.
 """
 
-import string
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 
 from crosswave.llm.features import COMMON_BYTES, is_common
 from crosswave.llm.frames import SALTS, packed_row, unpack_row
+from crosswave.llm.url_rules import VERDICTS, lower_ascii, winning_rules
 from crosswave.runtime import pin_as_table
 
-VERDICTS = ("allow", "block")
 # Printable ASCII without A-Z, a space for all other characters, and the boundary that pads and ends a URL.
 ALPHABET_SIZE = 94 - 26 + 2
 BOUNDARY = "B"
@@ -37,7 +36,7 @@ class Calibration:
 
 def filter_urls(
     df: DataFrame,
-    rules: Mapping[str, str],
+    rules: Mapping[str, str] | DataFrame,
     *,
     key: str = "page_id",
     url: str = "url",
@@ -53,11 +52,14 @@ def filter_urls(
     under the allowed URLs', per character. Contexts have up to `order` characters. The added columns replace any of
     the same name, and an empty table stays empty.
 
+    A mapping is tried rule by rule without a shuffle, which suits up to a few hundred. Give a block list of any
+    length as a table of `rule` and `verdict`, as `winning_rules` describes it. The results are the same.
+
     A URL that is null or lacks `://` has an empty host and path, so no rule fits; null is scored as empty. Unless
     the rules give both verdicts, there is nothing to compare and the probability is one half. `key` spreads
     repeated URLs over tasks; it may be null or repeated. A URL is scored whole, in time linear in its length.
     """
-    if unknown := set(rules.values()) - set(VERDICTS):
+    if isinstance(rules, Mapping) and (unknown := set(rules.values()) - set(VERDICTS)):
         raise ValueError(f"Unknown verdicts: {sorted(unknown)}")
     address = F.coalesce(F.col(url).cast("string"), F.lit(""))
     identified = df.select(packed_row(), address.alias("url"), _salted_digest(address, key).alias("id"))
@@ -126,23 +128,21 @@ def _salted_digest(url: Column, key: str) -> Column:
     return F.unhex(F.substring(F.sha2(salted, 256), 1, 2 * DIGEST_BYTES))
 
 
-def _lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def _with_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+def _with_rules(rows: DataFrame, rules: Mapping[str, str] | DataFrame) -> DataFrame:
     """Add `host`, `path`, the winning `rule`, and its verdict as `ruled`."""
     host, path = (F.regexp_extract("url", "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
+    parts = rows.withColumns({"host": lower_ascii(host), "path": path})
+    if isinstance(rules, DataFrame):
+        return parts.join(pin_as_table(winning_rules(parts, rules), "url-winners"), "id", "left")
 
     def fitting(rule: str) -> Column:
         domain, slash, prefix = rule.partition("/")
-        in_domain = F.concat(F.lit("."), "host").endswith(_lower(F.lit(f".{domain}")))
+        in_domain = F.concat(F.lit("."), "host").endswith(lower_ascii(F.lit(f".{domain}")))
         fits = in_domain & F.col("path").startswith(slash + prefix)
         return F.when(fits, F.struct(F.lit(rule).alias("rule"), F.lit(rules[rule]).alias("ruled")))
 
     ranked = sorted(rules, key=lambda rule: (-len(rule), rules[rule] != "block", rule))
     winner = F.coalesce(*map(fitting, ranked), F.lit(None).cast("struct<rule: string, ruled: string>"))
-    parts = rows.withColumns({"host": _lower(host), "path": path})
     return parts.withColumn("winner", winner).select(*parts.columns, "winner.*")
 
 
