@@ -12,7 +12,7 @@ import math
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswave.functions.numbers import random_bits
@@ -72,6 +72,23 @@ def with_stored_position(df: DataFrame) -> DataFrame:
     return unpack_row(placed.withColumn("position", F.expr("earlier + index")), "position")
 
 
+def within_budget(df: DataFrame, size: Column | str, budget: int, *, position: str = "position") -> DataFrame:
+    """The longest start of a mix whose `size`, such as its tokens, adds up to at most `budget`.
+
+    Every start of a mix keeps its target shares, so this one does. Rows are never cut or skipped: the result ends
+    before the first that does not fit. Rows with the same position stay or go together, and those without one go. A
+    null or negative size counts as 0, and an empty table stays empty. Only positions and sizes are shuffled.
+    """
+    if budget < 0:
+        raise ValueError("The budget must be at least 0")
+    placed = df.where(F.col(position).isNotNull())
+    sizes = placed.select(F.col(position).alias("place"), F.greatest(size, F.lit(0)).alias("units"))
+    places = pin_as_table(sizes.groupBy("place").agg(F.sum("units").alias("units")), "budget")
+    spent = with_running_total(places, [], ["place"], F.col("units"), "spent")
+    end = spent.where(F.col("spent") > budget).agg(F.min("place")).first()[0]
+    return placed if end is None else placed.where(F.col(position) < end)
+
+
 def mix_sources(
     df: DataFrame,
     weights: Mapping[str | None, int] | DataFrame,

@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosswave.llm import mixing, queries
-from crosswave.llm.mixing import mix_sources, tempered_weights
+from crosswave.llm.mixing import mix_sources, tempered_weights, within_budget
 from crosswave.llm.pfair import deadline_of, release_of
 from crosswave.runtime import TASK_ROWS_SETTING
 from tests.llm.support import documents, folder_with, frame, rows_of
-from tests.support import plan_of
+from tests.support import plan_of, shuffled_columns
 
 
 def with_sources(sizes: dict, ids: list | None = None):
@@ -151,3 +151,17 @@ def test_unusable_weights_are_refused(spark, weights):
 def test_nothing_to_mix(spark, tmp_path, sizes):
     placed = rows_of(queries.source_mix(spark, folder_with(tmp_path, documents=with_sources(sizes))), "position")
     assert [(row["position"], row["in_mix"]) for row in placed] == [(n, True) for n in range(sum(sizes.values()))]
+
+
+@pytest.mark.parametrize(("budget", "kept", "task_rows"), [(0, 0, 100), (11, 3, 100), (12, 5, 2), (113, 7, 100)])
+def test_a_budget_keeps_the_longest_start_that_fits(spark, pretend_large, budget, kept, task_rows):
+    pretend_large(task_rows=task_rows)
+    sized = [(0, 5), (1, None), (2, -3), (4, 3), (4, 4), (7, 100), (8, 1), (None, 1)]
+    mix = spark.createDataFrame(sized[::-1], "position long, units long").withColumn("place", F.lit("mine"))
+    result = within_budget(mix, "units", budget)
+    assert sorted(map(tuple, result.collect())) == [(*row, "mine") for row in sized[:kept]]
+    assert shuffled_columns(result) == []
+
+
+def test_an_empty_mix_fits_any_budget(spark):
+    assert within_budget(spark.range(0).toDF("position"), F.lit(1), 0).collect() == []

@@ -78,6 +78,10 @@ def test_the_stored_result_has_the_order_of_the_mix_and_a_rerun_redoes_only_what
     corpus_pipeline.run(spark, folder, weights=weights, destination=str(output))
     assert data_files(output) == everything
 
+    budget = sum(len(row["piece_ids"]) for row in rows[:41]) - 1
+    cut = corpus_pipeline.run(spark, folder, weights=weights, token_budget=budget, destination=str(output))
+    assert rows_of(cut, "position") == rows[:40] and data_files(output) == everything
+
 
 def test_dropping_near_copies_shuffles_the_texts_once(spark, pretend_large):
     pretend_large(task_rows=1000)
