@@ -9,11 +9,12 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosswave.functions.numbers import digest_of_rows
 from crosswave.llm.frames import packed_row, unpack_row
 from crosswave.llm.language import filter_languages, fit_language_model
-from crosswave.llm.mixing import balanced_mix, mix_sources, with_stored_position
+from crosswave.llm.mixing import balanced_mix, mix_sources, with_stored_position, within_budget
 from crosswave.llm.pieces import encode_pieces, load_vocabulary
 from crosswave.llm.pii import mask_personal_data
 from crosswave.llm.simhash import drop_near_duplicates
@@ -82,13 +83,21 @@ STAGES = [
 
 
 def run(
-    spark: SparkSession, sf_dir: str, *, weights: Weights | None = None, destination: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    weights: Weights | None = None,
+    token_budget: int | None = None,
+    destination: str | None = None,
 ) -> DataFrame:
     """Apply all stages to the folder's documents. Read the result by `position` to get the interleaved mix.
 
     `weights` are the sources' target shares as whole numbers. Each stage's result is stored as Parquet: in the shared
     folder until the next is stored, or for good as a version of `{destination}/{stage}`. A later run keeps the
     stages there that were made from the same files and weights, and so goes on where an earlier one stopped.
+
+    With a `token_budget`, the result is the longest start of the mix that has no more pieces than that. It is cut from
+    the stored last stage, so another budget redoes no stage of a `destination`.
     """
     docs, pin_next = read_table(spark, sf_dir, "documents"), pin_in_turn("stage")
     inputs = _listing_digest(spark, table_path(sf_dir, "documents")) if destination else None
@@ -100,7 +109,7 @@ def run(
             docs, inputs = spark.read.parquet(folder), folder.rpartition("/")[2]
         else:
             docs = pin_next(compute())
-    return docs
+    return docs if token_budget is None else within_budget(docs, F.size("piece_ids"), token_budget)
 
 
 def _listing_digest(spark: SparkSession, path: str) -> str:
