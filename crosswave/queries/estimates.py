@@ -6,6 +6,7 @@ from crosswave import design
 from crosswave.design import PARTITION_KEYS
 from crosswave.estimation import analyses, descriptives
 from crosswave.estimation.analyses import COUNTRY_CYCLE
+from crosswave.estimation.contrasts import effect_tests, effects_by_level
 from crosswave.estimation.factor_models import factor_model
 from crosswave.estimation.formulas import Formula
 from crosswave.estimation.multilevel import multilevel_model
@@ -100,6 +101,16 @@ def cross_cycle_factor_model(spark: SparkSession, folder: str) -> DataFrame:
     return factor_model(_wide(spark, folder), "literacy", GAPS_OVER_TIME, by=["country"])
 
 
+def gaps_by_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's status slope and sex gap in literacy in every cycle, from its model over all cycles."""
+    return effects_by_level(_wide(spark, folder), "literacy", GAPS_OVER_TIME, "cycle", by=["country"])
+
+
+def joint_effect_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country: whether each background factor bears on literacy, and whether its gaps change over time at all."""
+    return effect_tests(_wide(spark, folder), "literacy", GAPS_OVER_TIME, by=["country"])
+
+
 def multilevel_score_model(spark: SparkSession, folder: str) -> DataFrame:
     """Math on status per cycle, with the variances of countries, of schools within them and of their students."""
     fits = multilevel_model(_wide(spark, folder), "math", ["escs"])
