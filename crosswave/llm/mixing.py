@@ -21,7 +21,6 @@ from crosswave.llm.pfair import Cohort, deadline_of, period_schedule, release_of
 from crosswave.operators.ranking import with_row_number, with_running_total
 from crosswave.runtime import SPARE_TASKS, broadcast_if_small, pin_as_table, task_rows
 
-MAX_PERIOD = 10_000
 MIN_LOT_BITS = 8
 # A period of this many slots can still be broadcast.
 MAX_SLOTS = 1 << 20
@@ -104,7 +103,7 @@ def mix_sources(
 
     `weights` are whole numbers, such as percentages. In a mapping, the weight of None is shared by the null source
     and all unlisted ones. A table of `source` and `weight` may list any number of sources, of which null is just
-    one; the work of scheduling grows with the sum of its weights.
+    one. The work of scheduling grows with the sum of the weights, which a mapping has in lowest terms.
 
     Each source is shuffled by a hash of `key` and cut into blocks of `block_size`; its last block may be shorter.
     Rows with equal or null keys each get a place of their own, in no fixed order among themselves.
@@ -186,8 +185,6 @@ def _check_weights(weights: list[int]) -> None:
 def _lowest_terms(weights: list[int]) -> list[int]:
     _check_weights(weights)
     divisor = math.gcd(*weights) or 1
-    if sum(weights) > MAX_PERIOD * divisor:
-        raise ValueError(f"In lowest terms, the weights must add up to at most {MAX_PERIOD}")
     return [weight // divisor for weight in weights]
 
 

@@ -141,7 +141,13 @@ def test_a_table_gives_no_weight_to_unlisted_sources(spark):
     assert Counter(row["source"] for row in placed if row["in_mix"]) == {"a": 4, None: 2}
 
 
-@pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": -1}, {"a": 10_000, "b": 1}])
+def test_mapped_weights_with_a_long_period_follow_the_sequential_schedule(spark):
+    weights = {"a": 10_007, "b": 3001, "c": 1}
+    mix = rows_of(mix_sources(frame(spark, with_sources(weights)), weights).where("in_mix"), "position")
+    assert [row["source"] for row in mix] == earliest_deadline_first(weights, sum(weights.values()))
+
+
+@pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": -1}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="eights must"):
         mix_sources(frame(spark, with_sources({"a": 1})), weights)
