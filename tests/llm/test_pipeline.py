@@ -87,3 +87,13 @@ def test_dropping_near_copies_shuffles_the_texts_once(spark, pretend_large):
     pretend_large(task_rows=1000)
     kept = corpus_pipeline.keep_one_of_near_copies(spark, frame(spark, documents(["a b", "a b", "c"])), "")
     assert sum(bool(re.search(r"\b(row|first|text)#", columns)) for columns in shuffled_columns(kept)) == 1
+
+
+def test_a_token_budget_cuts_the_stored_tokens_without_redoing_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    folder = folder_with(tmp_path, documents=corpus([prose(n, 20 + n) for n in range(10)], None))
+    output = str(tmp_path / "output")
+    rows = rows_of(corpus_pipeline.run(spark, folder, destination=output), "position")
+    stored, budget = data_files(output), sum(len(row["piece_ids"]) for row in rows[:4])
+    cut = corpus_pipeline.run(spark, folder, token_budget=budget, destination=output)
+    assert rows_of(cut, "position") == rows[:4] and data_files(output) == stored
