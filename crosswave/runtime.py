@@ -1,7 +1,9 @@
 """What every job needs from the cluster: shared scratch space, durable intermediates and size limits."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ MAX_TASKS = 50_000
 # Lots of rows reach tasks by hash. With several times the tasks they need, two large ones seldom share one.
 SPARE_TASKS = 3
 
+_open_scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("open_scope")
+
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that are handed to a single task. Larger groups are split."""
@@ -43,6 +47,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.make_temporary_folder(spark, f"{_shared_folder(spark)}/crosswave-{purpose}")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A block, or a decorated function, whose tables from `pin_as_table` are removed when it ends or fails.
+
+    It suits a step that writes its result elsewhere, and keeps a long job's scratch space to that of one such step.
+    Scopes nest, and each thread has its own. Results of `pin`, and tables from outside the block, stay.
+    """
+    folders = []
+    token = _open_scope.set(folders)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute `df` once and keep it in the shared folder, where it survives the loss of executors."""
     context = df.sparkSession.sparkContext
@@ -53,15 +74,19 @@ def pin(df: DataFrame) -> DataFrame:
 
 def pin_as_table(df: DataFrame, purpose: str) -> DataFrame:
     """Like `pin`, but as Parquet, for large results that are read several times by column."""
-    return _stored(df, scratch_folder(df.sparkSession, purpose))
+    return pin_in_turn(purpose)(df)
 
 
 def pin_in_turn(purpose: str) -> Callable[[DataFrame], DataFrame]:
-    """A `pin_as_table` for loops. Once a table is stored, the one before is removed, so nothing may still need it."""
-    folders = []
+    """A `pin_as_table` for loops. Once a table is stored, the one before is removed, so nothing may still need it.
+
+    The tables belong to the `scratch_scope` in which this is called, so each step of the loop may have one of its own.
+    """
+    folders, scope = [], _open_scope.get([])
 
     def pin_next(df: DataFrame) -> DataFrame:
         folders.append(files.TemporaryFolder(df.sparkSession, f"{_shared_folder(df.sparkSession)}/crosswave-{purpose}"))
+        scope.append(folders[-1])
         table = _stored(df, folders[-1].path)
         while len(folders) > 1:
             folders.pop(0).remove()

@@ -1,19 +1,53 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
 from crosswave.errors import SPARK_ERRORS
-from crosswave.runtime import pin_in_turn
+from crosswave.runtime import pin, pin_as_table, pin_in_turn, scratch_folder, scratch_scope
+from crosswave.sources.partitions import Partition
+from crosswave.sources.work import Work
 from tests.support import row_set
 
 
+def file_of(table) -> Path:
+    return Path(urlparse(table.inputFiles()[0]).path)
+
+
 def test_a_loop_keeps_only_its_latest_whole_table(spark):
     pin_next = pin_in_turn("steps")
     first = pin_next(spark.range(3))
-    first_file = Path(urlparse(first.inputFiles()[0]).path)
+    first_file = file_of(first)
     with pytest.raises(SPARK_ERRORS):
         pin_next(first.selectExpr("1 DIV id AS id"))
     assert first_file.exists()
     second = pin_next(first.selectExpr("2 * id AS id"))
     assert not first_file.exists() and row_set(second) == {(0,), (2,), (4,)}
+
+
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    earlier, pin_next = pin_as_table(spark.range(2), "earlier"), pin_in_turn("steps")
+    with scratch_scope(), ThreadPoolExecutor(1) as other_thread:
+        outer = pin_as_table(earlier, "outer")
+        with scratch_scope():
+            inner = pin_as_table(outer, "inner")
+            handed_on = [pin(inner), pin_next(inner), other_thread.submit(pin_as_table, inner, "apart").result()]
+            output = Path(urlparse(scratch_folder(spark, "output")).path)
+        assert file_of(outer).exists() and not file_of(inner).exists()
+    assert output.exists() and not file_of(outer).exists()
+    assert all(row_set(table) == {(0,), (1,)} for table in [earlier, *handed_on])
+
+
+def test_no_wave_finds_the_tables_of_another_even_if_that_one_failed(spark):
+    partitions, tables = [Partition(2000, "A", name) for name in "abc"], []
+
+    def write(wave: list[Partition]) -> None:
+        assert not any(table.exists() for table in tables)
+        rows = pin_as_table(spark.range(0 if partitions[1] in wave else 1, 2), "wave")
+        tables.append(file_of(rows))
+        rows.selectExpr("1 DIV id").collect()
+
+    failed = Work("", "", (), {}, {}, [partitions[:2], partitions[2:]]).for_each_wave(write, safe=True)
+    assert list(failed) == [partitions[1]]
+    assert len(tables) == 4 and not any(table.exists() for table in tables)
