@@ -21,6 +21,7 @@ from crosswave.llm.pfair import Cohort, deadline_of, period_schedule, release_of
 from crosswave.operators.ranking import with_row_number, with_running_total
 from crosswave.runtime import SPARE_TASKS, broadcast_if_small, pin_as_table, task_rows
 
+MIX_SEED = 1
 MIN_LOT_BITS = 8
 # A period of this many slots can still be broadcast.
 MAX_SLOTS = 1 << 20
@@ -97,7 +98,7 @@ def mix_sources(
     size: str | None = None,
     block_size: int = 1,
     max_idle: float = 0.01,
-    seed: int = 1,
+    seed: int = MIX_SEED,
 ) -> DataFrame:
     """Give every row its place in a mix of the sources. Keep the rows `in_mix` and read them by `position`.
 
@@ -121,7 +122,7 @@ def mix_sources(
     if block_size < 1 or not 0 <= max_idle < 1:
         raise ValueError("block_size must be positive, and max_idle at least 0 and below 1")
     units = (F.greatest(F.col(size), F.lit(1)) if size else F.lit(1)).cast("long")
-    draw = random_bits(seed, "mix", key)
+    draw = draw_of(key, seed)
     name = F.col(source).cast("string")
     named = df.select(packed_row(), name.alias("name"), units.alias("units"), draw.alias("draw"))
     rows, lanes, cohorts = (_lanes_of_table if isinstance(weights, DataFrame) else _lanes_of_mapping)(named, weights)
@@ -148,6 +149,11 @@ def mix_sources(
     return unpack_row(with_slots(blocks).withColumns(results), *RESULTS)
 
 
+def draw_of(key: str, seed: int = MIX_SEED) -> Column:
+    """The random number by which a row stands in line: of one source's rows, those with lower draws come first."""
+    return random_bits(seed, "mix", key)
+
+
 def _lanes_of_mapping(rows: DataFrame, weights: Mapping[str | None, int]) -> tuple[DataFrame, DataFrame, list[Cohort]]:
     """The rows with their `lane` and its `quota`, the lanes that have a quota, and their cohorts. Lanes go by name."""
     names = sorted(name for name in weights if name is not None)
