@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswave.functions.numbers import digest_of_rows
-from crosswave.llm.frames import packed_row, unpack_row
+from crosswave.llm.interleaving import interleave
 from crosswave.llm.language import filter_languages, fit_language_model
-from crosswave.llm.mixing import balanced_mix, mix_sources, with_stored_position, within_budget
+from crosswave.llm.mixing import with_stored_position, within_budget
 from crosswave.llm.pieces import encode_pieces, load_vocabulary
 from crosswave.llm.pii import mask_personal_data
 from crosswave.llm.simhash import drop_near_duplicates
-from crosswave.runtime import pin_in_turn
+from crosswave.runtime import pin_in_turn, scratch_scope
 from crosswave.sources import files
 from crosswave.sources.datasets import list_files
 from crosswave.sources.tables import read_table, table_path
@@ -59,9 +59,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, weights:
 
     A null source is one of its own, or shares the weight of None. Rows with equal or null ids each get a place.
     """
-    rows = docs.select("doc_id", "source", packed_row())
-    mixed = balanced_mix(rows) if weights is None else mix_sources(rows, weights)
-    return unpack_row(mixed.where("in_mix").orderBy("position"))
+    return interleave(docs, weights)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -104,11 +102,12 @@ def run(
     for name, stage in STAGES:
         options = {"weights": weights} if stage is balance_sources else {}
         compute = partial(stage, spark, docs, sf_dir, **options)
-        if destination:
-            folder = _stored_version(spark, f"{destination}/{name}", compute, repr((inputs, options)))
-            docs, inputs = spark.read.parquet(folder), folder.rpartition("/")[2]
-        else:
-            docs = pin_next(compute())
+        with scratch_scope():
+            if destination:
+                folder = _stored_version(spark, f"{destination}/{name}", compute, repr((inputs, options)))
+                docs, inputs = spark.read.parquet(folder), folder.rpartition("/")[2]
+            else:
+                docs = pin_next(compute())
     return docs if token_budget is None else within_budget(docs, F.size("piece_ids"), token_budget)
 
 
