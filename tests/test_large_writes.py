@@ -37,3 +37,10 @@ def test_a_pivot_sorts_its_students_and_not_their_long_rows(spark, monkeypatch,
     in_writing_order = written[0].sortWithinPartitions(*PARTITION_KEYS)
     (sorted_columns,) = re.findall(r"^\(\d+\) Sort\nInput.*", plan_of(in_writing_order), re.MULTILINE)
     assert "pv1math" in sorted_columns
+
+
+def test_an_archived_column_is_compressed_in_full_pages(spark, tmp_path):
+    keys = ["2018 AS cycle", "'A' AS country", "'B' AS region"]
+    write_partitioned(spark.range(100_000, numPartitions=1).selectExpr("double(id % 9) AS x", *keys), str(tmp_path))
+    (file,), start_of_zstd_frame = data_files(tmp_path), bytes.fromhex("28b52ffd")
+    assert file.read_bytes().count(start_of_zstd_frame) == 1
