@@ -13,7 +13,7 @@ from crosswave.imputation.matching import impute_pmm
 from crosswave.operators.quantiles import exact_quantiles
 from crosswave.operators.ranking import with_row_number
 from crosswave.operators.reshape import stack_frames, stack_rows
-from crosswave.runtime import pin
+from crosswave.runtime import pin, pin_as_table
 
 
 def compare_imputation(wide: DataFrame, long: DataFrame, imputed: DataFrame, scales: Sequence[str]) -> DataFrame:
@@ -35,7 +35,7 @@ def compare_imputation(wide: DataFrame, long: DataFrame, imputed: DataFrame, sca
         }
         return stack_rows(rows, PARTITION_KEYS, "scale", columns)
 
-    filled = pin(imputed.select(*PARTITION_KEYS, "i", "w_student_final", *scales))
+    filled = pin_as_table(imputed.select(*PARTITION_KEYS, "i", "w_student_final", *scales), "filled")
     weighted = stack_frames(
         [
             scores(wide, "wide", "1", "pv1{scale}", design.final_weight("{domain}")),
