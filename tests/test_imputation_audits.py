@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from crosswave import design
 from crosswave.imputation.diagnostics import compare_imputation
 from crosswave.operators.reshape import pivot_plausible_values
-from tests.support import plan_of, row_set
+from crosswave.plans import trace
+from tests.support import plan_of, row_set, shuffled_columns
 
 
 def wide_students(spark):
@@ -23,3 +24,14 @@ def test_a_comparison_keeps_the_filled_scores_as_compressed_columns(spark):
     compared = compare_imputation(wide, long, long.withColumn("w_student_final", F.lit(1.0)), ["math"])
     assert "crosswave-filled" in plan_of(compared)
     assert row_set(compared, "rows_per_student", "imputed_mean", "imputed_p50") == {(5, 5, 5)}
+
+
+def test_a_trace_shuffles_once_and_sorts_nothing_before_that(spark, monkeypatch, tmp_path):
+    wide, long = str(tmp_path / "wide"), str(tmp_path / "long")
+    wide_students(spark).write.parquet(wide)
+    pivot_plausible_values(wide_students(spark)).write.parquet(long)
+    pin_as_table, stored = trace.pin_as_table, []
+    monkeypatch.setattr(trace, "pin_as_table", lambda df, purpose: stored.append(df) or pin_as_table(df, purpose))
+    assert trace.trace_imputations(spark, wide, long, long).rows.where("altered = ''").count() == 55
+    assert len(shuffled_columns(stored[0])) == 1
+    assert plan_of(stored[0]).index(") Exchange") < plan_of(stored[0]).index(") Sort")
