@@ -1,6 +1,7 @@
 """Exact weighted percentiles for every plausible value and replicate weight, in groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +35,11 @@ def replicate_percentiles(students: DataFrame, by: Sequence[str], percentiles: S
     sized = join_null_safe(students.select(*by, scores, "weights"), broadcast_if_small(sizes, pinned=True), by)
     fits_task = F.col("students") <= task_rows(spark)
 
-    def sort_group(rows: pa.Table) -> pa.Table:
-        found = _sorted_percentiles(rows, np.array(percentiles))
-        keys = rows.select(group).take(np.zeros(len(found[0]), int))
-        return pa.table([*keys.columns, *found], [*group, *RESULTS])
+    def sort_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        found = _sorted_percentiles(*_matrices(chain([first], batches)), np.array(percentiles))
+        keys = first.select(group).take(np.zeros(len(found[0]), int))
+        yield pa.record_batch([*keys.columns, *found], [*group, *RESULTS])
 
     schema = sized.selectExpr(*group, *(f"0 AS {name}" for name in RESULTS[:-1]), "double(NULL) AS score").schema
     gathered = sized.where(fits_task).repartition(SPARE_TASKS * task_count(spark, total), *group)
@@ -47,11 +49,20 @@ def replicate_percentiles(students: DataFrame, by: Sequence[str], percentiles: S
     return found
 
 
-def _sorted_percentiles(rows: pa.Table, percentiles: np.ndarray) -> list[pa.Array]:
-    scores, weights = (
-        rows[name].combine_chunks().flatten().fill_null(0).to_numpy().reshape(len(rows), -1).T
-        for name in ("scores", "weights")
-    )
+def _matrices(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """A group's scores and weights, with a column per student. Batches are copied in as they come, and not kept."""
+    matrices, filled = {}, 0
+    for batch in batches:
+        for name in ("scores", "weights"):
+            values = batch[name].flatten().fill_null(0).to_numpy().reshape(len(batch), -1).T
+            if name not in matrices:
+                matrices[name] = np.empty((len(values), batch["students"][0].as_py()), values.dtype)
+            matrices[name][:, filled : filled + len(batch)] = values
+        filled += len(batch)
+    return matrices["scores"][:, :filled], matrices["weights"][:, :filled]
+
+
+def _sorted_percentiles(scores: np.ndarray, weights: np.ndarray, percentiles: np.ndarray) -> list[pa.Array]:
     found = np.full((len(scores), len(weights), len(percentiles)), np.nan)
     lots = np.array_split(np.arange(len(weights)), 1 + weights.size // 2**20)
     for answers, values in zip(found, scores):
