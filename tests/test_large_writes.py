@@ -2,13 +2,15 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from crosswave import design, runtime
 from crosswave.design import PARTITION_KEYS
 from crosswave.operators.reshape import pivot_plausible_values
 from crosswave.plans.long import pivot_dataset
 from crosswave.sources.datasets import WORKING_LEVEL, read_dataset, write_partitioned
 from crosswave.sources.work import Work
-from tests.support import assert_same_rows, data_files, plan_of
+from tests.support import assert_same_rows, column, data_files, plan_of
 
 
 def scored_students(spark, count: int):
@@ -44,3 +46,18 @@ def test_an_archived_column_is_compressed_in_full_pages(spark, tmp_path):
     write_partitioned(spark.range(100_000, numPartitions=1).selectExpr("double(id % 9) AS x", *keys), str(tmp_path))
     (file,), start_of_zstd_frame = data_files(tmp_path), bytes.fromhex("28b52ffd")
     assert file.read_bytes().count(start_of_zstd_frame) == 1
+
+
+def test_a_pivot_gives_its_tasks_equally_many_long_rows_without_sampling(spark, settings, monkeypatch, tmp_path):
+    written, wide = [], str(tmp_path / "wide")
+    monkeypatch.setattr(Work, "write", lambda work, rows, level: written.append(rows))
+    students = scored_students(spark, 4000).withColumn("cycle", F.expr("IF(student_uid % 2 = 0, 2003, 2018)"))
+    students.write.parquet(wide)
+    settings({runtime.TASK_ROWS_SETTING: 5000})
+    pivot_dataset(spark, wide, str(tmp_path / "long"))
+    sizes = column(written[0].groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 30_000 and max(sizes) < 1.25 * min(sizes)
+    assert "rangepartitioning" not in plan_of(written[0])
+    in_writing_order = written[0].sortWithinPartitions(*PARTITION_KEYS)
+    (sorted_columns,) = re.findall(r"^\(\d+\) Sort\nInput.*", plan_of(in_writing_order), re.MULTILINE)
+    assert "pv1math" in sorted_columns
